@@ -14,6 +14,7 @@ from wardflow.jobs.serving import Serving
 from wardflow.jobs.silver import backfill_silver
 from wardflow.sources.layers import gold_tables
 from wardflow.streaming.ingest import start_bronze, start_silver
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 
 
 @dataclass(frozen=True)
@@ -38,23 +39,23 @@ class Lakehouse:
 
         Silver is backfilled, so nothing is late. Running again repeats no event.
         """
-        self._start_bronze(interval=None).awaitTermination()
+        self._start_bronze(UNTIL_CAUGHT_UP).awaitTermination()
         backfill_silver(self.spark, self.path("bronze"), self.path("silver"))
         self.run_gold(run_time)
         return self._publish()
 
     @contextmanager
-    def live(self, interval: str) -> Iterator["LiveLakehouse"]:
+    def live(self, pace: Pace) -> Iterator["LiveLakehouse"]:
         """Keep the bronze and silver streams running, with the views published, within a block."""
         with ExitStack() as running:
-            bronze = self._start_bronze(interval)
+            bronze = self._start_bronze(pace)
             running.callback(bronze.stop)
             silver = start_silver(
                 self.spark,
                 self.path("bronze"),
                 self.path("silver"),
                 self.path("checkpoints/silver"),
-                interval=interval,
+                pace=pace,
             )
             running.callback(silver.stop)
             self._publish()
@@ -64,14 +65,14 @@ class Lakehouse:
         silver, gold = self.path("silver"), self.path("gold")
         return run_gold(self.spark, silver, gold, run_time, trust_fact_dates=True)
 
-    def _start_bronze(self, interval: str | None) -> StreamingQuery:
+    def _start_bronze(self, pace: Pace) -> StreamingQuery:
         return start_bronze(
             self.spark,
             self.source_format,
             self.source_options,
             self.path("bronze"),
             self.path("checkpoints/bronze"),
-            interval=interval,
+            pace=pace,
         )
 
     def _publish(self) -> Serving:

@@ -9,7 +9,7 @@ from wardflow import schemas
 from wardflow.functions.keys import patient_key, row_hash, ward_key
 from wardflow.functions.times import instant
 from wardflow.operators.keyed import latest_per_key, lookup
-from wardflow.operators.merges import insert_missing, upsert
+from wardflow.operators.merges import insert_missing
 
 # A change in one of these starts a new version of a patient.
 TRACKED_ATTRIBUTES = ["gender", "age"]
@@ -37,9 +37,8 @@ def detect_changes(latest: DataFrame, dim_patient: DataFrame) -> DataFrame:
     incoming = latest.select(
         "patient_id", *TRACKED_ATTRIBUTES, row_hash(*TRACKED_ATTRIBUTES).alias("_hash")
     )
-    # Narrowing the dimension to the batch first spares it a shuffle whenever the batch is small.
-    unchanged = current_rows(dim_patient).join(incoming, identity, "left_semi")
-    return incoming.join(unchanged, identity, "left_anti").select(incoming.columns)
+    current = current_rows(dim_patient).select(identity).distinct()
+    return incoming.join(current, identity, "left_anti").select(incoming.columns)
 
 
 def scd2_patient(dim_patient: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
@@ -78,14 +77,13 @@ def distinct_departments(batch: DataFrame) -> DataFrame:
     return wards.select(schemas.DIM_DEPARTMENT.names)
 
 
-def merge_departments(dim_department: DataFrame, wards: DataFrame) -> DataFrame:
+def merge_departments(dim_department: DataFrame, batch: DataFrame) -> DataFrame:
     """The next insert-only ward dimension. A ward with a null part is added only once."""
-    return insert_missing(dim_department, wards, schemas.WARD)
+    return insert_missing(dim_department, distinct_departments(batch), schemas.WARD)
 
 
 def upsert_patient_department(state: DataFrame, latest: DataFrame) -> DataFrame:
     """Each patient's last known ward. An older event never replaces a newer stored one."""
-    incoming = latest.select(state.columns)
-    seen = incoming.select("patient_id", F.col("activity_time").alias("seen_at"))
-    stored_later = state.join(seen, "patient_id").where(F.col("activity_time") > F.col("seen_at"))
-    return upsert(state, incoming.join(stored_later, "patient_id", "left_anti"), ["patient_id"])
+    stored = state.withColumn("is_new", F.lit(False))
+    both = stored.unionByName(latest.select(state.columns).withColumn("is_new", F.lit(True)))
+    return latest_per_key(both, ["patient_id"], ["activity_time", "is_new"]).drop("is_new")

@@ -32,12 +32,8 @@ def enrich_facts(
     dim_department: DataFrame,
 ) -> DataFrame:
     """Key new stays to the patient's current version and last known ward; a miss gives null."""
-
-    def of_these_patients(table: DataFrame) -> DataFrame:
-        return table.join(opened.select("patient_id"), "patient_id", "left_semi")
-
-    wards = of_these_patients(patient_departments).select("patient_id", *WARD)
-    versions = current_patient_keys(of_these_patients(dim_patient))
+    wards = patient_departments.select("patient_id", *WARD)
+    versions = current_patient_keys(dim_patient)
     ward_keys = dim_department.groupBy(WARD).agg(F.max("surrogate_key").alias("department_sk"))
     located = opened.join(wards, "patient_id", "left").join(versions, "patient_id", "left")
     return lookup(located, ward_keys, WARD).select(FACT_PATIENT_FLOW.names)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -42,52 +41,50 @@ def gold_step(
     result that is used twice, goes through ``stage`` once; by default it is checkpointed.
     """
     batch = with_patient(events)
-    patients, wards, (occupancy, movements) = in_parallel(
+    (dim_patient, patient_departments), dim_department, movements = in_parallel(
         batch.sparkSession,
         lambda: _next_patients(state, batch, run_time, stage),
         lambda: _next_wards(state, batch, stage),
-        lambda: _next_occupancy(state, batch, stage),
+        lambda: lifecycle.apply_batch(batch, state["open_sessions"], state["bed_state"], stage),
     )
-    opened = facts.enrich_facts(
-        facts.open_fact_rows(movements.accepted, run_time),
-        patients["patient_department_state"],
-        patients["dim_patient"],
-        wards["dim_department"],
-    )
-    closed = facts.close_fact_rows(movements.matches, run_time)
-    stays = _stage_all(stage, opened=opened, closed=closed)
-    return GoldStep({**patients, **wards, **occupancy}, **stays)
 
+    def new_stays() -> DataFrame:
+        stays = facts.open_fact_rows(movements.accepted, run_time)
+        return facts.enrich_facts(stays, patient_departments, dim_patient, dim_department)
 
-def _next_patients(state: State, batch: DataFrame, run_time: datetime, stage: Stage) -> State:
-    latest = stage("latest_events", dimensions.one_per_patient(batch))
-    changes = stage("patient_changes", dimensions.detect_changes(latest, state["dim_patient"]))
-    return _stage_all(
-        stage,
-        dim_patient=dimensions.scd2_patient(state["dim_patient"], changes, run_time),
-        patient_department_state=dimensions.upsert_patient_department(
-            state["patient_department_state"], latest
-        ),
+    opened, closed, sessions, beds = in_parallel(
+        batch.sparkSession,
+        lambda: stage("opened", new_stays()),
+        lambda: stage("closed", facts.close_fact_rows(movements.matches, run_time)),
+        lambda: stage("open_sessions", movements.next_sessions()),
+        lambda: stage("bed_state", movements.next_beds()),
     )
+    next_state = {
+        "dim_patient": dim_patient,
+        "dim_department": dim_department,
+        "patient_department_state": patient_departments,
+        "open_sessions": sessions,
+        "bed_state": beds,
+    }
+    return GoldStep(next_state, opened, closed)
+
+
+def _next_patients(
+    state: State, batch: DataFrame, run_time: datetime, stage: Stage
+) -> list[DataFrame]:
+    latest = stage("latest_events", dimensions.one_per_patient(batch))
 
+    def versions() -> DataFrame:
+        stored = state["dim_patient"]
+        changes = stage("patient_changes", dimensions.detect_changes(latest, stored))
+        return stage("dim_patient", dimensions.scd2_patient(stored, changes, run_time))
 
-def _next_wards(state: State, batch: DataFrame, stage: Stage) -> State:
-    wards = stage("batch_wards", dimensions.distinct_departments(batch))
-    merged = dimensions.merge_departments(state["dim_department"], wards)
-    return _stage_all(stage, dim_department=merged)
-
+    def last_wards() -> DataFrame:
+        name = "patient_department_state"
+        return stage(name, dimensions.upsert_patient_department(state[name], latest))
 
-def _next_occupancy(
-    state: State, batch: DataFrame, stage: Stage
-) -> tuple[State, lifecycle.Movements]:
-    movements = lifecycle.apply_batch(batch, state["open_sessions"], state["bed_state"], stage)
-    occupancy = _stage_all(
-        stage, open_sessions=movements.next_sessions(), bed_state=movements.next_beds()
-    )
-    return occupancy, movements
+    return in_parallel(batch.sparkSession, versions, last_wards)
 
 
-def _stage_all(stage: Stage, **results: DataFrame) -> State:
-    spark = next(iter(results.values())).sparkSession
-    staged = in_parallel(spark, *(partial(stage, name, rows) for name, rows in results.items()))
-    return dict(zip(results, staged))
+def _next_wards(state: State, batch: DataFrame, stage: Stage) -> DataFrame:
+    return stage("dim_department", dimensions.merge_departments(state["dim_department"], batch))

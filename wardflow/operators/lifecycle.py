@@ -64,6 +64,11 @@ def split_by_activity(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def dedup_admissions(admissions: DataFrame) -> DataFrame:
+    """Of the messages that report the same admission, the one with the lowest number."""
+    return admissions.groupBy(OPEN_SESSIONS.names).agg(F.min("seq").alias("seq"))
+
+
 def valid_admissions(admissions: DataFrame, sessions: DataFrame, beds: DataFrame) -> DataFrame:
     """The admissions that open a stay. No patient and no bed occurs twice among them."""
     *_, accepted = _survivors_of_each_check(admissions, sessions, beds).values()
@@ -72,7 +77,8 @@ def valid_admissions(admissions: DataFrame, sessions: DataFrame, beds: DataFrame
 
 def admission_decisions(admissions: DataFrame, sessions: DataFrame, beds: DataFrame) -> DataFrame:
     """Every distinct admission with its ``outcome``: the check it failed, or ``accepted``."""
-    survivors = _survivors_of_each_check(admissions, sessions, beds)
+    unique = dedup_admissions(admissions)
+    survivors = {"duplicate": unique, **_survivors_of_each_check(unique, sessions, beds)}
     stages = [
         stage.withColumn("checks_passed", F.lit(number))
         for number, stage in enumerate([admissions, *survivors.values()])
@@ -148,12 +154,10 @@ def _survivors_of_each_check(
     def not_in(state: DataFrame, key: str, rows: DataFrame) -> DataFrame:
         return lookup(rows, state.select(key).distinct(), [key], "left_anti")
 
-    unique = admissions.groupBy(*PATIENT_BED, "admission_time").agg(F.min("seq").alias("seq"))
-    patient_free = not_in(sessions, "patient_id", unique)
+    patient_free = not_in(sessions, "patient_id", admissions)
     bed_free = not_in(beds, "bed_id", patient_free)
     first_of_patient = earliest_per_key(bed_free, ["patient_id"], _ADMISSION_ORDER)
     return {
-        "duplicate": unique,
         "patient_busy": patient_free,
         "bed_busy": bed_free,
         "patient_conflict": first_of_patient,

@@ -1,4 +1,4 @@
-"""Table merges as pure transforms: each takes a table and its changes and returns the next table."""
+"""Table merges as pure transforms from a table and its changes to the table's next contents."""
 
 from collections.abc import Sequence
 
@@ -9,17 +9,12 @@ from wardflow.operators.keyed import lookup, null_safe_join
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the source rows whose keys the target lacks; null equals null.
-
-    The target's keys are first narrowed to those of the source. Spark can broadcast a small
-    source for that, whereas a direct anti-join would have to shuffle the whole target.
-    """
-    known = null_safe_join(target.select(*keys), source.select(*keys), keys, "left_semi")
-    return target.unionByName(null_safe_join(source, known, keys, "left_anti"))
+    """Add the source rows whose keys the target lacks; null equals null."""
+    return target.unionByName(delete_matching(source, target.select(*keys).distinct(), keys))
 
 
 def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Remove the target rows whose keys occur in the source; null equals null."""
+    """Remove the target rows whose keys occur in the source, which has one row per key."""
     return null_safe_join(target, source.select(*keys), keys, "left_anti")
 
 

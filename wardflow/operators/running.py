@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from wardflow.operators.keyed import null_safe_join
 from wardflow.sources.scratch import materialize
 
-# Groups of up to about this many rows are never sliced.
+# Groups of up to about this many rows are never sliced: one task sorts them sooner.
 MIN_SLICE_ROWS_SETTING = "spark.wardflow.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 100_000
 
 # Slices are a fraction of a shuffle partition, so that hashing spreads them evenly. Together these
 # bound the sample, the cut points and the summary by the partition count, whatever the row count.

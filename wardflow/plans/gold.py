@@ -85,7 +85,7 @@ def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension after a run: changed patients get a new current version."""
     snapshot = Snapshot(spark, data_dir)
     stored = snapshot.read("dim_patient")
-    latest = materialize(dimensions.one_per_patient(pending_batch(snapshot)))
+    latest = dimensions.one_per_patient(pending_batch(snapshot))
     changes = materialize(dimensions.detect_changes(latest, stored))
     merged = dimensions.scd2_patient(stored.distinct(), changes, GOLD_RUN_TIME)
     return _stored(spark, "dim_patient", merged)
@@ -95,14 +95,14 @@ def gold_dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward dimension after a run: wards seen for the first time are added."""
     snapshot = Snapshot(spark, data_dir)
     stored = snapshot.read("dim_department").distinct()
-    wards = materialize(dimensions.distinct_departments(pending_batch(snapshot)))
-    return _stored(spark, "dim_department", dimensions.merge_departments(stored, wards))
+    merged = dimensions.merge_departments(stored, pending_batch(snapshot))
+    return _stored(spark, "dim_department", merged)
 
 
 def gold_patient_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's last known ward after a run."""
     snapshot = Snapshot(spark, data_dir)
-    latest = materialize(dimensions.one_per_patient(pending_batch(snapshot)))
+    latest = dimensions.one_per_patient(pending_batch(snapshot))
     merged = dimensions.upsert_patient_department(snapshot.read("patient_department_state"), latest)
     return _stored(spark, "patient_department_state", merged)
 

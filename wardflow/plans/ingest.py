@@ -7,7 +7,7 @@ from wardflow.jobs import silver
 from wardflow.operators import cleaning, faults
 from wardflow.operators.marks import load_high_water
 from wardflow.plans import timeline
-from wardflow.plans.workspace import POLL_INTERVAL
+from wardflow.plans.workspace import LIVE_PACE
 from wardflow.schemas import STRING, schema
 from wardflow.sources.broker import ARCHIVE
 from wardflow.sources.layers import bronze_table, silver_table
@@ -40,7 +40,7 @@ def bronze_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = deliver(messages, [midway(messages)], topic)
     next(arrivals)
     options = {"path": topic, "startingOffsets": "latest"}
-    stream = start_bronze(spark, ARCHIVE, options, bronze, checkpoint, interval=POLL_INTERVAL)
+    stream = start_bronze(spark, ARCHIVE, options, bronze, checkpoint, pace=LIVE_PACE)
     try:
         for _ in arrivals:
             stream.processAllAvailable()

@@ -9,7 +9,7 @@ from wardflow.jobs.gold import adopt_gold, run_gold
 from wardflow.jobs.lakehouse import Lakehouse
 from wardflow.jobs.serving import Serving
 from wardflow.plans import timeline
-from wardflow.plans.workspace import POLL_INTERVAL, new_database, stored_star, working_copy
+from wardflow.plans.workspace import LIVE_PACE, new_database, stored_star, working_copy
 from wardflow.sources.broker import ARCHIVE
 from wardflow.sources.layers import GoldTables, gold_tables
 from wardflow.sources.scratch import new_folder
@@ -103,7 +103,7 @@ def end_to_end_live(spark: SparkSession, data_dir: str, refreshes: int = 2) -> D
     topic, history = new_folder(spark, "topic"), new_folder(spark, "dashboard_history")
     run_times = even_cuts(messages, refreshes)
     Table(spark, topic, messages.schema).create_if_absent()
-    with _new_lakehouse(spark, topic).live(POLL_INTERVAL) as live:
+    with _new_lakehouse(spark, topic).live(LIVE_PACE) as live:
         for wave in deliver(messages, run_times[:-1], topic):
             live.catch_up()
             shown = live.refresh(run_times[wave]).record_dashboard(history, run_times[wave])

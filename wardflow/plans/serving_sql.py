@@ -112,7 +112,8 @@ END_TO_END_RUN = f"""
 
 _MIDWAY, _END = ingest_sql.BROKER_MIDWAY, f"(SELECT max(received_at) FROM {BROKER})"
 
-END_TO_END_LIVE = f"""
+# The live run's result is fixed only if all the messages that report one event agree.
+LIVE_DASHBOARD_HISTORY = f"""
     {gold_sql.EMPTY_STATE},
     silver AS MATERIALIZED ({ingest_sql.streamed(_LANDED, f"if(received_at <= {_MIDWAY}, 1, 2)")})
     {gold_sql.run(1, f"(FROM silver WHERE received_at <= {_MIDWAY})", _MIDWAY)}

@@ -11,9 +11,10 @@ from wardflow.operators import lifecycle
 from wardflow.operators.marks import load_high_water
 from wardflow.sources.scratch import new_folder
 from wardflow.sources.snapshot import Snapshot
+from wardflow.streaming.runtime import Pace
 
-# How often a stream that stays on during a replay looks for new files.
-POLL_INTERVAL = "100 milliseconds"
+# The pace of a stream that stays on during a replay.
+LIVE_PACE = Pace(interval="200 milliseconds")
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.jobs.gold import stage_gold_step
 from wardflow.operators.gold_step import with_patient
 from wardflow.sources import files
-from wardflow.sources.layers import gold_journal, gold_tables, silver_events_table
+from wardflow.sources.layers import gold_journal, gold_tables
 from wardflow.sources.scratch import Stage
-from wardflow.streaming.runtime import start_merging
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tail_silver
 
 
 def start_gold(
@@ -21,7 +21,7 @@ def start_gold(
     *,
     run_time: datetime | None = None,
     trust_fact_dates: bool = False,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Apply the gold step to each micro-batch of silver, stamped ``run_time`` or its own time.
 
@@ -34,5 +34,5 @@ def start_gold(
     def stage_batch(batch: DataFrame, stage: Stage) -> None:
         stage_gold_step(gold, batch, run_time or datetime.now(UTC), stage, trust_fact_dates)
 
-    events = with_patient(silver_events_table(spark, silver_path).stream())
-    return start_merging(events, gold_journal(spark, gold_root), stage_batch, checkpoint, interval)
+    events = with_patient(tail_silver(spark, silver_path, pace))
+    return start_merging(events, gold_journal(spark, gold_root), stage_batch, checkpoint, pace)

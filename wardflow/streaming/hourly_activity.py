@@ -11,10 +11,9 @@ from wardflow.operators.merges import upsert
 from wardflow.schemas import BIGINT, EVENT_KEY, TIMESTAMP, schema
 from wardflow.sources import files
 from wardflow.sources.journal import Journal
-from wardflow.sources.layers import silver_events_table
 from wardflow.sources.scratch import Stage
 from wardflow.sources.tables import Partitioning, Table
-from wardflow.streaming.runtime import start_merging
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tail_silver
 
 HOURLY_ACTIVITY = schema(
     hospital_id=BIGINT,
@@ -32,7 +31,7 @@ def start_hourly_activity(
     checkpoint: str,
     *,
     lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep the counts current, unfinished hours included, rewriting only the days that change."""
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
@@ -42,9 +41,9 @@ def start_hourly_activity(
         stored = table.read_partitions_of(updates)
         stage("counts", upsert(stored, updates, ["hospital_id", "hour_start"]))
 
-    counts = hourly_counts(silver_events_table(spark, silver_path).stream(), lateness_seconds)
+    counts = hourly_counts(tail_silver(spark, silver_path, pace), lateness_seconds)
     journal = Journal(spark, f"{output_root}/journal", [{"counts": table}])
-    return start_merging(counts, journal, stage_batch, checkpoint, interval)
+    return start_merging(counts, journal, stage_batch, checkpoint, pace)
 
 
 def read_hourly_activity(spark: SparkSession, output_root: str) -> DataFrame:

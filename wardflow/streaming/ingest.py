@@ -11,7 +11,7 @@ from wardflow.operators.cleaning import clean_events, decode_payload
 from wardflow.sources import files
 from wardflow.sources.broker import stream_source
 from wardflow.sources.layers import bronze_table, silver_table
-from wardflow.streaming.runtime import start
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start
 
 
 def start_bronze(
@@ -21,13 +21,14 @@ def start_bronze(
     bronze_path: str,
     checkpoint: str,
     *,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append every broker message to bronze unvalidated, so it can be cleaned again at any time."""
     files.require_separate(spark, bronze=bronze_path, checkpoint=checkpoint)
-    messages = stream_source(spark, source_format, source_options, checkpoint)
+    options = {**pace.file_options, **source_options}
+    messages = stream_source(spark, source_format, options, checkpoint)
     writer = bronze_table(spark, bronze_path).stream_writer(decode_payload(messages))
-    return start(spark, writer, checkpoint, interval)
+    return start(spark, writer, checkpoint, pace)
 
 
 def start_silver(
@@ -38,7 +39,7 @@ def start_silver(
     *,
     extra_fields: StructType | None = None,
     lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Tail bronze and append each event to silver once, unless it arrives too late.
 
@@ -46,6 +47,7 @@ def start_silver(
     are null in the rows already written.
     """
     files.require_separate(spark, bronze=bronze_path, silver=silver_path, checkpoint=checkpoint)
-    events = clean_events(bronze_table(spark, bronze_path).stream(), extra_fields, lateness_seconds)
+    bronze = bronze_table(spark, bronze_path).stream(**pace.file_options)
+    events = clean_events(bronze, extra_fields, lateness_seconds)
     writer = silver_table(spark, silver_path, extra_fields).stream_writer(events)
-    return start(spark, writer, checkpoint, interval)
+    return start(spark, writer, checkpoint, pace)

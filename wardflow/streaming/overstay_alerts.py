@@ -30,10 +30,9 @@ from wardflow.schemas import (
 )
 from wardflow.sources import files
 from wardflow.sources.journal import Journal
-from wardflow.sources.layers import silver_events_table
 from wardflow.sources.scratch import Stage
 from wardflow.sources.tables import Partitioning, Table
-from wardflow.streaming.runtime import start_merging
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tail_silver
 
 # An admission is waiting for its deadline, has raised an alert, or was discharged in time.
 WAITING, RAISED, CLEARED = "waiting", "raised", "cleared"
@@ -51,15 +50,15 @@ def start_overstay_alerts(
     checkpoint: str,
     *,
     limit_hours: int = OVERSTAY_HOURS,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Raise, resolve and, if a timely discharge arrives late, withdraw alerts."""
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
     watch = _Watch(spark, output_root, limit_hours)
     tables = {"watch_list": watch.watch_list, "clock": watch.clock}
     journal = Journal(spark, f"{output_root}/journal", [tables])
-    events = silver_events_table(spark, silver_path).stream().select("seq", *EVENT_KEY)
-    return start_merging(events, journal, watch.stage_batch, checkpoint, interval)
+    events = tail_silver(spark, silver_path, pace).select("seq", *EVENT_KEY)
+    return start_merging(events, journal, watch.stage_batch, checkpoint, pace)
 
 
 def read_overstay_alerts(spark: SparkSession, output_root: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wardflow.sources.journal import Journal
+from wardflow.sources.layers import silver_events_table
 from wardflow.sources.scratch import Stage
 
 # Unless the session chooses otherwise, stream state lives on disk instead of the executors' heaps,
@@ -22,14 +24,35 @@ STATE_STORE_DEFAULTS = {
 _starting = threading.Lock()
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Start a stream that looks for input every ``interval``, such as ``"10 seconds"``.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input.
 
-    Without an interval it takes what is there and stops, which suits a scheduler.
+    With an ``interval``, such as ``"10 seconds"``, it keeps running. Without one it takes what is
+    there and stops, which suits a scheduler. ``max_batch_bytes`` splits a backlog of files into
+    micro-batches, which also bounds what a flood of repeated messages can pile onto one task.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    interval: str | None = None
+    max_batch_bytes: int | None = None
+
+    @property
+    def file_options(self) -> dict[str, str]:
+        return {"maxBytesPerTrigger": str(self.max_batch_bytes)} if self.max_batch_bytes else {}
+
+
+UNTIL_CAUGHT_UP = Pace()
+
+
+def tail_silver(spark: SparkSession, silver_path: str, pace: Pace) -> DataFrame:
+    return silver_events_table(spark, silver_path).stream(**pace.file_options)
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Start a stream, or resume it from the progress and state saved in ``checkpoint``."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with _starting, _default_settings(spark, STATE_STORE_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
@@ -39,7 +62,7 @@ def start_merging(
     journal: Journal,
     stage_batch: Callable[[DataFrame, Stage], None],
     checkpoint: str,
-    interval: str | None,
+    pace: Pace,
 ) -> StreamingQuery:
     """Start a stream whose non-empty micro-batches each change the journal's tables once.
 
@@ -58,7 +81,7 @@ def start_merging(
                 stage_batch(batch, stage)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-    return start(spark, writer, checkpoint, interval)
+    return start(spark, writer, checkpoint, pace)
 
 
 @contextmanager

@@ -1,16 +1,15 @@
 """Completed stays, emitted as soon as both their admission and their discharge have arrived."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.times import SECONDS_PER_HOUR, plus_hours, stay_hours
+from wardflow.functions.times import stay_hours
 from wardflow.operators.lifecycle import split_by_activity
 from wardflow.schemas import DOUBLE, OPEN_SESSIONS, PATIENT_BED, TIMESTAMP, schema
 from wardflow.sources import files
-from wardflow.sources.layers import silver_events_table
 from wardflow.sources.tables import Table
-from wardflow.streaming.runtime import start
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start, tail_silver
 
 MAX_STAY_HOURS = 720
 
@@ -24,39 +23,43 @@ def start_stay_matching(
     checkpoint: str,
     *,
     max_stay_hours: int = MAX_STAY_HOURS,
-    interval: str | None = None,
+    lateness_hours: int | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Append each match once, whichever of its two events arrives first and however late."""
+    """Append each match once, whichever of its two events arrives first."""
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
-    stays = completed_stays(silver_events_table(spark, silver_path).stream(), max_stay_hours)
-    return start(spark, _stays_table(spark, output_root).stream_writer(stays), checkpoint, interval)
+    stays = completed_stays(tail_silver(spark, silver_path, pace), max_stay_hours, lateness_hours)
+    return start(spark, _stays_table(spark, output_root).stream_writer(stays), checkpoint, pace)
 
 
 def read_completed_stays(spark: SparkSession, output_root: str) -> DataFrame:
     return _stays_table(spark, output_root).read()
 
 
-def completed_stays(events: DataFrame, max_stay_hours: int = MAX_STAY_HOURS) -> DataFrame:
+def completed_stays(
+    events: DataFrame, max_stay_hours: int = MAX_STAY_HOURS, lateness_hours: int | None = None
+) -> DataFrame:
     """Pair admissions with the discharges of their patient and bed up to ``max_stay_hours`` later.
 
-    Repeats are dropped before the join, so they cannot multiply. The join key includes a period of
-    that length, so an event meets only its own and a neighbouring period, not a pair's history.
+    Repeats are dropped before the join, so they cannot multiply. By default no event is too late,
+    so the stream has to remember them all. With ``lateness_hours`` it drops later ones, and
+    forgets each event once nothing can match it any more.
     """
 
-    def period_of(time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / (max_stay_hours * SECONDS_PER_HOUR))
-
-    admissions, discharges = (side.drop("seq").distinct() for side in split_by_activity(events))
-    begins = period_of("admission_time")
-    pairs = admissions.withColumn("period", F.explode(F.array(begins, begins + 1))).join(
-        discharges.withColumn("period", period_of("discharge_time")), [*PATIENT_BED, "period"]
-    )
-    latest_end = plus_hours("admission_time", max_stay_hours)
-    return (
-        pairs.where(F.col("discharge_time").between(F.col("admission_time"), latest_end))
-        .withColumn("length_of_stay_hours", stay_hours("admission_time", "discharge_time"))
-        .select(COMPLETED_STAYS.names)
-    )
+    def distinct(side: DataFrame, time: str) -> DataFrame:
+        if lateness_hours is not None:
+            side = side.withWatermark(time, f"{lateness_hours} hours")
+        return side.drop("seq").distinct()
+
+    admissions, discharges = split_by_activity(events)
+    begun = distinct(admissions, "admission_time").alias("begun")
+    ended = distinct(discharges, "discharge_time").alias("ended")
+    same_pair = [F.col(f"begun.{key}") == F.col(f"ended.{key}") for key in PATIENT_BED]
+    admitted = F.col("admission_time")
+    latest_end = admitted + F.make_interval(hours=F.lit(max_stay_hours))
+    pairs = begun.join(ended, [*same_pair, F.col("discharge_time").between(admitted, latest_end)])
+    hours = stay_hours("admission_time", "discharge_time")
+    return pairs.select("begun.*", "discharge_time", hours.alias("length_of_stay_hours"))
 
 
 def _stays_table(spark: SparkSession, output_root: str) -> Table:

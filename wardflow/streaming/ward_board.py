@@ -10,10 +10,9 @@ from wardflow.operators.keyed import flag_found, latest_per_key, with_keys
 from wardflow.schemas import BIGINT, BOOLEAN, EVENT_ORDER, STRING, TIMESTAMP, WARD, schema
 from wardflow.sources import files
 from wardflow.sources.journal import Journal
-from wardflow.sources.layers import silver_events_table
 from wardflow.sources.scratch import Stage
 from wardflow.sources.tables import Table
-from wardflow.streaming.runtime import start_merging
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tail_silver
 
 LAST_BED_EVENTS = schema(bed_id=STRING, activity_time=TIMESTAMP, seq=BIGINT, is_admission=BOOLEAN)
 WARD_BOARD = schema(
@@ -33,7 +32,7 @@ def start_ward_board(
     *,
     ward_beds_path: str,
     bed_state_path: str,
-    interval: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep the board current. The state is each bed's latest event, so order and repeats are moot.
 
@@ -59,11 +58,11 @@ def start_ward_board(
             stage_board(last_events.read_or_empty(), stage)
 
     bed_events = (
-        with_keys(silver_events_table(spark, silver_path).stream(), ["bed_id"])
+        with_keys(tail_silver(spark, silver_path, pace), ["bed_id"])
         .where(is_admission() | is_discharge())
         .select("bed_id", *EVENT_ORDER, is_admission().alias("is_admission"))
     )
-    return start_merging(bed_events, journal, stage_batch, checkpoint, interval)
+    return start_merging(bed_events, journal, stage_batch, checkpoint, pace)
 
 
 def read_ward_board(spark: SparkSession, output_root: str) -> DataFrame:

@@ -24,7 +24,8 @@ AGES = [40, 40, 40, 41, 1, 110, 0, 111, -5, None]
 ACTIVITIES = ["Admission"] * 8 + ["Discharge"] * 8 + ["Transfer", "admission", "Discharge ", None]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 0, 1, -1, 250_000, 999_999, -600_000_000)]
 LENGTHS = [timedelta(hours=n) for n in (-3, 0, 12, 24, 50, 50, 72, 240, 720)]
-BROKEN_TEXTS = [None, "", " ", "null", "{}", "[1, 2]", '"text"', "17", "heartbeat", '{"a":{"age":3}}']
+JOBS = ["patient_flow_gold", "PATIENT_FLOW_GOLD", "", "/" * 300]
+BROKEN_TEXTS = [None, "", " ", "null", "{}", "[1, 2]", '"text"', "17", "ping", '{"a":{"age":3}}']
 
 
 def write_snapshot(folder: Path, tables: dict[str, list]) -> str:
@@ -83,10 +84,7 @@ class _Mess:
                 for patient in dict.fromkeys(PATIENTS[20:])
                 if patient is not None
             ],
-            "job_marks": [
-                (job, datetime(2025, 3, day))
-                for day, job in enumerate(["patient_flow_gold", "PATIENT_FLOW_GOLD", "", "/" * 300], 1)
-            ],
+            "job_marks": [(job, datetime(2025, 3, day)) for day, job in enumerate(JOBS, 1)],
         }
 
     def time(self, first_day: str, days: int) -> datetime:
@@ -101,7 +99,7 @@ class _Mess:
         rows = []
         while len(rows) < 600:
             patient, bed = self.pick(self.pairs)
-            start = self.time("1969-12-31", 2) if len(rows) % 50 == 7 else self.time("2025-02-27", 30)
+            start = self.time(*self.pick([("2025-02-27", 30)] * 40 + [("1969-12-31", 2)]))
             for offset in [timedelta(), *self.random.choices(LENGTHS[:-1], k=2)]:
                 time = start + offset
                 arrival = max(time, datetime(2025, 3, 1)) + self.pick([*NUDGES, *LENGTHS[2:4]])
@@ -118,9 +116,9 @@ class _Mess:
         rows = []
         while len(rows) < 500:
             (patient, bed), time = self.pick(self.pairs), self.time(first_day, days)
-            identity = {"patient_id": patient, "bed_id": bed, "activity_type": self.pick(ACTIVITIES)}
+            event = {"patient_id": patient, "bed_id": bed, "activity_type": self.pick(ACTIVITIES)}
             for _ in range(self.pick([1, 1, 2, 3])):
-                text = self.message_text({**identity, "activity_time": self.time_text(time)})
+                text = self.message_text({**event, "activity_time": self.time_text(time)})
                 rows.append((text, time + self.pick([*NUDGES, *LENGTHS[:4]])))
         return [(seq, *row) for seq, row in zip(self.random.sample(range(9000), len(rows)), rows)]
 

@@ -1,9 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from importlib import import_module
 from importlib.util import find_spec
@@ -11,6 +13,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +27,9 @@ def start_session(scratch: Path) -> SparkSession:
     """A local session, deliberately not in UTC: no result may depend on the session's zone."""
     settings = {
         "spark.master": "local[*]",
+        # On small inputs the optimizing JIT compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
@@ -57,6 +63,27 @@ def frame(
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def event(seq: int, activity: str, patient: str, bed: str, time: str, **others) -> dict:
+    """A silver event that arrived the moment it happened, unless ``others`` says otherwise."""
+    usual = {"gender": "Female", "age": 40, "department": "ICU", "hospital_id": 1}
+    identity = {"seq": seq, "activity_type": activity, "patient_id": patient, "bed_id": bed}
+    return {**usual, **identity, "activity_time": at(time), "received_at": at(time), **others}
+
+
+def admit(seq: int, patient: str, bed: str, time: str, **others) -> dict:
+    return event(seq, "Admission", patient, bed, time, **others)
+
+
+def discharge(seq: int, patient: str, bed: str, time: str, **others) -> dict:
+    return event(seq, "Discharge", patient, bed, time, **others)
+
+
+def add_file(folder: str | Path, schema: StructType, rows: Iterable[Sequence | Mapping]) -> None:
+    """Let ``rows`` arrive in a table folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), Path(folder) / f"{uuid.uuid4().hex}.parquet")
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times in UTC and without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -92,12 +119,20 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def files_under(folder: str | Path) -> dict[str, int]:
+def files_under(folder: str | Path, pattern: str = "*") -> dict[str, int]:
     """Each file's path within ``folder`` with its time of writing."""
-    paths = (path for path in Path(folder).rglob("*") if path.is_file())
+    paths = (path for path in Path(folder).rglob(pattern) if path.is_file())
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after adaptive execution has had its say."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

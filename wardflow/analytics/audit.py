@@ -1,4 +1,4 @@
-"""Checking the stored gold tables, in which no key or constraint is enforced."""
+"""Checking gold: its tables, in which no constraint is enforced, and what its runs change."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from wardflow.analytics.star import Star
 from wardflow.functions.rules import labels_that_apply
+from wardflow.functions.times import utc_date
 from wardflow.operators.dimensions import current_rows
 from wardflow.operators.keyed import flag_found, lookup
+from wardflow.operators.lifecycle import split_by_activity, valid_admissions
+from wardflow.operators.strict_replay import replay_lifecycle
+from wardflow.schemas import OPEN_SESSIONS
+from wardflow.sources.tables import empty
 
 
 def integrity_breaches(star: Star, sessions: DataFrame, bed_state: DataFrame) -> DataFrame:
@@ -36,6 +41,29 @@ def integrity_breaches(star: Star, sessions: DataFrame, bed_state: DataFrame) ->
     return everything.where(F.isnotnull("subject")).distinct()
 
 
+def batching_losses(events: DataFrame) -> DataFrame:
+    """Per day, the stays that one gold run over all events accepts, against a run after each.
+
+    A run never gives out a bed twice, so the longer its batch, the more valid admissions it
+    refuses. How fast ``lost_stays`` climbs from day to day shows how often gold has to run.
+    """
+    nothing = empty(events.sparkSession, OPEN_SESSIONS)
+    admissions, _ = split_by_activity(events)
+    batched = valid_admissions(admissions, nothing, nothing).withColumn("is_strict", F.lit(False))
+    strict = replay_lifecycle(events).withColumnRenamed("admission_seq", "seq")
+    is_strict = F.col("is_strict")
+    stays = (
+        batched.unionByName(strict.withColumn("is_strict", F.lit(True)).select(batched.columns))
+        .groupBy("seq", utc_date("admission_time").alias("admission_date"))
+        .agg(F.bool_or(is_strict).alias("in_strict"), F.bool_or(~is_strict).alias("in_batch"))
+    )
+    return stays.groupBy("admission_date").agg(
+        F.count_if("in_strict").alias("strict_stays"),
+        F.count_if("in_batch").alias("batch_stays"),
+        F.count_if(~F.col("in_batch")).alias("lost_stays"),
+    )
+
+
 def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, its distinct rows afterwards and how many whole rows came and went."""
 

@@ -90,6 +90,18 @@ def blocked_beds(bed_state: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def unregistered_beds(ward_beds: DataFrame, bed_state: DataFrame, events: DataFrame) -> DataFrame:
+    """The beds in use that the register lacks, and that every capacity figure thus leaves out."""
+    occupied = bed_state.select("bed_id", F.col("occupied_since").alias("activity_time"))
+    sightings = stay_events(events).unionByName(occupied, allowMissingColumns=True)
+    in_use = with_keys(sightings, ["bed_id"]).groupBy("bed_id")
+    return in_use.agg(
+        F.min("activity_time").alias("first_seen_at"),
+        F.max("activity_time").alias("last_seen_at"),
+        F.bool_or(F.isnull("seq")).alias("is_occupied"),
+    ).join(ward_beds, "bed_id", "left_anti")
+
+
 def linked_groups(events: DataFrame) -> DataFrame:
     """Group the beds that chains of shared patient ids link: the reach of one wrong record.
 

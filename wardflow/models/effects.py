@@ -22,8 +22,8 @@ def fit_effects(rows: DataFrame, factors: Factors, residual: Column, weight: Col
     """The ``level_effect`` of each ``factor`` and ``level``.
 
     The ``residual`` of an observation has the mean ``weight`` times the effect, and a variance in
-    proportion to ``weight``: 1 for a continuous outcome, p(1 - p) for log-odds, the expected count
-    for a relative rate.
+    proportion to ``weight``: 1 for a continuous outcome, p(1 - p) for a probability, the expected
+    count for a relative rate.
     """
     memberships = [
         F.struct(F.lit(name).alias("factor"), _level(columns).alias("level"))

@@ -4,9 +4,10 @@ Both models start from a baseline per department and correct it for the ward, th
 gender and the time of admission.
 """
 
+import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.star import Star
@@ -90,13 +91,12 @@ def fit_stay_length(training: DataFrame) -> StayModel:
 
 
 def predict_stay_length(model: StayModel, features: DataFrame) -> DataFrame:
-    log_hours = F.col("baseline") + F.col("effect")
-    hours = F.when(log_hours < 0, 0.0).otherwise(F.expm1(log_hours))
+    hours = _clipped(F.expm1(F.col("baseline") + F.col("effect")), 0.0, sys.float_info.max)
     return model.score(features).select(*features.columns, hours.alias("predicted_hours"))
 
 
 def fit_overstay_risk(training: DataFrame, limit_hours: float = OVERSTAY_HOURS) -> StayModel:
-    """Model the log-odds of an overstay, by one Newton step from the department's share."""
+    """Model the share of overstays. As on a logistic curve, effects fade towards 0 and 1."""
     overstays = (F.col("hours") > limit_hours).cast("double")
     departments, overall = _blended(
         training.groupBy("department").agg(
@@ -111,11 +111,14 @@ def fit_overstay_risk(training: DataFrame, limit_hours: float = OVERSTAY_HOURS)
 
 def predict_overstay_risk(model: StayModel, features: DataFrame) -> DataFrame:
     share = F.col("baseline")
-    tilted = share * F.exp("effect")
-    risk = tilted / (tilted + (1 - share))
+    risk = _clipped(share + share * (1 - share) * F.col("effect"), 0.0, 1.0)
     return model.score(features).select(*features.columns, risk.alias("overstay_risk"))
 
 
+def _clipped(value: Column, lowest: float, highest: float) -> Column:
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def _blended(departments: DataFrame) -> tuple[DataFrame, float | None]:
     """Steady the baselines of tiny departments, mostly misspellings, with the overall baseline."""
     departments = materialize(departments)

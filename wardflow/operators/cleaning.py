@@ -112,6 +112,6 @@ def faulty_messages(bronze: DataFrame) -> DataFrame:
         "unknown_gender": rules.is_unknown_gender(F.col("gender")),
     }
     is_unreadable = F.least(*map(F.isnull, schemas.EVENT.names))
-    reasons = F.when(is_unreadable, F.lit(["unreadable"])).otherwise(rules.labels_that_apply(faults))
-    reason = F.explode(reasons).alias("reason")
+    unreadable = F.when(is_unreadable, F.lit(["unreadable"]))
+    reason = F.explode(F.coalesce(unreadable, rules.labels_that_apply(faults))).alias("reason")
     return parse_events(bronze).select("seq", reason, "raw_json", "received_at").distinct()

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.operators import dimensions, facts, lifecycle
-from wardflow.operators.keyed import with_keys
+from wardflow.operators.keyed import flag_found, with_keys
 from wardflow.session import in_parallel
 from wardflow.sources.scratch import Stage, checkpoint_stage
 
@@ -26,6 +27,13 @@ class GoldStep:
         """The next facts, given the stored ones or just the dates that hold a changed stay."""
         return facts.update_facts(facts.insert_facts(fact, self.opened), self.closed)
 
+    def changed_stays(self, fact: DataFrame) -> DataFrame:
+        """Just the fact rows that the step adds or closes, with ``is_new`` telling which."""
+        keys = self.opened.select("fact_key").union(self.closed.select("fact_key"))
+        before = fact.join(keys, "fact_key", "left_semi").select(fact.columns).distinct()
+        changed = flag_found(self.merge_into(before).subtract(before), before, ["fact_key"], "old")
+        return changed.select(*fact.columns, (~F.col("old")).alias("is_new"))
+
 
 def with_patient(events: DataFrame) -> DataFrame:
     """The events that gold can use. Unreadable messages stay in silver, but name no patient."""

@@ -45,9 +45,9 @@ def replay_lifecycle(
     successful = []
     while not successful or remaining > max_claims_in_one_task:
         decided = _oldest(pending, max_claims_in_one_task) if stalled else _uncontested(pending)
-        settled = materialize(_flag_overlapped(decided, by=F.col("succeeds")).where("NOT overlapped"))
-        successful.append(settled.where("succeeds").select(pending.columns))
-        pending = settled.where("NOT succeeds").select(pending.columns)
+        alive = materialize(_flag_overlapped(decided, by=F.col("succeeds")).where("NOT overlapped"))
+        successful.append(alive.where("succeeds").select(pending.columns))
+        pending = alive.where("NOT succeeds").select(pending.columns)
         before, remaining = remaining, pending.count()
         stalled = before - remaining < max_claims_in_one_task
     successful.append(_in_order(pending).where("succeeds").select(pending.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.analytics import audit
 from wardflow.jobs.gold import new_events, rekey_patients, run_gold
 from wardflow.operators import dimensions, lifecycle, marks
+from wardflow.operators.gold_step import gold_step
 from wardflow.plans.timeline import GOLD_RUN_TIME, GOLD_RUN_TIMES, SILVER_CUTS
 from wardflow.plans.workspace import pending_batch, pending_movements, stored_star, working_copy
 from wardflow.sources.layers import CARRIED_TABLES, gold_tables
@@ -74,6 +75,14 @@ def stream_gold_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _facts(spark, root)
 
 
+def gold_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays that the next run would add or close, worked out without changing any table."""
+    snapshot = Snapshot(spark, data_dir)
+    state = {name: snapshot.read(name) for name in CARRIED_TABLES}
+    step = gold_step(state, pending_batch(snapshot), GOLD_RUN_TIME)
+    return step.changed_stays(snapshot.read("fact_patient_flow"))
+
+
 def fact_rekey_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after pointing stays at their patient's current version."""
     _, root = working_copy(Snapshot(spark, data_dir), ["fact_patient_flow", "dim_patient"])
@@ -154,6 +163,11 @@ def gold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.integrity_breaches(stored_star(spark, data_dir), sessions, beds)
 
 
+def stays_lost_to_batching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the stays that a single run over all of silver refuses only because it is long."""
+    return audit.batching_losses(Snapshot(spark, data_dir).read("silver_events"))
+
+
 def _facts(spark: SparkSession, root: str) -> DataFrame:
     return gold_tables(spark, root)["fact_patient_flow"].read_or_empty()
 

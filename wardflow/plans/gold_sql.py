@@ -183,8 +183,14 @@ def _facts(n: int, run_time: str) -> str:
 
 
 ONE_RUN = STORED_STATE + run(1, EVENTS, _RUN_TIMES[-1])
+_FIRST_RUN = EMPTY_STATE + run(1, EVENTS, _RUN_TIMES[-1])
 
-GOLD_FIRST_RUN = f"{EMPTY_STATE} {run(1, EVENTS, _RUN_TIMES[-1])} FROM facts1"
+FIRST_RUN_ADMISSIONS = f"""
+    {_FIRST_RUN}
+    SELECT seq, admission_time::DATE AS admission_date FROM decisions1 WHERE outcome = 'accepted'
+"""
+
+GOLD_FIRST_RUN = f"{_FIRST_RUN} FROM facts1"
 GOLD_INCREMENTAL_RUN = f"{ONE_RUN} FROM facts1"
 GOLD_DIM_PATIENT = f"{ONE_RUN} FROM patients1"
 GOLD_DIM_DEPARTMENT = f"{ONE_RUN} FROM wards1"
@@ -194,6 +200,12 @@ GOLD_DISCHARGE_MATCHES = f"{ONE_RUN} SELECT * EXCLUDE (seq) FROM matches1"
 GOLD_OPEN_SESSIONS = f"{ONE_RUN} FROM sessions1"
 GOLD_BED_STATE = f"{ONE_RUN} FROM beds1"
 
+GOLD_DRY_RUN = f"""
+    {ONE_RUN}
+    SELECT *, fact_key NOT IN (SELECT fact_key FROM facts0) AS is_new
+    FROM (FROM facts1 EXCEPT FROM facts0)
+"""
+
 GOLD_SCHEDULED_RUNS = f"""
     {STORED_STATE}
     {run(1, f"(FROM {EVENTS} WHERE {SILVER_DELIVERY} <= 1)", _RUN_TIMES[0])}

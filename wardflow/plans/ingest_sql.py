@@ -211,8 +211,14 @@ SILVER_RECONCILIATION = f"""
     GROUP BY ALL
 """
 
-# The stream may keep any of a delivery's messages about an event, so only the events are stated.
+# The stream may keep any of a delivery's messages about an event, so the events and the messages
+# that it may choose from are stated apart.
 STREAMED_SILVER_EVENTS = f"SELECT {_EVENT_KEY} FROM ({streamed(BRONZE, _BRONZE_DELIVERY)})"
+STREAMED_SILVER_CHOICES = f"""
+    SELECT * EXCLUDE (delivery, watermark, is_late)
+    FROM {with_lateness(_cleaned(BRONZE), _BRONZE_DELIVERY)} WHERE NOT is_late
+    QUALIFY delivery = min(delivery) OVER (PARTITION BY {_EVENT_KEY})
+"""
 
 EVENTS_LOST_BEHIND_MARK = f"""
     WITH seen AS (SELECT *, {SILVER_DELIVERY} AS run_no FROM {EVENTS} WHERE patient_id IS NOT NULL)

@@ -97,6 +97,12 @@ def blocked_beds(spark: SparkSession, data_dir: str) -> DataFrame:
     return beds.blocked_beds(snapshot.read("bed_state"), snapshot.read("silver_events"))
 
 
+def unregistered_beds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beds that are in use but missing from the register that gives wards their capacity."""
+    tables = map(Snapshot(spark, data_dir).read, ("ward_beds", "bed_state", "silver_events"))
+    return beds.unregistered_beds(*tables)
+
+
 def linked_bed_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bed with the group of beds that chains of shared patient ids link it to."""
     return beds.linked_groups(Snapshot(spark, data_dir).read("silver_events"))

@@ -223,3 +223,16 @@ BLOCKED_BEDS = f"""
       )
     GROUP BY ALL
 """
+
+UNREGISTERED_BEDS = f"""
+    SELECT bed_id, min(seen_at) AS first_seen_at, max(seen_at) AS last_seen_at,
+           bool_or(is_stored) AS is_occupied
+    FROM (
+        SELECT bed_id, occupied_since AS seen_at, TRUE AS is_stored FROM {OCCUPANCIES}
+        UNION ALL
+        SELECT bed_id, activity_time, FALSE FROM {EVENTS}
+        WHERE patient_id IS NOT NULL AND activity_type IN ('Admission', 'Discharge')
+    )
+    WHERE bed_id IS NOT NULL AND bed_id NOT IN (SELECT bed_id FROM ward_beds)
+    GROUP BY bed_id
+"""

@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Stores rows under a name and returns them as read back from storage.
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _set_up:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="wardflow-")
         if not context.getCheckpointDir():

@@ -81,9 +81,13 @@ class Table:
 
         Only the partition values are collected, one per folder, to prune the scan.
         """
-        values = rows.select(self.partitioning.value().cast("string")).distinct().collect()
-        folder = F.col(self.partitioning.column).cast("string")
-        return self.read_or_empty(folder.isin([value for (value,) in values]))
+
+        def as_text(value: Column) -> Column:
+            return F.ifnull(value.cast("string"), F.lit(""))
+
+        wanted = rows.select(as_text(self.partitioning.value())).distinct().collect()
+        partition = as_text(F.col(self.partitioning.column))
+        return self.read_or_empty(partition.isin([text for (text,) in wanted]))
 
     def stream(self, **options: str) -> DataFrame:
         """Tail the table: each file is delivered once, as it appears."""

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardflow.session import is_local
 from wardflow.sources.journal import Journal
 from wardflow.sources.layers import silver_events_table
 from wardflow.sources.scratch import Stage
@@ -53,7 +54,11 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from the progress and state saved in ``checkpoint``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _starting, _default_settings(spark, STATE_STORE_DEFAULTS):
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting, _default_settings(spark, defaults):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -19,10 +19,11 @@ def run(spark, tmp_path):
 
 
 def test_the_layers_can_be_run_one_command_at_a_time(spark, run, tmp_path):
-    run("bronze --archive {sample}/broker_messages.parquet --bronze {tmp}/b --checkpoint {tmp}/c")
-    run("backfill --bronze {tmp}/b --silver {tmp}/s")
-    run("gold --silver {tmp}/s --gold {tmp}/g --run-time 2025-04-21 --trust-fact-dates")
-    run("report avg_treatment_duration --gold {tmp}/g --save {tmp}/report")
+    source = "--archive {sample}/broker_messages.parquet"
+    run("bronze " + source + " --bronze {tmp}/bronze --checkpoint {tmp}/checkpoint")
+    run("backfill --bronze {tmp}/bronze --silver {tmp}/silver")
+    run("gold --silver {tmp}/silver --gold {tmp}/gold --run-time 2025-04-21 --trust-fact-dates")
+    run("report avg_treatment_duration --root {tmp} --save {tmp}/report")
     report = spark.read.parquet(str(tmp_path / "report"))
     assert_matches_sql(report, sample_snapshot("sf0.001"), serving_sql.END_TO_END_RUN)
 

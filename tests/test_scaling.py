@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import admit, at, final_plan, frame, settings
+from tests.support import admit, at, final_plan, frame, rows_of, settings
 from wardflow import schemas
 from wardflow.analytics import kpis
 from wardflow.analytics.star import Star
 from wardflow.jobs.gold import new_events
 from wardflow.operators.keyed import latest_per_key, lookup
+from wardflow.operators.stream_dedup import thin_repeats
 from wardflow.plans import serving
 from wardflow.sources.layers import silver_events_table
 from wardflow.sources.tables import conform_columns
@@ -62,6 +63,14 @@ def test_the_latest_row_per_key_is_reduced_before_the_shuffle(skewed):
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, skewed):
+    flood = skewed.select(F.nullif("key", F.lit("0")).alias("key"), "id")
+    thinned = thin_repeats(flood, ["key"])
+    assert "Exchange" not in final_plan(thinned)
+    assert thinned.where(F.isnull("key")).count() == flood.rdd.getNumPartitions()
+    assert rows_of(thinned.groupBy("key").min("id")) == rows_of(flood.groupBy("key").min("id"))
+
+
 def test_a_gold_run_skips_old_silver_dates_and_pushes_the_mark_down(spark, tmp_path):
     silver = silver_events_table(spark, str(tmp_path / "silver"))
     events = [admit(day, "p", "b", f"2025-03-0{day} 12:00") for day in range(1, 6)]

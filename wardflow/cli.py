@@ -5,20 +5,18 @@ import logging
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.analytics import beds, cube, kpis, sketches, stays, wards
-from wardflow.analytics.star import Star
 from wardflow.jobs.gold import adopt_gold, rekey_patients, run_gold
 from wardflow.jobs.lakehouse import Lakehouse
 from wardflow.jobs.patient_sketches import store_patient_sketches
+from wardflow.jobs.reports import REPORTS, Layers
 from wardflow.jobs.serving import Serving
 from wardflow.jobs.silver import backfill_silver, quarantine_bronze
-from wardflow.models.admissions import HISTORY_DAYS, daily_admissions, forecast_admissions
 from wardflow.plans.catalog import all_plans
 from wardflow.session import build_session
 from wardflow.sources.broker import ARCHIVE, KAFKA, kafka_options
@@ -41,29 +39,6 @@ _MONITORS = {
 }
 
 
-def _star_reports(now: datetime) -> dict[str, Callable[[Star], DataFrame]]:
-    today = now.date()
-    recent_days = (today - timedelta(days=HISTORY_DAYS), today - timedelta(days=1))
-    return {
-        **{kpi.name: kpi.compute for kpi in kpis.ALL_KPIS},
-        "kpi_cube": cube.kpi_cube,
-        "approx_bed_kpis": sketches.approx_bed_kpis,
-        "approx_stay_quantiles": sketches.approx_stay_quantiles,
-        "stay_length_percentiles": stays.length_percentiles,
-        "stay_survival_curve": lambda star: stays.survival_curve(star, now),
-        "open_overstays": lambda star: stays.open_overstays(star, now),
-        "readmission_rates": stays.readmission_rates,
-        "daily_throughput": wards.daily_throughput,
-        "ward_daily_census": lambda star: wards.daily_census(star, *recent_days),
-        "ward_peak_occupancy": wards.peak_occupancy,
-        "department_age_mix": wards.age_mix,
-        "department_weekly_load": wards.weekly_load,
-        "bed_idle_time": beds.idle_time,
-        "double_booked_stays": beds.double_booked_stays,
-        "admission_forecast": lambda star: forecast_admissions(daily_admissions(star), today),
-    }
-
-
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -71,14 +46,14 @@ def _utc_time(text: str) -> datetime:
 
 _ARGUMENTS = {
     "monitor": {"choices": _MONITORS},
-    "report": {"choices": _star_reports(datetime.now(UTC))},
+    "report": {"choices": REPORTS},
     "plan": {"choices": all_plans()},
     "--archive": {"help": "folder of archived broker messages, to read instead of Kafka"},
     "--servers": {"help": "Kafka bootstrap servers"},
     "--topic": {"help": "Kafka topic"},
     "--username": {"help": "SASL user name"},
     "--password-file": {"type": Path, "help": "file that holds the SASL password"},
-    "--root": {"required": True, "help": "folder for all layers and their checkpoints"},
+    "--root": {"required": True, "help": "folder that holds bronze, silver and gold"},
     "--bronze": {"required": True, "help": "bronze table"},
     "--silver": {"required": True, "help": "silver table"},
     "--gold": {"required": True, "help": "folder of the gold tables"},
@@ -211,11 +186,11 @@ def _patient_sketches(spark: SparkSession, args: Namespace) -> None:
     store_patient_sketches(spark, args.silver, args.output, args.since)
 
 
-@_command("report", "report", "--gold", "--run-time", "--save")
+@_command("report", "report", "--root", "--run-time", "--save")
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """Compute a report over the star schema."""
-    report = _star_reports(args.run_time or datetime.now(UTC))[args.report]
-    _deliver(report(Star.read(gold_tables(spark, args.gold))), args)
+    """Compute a report over the live layers."""
+    layers = Layers(spark, args.root, args.run_time or datetime.now(UTC))
+    _deliver(REPORTS[args.report](layers), args)
 
 
 @_command("plan", "plan", "--snapshot", "--save")

@@ -53,6 +53,20 @@ class StayModel:
         return with_effect(based, FACTORS, self.effects)
 
 
+def score_stay_lengths(star: Star) -> DataFrame:
+    """Every stay's ``predicted_hours``, learned from the finished stays outside the holdout."""
+    features = materialize(stay_features(star))
+    scored = predict_stay_length(fit_stay_length(training_stays(features)), features)
+    return scored.select("fact_key", "is_holdout", "predicted_hours")
+
+
+def score_overstay_risks(star: Star) -> DataFrame:
+    """Every stay's ``overstay_risk``, learned from the finished stays outside the holdout."""
+    features = materialize(stay_features(star))
+    scored = predict_overstay_risk(fit_overstay_risk(training_stays(features)), features)
+    return scored.select("fact_key", "is_holdout", "overstay_risk")
+
+
 def stay_features(star: Star) -> DataFrame:
     """Per stay: what is known at admission, ``is_holdout``, and ``hours`` if it is usable."""
     stays = star.stays("patient_sk", "department_sk", "admission_time", "length_of_stay_hours")

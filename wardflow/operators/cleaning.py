@@ -9,12 +9,10 @@ from wardflow.functions import rules
 from wardflow.functions.messages import parse_message
 from wardflow.functions.times import parse_iso_time
 from wardflow.operators.keyed import earliest_per_key
+from wardflow.operators.stream_dedup import WATERMARK_TIME, stream_dedup
 
 ARRIVAL_ORDER = ["received_at", "seq"]
 
-# The column on which streams carry their watermark.
-WATERMARK_TIME = "watermark_time"
-
 
 def decode_payload(messages: DataFrame) -> DataFrame:
     """Bronze rows: each payload as text, unvalidated. Bytes that are not UTF-8 become U+FFFD."""
@@ -65,22 +63,6 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return earliest_per_key(events, schemas.EVENT_KEY, ARRIVAL_ORDER)
 
 
-def with_event_watermark(events: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Let the next stateful step drop late events and forget what lies behind the watermark.
-
-    A new stream's watermark stands at 1970, which would silently drop the events of a sender with
-    an unset clock before anything can be late. The watermark column is therefore held above it.
-    """
-    time = F.greatest("activity_time", F.timestamp_millis(F.lit(1)))
-    marked = events.withColumn(WATERMARK_TIME, time)
-    return marked.withWatermark(WATERMARK_TIME, f"{lateness_seconds} seconds")
-
-
-def stream_dedup(events: DataFrame, keys: list[str], lateness_seconds: int) -> DataFrame:
-    """One row per ``keys`` among the events of a stream that are not late."""
-    return with_event_watermark(events, lateness_seconds).dropDuplicates([*keys, WATERMARK_TIME])
-
-
 def clean_events(
     bronze: DataFrame,
     extra_fields: StructType | None = None,

@@ -24,6 +24,10 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 # bound the sample, the cut points and the summary by the partition count, whatever the row count.
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 20
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 
 _ROW, _CUTS, _SLICE = "_row_id", "_cuts", "_slice"
 
@@ -108,7 +112,11 @@ def _add(near: Column, far: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Per oversized group, the sorted positions at which a new slice begins."""
+    """Per oversized group, the sorted positions at which a new slice begins.
+
+    There are at most about ``_SLICES_PER_PARTITION`` cuts per shuffle partition in all. That bound
+    is what allows the cuts, and the summary of the slices, to be broadcast.
+    """
 
     per_group: DataFrame
     most_in_a_group: int
@@ -117,9 +125,9 @@ class _Cuts:
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     settings = rows.sparkSession.conf
     min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    max_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(settings.get(key) or 1) for key in _PARTITION_SETTINGS)
     total = rows.count()
-    slice_rows = max(min_slice_rows, total // max_slices)
+    slice_rows = max(min_slice_rows, total // (partitions * _SLICES_PER_PARTITION))
     if total <= slice_rows:
         return None
 

@@ -7,7 +7,7 @@ from wardflow.jobs.patient_sketches import store_patient_sketches
 from wardflow.models import admissions, stay_outcomes
 from wardflow.plans.timeline import FIRST_FORECAST_DAY
 from wardflow.plans.workspace import stored_star
-from wardflow.sources.scratch import materialize, new_folder
+from wardflow.sources.scratch import new_folder
 from wardflow.sources.snapshot import Snapshot
 
 
@@ -34,19 +34,13 @@ def frequent_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stay_length_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stay's predicted hours, learned from the finished stays outside the holdout."""
-    features = materialize(stay_outcomes.stay_features(stored_star(spark, data_dir)))
-    model = stay_outcomes.fit_stay_length(stay_outcomes.training_stays(features))
-    predictions = stay_outcomes.predict_stay_length(model, features)
-    return predictions.select("fact_key", "is_holdout", "predicted_hours")
+    """Every stay's length as predicted from what is known at admission, for bed planning."""
+    return stay_outcomes.score_stay_lengths(stored_star(spark, data_dir))
 
 
 def overstay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stay's risk of lasting over 50 hours, learned from the stays outside the holdout."""
-    features = materialize(stay_outcomes.stay_features(stored_star(spark, data_dir)))
-    model = stay_outcomes.fit_overstay_risk(stay_outcomes.training_stays(features))
-    predictions = stay_outcomes.predict_overstay_risk(model, features)
-    return predictions.select("fact_key", "is_holdout", "overstay_risk")
+    """Every stay's risk, as seen at admission, of lasting over 50 hours."""
+    return stay_outcomes.score_overstay_risks(stored_star(spark, data_dir))
 
 
 def admission_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

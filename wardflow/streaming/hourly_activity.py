@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.rules import ALLOWED_LATENESS_SECONDS, is_admission, is_discharge
 from wardflow.functions.times import utc_hour_start
-from wardflow.operators.cleaning import WATERMARK_TIME, stream_dedup
 from wardflow.operators.merges import upsert
+from wardflow.operators.stream_dedup import WATERMARK_TIME, stream_dedup
 from wardflow.schemas import BIGINT, EVENT_KEY, TIMESTAMP, schema
 from wardflow.sources import files
 from wardflow.sources.journal import Journal

@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.rules import OVERSTAY_HOURS, first_label_that_applies
-from wardflow.functions.times import instant, plus_hours, utc_date
+from wardflow.functions.rules import (
+    OVERSTAY_HOURS,
+    first_label_that_applies,
+    is_admission,
+    is_discharge,
+)
+from wardflow.functions.times import from_micros, instant, plus_hours, utc_date
 from wardflow.operators import marks
 from wardflow.operators.keyed import flag_found, lookup
 from wardflow.operators.lifecycle import split_by_activity
@@ -88,34 +93,24 @@ class _Watch:
         return Table(self.spark, f"{self.root}/clock", JOB_MARKS)
 
     def stage_batch(self, batch: DataFrame, stage: Stage) -> None:
-        before = marks.load_high_water(self.clock.read_or_empty(), _CLOCK)
-        now = max(before, marks.newest_time(batch))
         admissions, discharges = (side.drop("seq") for side in split_by_activity(batch))
-        affected = stage("affected", self._affected(admissions, discharges, now))
-        known_discharges = discharges.unionByName(self._logged_since_first(admissions))
-        changes = stage("changes", self._assessed(affected, known_discharges, now))
+        first_admission, first_discharge, newest = _time_bounds(batch)
+        now = max(marks.load_high_water(self.clock.read_or_empty(), _CLOCK), newest)
+
+        # A stay's end can only move earlier, and only a discharge after its admission can end it.
+        may_change = F.isnull("resolved_at") | (F.col("resolved_at") > instant(first_discharge))
+        unsettled = self.watch_list.read_or_empty(may_change & (F.col("status") != CLEARED))
+        since_first_admission = F.col("discharge_date") >= utc_date(instant(first_admission))
+        logged = self.discharge_log.read_or_empty(since_first_admission)
 
+        affected = stage("affected", _affected(unsettled, admissions, discharges, now))
+        changes = stage("changes", self._assessed(affected, discharges.unionByName(logged), now))
         stored = self.watch_list.read_partitions_of(changes)
         stage("watch_list", upsert(stored, changes, OPEN_SESSIONS.names))
         stage("clock", marks.mark_row(self.spark, now, _CLOCK))
         # Only the earliest discharge matters, so a retry may log these again without harm.
         self.discharge_log.append(discharges)
 
-    def _affected(self, admissions: DataFrame, discharges: DataFrame, now: datetime) -> DataFrame:
-        """The new admissions, and the stored ones that a discharge or the clock may change."""
-        unsettled = self.watch_list.read_or_empty(F.col("status") != CLEARED)
-        falls_due = (F.col("status") == WAITING) & (F.col("due_at") < instant(now))
-        revisited = flag_found(unsettled, discharges, PATIENT_BED, "has_news").where(
-            F.col("has_news") | falls_due
-        )
-        both = revisited.unionByName(admissions, allowMissingColumns=True)
-        return both.groupBy(OPEN_SESSIONS.names).agg(F.min("resolved_at").alias("resolved_at"))
-
-    def _logged_since_first(self, admissions: DataFrame) -> DataFrame:
-        """The discharges that may have overtaken these admissions; older dates are not read."""
-        (first_day,) = admissions.agg(F.min(F.unix_date(utc_date("admission_time")))).first()
-        return self.discharge_log.read_or_empty(F.unix_date("discharge_date") >= F.lit(first_day))
-
     def _assessed(self, admissions: DataFrame, discharges: DataFrame, now: datetime) -> DataFrame:
         pairs = admissions.select(PATIENT_BED).distinct()
         matched = asof_join(
@@ -134,3 +129,25 @@ class _Watch:
         )
         assessment = {"due_at": due_at, "resolved_at": resolved_at, "status": status}
         return matched.withColumns(assessment).select(WATCH_LIST.names)
+
+
+def _time_bounds(batch: DataFrame) -> list[datetime]:
+    """The times of a batch's first admission, first discharge and newest event.
+
+    The newest event stands in for a kind that the batch lacks.
+    """
+    micros = F.unix_micros("activity_time")
+    firsts = [F.min(F.when(is_kind, micros)) for is_kind in (is_admission(), is_discharge())]
+    bounds = batch.agg(*(F.coalesce(first, F.max(micros)) for first in firsts), F.max(micros))
+    return [from_micros(bound) for bound in bounds.first()]
+
+
+def _affected(
+    unsettled: DataFrame, admissions: DataFrame, discharges: DataFrame, now: datetime
+) -> DataFrame:
+    """The new admissions, and the stored ones that a new discharge or the clock concerns."""
+    falls_due = (F.col("status") == WAITING) & (F.col("due_at") < instant(now))
+    flagged = flag_found(unsettled, discharges, PATIENT_BED, "has_news")
+    revisited = flagged.where(F.col("has_news") | falls_due)
+    both = revisited.unionByName(admissions, allowMissingColumns=True)
+    return both.groupBy(OPEN_SESSIONS.names).agg(F.min("resolved_at").alias("resolved_at"))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.times import stay_hours
 from wardflow.operators.lifecycle import split_by_activity
+from wardflow.operators.stream_dedup import thin_repeats
 from wardflow.schemas import DOUBLE, OPEN_SESSIONS, PATIENT_BED, TIMESTAMP, schema
 from wardflow.sources import files
 from wardflow.sources.tables import Table
@@ -47,9 +48,10 @@ def completed_stays(
     """
 
     def distinct(side: DataFrame, time: str) -> DataFrame:
+        side = thin_repeats(side.drop("seq"), [*PATIENT_BED, time])
         if lateness_hours is not None:
             side = side.withWatermark(time, f"{lateness_hours} hours")
-        return side.drop("seq").distinct()
+        return side.distinct()
 
     admissions, discharges = split_by_activity(events)
     begun = distinct(admissions, "admission_time").alias("begun")

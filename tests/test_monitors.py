@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.support import add_file, admit, at, discharge, event, files_under, rows_of
 from wardflow import schemas
+from wardflow.jobs.gold import rekey_patients
 from wardflow.sources.layers import gold_tables
 from wardflow.sources.tables import Table
 from wardflow.streaming.gold import start_gold
@@ -71,8 +72,9 @@ def test_a_gold_batch_is_applied_once_despite_a_crash_and_a_replay(spark, feed,
     fact = gold_tables(spark, feed.output)["fact_patient_flow"]
     assert rows_of(fact.read(), "bed_id", "length_of_stay_hours") == [("b1", 24.0), ("b2", None)]
 
-    written = files_under(fact.path)
     feed.forget_completion_of(0)
+    rekey_patients(spark, feed.output)
+    written = files_under(fact.path)
     assert feed.deliver(start_gold).lastProgress.numInputRows == 3
     assert files_under(fact.path) == written
 

@@ -1,48 +1,60 @@
-"""Every plan whose result SQL can state, against that SQL."""
+"""Every plan whose result SQL can state, against that SQL, and every plan on empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.messy_snapshot import write_snapshot
-from tests.support import assert_matches_sql, sample_snapshot, sql_of
+from tests.support import assert_matches_sql, sample_snapshot, settings, sql_of
+from wardflow.operators.running import MIN_SLICE_ROWS_SETTING
 from wardflow.plans.catalog import all_plans
 
 PLANS = all_plans()
 STATED = [name for name, plan in PLANS.items() if sql_of(plan)]
 
-# These repeat whole gold runs. They are checked on the messy snapshot, the harder of the two.
-REPEATED_RUNS = {
-    "gold_scheduled_runs",
-    "gold_run_recovery",
-    "stream_gold_runs",
-    "serving_refresh_after_run",
-}
+
+class PlansOnSnapshot:
+    """Small runs mostly wait for the scheduler, so the selected plans run several at a time."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, data_dir):
+        def check(plan):
+            if sql := sql_of(plan):
+                assert_matches_sql(plan(spark, data_dir), data_dir, sql)
+            else:
+                assert plan(spark, data_dir).collect() == []
+
+        tests = [item for item in request.session.items if item.cls is cls]
+        names = [test.callspec.params["name"] for test in tests]
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(check, PLANS[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+    def test_result(self, outcomes, name):
+        outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", STATED)
+class TestMessyTablesInTinySlices(PlansOnSnapshot):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, spark, messy):
+        with settings(spark, {MIN_SLICE_ROWS_SETTING: "5"}):
+            yield messy
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_on_messy_tables(spark, messy, tiny_slices, name):
-    assert_matches_sql(PLANS[name](spark, messy), messy, sql_of(PLANS[name]))
-
-
-@pytest.mark.parametrize("name", [name for name in STATED if name not in REPEATED_RUNS])
-def test_result_on_sample_tables(spark, name):
-    sample = sample_snapshot("sf0.01")
-    assert_matches_sql(PLANS[name](spark, sample), sample, sql_of(PLANS[name]))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "bronze_ingest",
-        "gold_first_run",
-        "gold_high_water_mark",
-        "end_to_end_run",
-        "stream_overstay_alerts",
-        "kpi_cube_full_history",
-        "strict_lifecycle_replay",
-        "linked_bed_groups",
-        "frequent_event_ids",
-        "admission_forecast",
-    ],
-)
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert PLANS[name](spark, write_snapshot(tmp_path, {})).collect() == []
+class TestSampleTables(PlansOnSnapshot):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls):
+        return sample_snapshot("sf0.01")
+
+
+@pytest.mark.parametrize("name", PLANS)
+class TestEmptyTables(PlansOnSnapshot):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, tmp_path_factory):
+        return write_snapshot(tmp_path_factory.mktemp("empty"), {})

@@ -46,9 +46,9 @@ def test_the_journal_survives_a_record_that_a_crash_cut_short(spark, tmp_path, r
     table = Table(spark, str(tmp_path / "table"), PAIRS)
     journal = Journal(spark, str(tmp_path / "journal"), [{"table": table}])
     for value in (1, 2):
-        with journal.change(f"add {value}") as stage:
+        with journal.change("add a row", {f"stream {value}": value}) as stage:
             stage("table", table.read_or_empty().union(frame(spark, PAIRS, [("a", value)])))
-        assert journal.last_label() == f"add {value}"
+        assert journal.progress() == {"stream 1": 1, f"stream {value}": value}
         files.write_text(spark, f"{journal.folder}/{record}", '{"id": ')
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 

@@ -84,11 +84,11 @@ def stage_gold_step(
     step = gold_step(state, batch, run_time, stage)
 
     fact, address = gold["fact_patient_flow"], ["fact_key", "admission_date"]
-    changed = step.opened.select(address).union(step.closed.select(address))
+    stored, opened = fact.read_or_empty(), step.opened.select(address)
+    changed = opened.union(step.closed.select(address))
     if not trust_fact_dates:
-        stored = fact.read_or_empty().select(address).join(changed, "fact_key", "left_semi")
-        changed = step.opened.select(address).union(stored)
-    stage("fact_patient_flow", step.merge_into(fact.read_partitions_of(changed)))
+        changed = opened.union(stored.select(address).join(changed, "fact_key", "left_semi"))
+    stage("fact_patient_flow", step.merge_into(stored.where(fact.in_partitions_of(changed))))
 
 
 def rekey_patients(spark: SparkSession, gold_root: str) -> None:
@@ -100,8 +100,9 @@ def rekey_patients(spark: SparkSession, gold_root: str) -> None:
     fact = gold["fact_patient_flow"]
     with gold_journal(spark, gold_root).change("rekey patients") as stage:
         superseded = stage("superseded", facts.superseded_patient_keys(gold["dim_patient"].read()))
-        outdated = fact.read().join(superseded, "patient_sk", "left_semi")
-        stage("fact_patient_flow", facts.rekey_facts(fact.read_partitions_of(outdated), superseded))
+        stored = fact.read()
+        is_affected = fact.in_partitions_of(stored.join(superseded, "patient_sk", "left_semi"))
+        stage("fact_patient_flow", facts.rekey_facts(stored.where(is_affected), superseded))
 
 
 def adopt_gold(

@@ -40,11 +40,12 @@ class Journal:
     after_write: WriteListener | None = None
 
     @contextmanager
-    def change(self, label: str) -> Iterator[Stage]:
+    def change(self, label: str, progress: Mapping[str, int] | None = None) -> Iterator[Stage]:
         """Finish any interrupted change, then stage a new one and publish it when the block ends.
 
         Rows staged under a table's name replace that table, or their partitions of it. Rows staged
-        under any other name are intermediate results. Read the tables inside the block.
+        under any other name are intermediate results. Read the tables inside the block. A stream
+        passes its id and batch number as ``progress``, which is recorded together with the change.
         """
         self.recover()
         staged: list[str] = []
@@ -58,7 +59,12 @@ class Journal:
 
         yield stage
         if staged:
-            record = {"id": uuid.uuid4().hex, "label": label, "tables": staged}
+            record = {
+                "id": uuid.uuid4().hex,
+                "label": label,
+                "tables": staged,
+                "progress": {**self.progress(), **(progress or {})},
+            }
             self._write_record("staged", record)
             self._publish(record)
 
@@ -69,9 +75,9 @@ class Journal:
             log.warning("finishing the interrupted change %r", record["label"])
             self._publish(record)
 
-    def last_label(self) -> str | None:
-        """The label of the change that was published last."""
-        return self._read_record("published").get("label")
+    def progress(self) -> dict[str, int]:
+        """The last batch that each stream has published, whatever other jobs have done since."""
+        return self._read_record("published").get("progress", {})
 
     def _publish(self, record: dict) -> None:
         for group in self.table_groups:

@@ -70,24 +70,24 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(self.path)
         if where is not None:
             rows = self._with_partition_column(rows).where(where)
-        return rows.select(self.schema.names)
+        return rows.to(self.schema)
 
     def read_or_empty(self, where: Column | None = None) -> DataFrame:
         """Like :meth:`read`, but a table that has not been created yet is empty."""
         return self.read(where) if self.exists() else empty(self.spark, self.schema)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of every partition that one of ``rows`` belongs in.
+        """The stored rows of every partition that one of ``rows`` belongs in."""
+        return self.read_or_empty(self.in_partitions_of(rows))
 
-        Only the partition values are collected, one per folder, to prune the scan.
-        """
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter to prune a scan to the partitions of ``rows``; it lists one value for each."""
 
         def as_text(value: Column) -> Column:
             return F.ifnull(value.cast("string"), F.lit(""))
 
         wanted = rows.select(as_text(self.partitioning.value())).distinct().collect()
-        partition = as_text(F.col(self.partitioning.column))
-        return self.read_or_empty(partition.isin([text for (text,) in wanted]))
+        return as_text(F.col(self.partitioning.column)).isin([text for (text,) in wanted])
 
     def stream(self, **options: str) -> DataFrame:
         """Tail the table: each file is delivered once, as it appears."""

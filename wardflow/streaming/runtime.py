@@ -72,17 +72,16 @@ def start_merging(
     """Start a stream whose non-empty micro-batches each change the journal's tables once.
 
     Spark delivers the last micro-batch again if it stopped before noting its completion. The
-    journal's label tells whether that batch had already been applied.
+    journal tells whether that batch had already been applied.
     """
     spark = stream.sparkSession
 
     def apply(micro_batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
-        label = f"stream {stream_id} batch {batch_id}"
-        with journal.change(label) as stage:
+        with journal.change(f"micro-batch {batch_id}", {stream_id: batch_id}) as stage:
             # Even a repeated batch is computed, because that is what commits the stream's state.
             batch = stage("micro_batch", micro_batch)
-            if journal.last_label() != label and not batch.isEmpty():
+            if batch_id > journal.progress().get(stream_id, -1) and not batch.isEmpty():
                 stage_batch(batch, stage)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)

@@ -53,7 +53,7 @@ def start_ward_board(
         known = last_events.read_or_empty().unionByName(batch)
         stage_board(stage("last_events", latest_per_key(known, ["bed_id"], EVENT_ORDER)), stage)
 
-    if journal.last_label() is None:
+    if not tables["board"].exists():
         with journal.change("opening board") as stage:
             stage_board(last_events.read_or_empty(), stage)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql, sample_snapshot
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_snapshot
 from wardflow.analytics import sketches
 from wardflow.models import admissions, stay_outcomes
 from wardflow.models.effects import fit_effects
@@ -129,6 +129,22 @@ def test_overstay_risk_beats_the_department_share(spark, scale):
     assert ((outcome - risk) ** 2).mean() < ((outcome - baseline) ** 2).mean()
 
 
+@pytest.mark.parametrize(
+    "hours",
+    ["if(pmod(hash(fact_key), 2) = 0, 72, hours)", "pmod(hash(fact_key), 200)"],
+    ids=["half of all stays are alike", "nothing explains the length"],
+)
+def test_stay_length_keeps_up_with_the_median_where_effects_cannot_help(spark, hours):
+    features = stay_outcomes.stay_features(stored_star(spark, sample_snapshot("sf0.1")))
+    features = features.withColumn("hours", F.expr(hours).cast("double"))
+    model = stay_outcomes.fit_stay_length(stay_outcomes.training_stays(features))
+    stays = stay_outcomes.predict_stay_length(model, features).toPandas().dropna(subset="hours")
+    training, holdout = stays[~stays["is_holdout"]], stays[stays["is_holdout"]]
+    baseline = department_baseline(training, holdout, "hours", "median")
+    predicted, hours = holdout["predicted_hours"], holdout["hours"]
+    assert (hours - predicted).abs().mean() <= 1.01 * (hours - baseline).abs().mean()
+
+
 @pytest.mark.parametrize("column", STAY_MODELS)
 def test_every_stay_is_scored_alike_whatever_the_holdout_labels_and_row_order(spark, messy, column):
     fit, predict = STAY_MODELS[column]
@@ -185,3 +201,12 @@ def test_the_forecast_ignores_the_week_that_it_forecasts(spark, messy):
     forecasts = rows_of(with_week.drop("actual_admissions"))
     assert forecasts and all(np.isfinite(row[2]) and row[2] >= 0 for row in forecasts)
     assert_same_rows(rows_of(without.drop("actual_admissions")), forecasts)
+
+
+def test_one_freak_day_does_not_become_a_weekly_rhythm(spark):
+    freak_day = FIRST_FORECAST_DAY - timedelta(days=12)
+    days = [FIRST_FORECAST_DAY - timedelta(days=n) for n in range(1, 29)]
+    rows = [(h, day, 5000 if day == freak_day else 100) for h in range(3) for day in days]
+    daily = frame(spark, "hospital_id bigint, admission_date date, admissions bigint", rows)
+    forecast = admissions.forecast_admissions(daily, FIRST_FORECAST_DAY)
+    assert all(95 < value < 115 for (value,) in rows_of(forecast, "forecast_admissions"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.analytics.star import Star
@@ -14,6 +14,9 @@ from wardflow.sources.scratch import materialize
 HISTORY_DAYS = 28
 HORIZON_DAYS = 7
 
+# A freak day counts as at most this many Poisson deviations above the median of its weekday.
+_OUTLIER_DEVIATIONS = 4
+
 # Fitted one after the other: the network's weekly rhythm, then each hospital's departure from it.
 _RHYTHMS = ({"weekday": ["weekday"]}, {"hospital_weekday": ["hospital_id", "weekday"]})
 
@@ -35,21 +38,19 @@ def forecast_admissions(
     The forecast is the hospital's recent daily mean times a weekday rhythm. Admissions from
     ``first_day`` on are never learned from; they are shown beside the forecast to test it.
     """
-    day, expected = F.col("day"), F.col("expected")
-    day_number = F.datediff("admission_date", F.lit(first_day)).alias("day")
-    daily = materialize(daily.select("hospital_id", day_number, "admissions"))
-    recent = F.when(day >= -history_days, F.col("admissions")).otherwise(0)
+    day, expected, usual = F.col("day"), F.col("expected"), F.col("usual")
+    # The windows hold one row per day of the history and the horizon.
+    hospital = Window.partitionBy("hospital_id")
+    same_weekday = Window.partitionBy("hospital_id", "weekday")
+    typical = F.median(F.when(day < 0, F.col("admissions"))).over(same_weekday)
+    ceiling = typical + _OUTLIER_DEVIATIONS * F.sqrt(typical + 1)
     days = materialize(
-        daily.where(day < 0)
-        .groupBy("hospital_id")
-        .agg((F.sum(recent) / history_days).alias("expected"))
-        .withColumn("day", F.explode(F.sequence(F.lit(-history_days), F.lit(horizon_days - 1))))
-        .join(daily, ["hospital_id", "day"], "left")
-        .fillna({"admissions": 0})
-        .withColumn("weekday", F.pmod(day, DAYS_PER_WEEK))
+        _every_day(daily, first_day, history_days, horizon_days)
+        .withColumn("usual", F.when(day < 0, F.least("admissions", ceiling)))
+        .withColumn("expected", F.avg(usual).over(hospital))
     )
     for rhythm in _RHYTHMS:
-        effects = fit_effects(days.where(day < 0), rhythm, F.col("admissions") - expected, expected)
+        effects = fit_effects(days.where(day < 0), rhythm, usual - expected, expected)
         corrected = expected * F.greatest(1 + F.col("effect"), F.lit(0.0))
         days = with_effect(days, rhythm, effects).withColumn("expected", corrected)
     return days.where(day >= 0).select(
@@ -58,3 +59,18 @@ def forecast_admissions(
         F.col("admissions").alias("actual_admissions"),
         expected.alias("forecast_admissions"),
     )
+
+
+def _every_day(daily: DataFrame, first_day: date, days_before: int, days_from: int) -> DataFrame:
+    """The known hospitals' admissions on each ``day``, counted from ``first_day``; 0 if none."""
+    day_number = F.datediff("admission_date", F.lit(first_day)).alias("day")
+    daily = materialize(daily.select("hospital_id", day_number, "admissions"))
+    return (
+        daily.where(F.col("day") < 0)
+        .select("hospital_id")
+        .distinct()
+        .withColumn("day", F.explode(F.sequence(F.lit(-days_before), F.lit(days_from - 1))))
+        .join(daily, ["hospital_id", "day"], "left")
+        .fillna({"admissions": 0})
+        .withColumn("weekday", F.pmod("day", DAYS_PER_WEEK))
+    )

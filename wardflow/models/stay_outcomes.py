@@ -5,7 +5,8 @@ gender and the time of admission.
 """
 
 import sys
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ FACTORS: Factors = {
 HOLDOUT_DIGITS = ("0", "1", "2", "3")
 
 _SHIFT_HOURS = 6
+_STRENGTHS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 # A department's baseline is blended with the overall one as if that were this many of its stays.
 _PRIOR_STAYS = 1
@@ -46,11 +48,13 @@ class StayModel:
     baselines: DataFrame
     overall: float | None
     effects: DataFrame
+    strength: float = 1.0
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add each stay's ``baseline`` and ``effect``. Without training data the first is null."""
         based = _with_baseline(features, self.baselines, self.overall)
-        return with_effect(based, FACTORS, self.effects)
+        scored = with_effect(based, FACTORS, self.effects)
+        return scored.withColumn("effect", self.strength * F.col("effect"))
 
 
 def score_stay_lengths(star: Star) -> DataFrame:
@@ -101,11 +105,12 @@ def fit_stay_length(training: DataFrame) -> StayModel:
     )
     centred = null_safe_join(training, departments, ["department"], "inner")
     effects = fit_effects(centred, FACTORS, log_hours - F.col("mean"), F.lit(1.0))
-    return StayModel(departments.select("department", "baseline"), overall, effects)
+    model = StayModel(departments.select("department", "baseline"), overall, effects)
+    return _tuned(model, training, lambda effect: F.abs(F.col("hours") - _hours(effect)))
 
 
 def predict_stay_length(model: StayModel, features: DataFrame) -> DataFrame:
-    hours = _clipped(F.expm1(F.col("baseline") + F.col("effect")), 0.0, sys.float_info.max)
+    hours = _hours(F.col("effect"))
     return model.score(features).select(*features.columns, hours.alias("predicted_hours"))
 
 
@@ -120,15 +125,35 @@ def fit_overstay_risk(training: DataFrame, limit_hours: float = OVERSTAY_HOURS)
     baselines, share = departments.select("department", "baseline"), F.col("baseline")
     based = _with_baseline(training, baselines, overall)
     effects = fit_effects(based, FACTORS, overstays - share, share * (1 - share))
-    return StayModel(baselines, overall, effects)
+    model = StayModel(baselines, overall, effects)
+    return _tuned(model, training, lambda effect: (overstays - _risk(effect)) ** 2)
 
 
 def predict_overstay_risk(model: StayModel, features: DataFrame) -> DataFrame:
-    share = F.col("baseline")
-    risk = _clipped(share + share * (1 - share) * F.col("effect"), 0.0, 1.0)
+    risk = _risk(F.col("effect"))
     return model.score(features).select(*features.columns, risk.alias("overstay_risk"))
 
 
+def _hours(effect: Column) -> Column:
+    return _clipped(F.expm1(F.col("baseline") + effect), 0.0, sys.float_info.max)
+
+
+def _risk(effect: Column) -> Column:
+    share = F.col("baseline")
+    return _clipped(share + share * (1 - share) * effect, 0.0, 1.0)
+
+
+def _tuned(model: StayModel, training: DataFrame, loss: Callable[[Column], Column]) -> StayModel:
+    """Give the effects the strength at which the training ``loss`` is least.
+
+    Effects are fitted to means and each on its own. They overshoot where factors overlap, or where
+    many stays have one standard length that the median should not leave.
+    """
+    candidates = (F.avg(loss(strength * F.col("effect"))) for strength in _STRENGTHS)
+    _, best = min(zip(model.score(training).agg(*candidates).first(), _STRENGTHS))
+    return replace(model, strength=best)
+
+
 def _clipped(value: Column, lowest: float, highest: float) -> Column:
     return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
 

@@ -19,20 +19,12 @@ from wardflow.functions.rules import (
     is_discharge,
 )
 from wardflow.functions.times import from_micros, instant, plus_hours, utc_date
-from wardflow.operators import marks
 from wardflow.operators.keyed import flag_found, lookup
 from wardflow.operators.lifecycle import split_by_activity
+from wardflow.operators.marks import newest_time
 from wardflow.operators.merges import upsert
 from wardflow.operators.temporal import asof_join
-from wardflow.schemas import (
-    EVENT_KEY,
-    JOB_MARKS,
-    OPEN_SESSIONS,
-    PATIENT_BED,
-    STRING,
-    TIMESTAMP,
-    schema,
-)
+from wardflow.schemas import EVENT_KEY, OPEN_SESSIONS, PATIENT_BED, STRING, TIMESTAMP, schema
 from wardflow.sources import files
 from wardflow.sources.journal import Journal
 from wardflow.sources.scratch import Stage
@@ -44,8 +36,7 @@ WAITING, RAISED, CLEARED = "waiting", "raised", "cleared"
 
 WATCH_LIST = schema(OPEN_SESSIONS, due_at=TIMESTAMP, resolved_at=TIMESTAMP, status=STRING)
 DISCHARGE_LOG = schema(patient_id=STRING, bed_id=STRING, discharge_time=TIMESTAMP)
-
-_CLOCK = "overstay_clock"
+CLOCK = schema(now=TIMESTAMP)
 
 
 def start_overstay_alerts(
@@ -90,12 +81,12 @@ class _Watch:
 
     @property
     def clock(self) -> Table:
-        return Table(self.spark, f"{self.root}/clock", JOB_MARKS)
+        return Table(self.spark, f"{self.root}/clock", CLOCK)
 
     def stage_batch(self, batch: DataFrame, stage: Stage) -> None:
         admissions, discharges = (side.drop("seq") for side in split_by_activity(batch))
         first_admission, first_discharge, newest = _time_bounds(batch)
-        now = max(marks.load_high_water(self.clock.read_or_empty(), _CLOCK), newest)
+        now = max(newest_time(self.clock.read_or_empty(), "now") or newest, newest)
 
         # A stay's end can only move earlier, and only a discharge after its admission can end it.
         may_change = F.isnull("resolved_at") | (F.col("resolved_at") > instant(first_discharge))
@@ -107,7 +98,7 @@ class _Watch:
         changes = stage("changes", self._assessed(affected, discharges.unionByName(logged), now))
         stored = self.watch_list.read_partitions_of(changes)
         stage("watch_list", upsert(stored, changes, OPEN_SESSIONS.names))
-        stage("clock", marks.mark_row(self.spark, now, _CLOCK))
+        stage("clock", self.spark.range(1, numPartitions=1).select(instant(now).alias("now")))
         # Only the earliest discharge matters, so a retry may log these again without harm.
         self.discharge_log.append(discharges)
 

@@ -7,8 +7,6 @@ import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
-from importlib import import_module
-from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -18,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardflow.plans.catalog import Plan
 from wardflow.session import build_session
 from wardflow.sources.snapshot import SNAPSHOT_SCHEMAS
 
@@ -26,7 +23,8 @@ from wardflow.sources.snapshot import SNAPSHOT_SCHEMAS
 def start_session(scratch: Path) -> SparkSession:
     """A local session, deliberately not in UTC: no result may depend on the session's zone."""
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "spark.master": "local[*,2]",
         # On small inputs the optimizing JIT compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
@@ -106,12 +104,6 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_of(plan: Plan) -> str | None:
-    """The statement of a plan's result in the ``_sql`` module beside it, if there is one."""
-    module = f"{plan.__module__}_sql"
-    return find_spec(module) and getattr(import_module(module), plan.__name__.upper(), None)
-
-
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Compare column names, column types and rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)

@@ -5,12 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.messy_snapshot import write_snapshot
-from tests.support import assert_matches_sql, sample_snapshot, settings, sql_of
+from tests.statements import STATEMENTS
+from tests.support import assert_matches_sql, sample_snapshot, settings
 from wardflow.operators.running import MIN_SLICE_ROWS_SETTING
 from wardflow.plans.catalog import all_plans
 
 PLANS = all_plans()
-STATED = [name for name, plan in PLANS.items() if sql_of(plan)]
+STATED = [name for name, plan in PLANS.items() if plan in STATEMENTS]
 
 
 class PlansOnSnapshot:
@@ -20,7 +21,7 @@ class PlansOnSnapshot:
     @classmethod
     def outcomes(cls, request, spark, data_dir):
         def check(plan):
-            if sql := sql_of(plan):
+            if sql := STATEMENTS.get(plan):
                 assert_matches_sql(plan(spark, data_dir), data_dir, sql)
             else:
                 assert plan(spark, data_dir).collect() == []

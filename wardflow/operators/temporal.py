@@ -121,5 +121,6 @@ def _best_covering(probes: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
         .agg(F.max("_period").alias("_period"))
     )
     holding = instants.select("*", level).withColumn("_block", block_of(F.col("_micros")))
-    covering = lookup(holding, best_per_block, block_keys, "inner")
+    # Spark's size estimates ignore the rows that explode adds, so it must not choose to broadcast.
+    covering = lookup(holding, best_per_block.hint("merge"), block_keys, "inner")
     return covering.groupBy(*keys, "_micros").agg(F.max("_period").alias("_period"))

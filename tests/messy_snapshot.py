@@ -24,6 +24,7 @@ AGES = [40, 40, 40, 41, 1, 110, 0, 111, -5, None]
 ACTIVITIES = ["Admission"] * 8 + ["Discharge"] * 8 + ["Transfer", "admission", "Discharge ", None]
 NUDGES = [timedelta(microseconds=n) for n in (0, 0, 0, 0, 1, -1, 250_000, 999_999, -600_000_000)]
 LENGTHS = [timedelta(hours=n) for n in (-3, 0, 12, 24, 50, 50, 72, 240, 720)]
+ANCIENT_TIMES = [datetime(1000, 1, 1), datetime(1582, 10, 10), datetime(1900, 1, 1)]
 JOBS = ["patient_flow_gold", "PATIENT_FLOW_GOLD", "", "/" * 300]
 BROKEN_TEXTS = [None, "", " ", "null", "{}", "[1, 2]", '"text"', "17", "ping", '{"a":{"age":3}}']
 
@@ -88,6 +89,8 @@ class _Mess:
         }
 
     def time(self, first_day: str, days: int) -> datetime:
+        if self.random.random() < 0.005:
+            return self.pick(ANCIENT_TIMES)
         half_days = timedelta(hours=12 * self.random.randrange(2 * days))
         return datetime.fromisoformat(first_day) + half_days + self.pick(NUDGES)
 

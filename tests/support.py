@@ -120,9 +120,13 @@ def files_under(folder: str | Path, pattern: str = "*") -> dict[str, int]:
 def final_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     result.collect()
+    return explained(result, "simple").partition("== Initial Plan ==")[0]
+
+
+def explained(result: DataFrame, mode: str) -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+        result.explain(mode)
+    return printed.getvalue()
 
 
 @contextmanager

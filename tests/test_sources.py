@@ -32,6 +32,13 @@ def test_an_absent_table_is_empty_only_on_request_and_is_created_once(spark, tmp
     assert rows_of(table.read_or_empty()) == [("first", 1)]
 
 
+def test_a_folder_that_a_crashed_creation_left_is_no_table_yet(spark, tmp_path):
+    (tmp_path / "table" / "_temporary" / "0").mkdir(parents=True)
+    table = Table(spark, str(tmp_path / "table"), PAIRS)
+    table.create_if_absent(frame(spark, PAIRS, [("first", 1)]))
+    assert rows_of(table.read()) == [("first", 1)]
+
+
 def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), PAIRS, Partitioning.by_column("key"))
     table.append(frame(spark, PAIRS, [("a", 1), ("b", 2), ("b", 3), (None, 4)]))

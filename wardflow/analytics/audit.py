@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.star import Star
-from wardflow.functions.rules import labels_that_apply
 from wardflow.functions.times import utc_date
 from wardflow.operators.dimensions import current_rows
-from wardflow.operators.keyed import flag_found, lookup
+from wardflow.operators.keyed import without_match
 from wardflow.operators.lifecycle import split_by_activity, valid_admissions
+from wardflow.operators.marks import INITIAL_MARK, since_high_water
 from wardflow.operators.strict_replay import replay_lifecycle
 from wardflow.schemas import OPEN_SESSIONS
 from wardflow.sources.tables import empty
@@ -19,26 +19,38 @@ from wardflow.sources.tables import empty
 
 def integrity_breaches(star: Star, sessions: DataFrame, bed_state: DataFrame) -> DataFrame:
     """Every broken lifecycle invariant as a ``rule``, with the stay, patient or bed concerned."""
+    fact = star.fact_patient_flow
+    open_stays = fact.where("is_currently_admitted")
+    versions = star.dim_patient.withColumnRenamed("surrogate_key", "patient_sk")
+    wards = star.dim_department.withColumnRenamed("surrogate_key", "department_sk")
     beds = bed_state.withColumnRenamed("occupied_since", "admission_time")
-    open_stays = star.fact_patient_flow.where("is_currently_admitted")
     in_bed = ["bed_id", "admission_time"]
-    patient_in_bed = ["patient_id", *in_bed]
-    versions = current_rows(star.dim_patient).groupBy("patient_id").count()
-
-    subjects = {
-        "several_current_versions": versions.where(F.col("count") > 1).select("patient_id"),
-        "patient_in_several_beds": _with_several(sessions, "patient_id", "bed_id"),
-        "bed_with_several_patients": _with_several(beds, "bed_id", "patient_id"),
-        "fact_without_session": _without(open_stays, sessions, in_bed).select("fact_key"),
-        "session_without_fact": _without(sessions, open_stays, in_bed).select("patient_id"),
-        "session_without_bed": _without(sessions, beds, patient_in_bed).select("patient_id"),
-        "bed_without_session": _without(beds, sessions, patient_in_bed).select("bed_id"),
+
+    offenders_by_subject = {
+        "fact_key": {
+            "repeated_fact": _repeated(fact, "fact_key"),
+            "unknown_patient": without_match(fact, versions, ["patient_sk"]),
+            "unknown_department": without_match(fact, wards, ["department_sk"]),
+            "negative_stay": fact.where(F.col("discharge_time") < F.col("admission_time")),
+            "fact_without_session": without_match(open_stays, sessions, in_bed),
+        },
+        "patient_id": {
+            "several_current_versions": _repeated(current_rows(versions), "patient_id"),
+            "patient_in_several_beds": _with_several(sessions, "patient_id", "bed_id"),
+            "session_without_fact": without_match(sessions, open_stays, in_bed),
+            "session_without_bed": without_match(sessions, beds, OPEN_SESSIONS.names),
+        },
+        "bed_id": {
+            "bed_with_several_patients": _with_several(beds, "bed_id", "patient_id"),
+            "bed_without_session": without_match(beds, sessions, OPEN_SESSIONS.names),
+        },
     }
     breaches = [
-        rows.toDF("subject").withColumn("rule", F.lit(rule)) for rule, rows in subjects.items()
+        rows.select(F.lit(rule).alias("rule"), F.col(subject).alias("subject"))
+        for subject, offenders in offenders_by_subject.items()
+        for rule, rows in offenders.items()
     ]
-    everything = reduce(DataFrame.unionByName, breaches, _fact_breaches(star))
-    return everything.where(F.isnotnull("subject")).distinct()
+    return reduce(DataFrame.union, breaches).where(F.isnotnull("subject")).distinct()
 
 
 def batching_losses(events: DataFrame) -> DataFrame:
@@ -48,7 +60,7 @@ def batching_losses(events: DataFrame) -> DataFrame:
     refuses. How fast ``lost_stays`` climbs from day to day shows how often gold has to run.
     """
     nothing = empty(events.sparkSession, OPEN_SESSIONS)
-    admissions, _ = split_by_activity(events)
+    admissions, _ = split_by_activity(since_high_water(events, INITIAL_MARK))
     batched = valid_admissions(admissions, nothing, nothing).withColumn("is_strict", F.lit(False))
     strict = replay_lifecycle(events).withColumnRenamed("admission_seq", "seq")
     is_strict = F.col("is_strict")
@@ -86,30 +98,11 @@ def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
     return reduce(DataFrame.unionByName, map(changes, before))
 
 
-def _fact_breaches(star: Star) -> DataFrame:
-    stays = star.fact_patient_flow.groupBy("fact_key", "patient_sk", "department_sk").agg(
-        F.count("*").alias("rows"),
-        F.bool_or(F.col("discharge_time") < F.col("admission_time")).alias("is_negative"),
-    )
-    dimensions = {"patient_sk": star.dim_patient, "department_sk": star.dim_department}
-    for key, dimension in dimensions.items():
-        keys = dimension.select(F.col("surrogate_key").alias(key))
-        stays = flag_found(stays, keys, [key], f"has_{key}")
-    rules = {
-        "repeated_fact": F.col("rows") > 1,
-        "unknown_patient": ~F.col("has_patient_sk"),
-        "unknown_department": ~F.col("has_department_sk"),
-        "negative_stay": F.col("is_negative"),
-    }
-    rule = F.explode(labels_that_apply(rules)).alias("rule")
-    return stays.select(rule, F.col("fact_key").alias("subject"))
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count().where(F.col("count") > 1)
 
 
 def _with_several(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The keys that occur with more than one non-null value."""
     spread = rows.groupBy(key).agg((F.min(value) < F.max(value)).alias("has_several"))
     return spread.where("has_several").select(key)
-
-
-def _without(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup(rows, others.select(keys).distinct(), keys, "left_anti")

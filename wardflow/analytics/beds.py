@@ -7,7 +7,7 @@ from wardflow.analytics.star import Star
 from wardflow.analytics.wards import census_changes, lasts
 from wardflow.functions.times import MICROS_PER_HOUR, micros_between
 from wardflow.operators.components import connected_components
-from wardflow.operators.keyed import lookup, with_keys
+from wardflow.operators.keyed import lookup, with_keys, with_match
 from wardflow.operators.lifecycle import split_by_activity, stay_events
 from wardflow.operators.running import following, sum_after, sum_before, with_running
 from wardflow.schemas import PATIENT_BED
@@ -61,7 +61,7 @@ def blocked_beds(bed_state: DataFrame, events: DataFrame) -> DataFrame:
         .select(*PATIENT_BED, F.col("occupied_since").alias("time"), F.lit(True).alias("stored"))
     )
     arrivals = (
-        lookup(admissions, occupancies.select("bed_id").distinct(), ["bed_id"], "left_semi")
+        with_match(admissions, occupancies, ["bed_id"])
         .select(*PATIENT_BED, F.col("admission_time").alias("time"), F.lit(False).alias("stored"))
         .distinct()
     )

@@ -10,7 +10,6 @@ from wardflow.functions import rules
 from wardflow.functions.messages import field_names
 from wardflow.functions.times import instant, period_number, seconds_between, utc_date
 from wardflow.operators import cleaning
-from wardflow.operators.gold_step import with_patient
 from wardflow.operators.keyed import null_safe_join
 from wardflow.operators.quantiles import discrete_percentile, ranked_values
 from wardflow.operators.running import previous, with_running
@@ -136,7 +135,7 @@ def reconcile_silver(
 
 def lost_behind_mark(events: DataFrame, mark: datetime, cuts: Sequence[datetime]) -> DataFrame:
     """The events that gold runs at ``cuts``, and a final one, miss: their mark is already past."""
-    seen = with_patient(events).withColumn("run_no", period_number("received_at", cuts))
+    seen = cleaning.with_patient(events).withColumn("run_no", period_number("received_at", cuts))
     run_mark = F.greatest("newest_before", instant(mark))
     return (
         _with_newest_before(seen, "run_no", len(cuts) + 1)

@@ -10,7 +10,7 @@ from wardflow.analytics.star import Star
 from wardflow.analytics.stays import REPORTED_PERCENTILES
 from wardflow.functions.rules import is_usable_length
 from wardflow.functions.times import DAYS_PER_WEEK, utc_date
-from wardflow.operators.gold_step import with_patient
+from wardflow.operators.cleaning import with_patient
 from wardflow.schemas import WARD
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%; small sets are counted all but exactly.

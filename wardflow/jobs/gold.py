@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import instant, utc_date
 from wardflow.operators import facts, marks
-from wardflow.operators.gold_step import gold_step, with_patient
+from wardflow.operators.cleaning import with_patient
+from wardflow.operators.gold_step import gold_step
 from wardflow.session import in_parallel
 from wardflow.sources import files
 from wardflow.sources.journal import WriteListener

@@ -80,6 +80,11 @@ def clean_events(
     return flag_invalid_age(flag_unknown_gender(normalize_gender(events)))
 
 
+def with_patient(events: DataFrame) -> DataFrame:
+    """The events that name a patient. Unreadable messages stay in silver, but name none."""
+    return events.where(F.isnotnull("patient_id"))
+
+
 def faulty_messages(bronze: DataFrame) -> DataFrame:
     """One row per distinct faulty message and ``reason`` that applies to it."""
     activity, time = F.col("activity_type"), F.col("activity_time")

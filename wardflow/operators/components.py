@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.keyed import lookup
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import store
 
 MAX_EDGES_IN_ONE_TASK = 250_000
 
@@ -25,13 +25,13 @@ def connected_components(
     labels. It shrinks geometrically whatever its diameter, and passes go on until what is left is
     known to be small enough to finish in one task.
     """
-    edges = materialize(_simplified(edges))
+    edges = store(_simplified(edges))
     relabellings: list[DataFrame] = []
     while not relabellings or edges.count() > max_edges_in_one_task:
-        labels = materialize(_top_neighbours(edges, len(relabellings)))
+        labels = store(_top_neighbours(edges, len(relabellings)))
         relabellings.append(labels)
         contracted = _relabelled(_relabelled(edges, "node", labels), "neighbour", labels)
-        edges = materialize(_simplified(contracted))
+        edges = store(_simplified(contracted))
 
     components = _union_find(edges)
     for labels in reversed(relabellings):

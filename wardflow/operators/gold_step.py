@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators import dimensions, facts, lifecycle
-from wardflow.operators.keyed import flag_found, with_keys
+from wardflow.operators.cleaning import with_patient
+from wardflow.operators.keyed import flag_found
 from wardflow.session import in_parallel
 from wardflow.sources.scratch import Stage, checkpoint_stage
 
@@ -35,11 +36,6 @@ class GoldStep:
         return changed.select(*fact.columns, (~F.col("old")).alias("is_new"))
 
 
-def with_patient(events: DataFrame) -> DataFrame:
-    """The events that gold can use. Unreadable messages stay in silver, but name no patient."""
-    return with_keys(events, ["patient_id"])
-
-
 def gold_step(
     state: State, events: DataFrame, run_time: datetime, stage: Stage = checkpoint_stage
 ) -> GoldStep:

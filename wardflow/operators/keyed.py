@@ -42,6 +42,16 @@ def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
 
 
+def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows for which some row of ``other`` has the same non-null ``keys``."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows for which no row of ``other`` has the same non-null ``keys``."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether some row of ``other`` has the same non-null ``keys``."""
     found = other.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import rules
 from wardflow.functions.times import stay_hours
-from wardflow.operators.keyed import earliest_per_key, flag_found, lookup, with_keys
-from wardflow.operators.merges import delete_matching
+from wardflow.operators.keyed import earliest_per_key, flag_found, lookup, with_keys, without_match
 from wardflow.operators.temporal import asof_join
 from wardflow.schemas import OPEN_SESSIONS, PATIENT_BED
 from wardflow.sources.scratch import Stage, checkpoint_stage
@@ -24,15 +23,22 @@ _ADMISSION_ORDER = ["admission_time", "seq"]
 
 @dataclass(frozen=True)
 class Movements:
-    """What a batch does. ``sessions`` and ``beds`` include its admissions, not its discharges."""
+    """What a batch does to patients and beds.
+
+    ``sessions`` are the stored and the newly accepted ones, each with the discharge that ends it,
+    if any. ``beds`` are the occupancies before those discharges.
+    """
 
     accepted: DataFrame
     sessions: DataFrame
     beds: DataFrame
-    matches: DataFrame
+
+    @property
+    def matches(self) -> DataFrame:
+        return self.sessions.where(F.isnotnull("discharge_time"))
 
     def next_sessions(self) -> DataFrame:
-        return close_sessions(self.sessions, self.matches)
+        return close_sessions(self.sessions)
 
     def next_beds(self) -> DataFrame:
         return release_beds(self.beds, self.matches)
@@ -44,9 +50,8 @@ def apply_batch(
     """Accept a batch's admissions against the stored state, then match its discharges."""
     admissions, discharges = split_by_activity(batch)
     accepted = stage("accepted", valid_admissions(admissions, sessions, beds))
-    sessions, beds = open_sessions(sessions, accepted), occupy_beds(beds, accepted)
-    matches = stage("matches", match_discharges(discharges, sessions))
-    return Movements(accepted, sessions, beds, matches)
+    matched = stage("matched", match_discharges(discharges, open_sessions(sessions, accepted)))
+    return Movements(accepted, matched, occupy_beds(beds, accepted))
 
 
 def stay_events(events: DataFrame) -> DataFrame:
@@ -90,17 +95,17 @@ def admission_decisions(admissions: DataFrame, sessions: DataFrame, beds: DataFr
 
 def open_sessions(sessions: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct stored sessions and one for each accepted admission."""
-    return sessions.unionByName(accepted.select(sessions.columns)).distinct()
+    return sessions.distinct().unionByName(accepted.select(sessions.columns))
 
 
 def occupy_beds(beds: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct stored occupancies and one for each accepted admission."""
     taken = accepted.withColumnRenamed("admission_time", "occupied_since").select(beds.columns)
-    return beds.unionByName(taken).distinct()
+    return beds.distinct().unionByName(taken)
 
 
 def match_discharges(discharges: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The sessions that end, each with the first discharge of its patient and bed not before it."""
+    """Every session with the first discharge of its patient and bed not before it, or nulls."""
     matched = asof_join(
         sessions,
         discharges.withColumnRenamed("seq", "discharge_seq"),
@@ -111,16 +116,17 @@ def match_discharges(discharges: DataFrame, sessions: DataFrame) -> DataFrame:
         inclusive=True,
     )
     hours = stay_hours("admission_time", "discharge_time")
-    return with_keys(matched, ["discharge_time"]).withColumn("length_of_stay_hours", hours)
+    return matched.withColumn("length_of_stay_hours", hours)
 
 
-def close_sessions(sessions: DataFrame, matches: DataFrame) -> DataFrame:
-    return delete_matching(sessions, matches, OPEN_SESSIONS.names)
+def close_sessions(matched: DataFrame) -> DataFrame:
+    """The sessions that :func:`match_discharges` leaves open."""
+    return matched.where(F.isnull("discharge_time")).select(OPEN_SESSIONS.names)
 
 
 def release_beds(beds: DataFrame, matches: DataFrame) -> DataFrame:
     """Free a bed of its discharged patient, whenever the occupancy is recorded to have begun."""
-    return delete_matching(beds, matches.select(PATIENT_BED).distinct(), PATIENT_BED)
+    return without_match(beds, matches, PATIENT_BED)
 
 
 def unmatched_discharges(batch: DataFrame, movements: Movements) -> DataFrame:
@@ -150,12 +156,8 @@ def _survivors_of_each_check(
     admissions: DataFrame, sessions: DataFrame, beds: DataFrame
 ) -> dict[str, DataFrame]:
     """For each reason to refuse an admission, in the order checked, the admissions still left."""
-
-    def not_in(state: DataFrame, key: str, rows: DataFrame) -> DataFrame:
-        return lookup(rows, state.select(key).distinct(), [key], "left_anti")
-
-    patient_free = not_in(sessions, "patient_id", admissions)
-    bed_free = not_in(beds, "bed_id", patient_free)
+    patient_free = without_match(admissions, sessions, ["patient_id"])
+    bed_free = without_match(patient_free, beds, ["bed_id"])
     first_of_patient = earliest_per_key(bed_free, ["patient_id"], _ADMISSION_ORDER)
     return {
         "patient_busy": patient_free,

@@ -22,7 +22,7 @@ from wardflow.functions.rules import is_admission, is_discharge
 from wardflow.operators.lifecycle import stay_events
 from wardflow.operators.running import following, max_before, sum_before, with_running
 from wardflow.schemas import PATIENT_BED
-from wardflow.sources.scratch import materialize
+from wardflow.sources.scratch import store
 
 MAX_CLAIMS_IN_ONE_TASK = 500_000
 
@@ -40,12 +40,12 @@ def replay_lifecycle(
     An admission is refused for good if its patient or its bed has an open stay. A discharge closes
     the open stay of its patient and bed, and is ignored if there is none.
     """
-    pending = materialize(_claims(events))
+    pending = store(_claims(events))
     remaining, stalled = pending.count(), False
     successful = []
     while not successful or remaining > max_claims_in_one_task:
         decided = _oldest(pending, max_claims_in_one_task) if stalled else _uncontested(pending)
-        alive = materialize(_flag_overlapped(decided, by=F.col("succeeds")).where("NOT overlapped"))
+        alive = store(_flag_overlapped(decided, by=F.col("succeeds")).where("NOT overlapped"))
         successful.append(alive.where("succeeds").select(pending.columns))
         pending = alive.where("NOT succeeds").select(pending.columns)
         before, remaining = remaining, pending.count()

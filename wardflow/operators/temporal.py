@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.keyed import lookup, with_keys
+from wardflow.operators.keyed import lookup, with_keys, with_match
 from wardflow.operators.running import following, max_before, previous, with_running
 from wardflow.sources.scratch import materialize
 
@@ -113,7 +113,7 @@ def _best_covering(probes: DataFrame, spans: DataFrame, keys: Sequence[str]) ->
     edges = F.array_compact(F.array(F.when(first % 2 != 0, first), F.when(last % 2 == 0, last)))
     instants = probes.select(*keys, "_micros").distinct()
     best_per_block = (
-        lookup(spans, instants.select(*keys).distinct(), keys, "left_semi")
+        with_match(spans, instants, keys)
         .select("*", level)
         .where(first <= last)
         .withColumn("_block", F.explode(edges))

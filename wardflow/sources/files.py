@@ -25,6 +25,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds anything but the work files of a write that never finished."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        return False
+    names = (entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+    return any(not name.startswith(("_temporary", ".")) for name in names)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small control file; empty if there is none."""
     file_system, hadoop_path = _resolve(spark, path)

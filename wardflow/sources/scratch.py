@@ -42,6 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, for what a loop carries from pass to pass.
+
+    A checkpoint keeps the size that Spark estimated for its plan, and every join multiplies such
+    estimates. After a few passes they have millions of digits and planning stalls. A table's size
+    is measured instead.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_stage(_name: str, rows: DataFrame) -> DataFrame:
     """The stage for work that has no staging folder of its own."""
     return materialize(rows)

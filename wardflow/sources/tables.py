@@ -104,9 +104,8 @@ class Table:
 
     def create_if_absent(self, rows: DataFrame | None = None) -> None:
         """Create the table from ``rows``, or empty. An existing table is left as it is."""
-        if not self.exists():
-            initial = empty(self.spark, self.schema) if rows is None else rows
-            self._writer(initial).mode("ignore").parquet(self.path)
+        if not files.is_committed(self.spark, self.path):
+            self.replace(empty(self.spark, self.schema) if rows is None else rows)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)

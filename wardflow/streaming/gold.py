@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.jobs.gold import stage_gold_step
-from wardflow.operators.gold_step import with_patient
+from wardflow.operators.cleaning import with_patient
 from wardflow.sources import files
 from wardflow.sources.layers import gold_journal, gold_tables
 from wardflow.sources.scratch import Stage

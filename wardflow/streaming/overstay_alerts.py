@@ -19,7 +19,7 @@ from wardflow.functions.rules import (
     is_discharge,
 )
 from wardflow.functions.times import from_micros, instant, plus_hours, utc_date
-from wardflow.operators.keyed import flag_found, lookup
+from wardflow.operators.keyed import flag_found, with_match
 from wardflow.operators.lifecycle import split_by_activity
 from wardflow.operators.marks import newest_time
 from wardflow.operators.merges import upsert
@@ -103,10 +103,9 @@ class _Watch:
         self.discharge_log.append(discharges)
 
     def _assessed(self, admissions: DataFrame, discharges: DataFrame, now: datetime) -> DataFrame:
-        pairs = admissions.select(PATIENT_BED).distinct()
         matched = asof_join(
             admissions,
-            lookup(discharges, pairs, PATIENT_BED, "left_semi"),
+            with_match(discharges, admissions, PATIENT_BED),
             PATIENT_BED,
             "admission_time",
             "discharge_time",

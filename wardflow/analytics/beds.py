@@ -1,4 +1,4 @@
-"""What happens in single beds: idle time, double bookings and beds stuck on a lost discharge."""
+"""What happens in beds: idle time, double bookings, and blocked, unregistered and linked beds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

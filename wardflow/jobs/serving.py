@@ -45,6 +45,7 @@ class Serving:
         return self
 
     def publish_tables(self, database_location: str | None = None) -> None:
+        """Declare the star's three tables, with fixed column types, over their folders."""
         location = self._location(database_location) if database_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {location}")
         for name in STAR_TABLES:

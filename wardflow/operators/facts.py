@@ -40,6 +40,7 @@ def enrich_facts(
 
 
 def insert_facts(fact: DataFrame, opened: DataFrame) -> DataFrame:
+    """Add the new stays. One whose key is already stored is left as it is."""
     return insert_missing(fact, opened, ["fact_key"])
 
 

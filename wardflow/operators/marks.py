@@ -19,6 +19,7 @@ def newest_time(rows: DataFrame, column: str = "activity_time") -> datetime | No
 
 
 def load_high_water(marks: DataFrame, job_name: str = GOLD_JOB) -> datetime:
+    """A job's stored mark, or the initial one if it has none."""
     own = marks.where(F.col("job_name") == job_name)
     return newest_time(own, "last_processed_ts") or INITIAL_MARK
 

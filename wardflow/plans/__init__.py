@@ -4,5 +4,5 @@ Every plan is a function of ``(spark, data_dir)`` that returns a DataFrame. ``da
 table as ``<name>.parquet`` and is only read. A plan that writes tables does so in a new folder
 under ``spark.checkpoint.dir`` and returns what it reads back from there.
 
-Beside each module, a ``_sql`` module states the same results in DuckDB SQL, for the tests.
+Where SQL can state a result, the ``_sql`` module beside the plan does so for DuckDB, as a check.
 """

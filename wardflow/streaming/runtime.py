@@ -31,7 +31,7 @@ class Pace:
 
     With an ``interval``, such as ``"10 seconds"``, it keeps running. Without one it takes what is
     there and stops, which suits a scheduler. ``max_batch_bytes`` splits a backlog of files into
-    micro-batches, which also bounds what a flood of repeated messages can pile onto one task.
+    micro-batches of about that size.
     """
 
     interval: str | None = None

@@ -3,37 +3,31 @@
 After Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.keyed import lookup
-from wardflow.sources.scratch import store
-
-MAX_EDGES_IN_ONE_TASK = 250_000
+from wardflow.sources.scratch import release, store
 
 
-def connected_components(
-    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes that ``edges`` (``node``, ``neighbour``) link to some other node.
 
     Returns ``node`` and ``component``, the latter an arbitrary node of the same component. In each
     pass every node adopts the label of its top-ranking neighbour and the graph is rebuilt over the
-    labels. It shrinks geometrically whatever its diameter, and passes go on until what is left is
-    known to be small enough to finish in one task.
+    labels. It shrinks geometrically whatever its diameter, until no edge is left.
     """
     edges = store(_simplified(edges))
     relabellings: list[DataFrame] = []
-    while not relabellings or edges.count() > max_edges_in_one_task:
+    while not relabellings or not edges.isEmpty():
         labels = store(_top_neighbours(edges, len(relabellings)))
         relabellings.append(labels)
         contracted = _relabelled(_relabelled(edges, "node", labels), "neighbour", labels)
-        edges = store(_simplified(contracted))
+        spent, edges = edges, store(_simplified(contracted))
+        release(spent)
+    release(edges)
 
-    components = _union_find(edges)
+    components = relabellings.pop()
     for labels in reversed(relabellings):
         components = _relabelled(labels, "component", components)
     return components
@@ -65,23 +59,3 @@ def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     mapping = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     found = lookup(rows, mapping, [column])
     return found.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for node, neighbour in zip(batch["node"].tolist(), batch["neighbour"].tolist()):
-                lower, higher = sorted((root(node), root(neighbour)))
-                parent[higher] = lower
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
-
-    return edges.repartition(1).mapInPandas(label, edges.toDF("node", "component").schema)

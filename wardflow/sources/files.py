@@ -56,6 +56,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Callers pass only what they made themselves in the same run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def require_separate(spark: SparkSession, **locations: str) -> None:
     """Refuse locations of which one is, or lies inside, another."""
     folders = sorted((f"{qualified(spark, path)}/", role) for role, path in locations.items())

@@ -4,10 +4,12 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.session import is_local
+from wardflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -15,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 Stage = Callable[[str, DataFrame], DataFrame]
 
 _set_up = threading.Lock()
+_stored_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +54,15 @@ def store(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "pass")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _stored_in[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the tables behind results of :func:`store` that nothing will read again."""
+    for rows in stored:
+        files.remove(rows.sparkSession, _stored_in.pop(rows))
 
 
 def checkpoint_stage(_name: str, rows: DataFrame) -> DataFrame:

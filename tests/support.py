@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -129,6 +130,25 @@ def explained(result: DataFrame, mode: str) -> str:
     return printed.getvalue()
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has emitted them."""
+
+    def emit_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("failure made up for the test")
+
+    return rows.mapInArrow(emit_then_fail, rows.schema)
+
+
+def lose_the_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as if the local executor had died."""
+    context = spark.sparkContext._jsc.sc()
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,19 +1,16 @@
 """What the operators share: reading texts, and applying Python to them in bounded batches."""
 
 import os
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
-from xxhash import xxh3_64_intdigest
 
 from wardflow.session import is_local
 
@@ -25,9 +22,6 @@ _BATCH_BYTES = 4 << 20
 # How many distinct words a task keeps in memory before it starts afresh.
 WORDS_IN_MEMORY = 500_000
 
-# Lower-cases A-Z and blanks every other ASCII character that is no letter or digit.
-FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
-
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty."""
@@ -44,22 +38,6 @@ def identified(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
-def folded_words(text: bytes) -> list[bytes]:
-    """The words without ASCII case and punctuation."""
-    return text.translate(FOLD).split()
-
-
-def hash_words(words: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of unsigned 64-bit values: the SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 class WordCache(dict):
     """``cache[word]`` is ``compute(word)``, remembered for a bounded number of words."""
 
@@ -73,22 +51,24 @@ class WordCache(dict):
         return value
 
 
-def per_text(
-    set_up: Callable[[], Callable[[bytes], Any]], result_type: str, column: str = "text"
+def per_batch(
+    function: Callable[[pa.Array], Sequence], result_type: str, column: str = "text"
 ) -> Column:
-    """A function of each text's UTF-8 bytes, as a column. ``set_up`` makes it, once per task."""
+    """A function from a batch of texts, as UTF-8 bytes, to a value for each, as a column."""
     _prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = set_up()
-        for texts in batches:
-            yield pa.array([function(text) for text in texts.to_pylist()], arrow_type)
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array(function(texts), arrow_type)
 
     return F.arrow_udf(apply, spark_type)(utf8(column))
 
 
+def per_text(function: Callable[[bytes], Any], result_type: str, column: str = "text") -> Column:
+    return per_batch(lambda texts: list(map(function, texts.to_pylist())), result_type, column)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
@@ -111,22 +91,22 @@ def map_rows(
     return map_batches(rows, apply, schema)
 
 
-def count_terms(docs: DataFrame, terms_of: Callable[[bytes], Iterable[bytes]]) -> DataFrame:
-    """Each ``term`` with its ``count`` over all documents. Tasks count before they shuffle."""
+def count_terms(docs: DataFrame, counts_of: Callable[[pa.Array], pa.Table]) -> DataFrame:
+    """Add up each ``term``'s ``count`` over all batches of texts, first within each task."""
 
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        terms, totals = pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())
-        return pa.record_batch({"term": terms, "count": totals})
+    def summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+        groups = pa.concat_tables(counts).group_by("term", use_threads=False)
+        sums = groups.aggregate([("count", "sum")]).select(["term", "count_sum"])
+        return sums.rename_columns(["term", "count"]).to_batches()
 
     def count(batches: Batches) -> Batches:
-        counts = Counter()
+        counts = []
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                counts.update(terms_of(text))
-            if len(counts) >= WORDS_IN_MEMORY:
-                yield as_batch(counts)
-                counts.clear()
-        yield as_batch(counts)
+            if sum(map(len, counts)) >= 2 * WORDS_IN_MEMORY:
+                yield from summed(counts)
+                counts = []
+            counts.append(counts_of(batch["text"]))
+        yield from summed(counts) if counts else ()
 
     partial_counts = map_batches(docs.select(utf8()), count, "term binary, count long")
     return partial_counts.groupBy("term").agg(F.sum("count").alias("count"))

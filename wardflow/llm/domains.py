@@ -1,13 +1,14 @@
 """Soft domain membership from a naive Bayes classifier over hashed words."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import hash_words, labelled_sample, per_text
+from wardflow.llm.corpus import labelled_sample, per_batch
+from wardflow.llm.words import Words
 from wardflow.sources.scratch import release, store
 
 # With these, the model that is collected and broadcast has at most 32 MB.
@@ -34,14 +35,14 @@ class DomainClassifier:
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        def set_up() -> Callable[[bytes], dict]:
-            return shared.value._classify
+        def classify(texts: pa.Array) -> list[dict]:
+            return list(map(shared.value._classify, _slots(texts)))
 
-        return per_text(set_up, "struct<n_tokens: long, posterior: array<double>>", column)
+        return per_batch(classify, "struct<n_tokens: long, posterior: array<double>>", column)
 
-    def _classify(self, text: bytes) -> dict:
-        slots, counts = np.unique(_slots(text), return_counts=True)
-        words = int(counts.sum())
+    def _classify(self, slots: np.ndarray) -> dict:
+        words = len(slots)
+        slots, counts = np.unique(slots, return_counts=True)
         evidence = counts @ self.log_likelihoods[slots] / max(1, words / _INDEPENDENT_WORDS)
         scores = self.log_priors + evidence
         odds = np.exp(scores - scores.max())
@@ -63,7 +64,7 @@ def fit_domain_classifier(
         raise ValueError(f"{label} has {len(sizes)} values; at most {MAX_DOMAINS} can be domains")
     domains = sorted(sizes)
 
-    slots = sample.select("label", per_text(lambda: _slots, "array<int>").alias("slots"))
+    slots = sample.select("label", per_batch(_slots, "array<int>").alias("slots"))
     used = slots.select("label", F.explode_outer("slots").alias("slot")).dropna()
     entries = F.collect_list(F.struct("slot", "count")).alias("entries")
     tallies = used.groupBy("label", "slot").count().groupBy("label").agg(entries).toArrow()
@@ -80,5 +81,7 @@ def fit_domain_classifier(
     return DomainClassifier(domains, np.log(priors), np.log(likelihoods))
 
 
-def _slots(text: bytes) -> np.ndarray:
-    return (hash_words(text.lower().split()) % _SLOTS).astype(np.int32)
+def _slots(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the slot that each of its words is hashed to."""
+    words = Words.of(texts)
+    return words.per_text((words.hashes() % _SLOTS).astype(np.int32))

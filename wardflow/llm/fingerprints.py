@@ -12,17 +12,18 @@ signatures notice a single changed term and others outlast heavy editing.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
-from wardflow.llm.corpus import count_terms, folded_words, hash_words, per_text, scramble
+from wardflow.llm.corpus import count_terms, per_batch
 from wardflow.llm.expressions import let, total
+from wardflow.llm.words import Words, hash_words, scramble
 
 # At eight bytes a term, the largest lexicon that is sent to the executors.
 MAX_LEXICON_TERMS = 8_000_000
@@ -46,15 +47,24 @@ class Lexicon:
         """
         terms = self.terms
         shares = np.geomspace(1, least_share, subsets)
-        salts = scramble(np.arange(1, subsets + 1, dtype=np.uint64)) | 1
-        limits = np.ceil(shares * 2**32).astype(np.uint64)
-        sign = partial(_fingerprint, salts=salts[:, None], limits=limits[:, None])
-        return per_text(lambda: partial(sign, lexicon=terms.value), "string", column)
+        salts = scramble(np.arange(1, subsets + 1, dtype=np.uint64))[:, None] | 1
+        limits = (np.ceil(shares * 2**32).astype(np.uint64)[:, None] << 32) - 1
+
+        def sign(texts: pa.Array) -> list[str]:
+            words = Words.folded(texts).as_sets()
+            hashes = words.hashes()
+            in_band = _is_among(hashes, terms.value)
+            return [
+                _signatures(own[kept], salts, limits) if kept.any() else _fallback(own, subsets)
+                for own, kept in zip(words.per_text(hashes), words.per_text(in_band))
+            ]
+
+        return per_batch(sign, "string", column)
 
 
 def terms_in_band(docs: DataFrame, min_idf: float, max_idf: float) -> DataFrame:
     """Each ``term`` whose ``idf``, ln(rows / rows that hold it), is within the limits."""
-    frequencies = count_terms(docs, lambda text: set(folded_words(text)))
+    frequencies = count_terms(docs, lambda texts: Words.folded(texts).as_sets().counts())
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     return frequencies.where(idf.between(min_idf, max_idf)).select("term", idf.alias("idf"))
 
@@ -89,18 +99,22 @@ def likeness(first: Column, second: Column) -> Column:
     return let(F.array_compact(agreement), lambda votes: total(votes) / F.size(votes))
 
 
-def _fingerprint(text: bytes, lexicon: np.ndarray, salts: np.ndarray, limits: np.ndarray) -> str:
-    terms = np.sort(hash_words(set(folded_words(text))))
-    kept = terms[:0]
-    if len(lexicon):
-        kept = terms[lexicon.take(lexicon.searchsorted(terms), mode="clip") == terms]
-    if not len(kept):
-        return xxh3_64_hexdigest(terms.tobytes()) + _SEPARATOR * (len(salts) - 1)
+def _is_among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
+    if not len(lexicon):
+        return np.zeros(len(hashes), bool)
+    return lexicon.take(lexicon.searchsorted(hashes), mode="clip") == hashes
+
 
-    in_subset = (kept * salts) >> 32 < limits
-    members = np.broadcast_to(kept, in_subset.shape)[in_subset].tobytes()
-    ends = (in_subset.sum(axis=1).cumsum() * kept.itemsize).tolist()
+def _signatures(terms: np.ndarray, salts: np.ndarray, limits: np.ndarray) -> str:
+    """A term is in a subset if its hash times the subset's salt is within the subset's limit."""
+    terms = np.sort(terms)
+    subset, member = np.divmod(np.flatnonzero(terms * salts <= limits), len(terms))
+    members = terms[member].tobytes()
+    bounds = (subset.searchsorted(np.arange(len(salts) + 1)) * terms.itemsize).tolist()
     return _SEPARATOR.join(
-        xxh3_64_hexdigest(members[start:end]) if end > start else ""
-        for start, end in pairwise([0, *ends])
+        [xxh3_64_hexdigest(members[a:b]) if b > a else "" for a, b in pairwise(bounds)]
     )
+
+
+def _fallback(terms: np.ndarray, subsets: int) -> str:
+    return xxh3_64_hexdigest(np.sort(terms).tobytes()) + _SEPARATOR * (subsets - 1)

@@ -14,7 +14,8 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from wardflow.llm.corpus import FOLD, folded_words, per_text
+from wardflow.llm.corpus import per_text
+from wardflow.llm.words import FOLD
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Notice:
     max_edits: int = 0
 
     def __post_init__(self):
-        if b" ".join(folded_words(self.phrase.encode())).decode() != self.phrase:
+        if b" ".join(self.phrase.encode().translate(FOLD).split()).decode() != self.phrase:
             raise ValueError(f"not lower-case words joined by single spaces: {self.phrase!r}")
         if not 0 <= self.max_edits < len(self.phrase):
             raise ValueError(f"{self.phrase!r} cannot be split into {self.max_edits + 1} seeds")
@@ -77,7 +78,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     """
     if not notices:
         raise ValueError("no notices to look for")
-    scan = per_text(lambda: _Scanner(notices).scan, _SCAN)
+    scan = per_text(_Scanner(notices).scan, _SCAN)
     return docs.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")
 
 
@@ -99,7 +100,7 @@ class _Scanner:
         ]
 
     def scan(self, text: bytes) -> dict:
-        words = folded_words(text)
+        words = text.translate(FOLD).split()
         line = b" ".join([b"", *words, b""]).decode(errors="replace")
         candidates = {
             (number, last - reach) for last, uses in self.seeds.iter(line) for number, reach in uses

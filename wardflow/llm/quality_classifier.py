@@ -1,12 +1,12 @@
 """A learned quality score: pooled random-indexing word vectors fed to a calibrated network."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardflow.llm.corpus import labelled_sample, per_text
+from wardflow.llm.corpus import labelled_sample, per_batch
 from wardflow.llm.network import Network, fit_network
 from wardflow.llm.word_vectors import WordVectors, fit_word_vectors
 
@@ -24,11 +24,12 @@ class QualityClassifier:
         """The probability of label 1, from the whole text alone. A null text scores as empty."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        def set_up() -> Callable[[bytes], float]:
-            pool, network = shared.value.word_vectors.pooler(), shared.value.network
-            return lambda text: float(network.probabilities(pool(text)))
+        def probabilities(texts: pa.Array) -> np.ndarray:
+            model = shared.value
+            # Rounding hides that the last bits of a matrix product depend on the size of the batch.
+            return model.network.probabilities(model.word_vectors.pool(texts)).round(9)
 
-        return per_text(set_up, "double", column)
+        return per_batch(probabilities, "double", column)
 
     def keep(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score at least ``threshold``, unchanged, whether repeated or without id."""
@@ -51,7 +52,7 @@ def fit_quality_classifier(
     """
     word_vectors = fit_word_vectors(docs)
     shared = docs.sparkSession.sparkContext.broadcast(word_vectors)
-    pooled = per_text(lambda: shared.value.pooler(), "array<float>")
+    pooled = per_batch(lambda texts: list(shared.value.pool(texts)), "array<float>")
     sample = labelled_sample(docs, labels, label, max_training_rows)
     examples = sample.select("doc_id", "label", pooled.alias("pooled")).toArrow().sort_by("doc_id")
 

@@ -131,10 +131,9 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
-        strides = F.zip_with(
-            gaps, matches, lambda gap, match: (F.length(gap) + F.length(match["whole"])).cast("long")
-        )
-        return F.array_compact(F.zip_with(matches, prefix_scan(strides, operator.add), span))
+        strides = F.zip_with(gaps, matches["whole"], lambda gap, hit: F.length(gap) + F.length(hit))
+        ends = prefix_scan(strides.cast("array<long>"), operator.add)
+        return F.array_compact(F.zip_with(matches, ends, span))
 
     whole = F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("whole")
     measured = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group).alias("measured")
@@ -142,7 +141,7 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
 
 
 def _replaced(text: Column, spans: Column, placeholder: str) -> Column:
-    """Join what lies between the spans. In UTF-32 a cut needs no walk from the start of the text."""
+    """Join what lies between the spans. In UTF-32 a cut needs no walk through the text."""
 
     def between(fixed_width: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:

@@ -46,7 +46,7 @@ def simhash(column: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
         return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
-    return per_text(lambda: fingerprint, "long", column)
+    return per_text(fingerprint, "long", column)
 
 
 def near_duplicate_groups(

@@ -8,25 +8,19 @@ Words keep their case and punctuation, which say much about quality. A word outs
 stands for its shape: ``Zebra,`` becomes ``Aa,``.
 """
 
-import re
+import math
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import (
-    Batches,
-    WordCache,
-    count_terms,
-    hash_words,
-    map_batches,
-    scramble,
-    utf8,
-)
+from wardflow.llm.corpus import Batches, count_terms, map_batches, utf8
+from wardflow.llm.words import Words, hash_words, scramble
 
 _NONZERO_ENTRIES = 4
 _WORDS_POOLED_AT_ONCE = 4096
@@ -38,7 +32,6 @@ _SHAPE_OF_BYTE = bytes.maketrans(
     string.ascii_uppercase.encode() + string.digits.encode() + _SMALL_LETTERS,
     b"A" * 26 + b"0" * 10 + b"a" * len(_SMALL_LETTERS),
 )
-_REPEATS = re.compile(rb"(.)(?=\1)", re.DOTALL)
 
 
 @dataclass(frozen=True)
@@ -52,41 +45,39 @@ class WordVectors:
     def pooled_size(self) -> int:
         return 2 * self.vectors.shape[1] + 3
 
-    def pooler(self) -> Callable[[bytes], np.ndarray]:
-        """A function from a text to its pooled vector, which is zero if it has no words.
+    def pool(self, texts: pa.Array) -> np.ndarray:
+        """A row for each text, which is zero if it has no words.
 
-        The vector holds the mean and the spread of the word vectors in each dimension, the length
-        of that mean, the mean likeness of neighbouring words, and the logarithm of the word count.
+        It holds the mean and the spread of the word vectors in each dimension, the length of that
+        mean, the mean likeness of neighbouring words, and the logarithm of the word count.
         """
-        rows_of = _row_finder(self.vocabulary)
-
-        def pool(text: bytes) -> np.ndarray:
-            rows = rows_of(text)
-            sums, squares = np.zeros((2, self.vectors.shape[1]))
-            alike = 0.0
-            for start in range(0, len(rows), _WORDS_POOLED_AT_ONCE):
-                with_next = self.vectors[rows[start : start + _WORDS_POOLED_AT_ONCE + 1]]
-                block = with_next[:_WORDS_POOLED_AT_ONCE]
-                sums += block.sum(axis=0)
-                squares += np.einsum("ij,ij->j", block, block)
-                alike += float(np.einsum("ij,ij->", with_next[:-1], with_next[1:]))
-            count = max(len(rows), 1)
-            mean = sums / count
-            spread = np.sqrt((squares / count - mean**2).clip(0))
-            overall = [np.linalg.norm(mean), alike / count, np.log1p(len(rows))]
-            return np.concatenate([mean, spread, overall], dtype=np.float32)
-
-        return pool
+        pooled = [self._pool_rows(rows) for rows in _rows(texts, self.vocabulary)]
+        return np.array(pooled, np.float32).reshape(-1, self.pooled_size)
+
+    def _pool_rows(self, rows: np.ndarray) -> np.ndarray:
+        sums, squares = np.zeros((2, self.vectors.shape[1]))
+        alike = 0.0
+        for start in range(0, len(rows), _WORDS_POOLED_AT_ONCE):
+            with_next = self.vectors.take(rows[start : start + _WORDS_POOLED_AT_ONCE + 1], axis=0)
+            block = with_next[:_WORDS_POOLED_AT_ONCE]
+            sums += np.einsum("ij->j", block)
+            squares += np.einsum("ij,ij->j", block, block)
+            alike += float(np.einsum("ij,ij->", with_next[:-1], with_next[1:]))
+        count = max(len(rows), 1)
+        mean = sums / count
+        spread = np.sqrt(np.maximum(squares / count - mean**2, 0))
+        overall = [math.sqrt(mean @ mean), alike / count, math.log1p(len(rows))]
+        return np.concatenate([mean, spread, overall])
 
 
 def fit_word_vectors(
     docs: DataFrame, vocabulary_size: int = 4096, dimensions: int = 64, reach: int = 2
 ) -> WordVectors:
-    """Vectors for the words and shapes in most documents, from neighbours within ``reach`` words.
+    """Vectors for the commonest words and shapes, from neighbours within ``reach`` words.
 
     Every word of every document is counted. What is collected has the size of the model alone.
     """
-    counts = count_terms(docs, _words_and_shapes)
+    counts = count_terms(docs, _count_words_and_shapes)
     commonest = counts.orderBy(F.desc("count"), "term").limit(vocabulary_size)
     vocabulary = [_UNKNOWN, *sorted(bytes(row["term"]) for row in commonest.collect())]
 
@@ -110,11 +101,9 @@ def _context_sums(
     size = len(vocabulary) * dimensions
 
     def accumulate(batches: Batches) -> Batches:
-        rows_of, sums = _row_finder(vocabulary), np.zeros(size)
-        entries = list(zip(*index_vectors(vocabulary, dimensions)))
+        sums, entries = np.zeros(size), list(zip(*index_vectors(vocabulary, dimensions)))
         for batch in batches:
-            documents = [rows_of(text) for text in batch["text"].to_pylist()]
-            for words, neighbours in _neighbour_pairs(documents, reach):
+            for words, neighbours in _neighbour_pairs(_rows(batch["text"], vocabulary), reach):
                 cells = words * dimensions
                 for places, signs in entries:
                     sums += np.bincount(cells + places[neighbours], signs[neighbours], size)
@@ -138,18 +127,28 @@ def _neighbour_pairs(documents: list[np.ndarray], reach: int) -> Iterator[tuple[
         yield from ((earlier, later), (later, earlier))
 
 
-def _row_finder(vocabulary: list[bytes]) -> Callable[[bytes], np.ndarray]:
-    rows = {term: row for row, term in enumerate(vocabulary)}
-    cache = WordCache(lambda word: rows.get(word) or rows.get(_shape(word), 0))
-    return lambda text: np.fromiter(map(cache.__getitem__, text.split()), np.int64)
+def _rows(texts: pa.Array, vocabulary: list[bytes]) -> list[np.ndarray]:
+    """For each text, the row of each word or else of its shape."""
+    words, known = Words.of(texts), pa.array(vocabulary, pa.binary())
+    as_word, as_shape = (pc.index_in(form, known) for form in (words.distinct, _shapes(words)))
+    return words.per_text(pc.coalesce(as_word, as_shape, 0).to_numpy().astype(np.int64))
 
 
-def _words_and_shapes(text: bytes) -> set[bytes]:
-    return {*text.split(), *map(_shape, set(text.translate(_SHAPE_OF_BYTE).split()))}
+def _count_words_and_shapes(texts: pa.Array) -> pa.Table:
+    """A word counts once per text, so that no single text can fill the vocabulary."""
+    words = Words.of(texts).as_sets()
+    counts = words.counts()
+    shapes = counts.set_column(0, "term", _shapes(words)).group_by("term", use_threads=False)
+    sums = shapes.aggregate([("count", "sum")]).select(["term", "count_sum"])
+    return pa.concat_tables([counts, sums.rename_columns(counts.column_names)])
 
 
-def _shape(word: bytes) -> bytes:
-    return b" " + _REPEATS.sub(b"", word.translate(_SHAPE_OF_BYTE))
+def _shapes(words: Words) -> pa.Array:
+    """Each distinct word with every run of one kind of character cut to a single sign."""
+    line = b"\t ".join([b"", *words.distinct.to_numpy(zero_copy_only=False)])
+    signs = np.frombuffer(line.translate(_SHAPE_OF_BYTE), np.uint8)
+    begins_run = np.diff(signs, prepend=np.uint8(0)) != 0
+    return pc.split_pattern(pa.array([signs[begins_run].tobytes()]), "\t").flatten()[1:]
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

@@ -45,17 +45,17 @@ CORE_RULES = (
 # The published formats of other common credentials.
 RULES = (
     *CORE_RULES,
-    SecretRule("bearer", r"(?i)\bbearer [A-Za-z0-9._~+/-]{20,}=*"),
-    SecretRule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
+    SecretRule("bearer", r"(?i)(?<!\w)bearer [A-Za-z0-9._~+/-]{20,}=*"),
+    SecretRule("github", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("google", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]*"),
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
         r"(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
     ),
-    SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    SecretRule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("slack", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("stripe", r"(?<!\w)[rs]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("url_login", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
 )
 

@@ -11,6 +11,7 @@ is the whole lexicon and the others shrink geometrically, so that for a text of
 signatures notice a single changed term and others outlast heavy editing.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -21,45 +22,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_hexdigest
 
-from wardflow.llm.corpus import count_terms, per_batch
+from wardflow.llm.corpus import count_terms, map_rows, per_batch, whole_text
 from wardflow.llm.expressions import let, total
 from wardflow.llm.words import Words, hash_words, scramble
+from wardflow.operators.keyed import flag_found, lookup
+from wardflow.sources.scratch import store
 
 # At eight bytes a term, the largest lexicon that is sent to the executors.
-MAX_LEXICON_TERMS = 8_000_000
+MAX_BROADCAST_TERMS = 8_000_000
 
 _SEPARATOR = ":"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the terms in the band."""
+    """The ``hash`` of each term in the band, as a table and, if there are few enough, ``shared``.
 
-    terms: Broadcast
+    The last of the ``subsets`` holds ``least_share`` of the terms.
+    """
+
+    terms: DataFrame
+    shared: Broadcast | None
+    subsets: int = 64
+    least_share: float = 1 / 2048
 
-    def fingerprint(
-        self, column: str = "text", subsets: int = 64, least_share: float = 1 / 2048
-    ) -> Column:
-        """One signature per subset, joined by colons; it is blank if the text has no term there.
+    def with_fingerprints(self, rows: DataFrame, **text_columns: str) -> DataFrame:
+        """Add, under each given name, the fingerprint of a column of texts.
 
-        A text without any lexicon term, such as an empty or null one, has a single signature over
-        all its distinct terms, so unrelated short texts do not become copies of each other.
+        It has one signature per subset, joined by colons, which is blank if the text has no term
+        there. A text without any lexicon term, such as an empty or null one, has a single signature
+        over all its distinct terms, so unrelated short texts do not become copies of each other.
         """
-        terms = self.terms
-        shares = np.geomspace(1, least_share, subsets)
-        salts = scramble(np.arange(1, subsets + 1, dtype=np.uint64))[:, None] | 1
-        limits = (np.ceil(shares * 2**32).astype(np.uint64)[:, None] << 32) - 1
+        for name, column in text_columns.items():
+            if self.shared:
+                rows = rows.withColumn(name, self._signed_in_place(column))
+            else:
+                rows = self._signed_by_join(rows, column, name)
+        return rows
+
+    def _signed_in_place(self, column: str) -> Column:
+        shared, sign = self.shared, _signer(self.subsets, self.least_share)
 
-        def sign(texts: pa.Array) -> list[str]:
+        def fingerprints(texts: pa.Array) -> list[str]:
             words = Words.folded(texts).as_sets()
             hashes = words.hashes()
-            in_band = _is_among(hashes, terms.value)
-            return [
-                _signatures(own[kept], salts, limits) if kept.any() else _fallback(own, subsets)
-                for own, kept in zip(words.per_text(hashes), words.per_text(in_band))
-            ]
+            in_band = _is_among(hashes, shared.value)
+            return list(map(sign, words.per_text(hashes), words.per_text(in_band)))
 
-        return per_batch(sign, "string", column)
+        return per_batch(fingerprints, "string", column)
+
+    def _signed_by_join(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """The same fingerprints, worked out once for each distinct text by shuffling its terms."""
+        sign = _signer(self.subsets, self.least_share)
+
+        def term_hashes(texts: pa.Array) -> list[np.ndarray]:
+            words = Words.folded(texts).as_sets()
+            return words.per_text(words.hashes().view(np.int64))
+
+        def fingerprints(texts: Iterator[dict]) -> Iterator[dict]:
+            for text in texts:
+                hashes = np.array(text["in_band"] + text["others"], np.int64).view(np.uint64)
+                in_band = np.arange(len(hashes)) < len(text["in_band"])
+                yield {"digest": text["digest"], "fingerprint": sign(hashes, in_band)}
+
+        digest = F.unhex(F.sha2(whole_text(column), 256)).alias("digest")
+        hashes = rows.select(digest, per_batch(term_hashes, "array<long>", column).alias("hashes"))
+        terms = hashes.select("digest", F.explode_outer("hashes").alias("hash")).distinct()
+        per_text = flag_found(terms, self.terms, ["hash"], "counts").groupBy("digest").agg(
+            F.collect_list(F.when(F.col("counts"), F.col("hash"))).alias("in_band"),
+            F.collect_list(F.when(~F.col("counts"), F.col("hash"))).alias("others"),
+        )
+        signed = map_rows(per_text, fingerprints, "digest binary, fingerprint string")
+        joined = lookup(rows.select(F.struct("*").alias("row"), digest), signed, ["digest"])
+        signed_row = F.col("row").withField(name, F.col("fingerprint"))
+        return joined.select(signed_row.alias("row")).select("row.*")
 
 
 def terms_in_band(docs: DataFrame, min_idf: float, max_idf: float) -> DataFrame:
@@ -73,20 +109,20 @@ def fit_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 8.0) ->
     """The lexicon of all of ``docs``; by default the terms in 0.03% to 5% of them.
 
     It cannot have more terms than exp(``max_idf``) times a document's mean number of distinct
-    terms, however many documents there are. A band too wide to broadcast is refused.
+    terms, however many documents there are. So only a very wide band is too large to broadcast.
     """
-    band = terms_in_band(docs, min_idf, max_idf).select("term")
-    terms = band.limit(MAX_LEXICON_TERMS + 1).toArrow()["term"]
-    if len(terms) > MAX_LEXICON_TERMS:
-        raise ValueError(f"over {MAX_LEXICON_TERMS} terms lie in the band: lower max_idf")
-    hashes = np.sort(hash_words(term.as_py() for term in terms))
-    return Lexicon(docs.sparkSession.sparkContext.broadcast(hashes))
+    hashes = per_batch(lambda terms: hash_words(terms.to_pylist()).view(np.int64), "long", "term")
+    terms = store(terms_in_band(docs, min_idf, max_idf).select(hashes.alias("hash")))
+    if terms.count() > MAX_BROADCAST_TERMS:
+        return Lexicon(terms, None)
+    in_order = np.sort(terms.toArrow()["hash"].to_numpy().view(np.uint64))
+    return Lexicon(terms, docs.sparkSession.sparkContext.broadcast(in_order))
 
 
 def fingerprint_documents(docs: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
     """``doc_id`` and ``fingerprint`` for each row, repeated ones and null ids included."""
     lexicon = lexicon or fit_lexicon(docs)
-    return docs.select("doc_id", lexicon.fingerprint().alias("fingerprint"))
+    return lexicon.with_fingerprints(docs.select("doc_id", "text"), fingerprint="text").drop("text")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -105,16 +141,24 @@ def _is_among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
     return lexicon.take(lexicon.searchsorted(hashes), mode="clip") == hashes
 
 
-def _signatures(terms: np.ndarray, salts: np.ndarray, limits: np.ndarray) -> str:
-    """A term is in a subset if its hash times the subset's salt is within the subset's limit."""
-    terms = np.sort(terms)
-    subset, member = np.divmod(np.flatnonzero(terms * salts <= limits), len(terms))
-    members = terms[member].tobytes()
-    bounds = (subset.searchsorted(np.arange(len(salts) + 1)) * terms.itemsize).tolist()
-    return _SEPARATOR.join(
-        [xxh3_64_hexdigest(members[a:b]) if b > a else "" for a, b in pairwise(bounds)]
-    )
-
+def _signer(subsets: int, least_share: float) -> Callable[[np.ndarray, np.ndarray], str]:
+    """A function from a text's term hashes, and which of them are in the band, to its fingerprint.
 
-def _fallback(terms: np.ndarray, subsets: int) -> str:
-    return xxh3_64_hexdigest(np.sort(terms).tobytes()) + _SEPARATOR * (subsets - 1)
+    A term is in a subset if its hash times the subset's salt is within the subset's limit.
+    """
+    shares = np.geomspace(1, least_share, subsets)
+    salts = scramble(np.arange(1, subsets + 1, dtype=np.uint64))[:, None] | 1
+    limits = (np.ceil(shares * 2**32).astype(np.uint64)[:, None] << 32) - 1
+
+    def sign(terms: np.ndarray, in_band: np.ndarray) -> str:
+        if not in_band.any():
+            return xxh3_64_hexdigest(np.sort(terms).tobytes()) + _SEPARATOR * (subsets - 1)
+        terms = np.sort(terms[in_band])
+        subset, member = np.divmod(np.flatnonzero(terms * salts <= limits), len(terms))
+        members = terms[member].tobytes()
+        bounds = (subset.searchsorted(np.arange(subsets + 1)) * terms.itemsize).tolist()
+        return _SEPARATOR.join(
+            [xxh3_64_hexdigest(members[a:b]) if b > a else "" for a, b in pairwise(bounds)]
+        )
+
+    return sign

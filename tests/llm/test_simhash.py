@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, words_of
 from tests.support import frame, rows_of, sample_snapshot
 from wardflow.llm import plans
-from wardflow.llm.simhash import drop_near_duplicates, spanning_links, tile_pairs
+from wardflow.llm.simhash import drop_near_duplicates, spanning_links, tile_pairs, zone_masks
 
 
 def fingerprint_of(text):
@@ -66,6 +66,15 @@ def test_no_tiling_loses_or_invents_a_link(spark, radius, tile_size, zone_size):
     assert least_reachable(values, found) == least_reachable(values, expected)
 
 
+@pytest.mark.parametrize("fingerprints", [10**3, 10**7, 10**10, 10**12])
+def test_zones_stay_small_at_any_size_and_no_link_escapes_them(fingerprints):
+    masks, chance = zone_masks(fingerprints, 4, 16_384), random.Random(0)
+    assert len(masks) <= 35 and all(fingerprints >> mask.bit_count() <= 16_384 for mask in masks)
+    for _ in range(20_000):
+        difference = sum(1 << bit for bit in chance.sample(range(64), 4))
+        assert not all(difference & mask for mask in masks)
+
+
 def test_a_dense_group_is_spanned_without_listing_its_pairs(spark):
     values = {(1 << one) | (1 << other) for one in range(40) for other in range(one)}
     found = rows_of(spanning_links(frame(spark, "fingerprint long", [(v,) for v in values])))

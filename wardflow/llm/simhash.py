@@ -6,12 +6,14 @@ as many bits as their counts do, so only tiles whose counts lie within the radiu
 pair of tiles is compared in full with exclusive-or and bit counts, and reports a spanning forest
 of its links rather than all of them.
 
-That alone is quadratic. So tiles are formed within zones, whose number grows with the corpus: the
-fingerprints that agree on some bits of one of ``radius + 1`` disjoint bands. Fingerprints within
-the radius agree on a whole band, so they share a zone, and the links never depend on the zoning.
+That alone is quadratic. So tiles are formed within zones, whose number grows with the corpus. The
+bits are cut into bands, of which fingerprints within the radius agree on all but ``radius`` (Manku
+et al., "Detecting Near-Duplicates for Web Crawling", 2007). A zone holds the fingerprints that agree
+on some bits of one such choice of bands. Linked ones always share a zone, so no link is lost.
 """
 
-from itertools import repeat
+from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -92,7 +94,7 @@ def spanning_links(
     """
     if not 0 <= radius < _BITS:
         raise ValueError(f"the radius must be from 0 to {_BITS - 1}")
-    tiles = store(_tiles(distinct, _zone_masks(distinct.count(), radius, zone_size), tile_size))
+    tiles = store(_tiles(distinct, zone_masks(distinct.count(), radius, zone_size), tile_size))
 
     def contents(side: str) -> DataFrame:
         return tiles.toDF(side, f"{side}_values")
@@ -123,18 +125,29 @@ def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
     return pairs.where(F.col("left") <= F.col("right"))
 
 
-def _zone_masks(fingerprints: int, radius: int, zone_size: int) -> list[int]:
-    """For each band, as many of its bits as make zones no larger than ``zone_size`` on average."""
-    band_bits = (_BITS - 1) // (radius + 1)
-    bits = min(band_bits, (fingerprints // zone_size).bit_length())
-    return sorted({((1 << bits) - 1) << (band * band_bits) for band in range(radius + 1)})
+def zone_masks(fingerprints: int, radius: int, zone_size: int) -> list[int]:
+    """Sets of bits of which any ``radius`` differences spare at least one.
+
+    Each has as many bits as make zones no larger than ``zone_size`` on average. More bands allow
+    more bits but need more masks, so the number with the fewest comparisons in all is taken.
+    """
+
+    def comparisons(bands: int) -> int:
+        spared_bits = (bands - radius) * ((_BITS - 1) // bands)
+        return comb(bands, radius) * max(zone_size, fingerprints >> spared_bits)
+
+    bands = min(range(radius + 1, _BITS + 1), key=comparisons)
+    width, wanted = (_BITS - 1) // bands, (fingerprints // zone_size).bit_length()
+    choices = combinations(range(bands), bands - radius)
+    spared = ([band * width + bit for band in chosen for bit in range(width)] for chosen in choices)
+    return sorted({sum(1 << bit for bit in bits[:wanted]) for bits in spared})
 
 
 def _tiles(distinct: DataFrame, masks: list[int], tile_size: int) -> DataFrame:
     value = F.col("fingerprint")
     zones = [
-        F.struct(F.lit(band).alias("band"), value.bitwiseAND(mask).alias("bits"))
-        for band, mask in enumerate(masks)
+        F.struct(F.lit(number).alias("mask"), value.bitwiseAND(mask).alias("bits"))
+        for number, mask in enumerate(masks)
     ]
     ones = F.bit_count(value).alias("ones")
     placed = distinct.select(value, F.explode(F.array(*zones)).alias("zone"), ones)

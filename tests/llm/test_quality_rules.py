@@ -21,6 +21,7 @@ FLAWED = {
     "digits": " ".join(map(str, range(1000, 1050))),
     "word_length": " ".join("".join(WRITER.words(9)) for _ in range(30)),
     "duplicate_lines": "\naccept all cookies and continue\n".join(LINES),
+    "stutter": "".join(f"{word} " * 4 for word in CLEAN[0].split()),
     "bullet_list": "\n".join(f"- {line}" for line in LINES),
     "teasers": "...\n".join(LINES),
     "filler": CLEAN[3] + "Lorem ipsum",

@@ -105,6 +105,11 @@ def _mean_word_length(text: Column) -> Column:
     return F.try_divide(word_chars(text), word_count(text))
 
 
+def _stutters(text: Column) -> Column:
+    """The words that repeat the one before."""
+    return F.regexp_count(text, F.lit(r"\s(\S++)(?=\s+\1(?!\S))"))
+
+
 def _too_short(n_words: Column) -> Column:
     return n_words < MIN_WORDS
 
@@ -132,6 +137,7 @@ CONTENT_RULES = (
     Rule("digits", lambda text: _characters(text, "0-9") > 0.4 * F.length(text)),
     Rule("word_length", lambda text: ~_mean_word_length(text).between(2, 20)),
     Rule("duplicate_lines", lambda text: _share_in_duplicate_lines(text) > 0.3),
+    Rule("stutter", lambda text: _stutters(text) > 0.05 * F.length(text)),
     Rule("bullet_list", lambda text: _share_of_lines(text, r"^\s*[-*•·]\s") > 0.9),
     Rule("teasers", lambda text: _share_of_lines(text, r"(\.\.\.|…)\s*$") > 0.5),
     Rule("filler", lambda text: text.rlike("(?i)lorem ipsum")),

@@ -43,13 +43,14 @@ class WordVectors:
 
     @property
     def pooled_size(self) -> int:
-        return 2 * self.vectors.shape[1] + 3
+        return 2 * self.vectors.shape[1] + 4
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row for each text, which is zero if it has no words.
 
         It holds the mean and the spread of the word vectors in each dimension, the length of that
-        mean, the mean likeness of neighbouring words, and the logarithm of the word count.
+        mean, the mean likeness of neighbouring words, the share of neighbours with the very same
+        vector, and the logarithm of the word count.
         """
         pooled = [self._pool_rows(rows) for rows in _rows(texts, self.vocabulary)]
         return np.array(pooled, np.float32).reshape(-1, self.pooled_size)
@@ -66,7 +67,8 @@ class WordVectors:
         count = max(len(rows), 1)
         mean = sums / count
         spread = np.sqrt(np.maximum(squares / count - mean**2, 0))
-        overall = [math.sqrt(mean @ mean), alike / count, math.log1p(len(rows))]
+        same = np.count_nonzero(rows[1:] == rows[:-1])
+        overall = [math.sqrt(mean @ mean), alike / count, same / count, math.log1p(len(rows))]
         return np.concatenate([mean, spread, overall])
 
 

@@ -38,19 +38,6 @@ def identified(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
-class WordCache(dict):
-    """``cache[word]`` is ``compute(word)``, remembered for a bounded number of words."""
-
-    def __init__(self, compute: Callable[[bytes], Any]):
-        self._compute = compute
-
-    def __missing__(self, word: bytes) -> Any:
-        if len(self) >= WORDS_IN_MEMORY:
-            self.clear()
-        value = self[word] = self._compute(word)
-        return value
-
-
 def per_batch(
     function: Callable[[pa.Array], Sequence], result_type: str, column: str = "text"
 ) -> Column:

@@ -7,21 +7,20 @@ batches are drawn. So no sequence crosses documents, and none needs padding.
 """
 
 import os
-import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.types import StructType
 
-from wardflow.llm.corpus import WordCache, map_rows, shuffle_partitions, utf8
+from wardflow.llm.corpus import Batches, map_batches, shuffle_partitions, utf8
+from wardflow.llm.tokens import ID_TYPE, encoder, packed
 from wardflow.sources.scratch import store
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_ID_BYTES = 4
-
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str | None = None, max_length: int = 2048, end_id: int = 1
@@ -46,17 +45,25 @@ def decompose(
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def cut(documents: Iterator[dict]) -> Iterator[dict]:
-        encode = None
-        for document in documents:
-            encode = encode or _encoder(Tokenizer.from_str(definition.value))
-            ids = encode(document["text"]) + _packed([end_id])
-            whole = {"doc_id": document["doc_id"], "doc_tokens": len(ids) // _ID_BYTES}
-            for start, length in binary_pieces(whole["doc_tokens"], max_length):
-                piece = ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
-                yield whole | {"start": start, "length": length, "ids": piece}
+    def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
+        width = ID_TYPE.itemsize
+        tokens = len(ids) // width
+        for start, length in binary_pieces(tokens, max_length):
+            yield doc_id, start, length, tokens, ids[start * width : (start + length) * width]
+
+    def cut(batches: Batches) -> Batches:
+        encode, end = None, packed([end_id])
+        for batch in filter(len, batches):
+            encode = encode or encoder(definition.value)
+            texts = zip(batch["doc_id"].to_pylist(), encode(batch["text"]))
+            pieces = (piece for doc_id, ids in texts for piece in pieces_of(doc_id, ids + end))
+            *numbers, ids = zip(*pieces)
+            columns = [*(pa.array(column, pa.int64()) for column in numbers), pa.array(ids)]
+            yield pa.record_batch(columns, names)
 
-    return map_rows(docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8()), cut, PIECES)
+    names = StructType.fromDDL(PIECES).names
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8())
+    return map_batches(rows, cut, PIECES)
 
 
 def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
@@ -96,21 +103,3 @@ def number_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
         F.lit(0).cast("long").alias("offset"),
         "bucket",
     )
-
-
-def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A tokenizer that splits at white space and drops it need see each word only once."""
-
-    def encode(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return _packed(encoding.ids)
-
-    probe = b" It's a\tsmall,\n\nsmall \x0b1\x0c2\rworld . . "
-    if encode(probe) != b"".join(map(encode, probe.split())):
-        return encode
-    cache = WordCache(encode)
-    return lambda text: b"".join(map(cache.__getitem__, text.split()))
-
-
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -21,11 +21,12 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SAMPLE_ROWS = 2_000
 
-_BLANKS = r"\x20\x09-\x0D"
+_CONTROL_BLANKS = "\t\n\x0b\x0c\r"
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{_BLANKS}]+"), 0)
+    """Splitting at one literal character is much faster than matching each word."""
+    return F.array_remove(F.split(_with_plain_blanks(text), " "), "")
 
 
 def word_count(text: Column) -> Column:
@@ -33,7 +34,7 @@ def word_count(text: Column) -> Column:
 
 
 def word_chars(text: Column) -> Column:
-    return F.length(text) - _characters(text, _BLANKS)
+    return F.length(F.replace(_with_plain_blanks(text), F.lit(" "))).cast("long")
 
 
 def symbol_count(text: Column) -> Column:
@@ -76,13 +77,19 @@ def repeated_words(text: Column, window: int = REPEAT_WINDOW) -> Column:
     return let(words(text), count)
 
 
+def _with_plain_blanks(text: Column) -> Column:
+    for blank in _CONTROL_BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
+
+
 def _characters(text: Column, character_class: str) -> Column:
-    others = F.regexp_replace(text, f"[{character_class}]+", "")
-    return (F.length(text) - F.length(others)).cast("long")
+    """The count of some rare characters. Java skips the long runs between them in a tight loop."""
+    return F.length(F.regexp_replace(text, f"[^{character_class}]+", "")).cast("long")
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANKS}]"))
+    return F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_CONTROL_BLANKS}]"))
 
 
 def _share_of_lines(text: Column, pattern: str) -> Column:
@@ -101,8 +108,8 @@ def _share_in_duplicate_lines(text: Column) -> Column:
     return let(_lines(text), share)
 
 
-def _mean_word_length(text: Column) -> Column:
-    return F.try_divide(word_chars(text), word_count(text))
+def _has_odd_word_length(text: Column) -> Column:
+    return let(F.try_divide(word_chars(text), word_count(text)), lambda mean: ~mean.between(2, 20))
 
 
 def _stutters(text: Column) -> Column:
@@ -135,7 +142,7 @@ CONTENT_RULES = (
     Rule("symbols", lambda text: symbol_count(text) > 0.04 * F.length(text)),
     Rule("shouting", lambda text: _characters(text, r"\p{Lu}") > 0.4 * F.length(text)),
     Rule("digits", lambda text: _characters(text, "0-9") > 0.4 * F.length(text)),
-    Rule("word_length", lambda text: ~_mean_word_length(text).between(2, 20)),
+    Rule("word_length", _has_odd_word_length),
     Rule("duplicate_lines", lambda text: _share_in_duplicate_lines(text) > 0.3),
     Rule("stutter", lambda text: _stutters(text) > 0.05 * F.length(text)),
     Rule("bullet_list", lambda text: _share_of_lines(text, r"^\s*[-*•·]\s") > 0.9),

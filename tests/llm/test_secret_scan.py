@@ -19,7 +19,7 @@ EXAMPLES = {
     "github": "ghp_" + "MadeUp" * 6,
     "google": "AIza" + "Made-Up" * 5,
     "jwt": "eyJ" + "MadeUp00.eyJ" + "MadeUp00.MadeUp",
-    "private_key": "-----BEGIN MADE UP PRIVATE KEY-----\nMadeUp==\n-----END MADE UP PRIVATE KEY-----",
+    "private_key": "-----BEGIN FAKE PRIVATE KEY-----\nMadeUp==\n-----END FAKE PRIVATE KEY-----",
     "slack": "xoxb-" + "made-up" * 2,
     "stripe": "sk_live_" + "MadeUp" * 3,
     "url_login": "://reader:made-up@",
@@ -27,15 +27,19 @@ EXAMPLES = {
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
+def listed(spans):
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+
+
 def core_spans(text):
     found = [
         [m for m in re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6],
         [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     ]
-    spans = sorted((m.start(), kind, m.end()) for kind, matches in enumerate(found) for m in matches)
-    listed = ",".join(f"{list(EXAMPLES)[kind]}:{start}:{end}" for start, kind, end in spans)
-    return *map(len, found), hashlib.sha256(listed.encode()).hexdigest()
+    spans = sorted((m.start(), kind, m.end()) for kind, hits in enumerate(found) for m in hits)
+    named = listed((*span, list(EXAMPLES)[span[1]]) for span in spans)
+    return *map(len, found), hashlib.sha256(named.encode()).hexdigest()
 
 
 def full_scan(text, rules=RULES):
@@ -64,10 +68,7 @@ def test_the_report_agrees_with_the_plain_core_patterns(spark, tmp_path, corpus)
     data_dir = sample_snapshot("sf0.01") if corpus == "sample" else str(tmp_path)
     documents(spark, jumbles(300) + ODD_TEXTS).write.parquet(f"{tmp_path}/documents.parquet")
     docs = rows_of(plans.read_table(spark, data_dir, "documents"), "doc_id", "text")
-    expected = [
-        (doc_id, *core_spans(text or ""), ",".join(f"{k}:{s}:{e}" for s, _, e, k in full_scan(text)))
-        for doc_id, text in docs
-    ]
+    expected = [(doc_id, *core_spans(text or ""), listed(full_scan(text))) for doc_id, text in docs]
     assert rows_of(plans.secret_scan(spark, data_dir)) == expected
 
 
@@ -92,8 +93,8 @@ def test_a_stored_index_serves_rules_that_were_written_later(spark):
     texts = ["".join(writer.choices("aabbcA ", k=30)) for _ in range(400)]
     docs = documents(spark, texts)
     assert all(any(re.search(pattern, text) for text in texts) for pattern in patterns)
-    assert_like_full_scan(find_secrets(docs, rules), texts, rules)
-    assert_like_full_scan(find_secrets(docs, rules, store(trigrams.build_index(docs))), texts, rules)
+    for index in (None, store(trigrams.build_index(docs))):
+        assert_like_full_scan(find_secrets(docs, rules, index), texts, rules)
 
 
 def test_only_candidates_are_verified_unless_a_rule_has_no_trigrams(spark):
@@ -116,7 +117,8 @@ def test_postings_are_intersected_and_united(spark):
         (r"key\d+=val", {"key", "=va", "val"}),
         ("(?i)ab[CD]e", {"abc", "abd", "bce", "bde"}),
         ("abc(def)?", {"abc"}),
-        *((pattern, set()) for pattern in ("[0-9a-f]{24,}", "abc|d", "(abc)*", "ab[^c]", "(?!abc).")),
+        ("[0-9a-f]{24,}", set()),
+        *((pattern, set()) for pattern in ("abc|d", "(abc)*", "ab[^c]", "(?!abc).")),
     ],
 )
 def test_the_trigrams_that_a_pattern_needs(pattern, mandatory):

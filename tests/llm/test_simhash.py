@@ -59,7 +59,8 @@ def test_no_tiling_loses_or_invents_a_link(spark, radius, tile_size, zone_size):
     for value in [0, 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(25))]:
         for _ in range(20):
             values.add(value - (value >> 63 << 64))
-            value ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, radius + 1)))
+            flipped = chance.sample(range(64), chance.randint(1, radius + 1))
+            value ^= sum(1 << bit for bit in flipped)
     expected = links_among({value: value for value in values}, radius)
     distinct = frame(spark, "fingerprint long", [(value,) for value in values])
     found = rows_of(spanning_links(distinct, radius, tile_size, zone_size))

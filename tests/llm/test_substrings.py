@@ -1,6 +1,6 @@
 """Removing repeated passages, against a search that looks at every window."""
 
-import hashlib
+from hashlib import sha256
 
 import pytest
 
@@ -39,7 +39,7 @@ def unique_words(name, count):
 def test_the_sample_documents(spark):
     data_dir = sample_snapshot("sf0.01")
     docs = rows_of(plans.read_table(spark, data_dir, "documents"), "doc_id", "text")
-    expected = [(*row, hashlib.sha256(kept.encode()).hexdigest()) for *row, kept in brute_force(docs)]
+    expected = [(*row, sha256(kept.encode()).hexdigest()) for *row, kept in brute_force(docs)]
     assert rows_of(plans.substring_dedup(spark, data_dir)) == expected
 
 

@@ -8,8 +8,8 @@ of its links rather than all of them.
 
 That alone is quadratic. So tiles are formed within zones, whose number grows with the corpus. The
 bits are cut into bands, of which fingerprints within the radius agree on all but ``radius`` (Manku
-et al., "Detecting Near-Duplicates for Web Crawling", 2007). A zone holds the fingerprints that agree
-on some bits of one such choice of bands. Linked ones always share a zone, so no link is lost.
+et al., "Detecting Near-Duplicates for Web Crawling", 2007). A zone holds the fingerprints that
+agree on some bits of one such choice of bands. Linked ones always share a zone, so no link is lost.
 """
 
 from itertools import combinations, repeat

@@ -30,8 +30,11 @@ def test_text_that_is_not_one_json_object_gives_only_nulls(spark):
     sound = '{"patient_id": "p", "age": 7}'
     texts = [None, "", "null", "7", '"p"', f"[{sound}]", sound[:-1], sound[:-8], sound + "}"]
     texts += [sound + " x", sound + sound, f"{sound},{sound}", r'{"patient_id": "\u12", "age": 7}']
-    bronze = bronze_of(spark, *texts)
-    assert rows_of(cleaning.parse_events(bronze), *schemas.EVENT.names) == [(None,) * 8] * 13
+    endings = [',"bed_id":"b"', ',"body":{"patient_id":"other"}', ',"body_ended":true} garbage']
+    endings += ["]", "]}", ",", ",{}", f'],"body":[{sound}', ',{"a":', ",["]
+    bronze = bronze_of(spark, *texts, *(sound + ending for ending in endings))
+    assert rows_of(cleaning.parse_events(bronze), *schemas.EVENT.names) == [(None,) * 8] * 23
+    assert rows_of(cleaning.faulty_messages(bronze), "reason") == [("unreadable",)] * 23
     assert bronze.where(field_names(F.col("raw_json")).isNotNull()).isEmpty()
 
 

@@ -1,39 +1,43 @@
 """Reading JSON messages without ever failing on a bad one.
 
 Spark's JSON functions stop after the first value, so they accept trailing garbage and two messages
-run together. Messages are therefore read inside an envelope, whose closing field such text hides.
+run together. Messages are therefore read inside an envelope, whose closing mark such text hides or
+displaces. The envelope's field names are random, so that no message can imitate them.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardflow.schemas import BOOLEAN, STRING, schema
 
+_BODY, _END = (f"f{uuid.uuid4().hex[:12]}" for _ in range(2))
+
 
 def is_one_json_value(text: Column) -> Column:
     """Whether ``text`` is exactly one well-formed JSON value; null or false otherwise."""
-    return F.json_object_keys(_enveloped(text)) == F.lit(["body", "body_ended"])
+    enveloped = F.concat(F.lit(f'{{"{_BODY}":'), text, F.lit(f',"{_END}":true}}'))
+    return F.json_object_keys(enveloped) == F.lit([_BODY, _END])
 
 
 def parse_message(text: Column, fields: StructType) -> Column:
-    """A struct of ``fields``. A mistyped field is null; so are all if ``text`` is no object.
+    """A struct with ``fields``. A mistyped field is null; so are all if ``text`` is no object.
 
     A sound message is parsed once. Only one that upsets the parser is read again, to tell a
     mistyped field from broken JSON.
     """
-    envelope = schema(body=fields, body_ended=BOOLEAN, rejected=STRING)
-    parsed = F.from_json(_enveloped(text), envelope, {"columnNameOfCorruptRecord": "rejected"})
-    salvaged = F.from_json(F.when(is_one_json_value(text), text), fields)
-    is_sound = parsed["body_ended"] & parsed["rejected"].isNull()
-    return F.when(is_sound, parsed["body"]).otherwise(salvaged)
+    enveloped = F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    element = schema(fields, **{_END: BOOLEAN})
+    envelope = schema(**{_BODY: ArrayType(element)}, rejected=STRING)
+    parsed = F.from_json(enveloped, envelope, {"columnNameOfCorruptRecord": "rejected"})
+    salvaged = F.from_json(F.when(is_one_json_value(text), text), element)
+    is_sound = F.get(parsed[_BODY], 1)[_END] & parsed["rejected"].isNull()
+    return F.when(is_sound, F.get(parsed[_BODY], 0)).otherwise(salvaged)
 
 
 def field_names(text: Column) -> Column:
     """The sorted, distinct top-level names of a JSON object; null for any other text."""
     names = F.json_object_keys(F.when(is_one_json_value(text), text))
     return F.sort_array(F.array_distinct(names))
-
-
-def _enveloped(text: Column) -> Column:
-    return F.concat(F.lit('{"body":'), text, F.lit(',"body_ended":true}'))

@@ -9,7 +9,7 @@ from wardflow.functions import rules
 from wardflow.functions.messages import parse_message
 from wardflow.functions.times import parse_iso_time
 from wardflow.operators.keyed import earliest_per_key
-from wardflow.operators.stream_dedup import WATERMARK_TIME, stream_dedup
+from wardflow.operators.stream_dedup import WATERMARK_TIME, firsts_of_micro_batch, stream_dedup
 
 ARRIVAL_ORDER = ["received_at", "seq"]
 
@@ -24,7 +24,7 @@ def parse_fields(bronze: DataFrame, extra_fields: StructType | None = None) -> D
     """Add the message's fields, and any ``extra_fields``, as columns. Others are ignored."""
     fields = schemas.schema(schemas.MESSAGE, extra_fields or StructType())
     parsed = bronze.withColumn("_message", parse_message(F.col("raw_json"), fields))
-    return parsed.select(*bronze.columns, "_message.*")
+    return parsed.select(*bronze.columns, *(f"_message.`{name}`" for name in fields.names))
 
 
 def parse_event_time(events: DataFrame) -> DataFrame:
@@ -67,13 +67,18 @@ def clean_events(
     bronze: DataFrame,
     extra_fields: StructType | None = None,
     lateness_seconds: int = rules.ALLOWED_LATENESS_SECONDS,
+    first_arrival_wins: bool = False,
 ) -> DataFrame:
     """Silver rows: parsed, time-repaired, deduplicated, with gender normalized and faults flagged.
 
-    Faulty and unreadable messages are kept. Only a stream drops events as late.
+    Faulty and unreadable messages are kept. Only a stream drops events as late. Of an event's
+    messages a batch keeps the first. A stream keeps any one from the first micro-batch that has
+    one, unless ``first_arrival_wins``, which costs another shuffle.
     """
     events = clamp_event_time(parse_events(bronze, extra_fields).drop("raw_json"))
     if events.isStreaming:
+        if first_arrival_wins:
+            events = firsts_of_micro_batch(events, schemas.EVENT_KEY, ARRIVAL_ORDER)
         events = stream_dedup(events, schemas.EVENT_KEY, lateness_seconds).drop(WATERMARK_TIME)
     else:
         events = first_arrivals(events)

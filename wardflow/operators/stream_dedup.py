@@ -1,15 +1,18 @@
 """Dropping repeated and late rows from a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # The column on which deduplicated streams carry their watermark.
 WATERMARK_TIME = "watermark_time"
 
+_GROUPS_PER_PARTITION = 8
+
 
 def stream_dedup(events: DataFrame, keys: Sequence[str], lateness_seconds: int) -> DataFrame:
     """One row per ``keys``, which include ``activity_time``, among the events that are not late."""
@@ -28,18 +31,36 @@ def watermark_late_drop(events: DataFrame, lateness_seconds: int) -> DataFrame:
     return marked.withWatermark(WATERMARK_TIME, f"{lateness_seconds} seconds")
 
 
-def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def thin_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep the first row per ``keys`` within each Arrow batch, without state or a shuffle.
 
     Unlike in a batch query, Spark shuffles every row of a stream before it deduplicates, so a
     sender stuck on one message would flood a single task. This is the missing map-side step.
     """
-    keys = list(keys)
+    firsts = _firsts(keys, order)
+    return rows.mapInArrow(lambda batches: map(firsts, batches), rows.schema)
+
+
+def firsts_of_micro_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep the first row per ``keys`` in ``order`` within each micro-batch.
+
+    A stream cannot be sorted, so thinned rows meet in groups of a fraction of a shuffle partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64(*keys), F.lit(_GROUPS_PER_PARTITION * partitions))
+    groups = thin_repeats(rows, keys, order).groupBy(group)
+    firsts, arrow_schema = _firsts(keys, order), to_arrow_schema(rows.schema)
+    return groups.applyInArrow(lambda table: firsts(table).cast(arrow_schema), rows.schema)
+
+
+def _firsts(keys: Sequence[str], order: Sequence[str]) -> Callable:
+    """A function from an Arrow table or batch to its first row per ``keys``."""
+    keys, sort_keys = list(keys), [(name, "ascending") for name in order]
 
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = batch.select(keys).append_column("_row", pa.array(np.arange(len(batch))))
-            groups = pa.table(numbered).group_by(keys, use_threads=False)
-            yield batch.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
+    def firsts(rows):
+        rows = rows.sort_by(sort_keys) if sort_keys else rows
+        numbered = pa.table(rows).select(keys).append_column("_row", pa.array(np.arange(len(rows))))
+        groups = numbered.group_by(keys, use_threads=False)
+        return rows.take(groups.aggregate([("_row", "min")])["_row_min"].combine_chunks())
 
-    return rows.mapInArrow(firsts, rows.schema)
+    return firsts

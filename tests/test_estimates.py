@@ -210,3 +210,12 @@ def test_one_freak_day_does_not_become_a_weekly_rhythm(spark):
     daily = frame(spark, "hospital_id bigint, admission_date date, admissions bigint", rows)
     forecast = admissions.forecast_admissions(daily, FIRST_FORECAST_DAY)
     assert all(95 < value < 115 for (value,) in rows_of(forecast, "forecast_admissions"))
+
+
+def test_the_forecast_learns_from_old_days_but_not_from_a_stray_date(spark):
+    days = {n: FIRST_FORECAST_DAY - timedelta(days=n) for n in range(1, 57)}
+    rows = [(h, day, 100 if n <= 28 else 80) for h in range(40) for n, day in days.items()]
+    rows.append((0, FIRST_FORECAST_DAY - timedelta(days=70), 1))
+    daily = frame(spark, "hospital_id bigint, admission_date date, admissions bigint", rows)
+    forecast = admissions.forecast_admissions(daily, FIRST_FORECAST_DAY)
+    assert all(88 < value < 93 for (value,) in rows_of(forecast, "forecast_admissions"))

@@ -1,6 +1,8 @@
 """Forecasting each hospital's daily admissions."""
 
+import json
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +13,12 @@ from wardflow.models.effects import fit_effects, with_effect
 from wardflow.operators.keyed import with_keys
 from wardflow.sources.scratch import materialize
 
-HISTORY_DAYS = 28
+HALF_LIFE_DAYS = 91
 HORIZON_DAYS = 7
 
+# A day counts in full if it has this share of the hospitals that report on the best-covered day.
+_FULL_COVERAGE = 0.25
+
 # A freak day counts as at most this many Poisson deviations above the median of its weekday.
 _OUTLIER_DEVIATIONS = 4
 
@@ -31,26 +36,28 @@ def forecast_admissions(
     daily: DataFrame,
     first_day: date,
     horizon_days: int = HORIZON_DAYS,
-    history_days: int = HISTORY_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast the days from ``first_day`` on for every hospital that admitted anyone before it.
 
-    The forecast is the hospital's recent daily mean times a weekday rhythm. Admissions from
-    ``first_day`` on are never learned from; they are shown beside the forecast to test it.
+    The forecast is the hospital's daily mean times a weekday rhythm. Both are learned from all
+    earlier days, whose weight halves every ``half_life_days``. Admissions from ``first_day`` on are
+    never learned from; they are shown beside the forecast to test it.
     """
-    day, expected, usual = F.col("day"), F.col("expected"), F.col("usual")
+    day, expected, usual, weight = map(F.col, ("day", "expected", "usual", "weight"))
     # The windows hold one row per day of the history and the horizon.
     hospital = Window.partitionBy("hospital_id")
     same_weekday = Window.partitionBy("hospital_id", "weekday")
     typical = F.median(F.when(day < 0, F.col("admissions"))).over(same_weekday)
     ceiling = typical + _OUTLIER_DEVIATIONS * F.sqrt(typical + 1)
     days = materialize(
-        _every_day(daily, first_day, history_days, horizon_days)
+        _every_day(daily, first_day, half_life_days, horizon_days)
         .withColumn("usual", F.when(day < 0, F.least("admissions", ceiling)))
-        .withColumn("expected", F.avg(usual).over(hospital))
+        .withColumn("expected", F.sum(weight * usual).over(hospital) / F.sum(weight).over(hospital))
     )
     for rhythm in _RHYTHMS:
-        effects = fit_effects(days.where(day < 0), rhythm, usual - expected, expected)
+        past = days.where(day < 0)
+        effects = fit_effects(past, rhythm, weight * (usual - expected), weight * expected)
         corrected = expected * F.greatest(1 + F.col("effect"), F.lit(0.0))
         days = with_effect(days, rhythm, effects).withColumn("expected", corrected)
     return days.where(day >= 0).select(
@@ -61,16 +68,37 @@ def forecast_admissions(
     )
 
 
-def _every_day(daily: DataFrame, first_day: date, days_before: int, days_from: int) -> DataFrame:
+def _every_day(daily: DataFrame, first_day: date, half_life: float, days_from: int) -> DataFrame:
     """The known hospitals' admissions on each ``day``, counted from ``first_day``; 0 if none."""
     day_number = F.datediff("admission_date", F.lit(first_day)).alias("day")
     daily = materialize(daily.select("hospital_id", day_number, "admissions"))
+    past = daily.where(F.col("day") < 0)
+    weights = _day_weights(dict(past.groupBy("day").count().collect()), half_life)
+    calendar = [{"day": day, "weight": weights.get(day)} for day in [*weights, *range(days_from)]]
+    days = F.from_json(F.lit(json.dumps(calendar)), "array<struct<day: int, weight: double>>")
     return (
-        daily.where(F.col("day") < 0)
-        .select("hospital_id")
+        past.select("hospital_id")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(-days_before), F.lit(days_from - 1))))
+        .select("hospital_id", F.inline(days))
         .join(daily, ["hospital_id", "day"], "left")
         .fillna({"admissions": 0})
         .withColumn("weekday", F.pmod("day", DAYS_PER_WEEK))
     )
+
+
+def _day_weights(hospitals_reporting: dict[int, int], half_life: float) -> dict[int, float]:
+    """The weight of each past day on which the feed was running.
+
+    A silence of up to a week is days without admissions, and a longer one is no feed. A stray date
+    that few hospitals have says as little about the others.
+    """
+    if not hospitals_reporting:
+        return {}
+    enough = _FULL_COVERAGE * max(hospitals_reporting.values())
+    coverage = {day: min(1.0, count / enough) for day, count in hospitals_reporting.items()}
+    for before, after in pairwise(sorted(coverage)):
+        if after - before <= DAYS_PER_WEEK:
+            between = min(coverage[before], coverage[after])
+            coverage |= dict.fromkeys(range(before + 1, after), between)
+    newest = max(coverage)
+    return {day: share * 0.5 ** ((newest - day) / half_life) for day, share in coverage.items()}

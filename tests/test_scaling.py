@@ -11,7 +11,9 @@ from wardflow.analytics import kpis
 from wardflow.analytics.star import Star
 from wardflow.jobs.gold import new_events
 from wardflow.operators.keyed import latest_per_key, lookup
+from wardflow.operators.running import MIN_SLICE_ROWS_SETTING
 from wardflow.operators.stream_dedup import thin_repeats
+from wardflow.operators.temporal import range_join
 from wardflow.plans import serving
 from wardflow.sources.layers import silver_events_table
 from wardflow.sources.tables import conform_columns
@@ -20,11 +22,12 @@ from wardflow.sources.tables import conform_columns
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     "spark.sql.shuffle.partitions": "64",
 }
 FULL_SCAN_DETAILS = {"spark.sql.maxMetadataStringLength": "2000"}
+KPIS = [*kpis.ALL_KPIS, kpis.BED_OCCUPANCY.grouped_by("hospital_id")]
 
 
 @pytest.fixture
@@ -42,20 +45,47 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(spark, skewed, how):
         assert "skew=true" in final_plan(joined)
 
 
-def test_joins_to_the_dimensions_split_a_hot_key(spark, skewed):
+@pytest.mark.parametrize(
+    "report",
+    [Star.ward_stays, *(kpi.compute for kpi in KPIS)],
+    ids=["ward_stays", *("/".join([kpi.name, *kpi.by]) for kpi in KPIS)],
+)
+def test_joins_to_the_dimensions_split_a_hot_key(spark, skewed, report):
     keyed = skewed.withColumns(
         {
-            **dict.fromkeys(["patient_sk", "department_sk", "surrogate_key"], F.col("key")),
+            "surrogate_key": F.col("id").cast("string"),
+            "patient_sk": F.expr("string(if(id % 3 = 0, 0, id))"),
+            "department_sk": F.expr("string(if(id % 3 = 1, 0, id))"),
             **dict.fromkeys(["gender", "department"], F.reverse("key")),
-            "fact_key": F.col("payload"),
+            **dict.fromkeys(["fact_key", "bed_id"], F.col("payload")),
+            "hospital_id": F.length("key"),
+            "length_of_stay_hours": F.col("id").cast("double"),
+            "is_currently_admitted": F.col("payload") < "8",
             "is_current": F.lit(True),
         }
     )
     tables = (schemas.FACT_PATIENT_FLOW, schemas.DIM_PATIENT, schemas.DIM_DEPARTMENT)
     star = Star(*(conform_columns(keyed, table) for table in tables))
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(star.ward_stays())
-        assert "skew=true" in final_plan(kpis.PATIENT_VOLUME_TREND.compute(star))
+        joins = re.findall(r"SortMergeJoin(\(skew=true\))?", final_plan(report(star)))
+    assert joins and all(joins)
+
+
+def test_a_range_join_costs_a_hot_key_no_more_than_its_rows_and_matches(spark):
+    left = spark.range(60_000, 120_000).selectExpr("'hot' AS key", "id AS low")
+    right = spark.range(60_003).selectExpr("'hot' AS key", "id AS time")
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "10000"}):
+        joined = range_join(left, right, ["key"], F.col("low"), F.col("low") + 10**6, "time")
+    assert "_slice" in final_plan(joined)
+    pairs = [(low - 60_000, time - 60_000) for _, low, time in rows_of(joined)]
+    assert pairs == [(0, 0), (0, 1), (0, 2), (1, 1), (1, 2), (2, 2)]
+
+
+def test_a_range_join_finds_more_matches_than_fit_one_array(spark):
+    left = frame(spark, "key string, low long", [("hot", 5), ("other", 5)])
+    right = spark.range(20_000).selectExpr("'hot' AS key", "id AS time")
+    joined = range_join(left, right, ["key"], F.col("low"), F.col("low") + 9_000, "time")
+    assert rows_of(joined) == [("hot", 5, time) for time in range(5, 9_006)]
 
 
 def test_the_latest_row_per_key_is_reduced_before_the_shuffle(skewed):

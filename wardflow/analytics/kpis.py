@@ -25,7 +25,7 @@ def star_join(attributes: Sequence[str], current_only: bool = True) -> str:
     """
     patient = [name for name in attributes if name in _PATIENT_ATTRIBUTES]
     ward = [name for name in attributes if name in WARD]
-    versions = "{dim_patient} WHERE is_current" if current_only else "{dim_patient}"
+    versions = "(SELECT * FROM {dim_patient} WHERE is_current)" if current_only else "{dim_patient}"
     joins = {"p": _counted_join("p", versions, patient, "patient_sk")}
     if ward:
         joins["d"] = _counted_join("d", "{dim_department}", ward, "department_sk")
@@ -35,9 +35,11 @@ def star_join(attributes: Sequence[str], current_only: bool = True) -> str:
 
 
 def _counted_join(alias: str, source: str, attributes: Sequence[str], foreign_key: str) -> str:
+    """As in :func:`wardflow.operators.keyed.lookup`, the null-safe test lets a hot key be split."""
     columns = ", ".join(["surrogate_key", *attributes])
-    counted = f"SELECT {columns}, count(*) AS copies FROM {source} GROUP BY {columns}"
-    return f"JOIN ({counted}) AS {alias} ON {alias}.surrogate_key = f.{foreign_key}"
+    keyed = f"{source} WHERE surrogate_key IS NOT NULL"
+    counted = f"SELECT {columns}, count(*) AS copies FROM {keyed} GROUP BY {columns}"
+    return f"JOIN ({counted}) AS {alias} ON {alias}.surrogate_key <=> f.{foreign_key}"
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.keyed import lookup, with_keys, with_match
-from wardflow.operators.running import following, max_before, previous, with_running
+from wardflow.operators.running import following, max_before, previous, sum_before, with_running
 from wardflow.sources.scratch import materialize
 
 # Time is tiled by aligned blocks of 2**level microseconds. An open period ends with the largest.
 _TOP_LEVEL = 62
 _NEVER = 1 << _TOP_LEVEL
 
+_RANKS_PER_ARRAY = 4096
+
 
 def asof_join(
     left: DataFrame,
@@ -53,6 +55,41 @@ def asof_join(
     )
 
 
+def range_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], low: Column, high: Column, time: str
+) -> DataFrame:
+    """Pair each distinct left row with the right rows of its keys from ``low`` to ``high`` in time.
+
+    Both limits are inclusive, and no key, limit or ``time`` may be null. One sort ranks the right
+    rows and tells each left row its range of ranks, which are then joined by equality. So the cost
+    follows the rows and their matches, and a hot key is spread over its ranks.
+    """
+    values = [name for name in right.columns if name not in keys]
+    is_right, rank = F.col("_side") == 0, F.col("_rank")
+    limits = (
+        F.struct(limit.alias("_time"), F.lit(side).alias("_side"))
+        for limit, side in ((low, -1), (high, 1))
+    )
+    both = left.select("*", F.inline(F.array(*limits))).unionByName(
+        right.withColumns({"_time": F.col(time), "_side": F.lit(0)}), allowMissingColumns=True
+    )
+    timeline = with_running(both, keys, ["_time", "_side"], _rank=sum_before(is_right.cast("int")))
+
+    last = F.col("_last")
+    starts = F.sequence("_first", last, F.lit(_RANKS_PER_ARRAY))
+    from_start = F.sequence(rank, F.least(rank + _RANKS_PER_ARRAY - 1, last))
+    wanted = (
+        timeline.where(~is_right)
+        .groupBy(left.columns)
+        .agg(F.min_by(rank, "_side").alias("_first"), (F.max_by(rank, "_side") - 1).alias("_last"))
+        .where(F.col("_first") <= last)
+        .withColumn("_rank", F.explode(starts))
+        .withColumn("_rank", F.explode(from_start))
+    )
+    ranked = timeline.where(is_right).select(*keys, rank, *values)
+    return wanted.join(ranked.hint("merge"), [*keys, "_rank"]).select(*left.columns, *values)
+
+
 def validity_join(
     left: DataFrame, periods: DataFrame, keys: Sequence[str], time: str, start: str, end: str
 ) -> DataFrame:

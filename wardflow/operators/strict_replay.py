@@ -1,56 +1,49 @@
 """The admission rules applied strictly event by event, computed without a pass in event order.
 
 If an admission is accepted, its stay ends with the next discharge of that patient and bed. So each
-admission is a claim on a patient and a bed for a span that is known beforehand, and it succeeds
-unless an earlier successful claim on either is still running. Claims are settled in passes:
-
-* A claim that no earlier pending claim overlaps succeeds, and the claims that it overlaps fail.
-  This is done for all patients and beds at once, and it settles most claims in the first pass.
-* Long chains, in which each claim hangs on the one before, would take a pass per link. When a pass
-  achieves little, the oldest pending claims, which depend on nothing else, are settled in order by
-  one task. Their number is bounded, and the passes go on for the rest.
+admission is a claim on a patient and a bed for a span that is known beforehand. Its rivals are the
+earlier claims on either that are still running, and it succeeds unless one of them does.
+
+Each pass settles the claims without rivals, and all that follow from them by two rules:
+
+* After a successful claim ends, the next claim on its patient succeeds if it has no rival for its
+  bed, and likewise the next claim on its bed if it has no rival for its patient.
+* A claim succeeds if its only rival has a rival that succeeds.
+
+Chains of such conclusions are followed by pointer doubling, all side by side, so one of n claims
+takes log n steps. The claims that the successful ones overlap fail, and the rest get another pass.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.rules import is_admission, is_discharge
+from wardflow.operators.keyed import flag_found
 from wardflow.operators.lifecycle import stay_events
 from wardflow.operators.running import following, max_before, sum_before, with_running
 from wardflow.schemas import PATIENT_BED
-from wardflow.sources.scratch import store
-
-MAX_CLAIMS_IN_ONE_TASK = 500_000
+from wardflow.sources.scratch import release, store
 
 # A claim's span runs between two positions in the event order: microseconds, then message number.
 _START = ["start_micros", "start_seq"]
 _END = ["end_micros", "end_seq"]
+_CLAIM = [*PATIENT_BED, *_START, *_END]
 _NEVER = (1 << 63) - 1
 
 
-def replay_lifecycle(
-    events: DataFrame, max_claims_in_one_task: int = MAX_CLAIMS_IN_ONE_TASK
-) -> DataFrame:
+def replay_lifecycle(events: DataFrame) -> DataFrame:
     """The stays that result from taking the events one at a time, all beds free at first.
 
     An admission is refused for good if its patient or its bed has an open stay. A discharge closes
     the open stay of its patient and bed, and is ignored if there is none.
     """
-    pending = store(_claims(events))
-    remaining, stalled = pending.count(), False
-    successful = []
-    while not successful or remaining > max_claims_in_one_task:
-        decided = _oldest(pending, max_claims_in_one_task) if stalled else _uncontested(pending)
-        alive = store(_flag_overlapped(decided, by=F.col("succeeds")).where("NOT overlapped"))
-        successful.append(alive.where("succeeds").select(pending.columns))
-        pending = alive.where("NOT succeeds").select(pending.columns)
-        before, remaining = remaining, pending.count()
-        stalled = before - remaining < max_claims_in_one_task
-    successful.append(_in_order(pending).where("succeeds").select(pending.columns))
+    pending, successful = _claims(events), []
+    while not successful or not pending.isEmpty():
+        alive = _settle(pending)
+        successful.append(alive.where("succeeds"))
+        pending = alive.where("NOT succeeds").select(_CLAIM)
 
     end = F.nullif(F.col("end_micros"), F.lit(_NEVER))
     return reduce(DataFrame.unionByName, successful).select(
@@ -77,46 +70,85 @@ def _claims(events: DataFrame) -> DataFrame:
     return paired.where(is_admission()).select(*PATIENT_BED, *_START, *end)
 
 
-def _flag_overlapped(claims: DataFrame, by: Column) -> DataFrame:
-    """Add ``overlapped``: an earlier claim that satisfies ``by`` still holds the patient or bed."""
-    holds = claims.select("*", F.posexplode(F.array(*PATIENT_BED)).alias("kind", "held"))
-    held_until = max_before(F.when(by, F.array(*_END)))
-    holds = with_running(holds, ["held", "kind"], _START, held_until=held_until)
-    is_held = F.coalesce(F.col("held_until") > F.array(*_START), F.lit(False))
-    return holds.groupBy(claims.columns).agg(F.bool_or(is_held).alias("overlapped"))
-
-
-def _uncontested(claims: DataFrame) -> DataFrame:
-    """Add ``succeeds``, true for the claims that no earlier claim overlaps."""
-    flagged = _flag_overlapped(claims, by=F.lit(True))
-    return flagged.select(*claims.columns, (~F.col("overlapped")).alias("succeeds"))
-
-
-def _oldest(claims: DataFrame, count: int) -> DataFrame:
-    """Add ``succeeds``, true for the successful ones among the ``count`` oldest claims."""
-    queue = claims.withColumn("queue", F.lit(0))
-    queue = with_running(queue, ["queue"], _START, ahead=sum_before(F.lit(1)))
-    head = queue.where(F.col("ahead") < count).select(claims.columns)
-    tail = queue.where(F.col("ahead") >= count).select(claims.columns)
-    return _in_order(head).unionByName(tail.withColumn("succeeds", F.lit(False)))
-
-
-def _in_order(claims: DataFrame) -> DataFrame:
-    """Add ``succeeds`` by taking a bounded number of claims one at a time."""
-
-    def decide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held_until: dict[tuple[str, str], tuple[int, int]] = {}
+def _settle(claims: DataFrame) -> DataFrame:
+    """The claims that have not failed, with ``succeeds`` true for those that certainly do."""
+    rivalled = store(_with_rivals(claims))
+    conclusions = _followed_to_the_end(_implications(rivalled))
+    proven = conclusions.where(F.isnull("cause")).select(F.col("effect").alias("start_seq"))
+    decided = flag_found(rivalled, proven, ["start_seq"], "is_proven").select(
+        *_CLAIM, (F.col("is_proven") | F.isnull("rival")).alias("succeeds")
+    )
+    held_until = max_before(F.when(F.col("succeeds"), F.array(*_END)))
+    holds = with_running(_holds(decided), ["held", "kind"], _START, held_until=held_until)
+    is_free = F.coalesce(F.col("held_until") < F.array(*_START), F.lit(True))
+    judged = holds.groupBy(decided.columns).agg(F.bool_and(is_free).alias("is_free"))
+    alive = store(judged.where("is_free").drop("is_free"))
+    release(rivalled, conclusions)
+    return alive
+
+
+def _holds(claims: DataFrame) -> DataFrame:
+    """Each claim twice, with what is ``held``: its patient (``kind`` 0) and its bed (1)."""
+    return claims.select("*", F.posexplode(F.array(*PATIENT_BED)).alias("kind", "held"))
+
+
+def _with_rivals(claims: DataFrame) -> DataFrame:
+    """Add some ``rival``, and per kind the count of ``rivals`` and the ``next`` claim after it."""
+
+    def moment(position: list[str], step: int) -> Column:
+        micros, seq = map(F.col, position)
+        return F.struct(micros.alias("micros"), seq.alias("seq"), F.lit(step).alias("step"))
+
+    def per_kind(name: str, at: Column) -> Column:
+        values = (F.max(F.when(at & (F.col("kind") == kind), F.col(name))) for kind in (0, 1))
+        return F.array(*values).alias(name)
+
+    begins = F.col("step") > 0
+    moments = with_running(
+        _holds(claims).select("*", F.inline(F.array(moment(_START, 1), moment(_END, -1)))),
+        ["held", "kind"],
+        ["micros", "seq"],
+        rivals=sum_before(F.col("step")),
+        last_to_end=max_before(F.when(begins, F.array(*_END, "start_seq"))),
+        next=following(F.when(begins, F.col("start_seq"))),
+    )
+    rival = F.max(F.when(begins & (F.col("rivals") > 0), F.col("last_to_end")[2])).alias("rival")
+    return moments.groupBy(_CLAIM).agg(rival, per_kind("rivals", begins), per_kind("next", ~begins))
+
+
+def _implications(claims: DataFrame) -> DataFrame:
+    """By each ``rule``, claim ``effect`` succeeds if ``cause`` does or is null."""
+    number, rule = F.col("start_seq"), F.col("rule")
+    contested = claims.where(F.isnotnull("rival"))
+    effects = contested.select(number.alias("effect"), "rival", "rivals")
+    successions = (
+        claims.select(number.alias("cause"), F.posexplode("next").alias("rule", "effect"))
+        .join(effects, "effect")
+        .where(F.col("rivals")[1 - rule] == 0)
+    )
+    reliefs = (
+        effects.where(F.col("rivals")[0] + F.col("rivals")[1] == 1)
+        .join(contested.select(number.alias("rival"), F.col("rival").alias("cause")), "rival")
+        .withColumn("rule", F.lit(2))
+    )
+    causes = contested.select(number.alias("cause"))
+    both = flag_found(successions.unionByName(reliefs), causes, ["cause"], "is_open")
+    return both.select("rule", F.when(F.col("is_open"), F.col("cause")).alias("cause"), "effect")
 
-        def succeeds(claim) -> bool:
-            start = (claim.start_micros, claim.start_seq)
-            wanted = (("patient", claim.patient_id), ("bed", claim.bed_id))
-            if any(held_until.get(held, start) > start for held in wanted):
-                return False
-            held_until.update(dict.fromkeys(wanted, (claim.end_micros, claim.end_seq)))
-            return True
 
-        for batch in batches:
-            yield batch.assign(succeeds=list(map(succeeds, batch.itertuples(index=False))))
+def _followed_to_the_end(implications: DataFrame) -> DataFrame:
+    """Double the reach of the implications until that proves nothing more.
 
-    schema = claims.withColumn("succeeds", F.lit(True)).schema
-    return claims.repartition(1).sortWithinPartitions(*_START).mapInPandas(decide, schema)
+    Within a rule, a claim has at most one effect or at most one cause, so they never multiply.
+    """
+    implications, known = store(implications), 0
+    while True:
+        proven = implications.where(F.isnull("cause")).distinct()
+        before, known = known, proven.count()
+        if known == before:
+            return implications
+        first = implications.withColumnRenamed("effect", "between")
+        second = implications.withColumnRenamed("cause", "between")
+        doubled = first.join(second, ["rule", "between"]).drop("between")
+        spent, implications = implications, store(doubled.unionByName(proven))
+        release(spent)

@@ -19,6 +19,8 @@ STATEMENTS = {
     ingest.parse_events: ingest_sql.PARSE_EVENTS,
     ingest.silver_backfill: ingest_sql.SILVER_BACKFILL,
     ingest.silver_schema_evolution: ingest_sql.SILVER_SCHEMA_EVOLUTION,
+    ingest.silver_column_discovery: ingest_sql.SILVER_COLUMN_DISCOVERY,
+    ingest.silver_compaction: ingest_sql.SILVER_COMPACTION,
     ingest.bronze_quarantine: ingest_sql.BRONZE_QUARANTINE,
     ingest.broker_offset_gaps: ingest_sql.BROKER_OFFSET_GAPS,
     ingest.feed_quality_daily: ingest_sql.FEED_QUALITY_DAILY,
@@ -33,6 +35,7 @@ STATEMENTS = {
     gold.stream_gold_runs: gold_sql.STREAM_GOLD_RUNS,
     gold.gold_dry_run: gold_sql.GOLD_DRY_RUN,
     gold.fact_rekey_patients: gold_sql.FACT_REKEY_PATIENTS,
+    gold.gold_lifecycle_repair: gold_sql.GOLD_LIFECYCLE_REPAIR,
     gold.gold_dim_patient: gold_sql.GOLD_DIM_PATIENT,
     gold.gold_dim_department: gold_sql.GOLD_DIM_DEPARTMENT,
     gold.gold_patient_department: gold_sql.GOLD_PATIENT_DEPARTMENT,
@@ -55,6 +58,7 @@ STATEMENTS = {
     serving.serving_tables: serving_sql.SERVING_TABLES,
     serving.serving_views: serving_sql.SERVING_VIEWS,
     serving.serving_refresh_after_run: serving_sql.SERVING_REFRESH_AFTER_RUN,
+    serving.serving_reads_during_run: serving_sql.SERVING_READS_DURING_RUN,
     serving.end_to_end_run: serving_sql.END_TO_END_RUN,
     monitors.stream_hourly_activity: monitors_sql.STREAM_HOURLY_ACTIVITY,
     monitors.stream_ward_occupancy: monitors_sql.STREAM_WARD_OCCUPANCY,
@@ -64,6 +68,7 @@ STATEMENTS = {
     reports.patient_history_rebuild: reports_sql.PATIENT_HISTORY_REBUILD,
     reports.stay_patient_as_of: reports_sql.STAY_PATIENT_AS_OF,
     reports.readmission_rates: reports_sql.READMISSION_RATES,
+    reports.department_transitions: reports_sql.DEPARTMENT_TRANSITIONS,
     reports.open_overstays: reports_sql.OPEN_OVERSTAYS,
     reports.stay_length_percentiles: reports_sql.STAY_LENGTH_PERCENTILES,
     reports.stay_survival_curve: reports_sql.STAY_SURVIVAL_CURVE,

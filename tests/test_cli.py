@@ -1,10 +1,12 @@
 """The command line, as a scheduler would call it."""
 
+from unittest.mock import MagicMock
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.support import assert_matches_sql, sample_snapshot
-from wardflow.cli import main
+from wardflow import cli
 from wardflow.plans import monitors_sql, reports_sql, serving_sql
 from wardflow.streaming.stay_matching import read_completed_stays
 
@@ -13,7 +15,7 @@ from wardflow.streaming.stay_matching import read_completed_stays
 def run(spark, tmp_path):
     def command(line):
         places = {"tmp": tmp_path, "sample": sample_snapshot("sf0.001")}
-        main([word.format(**places) for word in line.split()])
+        cli.main([word.format(**places) for word in line.split()])
 
     return command
 
@@ -22,10 +24,14 @@ def test_the_layers_can_be_run_one_command_at_a_time(spark, run, tmp_path):
     source = "--archive {sample}/broker_messages.parquet"
     run("bronze " + source + " --bronze {tmp}/bronze --checkpoint {tmp}/checkpoint")
     run("backfill --bronze {tmp}/bronze --silver {tmp}/silver")
-    run("gold --silver {tmp}/silver --gold {tmp}/gold --run-time 2025-04-21 --trust-fact-dates")
+    run("gold --silver {tmp}/silver --gold {tmp}/gold --run-time 2025-04-21")
     run("report avg_treatment_duration --root {tmp} --save {tmp}/report")
     report = spark.read.parquet(str(tmp_path / "report"))
     assert_matches_sql(report, sample_snapshot("sf0.001"), serving_sql.END_TO_END_RUN)
+    period = "--first-day 2025-01-01 --last-day 2025-04-10"
+    run("report ward_daily_census --root {tmp} --save {tmp}/census " + period)
+    census = spark.read.parquet(str(tmp_path / "census"))
+    assert census.select("census_date").distinct().count() == 100
 
 
 def test_a_monitor_catches_up_and_stops(spark, run, tmp_path):
@@ -47,3 +53,22 @@ def test_a_plan_is_saved_but_never_over_an_existing_folder(spark, run, tmp_path)
 def test_half_a_kafka_configuration_is_refused(run):
     with pytest.raises(SystemExit, match="--password-file"):
         run("bronze --servers broker.invalid:9093 --bronze {tmp}/b --checkpoint {tmp}/c")
+
+
+@pytest.mark.parametrize(
+    "command, job, offsets",
+    [
+        ("bronze --bronze {tmp}/b --checkpoint {tmp}/c", "start_bronze", "latest"),
+        ("run-once --root {tmp}", "Lakehouse", "earliest"),
+        ("run-once --root {tmp} --starting-offsets latest", "Lakehouse", "latest"),
+    ],
+)
+def test_the_broker_settings_reach_the_job(run, tmp_path, monkeypatch, command, job, offsets):
+    # The credentials are made up for the test.
+    (tmp_path / "secret").write_text("made-up\n")
+    source = "--servers broker.invalid:9093 --topic wards --username u --password-file {tmp}/secret"
+    monkeypatch.setattr(cli, job, called := MagicMock())
+    run(f"{command} {source} --login-module other.Login --source-option kafka.client.id=a=b")
+    options = called.call_args.args[2]
+    assert (options["startingOffsets"], options["kafka.client.id"]) == (offsets, "a=b")
+    assert options["kafka.sasl.jaas.config"].startswith("other.Login required")

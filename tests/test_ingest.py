@@ -4,7 +4,16 @@ import json
 
 import pytest
 
-from tests.support import add_file, assert_matches_sql, at, files_under, frame, rows_of, run_sql
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    at,
+    files_under,
+    frame,
+    rows_of,
+    run_sql,
+    settings,
+)
 from wardflow import schemas
 from wardflow.jobs import silver
 from wardflow.plans import ingest, ingest_sql
@@ -83,8 +92,31 @@ def test_silver_drops_late_and_repeated_events_across_restarts(spark, clean, tmp
 def test_silver_admits_a_new_column_after_a_restart(spark, clean, tmp_path):
     clean(message(1, "08:00"))
     clean(message(2, "08:00"), message(3, "09:00"), extra_fields=NEW_FIELD)
-    written = silver_table(spark, str(tmp_path / "silver"), NEW_FIELD).read()
-    assert rows_of(written, "seq", "admission_source") == [(1, None), (3, "walk-in")]
+    clean(message(4, "10:00"))
+    written = silver_table(spark, str(tmp_path / "silver")).read()
+    assert rows_of(written, "seq", "admission_source") == [(1, None), (3, "walk-in"), (4, None)]
+    with pytest.raises(ValueError, match="types cannot change"):
+        clean(extra_fields=schemas.schema(admission_source=schemas.INT))
+
+
+def test_silver_can_keep_the_first_message_about_an_event(spark, clean, tmp_path):
+    for seq in (5, 9, 2, 7):
+        messages = [message(seq + 1, "08:00"), message(seq, "08:00")]
+        add_file(tmp_path / "bronze", schemas.BRONZE, messages)
+    clean(first_arrival_wins=True)
+    assert rows_of(silver_table(spark, str(tmp_path / "silver")).read(), "seq", "age") == [(2, 2)]
+
+
+def test_silver_refuses_to_split_a_backlog_because_that_would_make_events_late(clean):
+    with pytest.raises(ValueError, match="which events count as late"):
+        clean(message(1, "08:00"), pace=Pace(max_batch_bytes=1))
+
+
+def test_silver_gets_no_more_files_from_more_state_partitions(spark, clean, tmp_path):
+    messages = [message(seq, f"08:{seq:02}") for seq in range(60)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+        clean(*messages, files_per_date=3)
+    assert 1 < len(files_under(tmp_path / "silver", "*.parquet")) <= 3
 
 
 def test_streamed_silver_holds_one_whole_message_per_timely_event(spark, messy):

@@ -1,22 +1,29 @@
 """The streams that read silver, delivery by delivery."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from tests.support import add_file, admit, at, discharge, event, files_under, rows_of
+from tests.support import add_file, admit, at, discharge, event, files_under, frame, rows_of
 from wardflow import schemas
-from wardflow.jobs.gold import rekey_patients
+from wardflow.jobs.gold_maintenance import rekey_patients
 from wardflow.sources.layers import gold_tables
 from wardflow.sources.tables import Table
 from wardflow.streaming.gold import start_gold
 from wardflow.streaming.hourly_activity import read_hourly_activity, start_hourly_activity
 from wardflow.streaming.overstay_alerts import read_overstay_alerts, start_overstay_alerts
+from wardflow.streaming.runtime import Pace
 from wardflow.streaming.stay_matching import read_completed_stays, start_stay_matching
-from wardflow.streaming.ward_board import read_ward_board, start_ward_board
+from wardflow.streaming.ward_board import (
+    board_store,
+    read_ward_board,
+    register_beds,
+    start_ward_board,
+)
 
 
 @dataclass
@@ -37,6 +44,13 @@ class Feed:
         stream.awaitTermination()
         return stream
 
+    def make_unreadable(self, pattern):
+        """Spoil some stored files for the test, so that a stream that opens them fails."""
+        paths = list(Path(self.output).glob(f"{pattern}/*.parquet"))
+        assert paths
+        for path in paths:
+            path.write_bytes(b"unreadable")
+
     def forget_completion_of(self, batch_id):
         """Leave the checkpoint as if the stream had died just after applying that batch."""
         for commit in (self.root / "checkpoint" / "commits").glob(f"*{batch_id}*"):
@@ -53,12 +67,12 @@ def state_rows(stream):
 
 
 def test_a_gold_batch_is_applied_once_despite_a_crash_and_a_replay(spark, feed, monkeypatch):
-    replace = Table.replace
+    append = Table.append
 
     def fail_on_the_facts(table, rows):
-        if table.path.endswith("output/fact_patient_flow"):
+        if "output/fact_patient_flow" in table.path:
             raise OSError("storage is unavailable")
-        replace(table, rows)
+        append(table, rows)
 
     events = [
         admit(1, "gone", "b1", "2025-03-01"),
@@ -66,7 +80,7 @@ def test_a_gold_batch_is_applied_once_despite_a_crash_and_a_replay(spark, feed,
         admit(3, "here", "b2", "2025-03-01"),
     ]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "replace", fail_on_the_facts)
+        patch.setattr(Table, "append", fail_on_the_facts)
         feed.deliver(start_gold, *events)
     feed.deliver(start_gold)
     fact = gold_tables(spark, feed.output)["fact_patient_flow"]
@@ -74,9 +88,15 @@ def test_a_gold_batch_is_applied_once_despite_a_crash_and_a_replay(spark, feed,
 
     feed.forget_completion_of(0)
     rekey_patients(spark, feed.output)
-    written = files_under(fact.path)
+    written = files_under(feed.output)
     assert feed.deliver(start_gold).lastProgress.numInputRows == 3
-    assert files_under(fact.path) == written
+    assert files_under(feed.output) == written
+
+
+@pytest.mark.parametrize("start", [start_gold, start_hourly_activity])
+def test_a_stream_whose_result_depends_on_its_cuts_refuses_to_split_a_backlog(feed, start):
+    with pytest.raises(ValueError, match="take the backlog whole"):
+        feed.deliver(start, admit(1, "p", "b", "2025-03-01"), pace=Pace(max_batch_bytes=1))
 
 
 def test_hourly_counts_stay_current_and_finished_hours_are_forgotten(spark, feed):
@@ -97,18 +117,33 @@ def test_hourly_counts_stay_current_and_finished_hours_are_forgotten(spark, feed
     assert state_rows(stream) == [1, 1]
 
 
-def test_an_older_event_never_overrides_a_newer_one_on_the_board(spark, feed, tmp_path):
-    paths = {"ward_beds_path": str(tmp_path / "beds"), "bed_state_path": str(tmp_path / "state")}
-    add_file(paths["ward_beds_path"], schemas.WARD_BEDS, [(bed, 1, "ICU") for bed in "abc"])
-    add_file(paths["bed_state_path"], schemas.BED_STATE, [(bed, "p", None) for bed in "ab"])
+def test_an_older_event_never_overrides_a_newer_one_on_the_board(spark, feed):
+    def register(beds):
+        state = frame(spark, schemas.BED_STATE, [(bed, "p", None) for bed in "ab"])
+        wards = frame(spark, schemas.WARD_BEDS, [(bed, 1, "ICU") for bed in beds])
+        register_beds(wards, state, feed.output)
 
     def board_after(*events):
-        feed.deliver(start_ward_board, *events, **paths)
+        feed.deliver(start_ward_board, *events)
         return rows_of(read_ward_board(spark, feed.output), "occupied_beds", "last_event_at")
 
+    register("abc")
     assert board_after(event(1, "Transfer", "p", "c", "2025-03-09")) == [(2, None)]
     assert board_after(discharge(2, None, "a", "2025-03-05")) == [(1, at("2025-03-05"))]
-    assert board_after(admit(3, "p", "a", "2025-03-04")) == [(1, at("2025-03-05"))]
+    later = [admit(3, "p", "a", "2025-03-04"), admit(4, "q", "d", "2025-03-06")]
+    assert board_after(*later) == [(1, at("2025-03-05"))]
+    register("abcd")
+    assert board_after() == [(2, at("2025-03-06"))]
+
+
+def test_the_board_writes_only_the_beds_and_wards_that_a_batch_touches(spark, feed):
+    beds = frame(spark, schemas.WARD_BEDS, [(f"b{n}", n % 100, "ICU") for n in range(1000)])
+    register_beds(beds, frame(spark, schemas.BED_STATE, []), feed.output)
+    feed.deliver(start_ward_board, admit(1, "p", "b107", "2025-03-01"))
+    tables = board_store(spark, feed.output).tables()
+    beds, wards = (rows_of(table.part(table.folders[-1]).read()) for table in tables.values())
+    assert wards == [(7, "ICU", 1, 9, at("2025-03-01"))]
+    assert len(beds) == 1 and read_ward_board(spark, feed.output).count() == 100
 
 
 def test_a_stay_is_emitted_once_even_if_its_discharge_arrives_first(spark, feed):
@@ -116,15 +151,37 @@ def test_a_stay_is_emitted_once_even_if_its_discharge_arrives_first(spark, feed)
     feed.deliver(start_stay_matching, end, discharge(3, "p", "b", "2025-03-31 00:00:00.000001"))
     assert read_completed_stays(spark, feed.output).isEmpty()
     feed.deliver(start_stay_matching, admission, admission, end)
+    feed.forget_completion_of(1)
+    feed.deliver(start_stay_matching, admission, end)
     assert rows_of(read_completed_stays(spark, feed.output), "length_of_stay_hours") == [(720.0,)]
 
 
-def test_stay_matching_forgets_old_events_once_lateness_is_bounded(spark, feed):
+def test_stay_matching_reads_no_events_that_are_out_of_reach(spark, feed):
     old_stay = [admit(1, "p", "b", "2025-03-01"), discharge(2, "p", "b", "2025-03-02")]
-    new_stay = [admit(3, "q", "b", "2025-06-01"), discharge(4, "q", "b", "2025-06-01")]
-    stream = feed.deliver(start_stay_matching, *old_stay, *new_stay, lateness_hours=24)
-    assert read_completed_stays(spark, feed.output).count() == 2
-    assert sorted(state_rows(stream)) == [1, 1, 2]
+    feed.deliver(start_stay_matching, *old_stay, admit(3, "p", "b", "2025-05-02"))
+    feed.make_unreadable("seen_events/activity_date=2025-03-*")
+    feed.deliver(start_stay_matching, discharge(4, "p", "b", "2025-06-01"))
+    hours = rows_of(read_completed_stays(spark, feed.output), "length_of_stay_hours")
+    assert hours == [(24.0,), (720.0,)]
+
+
+def test_stay_matching_takes_a_flood_from_one_patient_and_bed(spark, feed):
+    def second(n):
+        return str(at("2025-03-01") + timedelta(seconds=n))
+
+    flood = [discharge(n, "p", "b", second(n)) for n in range(50_000)]
+    flood += [admit(n + 1, "p", "b", second(n)) for n in range(49_999, 99_999)]
+    feed.deliver(start_stay_matching, *flood)
+    assert rows_of(read_completed_stays(spark, feed.output), "length_of_stay_hours") == [(0.0,)]
+
+
+def test_alerts_do_not_reopen_the_dates_that_are_settled(spark, feed):
+    overstay = [admit(1, "p", "a", "2025-03-01"), discharge(2, "p", "a", "2025-03-05")]
+    feed.deliver(start_overstay_alerts, *overstay, admit(3, "q", "b", "2025-03-01"))
+    feed.make_unreadable("*/*_date=2025-03-05")
+    feed.deliver(start_overstay_alerts, discharge(4, "q", "b", "2025-03-06"))
+    resolved = spark.read.parquet(f"{feed.output}/watch_list/resolved_date=2025-03-06")
+    assert rows_of(resolved.dropna(), "patient_id", "status") == [("q", "raised")]
 
 
 def test_alerts_are_raised_by_the_clock_then_resolved_or_withdrawn(spark, feed):

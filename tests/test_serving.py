@@ -90,7 +90,7 @@ def test_the_live_dashboard_follows_the_running_streams(spark, tmp_path):
     snapshot = write_snapshot(tmp_path, {"broker_messages": records})
     history = serving.end_to_end_live(spark, snapshot)
     assert_matches_sql(history, snapshot, serving_sql.LIVE_DASHBOARD_HISTORY)
-    durations = history.where("view_name = 'vw_avg_treatment_duration'")
+    durations = history.where("view_name = 'vw_avg_treatment_duration' AND moment = 'finished'")
     expected = [(at("2025-04-16"), None), (at("2025-04-20"), 144.0)]
     assert rows_of(durations, "refreshed_at", "kpi_value") == expected
     assert not spark.streams.active

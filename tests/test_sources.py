@@ -51,7 +51,7 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
 @pytest.mark.parametrize("record", ["staged.json", "published.json"])
 def test_the_journal_survives_a_record_that_a_crash_cut_short(spark, tmp_path, record):
     table = Table(spark, str(tmp_path / "table"), PAIRS)
-    journal = Journal(spark, str(tmp_path / "journal"), [{"table": table}])
+    journal = Journal(spark, str(tmp_path / "journal"), {"table": table})
     for value in (1, 2):
         with journal.change("add a row", {f"stream {value}": value}) as stage:
             stage("table", table.read_or_empty().union(frame(spark, PAIRS, [("a", value)])))
@@ -62,7 +62,7 @@ def test_the_journal_survives_a_record_that_a_crash_cut_short(spark, tmp_path, r
 
 def test_a_change_that_fails_while_staging_touches_no_table(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), PAIRS)
-    journal = Journal(spark, str(tmp_path / "journal"), [{"table": table}])
+    journal = Journal(spark, str(tmp_path / "journal"), {"table": table})
     with pytest.raises(InterruptedError), journal.change("abandoned") as stage:
         stage("table", frame(spark, PAIRS, [("a", 1)]))
         raise InterruptedError

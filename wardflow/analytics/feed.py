@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import rules
@@ -81,6 +81,23 @@ def field_drift(bronze: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(events: DataFrame) -> DataFrame:
+    """Per column, its type, how many rows fill it and when the first of those arrived."""
+
+    def profile(name: str, data_type: str) -> Column:
+        is_filled = F.col(f"`{name}`").isNotNull()
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.count_if(is_filled).alias("filled_rows"),
+            F.count_if(~is_filled).alias("null_rows"),
+            F.min(F.when(is_filled, F.col("received_at"))).alias("first_filled_at"),
+        )
+
+    profiles = F.array(*(profile(*column) for column in events.dtypes))
+    return events.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
 def arrival_delays(events: DataFrame) -> DataFrame:
     """Per hospital, how many seconds its distinct events take to arrive."""
     distinct = events.select("seq", "hospital_id", "activity_time", "received_at").distinct()

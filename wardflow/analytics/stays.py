@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from wardflow.analytics.star import Star
 from wardflow.functions.rules import OVERSTAY_HOURS, is_usable_length
-from wardflow.functions.times import instant, micros_between, plus_hours, stay_hours, whole_days
+from wardflow.functions.times import (
+    MICROS_PER_HOUR,
+    instant,
+    micros_between,
+    plus_hours,
+    stay_hours,
+    whole_days,
+)
 from wardflow.operators.keyed import with_keys
 from wardflow.operators.quantiles import interpolated_percentile, ranked_values
-from wardflow.operators.running import sum_before, with_running
+from wardflow.operators.running import following, sum_before, with_running
 from wardflow.operators.temporal import asof_join, validity_join
 from wardflow.schemas import WARD
 from wardflow.sources.scratch import materialize
@@ -98,6 +105,35 @@ def readmission_rates(star: Star, within_hours: int = READMISSION_HOURS) -> Data
     )
 
 
+def department_transitions(star: Star) -> DataFrame:
+    """Where the patients who leave each department are admitted next, and how soon.
+
+    Two consecutive stays of a patient are a move if the first has ended when the second begins.
+    """
+    stays = star.stays("patient_sk", "department_sk", "admission_time", "discharge_time")
+    stays = with_keys(star.with_patient(stays, ["patient_id"]), ["patient_id"])
+    timeline = with_running(
+        star.with_ward(stays, "left").drop("patient_sk", "department_sk", "hospital_id"),
+        ["patient_id"],
+        ["admission_time", "fact_key"],
+        next=following(F.struct("admission_time", "department")),
+    )
+    gap_hours = micros_between("discharge_time", "next.admission_time") / MICROS_PER_HOUR
+    origin, destination = F.col("department"), F.col("next.department")
+    routes = (
+        timeline.where("discharge_time BETWEEN admission_time AND next.admission_time")
+        .groupBy(origin.alias("from_department"), destination.alias("to_department"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("patient_id").alias("patients"),
+            F.avg(gap_hours).alias("avg_gap_hours"),
+        )
+    )
+    # The window holds one row per department.
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_department"))
+    return routes.select(*routes.columns[:-1], share.alias("share"), "avg_gap_hours")
+
+
 def patient_as_of_last_write(star: Star) -> DataFrame:
     """Each stay with the version of its patient that was valid when the stay was last written."""
     stays = star.stays("patient_sk", "event_ingestion_time")

@@ -11,24 +11,33 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.jobs.gold import adopt_gold, rekey_patients, run_gold
+from wardflow.jobs.compaction import TARGET_FILE_BYTES, compact_table
+from wardflow.jobs.gold import run_gold
+from wardflow.jobs.gold_maintenance import (
+    adopt_gold,
+    rebuild_gold,
+    rekey_patients,
+    repair_lifecycle,
+)
 from wardflow.jobs.lakehouse import Lakehouse
 from wardflow.jobs.patient_sketches import store_patient_sketches
 from wardflow.jobs.reports import REPORTS, Layers
 from wardflow.jobs.serving import Serving
 from wardflow.jobs.silver import backfill_silver, quarantine_bronze
 from wardflow.plans.catalog import all_plans
+from wardflow.schemas import WARD_BEDS
 from wardflow.session import build_session
-from wardflow.sources.broker import ARCHIVE, KAFKA, kafka_options
-from wardflow.sources.layers import gold_tables
+from wardflow.sources.broker import ARCHIVE, KAFKA, PLAIN_LOGIN_MODULE, kafka_options
+from wardflow.sources.layers import gold_store, gold_tables
 from wardflow.sources.snapshot import Snapshot
+from wardflow.sources.tables import Table
 from wardflow.streaming.gold import start_gold
 from wardflow.streaming.hourly_activity import start_hourly_activity
 from wardflow.streaming.ingest import start_bronze, start_silver
 from wardflow.streaming.overstay_alerts import start_overstay_alerts
 from wardflow.streaming.runtime import Pace
 from wardflow.streaming.stay_matching import start_stay_matching
-from wardflow.streaming.ward_board import start_ward_board
+from wardflow.streaming.ward_board import board_store, register_beds, start_ward_board
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -37,6 +46,7 @@ _MONITORS = {
     "stay-matching": start_stay_matching,
     "overstay-alerts": start_overstay_alerts,
 }
+_STORES = {"gold": gold_store, "ward-board": board_store}
 
 
 def _utc_time(text: str) -> datetime:
@@ -44,15 +54,29 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _option(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 _ARGUMENTS = {
     "monitor": {"choices": _MONITORS},
     "report": {"choices": REPORTS},
     "plan": {"choices": all_plans()},
+    "store": {"choices": _STORES},
     "--archive": {"help": "folder of archived broker messages, to read instead of Kafka"},
     "--servers": {"help": "Kafka bootstrap servers"},
     "--topic": {"help": "Kafka topic"},
     "--username": {"help": "SASL user name"},
     "--password-file": {"type": Path, "help": "file that holds the SASL password"},
+    "--login-module": {"default": PLAIN_LOGIN_MODULE, "help": "class that performs the SASL login"},
+    "--starting-offsets": {"help": "where a new checkpoint begins: earliest, latest or Kafka JSON"},
+    "--source-option": {
+        "type": _option,
+        "action": "append",
+        "metavar": "KEY=VALUE",
+        "help": "any other option of the source; may be repeated",
+    },
     "--root": {"required": True, "help": "folder that holds bronze, silver and gold"},
     "--bronze": {"required": True, "help": "bronze table"},
     "--silver": {"required": True, "help": "silver table"},
@@ -69,10 +93,18 @@ _ARGUMENTS = {
     "--extra-fields": {"help": "more message fields to keep, such as 'admission_source string'"},
     "--run-time": {"type": _utc_time, "help": "ISO-8601 time to use instead of now"},
     "--since": {"type": date.fromisoformat, "help": "first day to summarize again"},
-    "--trust-fact-dates": {"action": "store_true", "help": "read only the dates that change"},
+    "--first-day": {"type": date.fromisoformat, "help": "first day of a report's period"},
+    "--last-day": {"type": date.fromisoformat, "help": "last day of a report's period"},
+    "--first-arrival-wins": {"action": "store_true", "help": "keep each event's earliest message"},
+    "--files-per-date": {"type": int, "help": "most files that a micro-batch adds to a date"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size of merged files"},
+    "--keep-runs": {"type": int, "default": 100, "help": "latest runs that must stay readable"},
 }
-_SOURCE = ("--archive", "--servers", "--topic", "--username", "--password-file")
-_STREAM = ("--checkpoint", "--interval", "--max-batch-bytes")
+_KAFKA = ("--servers", "--topic", "--username", "--password-file")
+_SOURCE = ("--archive", *_KAFKA, "--login-module", "--starting-offsets", "--source-option")
+_SILVER = ("--extra-fields", "--first-arrival-wins", "--files-per-date")
+_STREAM = ("--checkpoint", "--interval")
+_DIVISIBLE_STREAM = (*_STREAM, "--max-batch-bytes")
 
 _commands: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -85,18 +117,32 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("bronze", *_SOURCE, "--bronze", *_STREAM)
+@_command("bronze", *_SOURCE, "--bronze", *_DIVISIBLE_STREAM)
 def _bronze(spark: SparkSession, args: Namespace) -> None:
     """Land broker messages in bronze."""
     stream = start_bronze(spark, *_source(args), args.bronze, args.checkpoint, pace=_pace(args))
     stream.awaitTermination()
 
 
-@_command("silver", "--bronze", "--silver", "--extra-fields", *_STREAM)
+@_command("silver", "--bronze", "--silver", *_SILVER, *_STREAM)
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Clean new bronze messages into silver."""
-    options = {"extra_fields": _extra_fields(args), "pace": _pace(args)}
-    start_silver(spark, args.bronze, args.silver, args.checkpoint, **options).awaitTermination()
+    start_silver(
+        spark,
+        args.bronze,
+        args.silver,
+        args.checkpoint,
+        extra_fields=_extra_fields(args),
+        first_arrival_wins=args.first_arrival_wins,
+        files_per_date=args.files_per_date,
+        pace=Pace(args.interval),
+    ).awaitTermination()
+
+
+@_command("compact", "--silver", "--target-bytes")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge silver's small files while nothing else uses it."""
+    compact_table(spark, args.silver, args.target_bytes)
 
 
 @_command("backfill", "--bronze", "--silver", "--extra-fields")
@@ -111,17 +157,17 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     quarantine_bronze(spark, args.bronze, args.output)
 
 
-@_command("gold", "--silver", "--gold", "--run-time", "--trust-fact-dates")
+@_command("gold", "--silver", "--gold", "--run-time")
 def _gold(spark: SparkSession, args: Namespace) -> None:
-    """Fold the silver events after the mark into gold, first finishing any interrupted run."""
-    run_gold(spark, args.silver, args.gold, args.run_time, trust_fact_dates=args.trust_fact_dates)
+    """Fold the silver events after the mark into gold."""
+    run_gold(spark, args.silver, args.gold, args.run_time)
 
 
-@_command("gold-stream", "--silver", "--gold", "--trust-fact-dates", *_STREAM)
+@_command("gold-stream", "--silver", "--gold", *_STREAM)
 def _gold_stream(spark: SparkSession, args: Namespace) -> None:
     """Fold each micro-batch of silver into gold, whatever its event times."""
-    options = {"trust_fact_dates": args.trust_fact_dates, "pace": _pace(args)}
-    start_gold(spark, args.silver, args.gold, args.checkpoint, **options).awaitTermination()
+    pace = Pace(args.interval)
+    start_gold(spark, args.silver, args.gold, args.checkpoint, pace=pace).awaitTermination()
 
 
 @_command("adopt", "--snapshot", "--gold")
@@ -136,16 +182,35 @@ def _rekey(spark: SparkSession, args: Namespace) -> None:
     rekey_patients(spark, args.gold)
 
 
+@_command("rebuild", "--silver", "--gold", "--run-time")
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Replace gold by what all of silver gives event by event."""
+    rebuild_gold(spark, args.silver, args.gold, args.run_time)
+
+
+@_command("repair", "--gold", "--run-time", "--save")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Make facts, open sessions and bed state agree again."""
+    _deliver(repair_lifecycle(spark, args.gold, args.run_time), args)
+
+
+@_command("superseded", "store", "--output", "--keep-runs")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of earlier runs that a retention job may delete."""
+    for path in _STORES[args.store](spark, args.output).superseded(args.keep_runs):
+        print(path)
+
+
 @_command("publish", "--gold", "--database")
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish, or refresh, the SQL tables and KPI views in the session's catalog."""
-    Serving(spark, args.database, gold_tables(spark, args.gold)).publish()
+    Serving(spark, args.database, gold_store(spark, args.gold)).publish()
 
 
 @_command("run-once", *_SOURCE, "--root", "--database", "--run-time", "--save")
 def _run_once(spark: SparkSession, args: Namespace) -> None:
     """Carry the broker's messages through every layer to the dashboard."""
-    lakehouse = Lakehouse(spark, *_source(args), args.root, args.database)
+    lakehouse = Lakehouse(spark, *_source(args, "earliest"), args.root, args.database)
     _deliver(lakehouse.run_once(args.run_time).dashboard(), args)
 
 
@@ -159,25 +224,25 @@ def _live(spark: SparkSession, args: Namespace) -> None:
             time.sleep(args.refresh_seconds)
 
 
-@_command("monitor", "monitor", "--silver", "--output", *_STREAM)
+@_command("monitor", "monitor", "--silver", "--output", *_DIVISIBLE_STREAM)
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts, completed stays or overstay alerts current."""
     start = _MONITORS[args.monitor]
     start(spark, args.silver, args.output, args.checkpoint, pace=_pace(args)).awaitTermination()
 
 
-@_command("ward-board", "--silver", "--gold", "--ward-beds", "--output", *_STREAM)
+@_command("register-beds", "--ward-beds", "--gold", "--output")
+def _register_beds(spark: SparkSession, args: Namespace) -> None:
+    """Set up the board of occupied and free beds, or count it anew from a changed register."""
+    bed_state = gold_tables(spark, args.gold)["bed_state"].read()
+    register_beds(Table(spark, args.ward_beds, WARD_BEDS).read(), bed_state, args.output)
+
+
+@_command("ward-board", "--silver", "--output", *_DIVISIBLE_STREAM)
 def _ward_board(spark: SparkSession, args: Namespace) -> None:
     """Keep the board of occupied and free beds current."""
-    start_ward_board(
-        spark,
-        args.silver,
-        args.output,
-        args.checkpoint,
-        ward_beds_path=args.ward_beds,
-        bed_state_path=gold_tables(spark, args.gold)["bed_state"].path,
-        pace=_pace(args),
-    ).awaitTermination()
+    stream = start_ward_board(spark, args.silver, args.output, args.checkpoint, pace=_pace(args))
+    stream.awaitTermination()
 
 
 @_command("patient-sketches", "--silver", "--output", "--since")
@@ -186,10 +251,11 @@ def _patient_sketches(spark: SparkSession, args: Namespace) -> None:
     store_patient_sketches(spark, args.silver, args.output, args.since)
 
 
-@_command("report", "report", "--root", "--run-time", "--save")
+@_command("report", "report", "--root", "--run-time", "--first-day", "--last-day", "--save")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Compute a report over the live layers."""
-    layers = Layers(spark, args.root, args.run_time or datetime.now(UTC))
+    now = args.run_time or datetime.now(UTC)
+    layers = Layers(spark, args.root, now, args.first_day, args.last_day)
     _deliver(REPORTS[args.report](layers), args)
 
 
@@ -199,14 +265,23 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
     _deliver(all_plans()[args.plan](spark, args.snapshot), args)
 
 
-def _source(args: Namespace) -> tuple[str, dict[str, str]]:
+def _source(args: Namespace, kafka_starts_at: str = "latest") -> tuple[str, dict[str, str]]:
     kafka = (args.servers, args.topic, args.username, args.password_file)
+    others = dict(args.source_option or ())
     if args.archive and not any(kafka):
-        return ARCHIVE, {"path": args.archive}
+        start = args.starting_offsets or "earliest"
+        return ARCHIVE, {"path": args.archive, "startingOffsets": start, **others}
     if args.archive or not all(kafka):
-        raise SystemExit(f"give either {_SOURCE[0]} or all of {', '.join(_SOURCE[1:])}")
-    password = args.password_file.read_text().strip()
-    return KAFKA, kafka_options(args.servers, args.topic, args.username, password)
+        raise SystemExit(f"give either --archive or all of {', '.join(_KAFKA)}")
+    options = kafka_options(
+        args.servers,
+        args.topic,
+        args.username,
+        args.password_file.read_text().strip(),
+        starting_offsets=args.starting_offsets or kafka_starts_at,
+        login_module=args.login_module,
+    )
+    return KAFKA, options | others
 
 
 def _pace(args: Namespace) -> Pace:

@@ -1,27 +1,24 @@
-"""The incremental gold run and the maintenance of its tables."""
+"""The incremental gold run."""
 
-from collections.abc import Iterable
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import instant, utc_date
-from wardflow.operators import facts, marks
+from wardflow.operators import marks
 from wardflow.operators.cleaning import with_patient
 from wardflow.operators.gold_step import gold_step
-from wardflow.session import in_parallel
+from wardflow.schemas import FACT_ADDRESS
 from wardflow.sources import files
-from wardflow.sources.journal import WriteListener
 from wardflow.sources.layers import (
     BY_ACTIVITY_DATE,
     CARRIED_TABLES,
-    GoldTables,
-    gold_journal,
-    gold_tables,
+    UNVERIFIED_FACTS,
+    gold_store,
     silver_events_table,
 )
+from wardflow.sources.runs import RunStore, WriteListener
 from wardflow.sources.scratch import Stage
 
 
@@ -32,28 +29,26 @@ def run_gold(
     run_time: datetime | None = None,
     *,
     received_until: datetime | None = None,
-    trust_fact_dates: bool = False,
     after_write: WriteListener | None = None,
 ) -> bool:
     """Fold the silver events after the stored mark into the gold tables under ``gold_root``.
 
-    Tables that do not exist count as empty and are created. The mark is advanced last, and a run
-    that was interrupted at any point is completed by the next call. Returns whether there were
+    Tables that do not exist count as empty and are created. The mark is written last, and only then
+    do readers see any of the run; after a crash it is simply run again. Returns whether there were
     new events; without any, nothing is written.
 
     ``run_time`` stamps new versions and changed stays and defaults to now. ``received_until``
-    hides later arrivals, to catch up in steps. See :func:`stage_gold_step` for
-    ``trust_fact_dates``. ``after_write`` is told of each group of tables once it is written.
+    hides later arrivals, to catch up in steps. ``after_write`` is told of each table once written.
     """
     run_time = run_time or datetime.now(UTC)
-    gold = gold_tables(spark, gold_root)
     files.require_separate(spark, silver=silver_path, gold=gold_root)
-    with gold_journal(spark, gold_root, after_write).change(f"gold run {run_time}") as stage:
-        mark = marks.load_high_water(gold["job_marks"].read_or_empty())
+    store = gold_store(spark, gold_root, after_write)
+    with store.change(f"gold run {run_time}") as stage:
+        mark = marks.load_high_water(store.tables()["job_marks"].read_or_empty())
         batch = new_events(spark, silver_path, mark, received_until)
         next_mark = marks.newest_time(batch)
         if next_mark is not None:
-            stage_gold_step(gold, batch, run_time, stage, trust_fact_dates)
+            stage_gold_step(store, batch, run_time, stage)
             stage("job_marks", marks.mark_row(spark, next_mark))
     return next_mark is not None
 
@@ -72,58 +67,17 @@ def new_events(
     return with_patient(marks.since_high_water(events, mark))
 
 
-def stage_gold_step(
-    gold: GoldTables, batch: DataFrame, run_time: datetime, stage: Stage, trust_fact_dates: bool
-) -> None:
-    """Stage the next dimensions and state tables, and the admission dates whose stays change.
+def stage_gold_step(store: RunStore, batch: DataFrame, run_time: datetime, stage: Stage) -> None:
+    """Stage what ``batch`` changes in the dimensions, the state tables and the facts.
 
-    With ``trust_fact_dates``, a stay is looked for under its own admission date alone, and no other
-    date is read. That holds for every fact this library wrote. Otherwise the key column of all
-    dates is searched first, which also finds stays that another system filed under a wrong date.
+    A stay is looked for under its own admission date, and under the one where an adopted fact with
+    its key is known to be filed. No other date is read or written.
     """
+    gold = store.tables()
     state = {name: gold[name].read_or_empty() for name in CARRIED_TABLES}
     step = gold_step(state, batch, run_time, stage)
 
-    fact, address = gold["fact_patient_flow"], ["fact_key", "admission_date"]
-    stored, opened = fact.read_or_empty(), step.opened.select(address)
-    changed = opened.union(step.closed.select(address))
-    if not trust_fact_dates:
-        changed = opened.union(stored.select(address).join(changed, "fact_key", "left_semi"))
-    stage("fact_patient_flow", step.merge_into(stored.where(fact.in_partitions_of(changed))))
-
-
-def rekey_patients(spark: SparkSession, gold_root: str) -> None:
-    """Point stays at their patient's current version, which brings them back into the views.
-
-    Only the admission dates that hold such a stay are rewritten, and a rerun finds none.
-    """
-    gold = gold_tables(spark, gold_root)
-    fact = gold["fact_patient_flow"]
-    with gold_journal(spark, gold_root).change("rekey patients") as stage:
-        superseded = stage("superseded", facts.superseded_patient_keys(gold["dim_patient"].read()))
-        stored = fact.read()
-        is_affected = fact.in_partitions_of(stored.join(superseded, "patient_sk", "left_semi"))
-        stage("fact_patient_flow", facts.rekey_facts(stored.where(is_affected), superseded))
-
-
-def adopt_gold(
-    spark: SparkSession,
-    source: GoldTables,
-    gold_root: str,
-    names: Iterable[str] | None = None,
-    *,
-    keep_copies: bool = False,
-) -> GoldTables:
-    """Copy gold tables kept elsewhere into the layout under ``gold_root``, and return all seven.
-
-    A table that is already there is left alone. Exact copies of a row, which interrupted runs of
-    other systems leave behind, are kept once unless ``keep_copies`` is set.
-    """
-    gold = gold_tables(spark, gold_root)
-
-    def adopt(name: str) -> None:
-        rows = source[name].read()
-        gold[name].create_if_absent(rows if keep_copies else rows.distinct())
-
-    in_parallel(spark, *(partial(adopt, name) for name in names or source))
-    return gold
+    changed = step.opened.select(FACT_ADDRESS.names).union(step.closed.select(FACT_ADDRESS.names))
+    filed_elsewhere = gold[UNVERIFIED_FACTS].read_or_empty().join(changed, "fact_key", "left_semi")
+    stored = gold["fact_patient_flow"].read_partitions_of(changed.union(filed_elsewhere))
+    stage("fact_patient_flow", step.merge_into(stored))

@@ -8,11 +8,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.analytics.star import STAR_TABLES
 from wardflow.jobs.gold import run_gold
 from wardflow.jobs.serving import Serving
 from wardflow.jobs.silver import backfill_silver
-from wardflow.sources.layers import gold_tables
+from wardflow.sources.layers import gold_store
+from wardflow.sources.runs import WriteListener
 from wardflow.streaming.ingest import start_bronze, start_silver
 from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace
 
@@ -29,7 +29,7 @@ class Lakehouse:
 
     @property
     def serving(self) -> Serving:
-        return Serving(self.spark, self.database, gold_tables(self.spark, self.path("gold")))
+        return Serving(self.spark, self.database, gold_store(self.spark, self.path("gold")))
 
     def path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -61,9 +61,11 @@ class Lakehouse:
             self._publish()
             yield LiveLakehouse(self, (bronze, silver))
 
-    def run_gold(self, run_time: datetime | None = None) -> bool:
+    def run_gold(
+        self, run_time: datetime | None = None, after_write: WriteListener | None = None
+    ) -> bool:
         silver, gold = self.path("silver"), self.path("gold")
-        return run_gold(self.spark, silver, gold, run_time, trust_fact_dates=True)
+        return run_gold(self.spark, silver, gold, run_time, after_write=after_write)
 
     def _start_bronze(self, pace: Pace) -> StreamingQuery:
         return start_bronze(
@@ -76,10 +78,7 @@ class Lakehouse:
         )
 
     def _publish(self) -> Serving:
-        serving = self.serving
-        for name in STAR_TABLES:
-            serving.gold[name].create_if_absent()
-        return serving.publish(self.path("catalog"))
+        return self.serving.publish(self.path("catalog"))
 
 
 @dataclass(frozen=True)
@@ -94,15 +93,17 @@ class LiveLakehouse:
         for stream in self.streams:
             stream.processAllAvailable()
 
-    def refresh(self, run_time: datetime | None = None) -> Serving:
-        """Run gold beside the streams and show the result in the views.
+    def refresh(
+        self, run_time: datetime | None = None, after_write: WriteListener | None = None
+    ) -> Serving:
+        """Run gold beside the streams and then show the result in the views, which stay readable.
 
         A stream that has failed raises here, so that dashboards do not go stale unnoticed.
         """
         for stream in self.streams:
             if error := stream.exception():
                 raise error
-        self.lakehouse.run_gold(run_time)
+        self.lakehouse.run_gold(run_time, after_write)
         serving = self.lakehouse.serving
         serving.refresh()
         return serving

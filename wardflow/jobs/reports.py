@@ -5,29 +5,38 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.analytics import audit, beds, cube, feed, kpis, sketches, stays, wards
 from wardflow.analytics.star import Star
 from wardflow.models import admissions, stay_outcomes
 from wardflow.operators import history
 from wardflow.operators.strict_replay import replay_lifecycle
-from wardflow.sources.layers import bronze_table, gold_tables, silver_events_table
-
-CENSUS_DAYS = 28
+from wardflow.sources.layers import bronze_table, gold_tables, silver_events_table, silver_table
 
 
 @dataclass(frozen=True)
 class Layers:
-    """The ``bronze``, ``silver`` and ``gold`` folders under ``root``, and the time to report at."""
+    """The ``bronze``, ``silver`` and ``gold`` folders under ``root``, and the time to report at.
+
+    Reports on a period cover ``first_day`` to ``last_day``: by default from the first admission to
+    yesterday.
+    """
 
     spark: SparkSession
     root: str
     now: datetime
+    first_day: date | None = None
+    last_day: date | None = None
 
     @property
     def bronze(self) -> DataFrame:
         return bronze_table(self.spark, f"{self.root}/bronze").read()
 
+    @property
+    def silver(self) -> DataFrame:
+        return silver_table(self.spark, f"{self.root}/silver").read()
+
     @property
     def events(self) -> DataFrame:
         return silver_events_table(self.spark, f"{self.root}/silver").read()
@@ -39,8 +48,10 @@ class Layers:
     def gold(self, name: str) -> DataFrame:
         return gold_tables(self.spark, f"{self.root}/gold")[name].read()
 
-    def days_ago(self, days: int) -> date:
-        return self.now.date() - timedelta(days=days)
+    def period(self) -> tuple[date, date]:
+        last_day = self.last_day or self.now.date() - timedelta(days=1)
+        earliest = F.least(F.min("admission_date"), F.lit(last_day))
+        return self.first_day or self.gold("fact_patient_flow").agg(earliest).first()[0], last_day
 
 
 Report = Callable[[Layers], DataFrame]
@@ -53,6 +64,7 @@ def _of_star(report: Callable[[Star], DataFrame]) -> Report:
 REPORTS: dict[str, Report] = {
     "feed_quality_daily": lambda layers: feed.daily_quality(layers.bronze),
     "payload_field_drift": lambda layers: feed.field_drift(layers.bronze),
+    "silver_column_discovery": lambda layers: feed.column_profile(layers.silver),
     "arrival_delay_profile": lambda layers: feed.arrival_delays(layers.events),
     "frequent_event_ids": lambda layers: sketches.frequent_ids(layers.events),
     "stays_from_events": lambda layers: history.stays_from_events(layers.events),
@@ -72,11 +84,10 @@ REPORTS: dict[str, Report] = {
     "stay_survival_curve": lambda layers: stays.survival_curve(layers.star, layers.now),
     "open_overstays": lambda layers: stays.open_overstays(layers.star, layers.now),
     "readmission_rates": _of_star(stays.readmission_rates),
+    "department_transitions": _of_star(stays.department_transitions),
     "stay_patient_as_of": _of_star(stays.patient_as_of_last_write),
     "daily_throughput": _of_star(wards.daily_throughput),
-    "ward_daily_census": lambda layers: wards.daily_census(
-        layers.star, layers.days_ago(CENSUS_DAYS), layers.days_ago(1)
-    ),
+    "ward_daily_census": lambda layers: wards.daily_census(layers.star, *layers.period()),
     "ward_peak_occupancy": _of_star(wards.peak_occupancy),
     "department_age_mix": _of_star(wards.age_mix),
     "department_weekly_load": _of_star(wards.weekly_load),

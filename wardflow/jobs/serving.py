@@ -1,23 +1,30 @@
-"""Serving the star schema to SQL clients: typed tables over the gold folders, and the KPI views."""
+"""Serving the star schema to SQL clients: typed tables over the gold folders, and the KPI views.
+
+Over live gold, each of the three tables shows the folders that one single-row view names. A
+statement resolves that view once, and a refresh alters nothing else that readers see. So every
+statement reads one complete run, and none waits for a run or fails because of one.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardflow.analytics.kpis import ALL_KPIS, DASHBOARD_KPIS
+from wardflow.analytics.kpis import ALL_KPIS, DASHBOARD_KPIS, Kpi
 from wardflow.analytics.star import STAR_TABLES
 from wardflow.functions.times import instant
 from wardflow.schemas import DATE, DOUBLE, STRING, TIMESTAMP, schema
 from wardflow.sources import files
 from wardflow.sources.layers import GoldTables
-from wardflow.sources.tables import Table, conform_columns
+from wardflow.sources.runs import RunStore, RunTable
+from wardflow.sources.tables import Table
+
+_GROUPS = schema(department=STRING, admission_date=DATE, gender=STRING)
+DASHBOARD = schema(schema(view_name=STRING), _GROUPS, kpi_value=DOUBLE)
+DASHBOARD_HISTORY = schema(schema(refreshed_at=TIMESTAMP, moment=STRING), DASHBOARD)
 
-DASHBOARD = schema(
-    view_name=STRING, department=STRING, admission_date=DATE, gender=STRING, kpi_value=DOUBLE
-)
-DASHBOARD_HISTORY = schema(schema(refreshed_at=TIMESTAMP), DASHBOARD)
+_SERVED_FOLDERS = "served_folders"
 
 _STAR_QUERY = """
     SELECT f.fact_key, p.patient_id, p.gender, p.age, d.department, d.hospital_id, f.bed_id,
@@ -32,11 +39,11 @@ _STAR_QUERY = """
 
 @dataclass(frozen=True)
 class Serving:
-    """A catalog database over the ``gold`` tables. It holds no data of its own."""
+    """A catalog database over live ``gold``, or over fixed tables. It holds no data of its own."""
 
     spark: SparkSession
     database: str
-    gold: GoldTables
+    gold: RunStore | GoldTables
 
     def publish(self, database_location: str | None = None) -> "Serving":
         """Declare the database, its external tables and its views. Safe to repeat."""
@@ -48,22 +55,37 @@ class Serving:
         """Declare the star's three tables, with fixed column types, over their folders."""
         location = self._location(database_location) if database_location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} {location}")
+        if not isinstance(self.gold, RunStore):
+            for name in STAR_TABLES:
+                self._declare(name, self.gold[name])
+            self.refresh()
+            return
         for name in STAR_TABLES:
-            self._declare(name, self.gold[name])
+            self._declare(f"stored_{name}", self.gold.declared[name].layout, "run")
         self.refresh()
+        for name in STAR_TABLES:
+            self._define_view(name, self._served_rows(name, self.gold.declared[name]))
 
     def publish_views(self) -> None:
         """Catalog views name their tables, so they follow every refresh without being redefined."""
         for kpi in ALL_KPIS:
-            query = kpi.query().format_map(self._table_names())
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(kpi.view_name)} AS {query}")
+            self._define_view(kpi.view_name, kpi.query().format_map(self._table_names()))
 
     def refresh(self) -> None:
-        """Show a finished gold run: register its new dates and forget its superseded files."""
+        """Show the last complete gold run, with its dimensions and facts at the same instant."""
+        if not isinstance(self.gold, RunStore):
+            for name in STAR_TABLES:
+                if self.gold[name].partitioning:
+                    self.spark.catalog.recoverPartitions(self._name(name))
+                self.spark.catalog.refreshTable(self._name(name))
+            return
+        tables = self.gold.tables()
+        folders = {name: tables[name].folders or [] for name in STAR_TABLES}
+        served = self.read(_SERVED_FOLDERS).first() if self._exists(_SERVED_FOLDERS) else None
         for name in STAR_TABLES:
-            if self.gold[name].partitioning:
-                self.spark.catalog.recoverPartitions(self._name(name))
-            self.spark.catalog.refreshTable(self._name(name))
+            self._register(f"stored_{name}", folders[name], served[name] if served else [])
+        lists = (f"split('{' '.join(folders[name])}', ' ') AS {name}" for name in STAR_TABLES)
+        self._define_view(_SERVED_FOLDERS, f"SELECT {', '.join(lists)}")
 
     def read(self, table_or_view: str) -> DataFrame:
         return self.spark.table(self._name(table_or_view))
@@ -73,31 +95,71 @@ class Serving:
         return self.spark.sql(_STAR_QUERY.format_map(self._table_names()))
 
     def dashboard(self) -> DataFrame:
-        """A whole dashboard refresh as one long table: a row per view and group."""
-        panels = [
-            self.read(kpi.view_name).selectExpr(
-                f"'{kpi.view_name}' AS view_name", *kpi.by, f"double({kpi.measure}) AS kpi_value"
+        """A whole dashboard refresh, from one statement: a row per view and group."""
+
+        def panel(kpi: Kpi) -> str:
+            groups = [name if name in kpi.by else f"NULL AS {name}" for name in _GROUPS.names]
+            return (
+                f"SELECT '{kpi.view_name}' AS view_name, {', '.join(groups)}, "
+                f"double({kpi.measure}) AS kpi_value FROM {self._name(kpi.view_name)}"
             )
-            for kpi in DASHBOARD_KPIS
-        ]
-        return reduce(DataFrame.union, (conform_columns(panel, DASHBOARD) for panel in panels))
 
-    def record_dashboard(self, history_path: str, refreshed_at: datetime) -> Table:
+        return self.spark.sql(" UNION ALL ".join(map(panel, DASHBOARD_KPIS)))
+
+    def record_dashboard(self, history_path: str, refreshed_at: datetime, moment: str) -> Table:
         """Append what the dashboard shows now to a history, since the views keep none."""
         history = Table(self.spark, history_path, DASHBOARD_HISTORY)
-        history.append(self.dashboard().withColumn("refreshed_at", instant(refreshed_at)))
+        labels = {"refreshed_at": instant(refreshed_at), "moment": F.lit(moment)}
+        history.append(self.dashboard().withColumns(labels))
         return history
 
-    def _declare(self, name: str, table: Table) -> None:
-        if self.spark.catalog.tableExists(self._name(name)):
+    def _served_rows(self, name: str, table: RunTable) -> str:
+        partitioning = table.layout.partitioning
+        levels = ["run", partitioning.column] if partitioning else ["run"]
+        folder = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+        rank = f"array_position((SELECT {name} FROM {self._name(_SERVED_FOLDERS)}), {folder})"
+        stored = f"FROM {self._name(f'stored_{name}')} WHERE {rank}"
+        if table.key:
+            return table.merge_query(f"(SELECT * {stored} = 1)", f"(SELECT * {stored} > 1)")
+        return f"SELECT {', '.join(table.layout.schema.names)} {stored} > 0"
+
+    def _register(self, name: str, folders: list[str], still_served: list[str]) -> None:
+        """Make ``folders`` partitions of a table, and forget those that are no longer served.
+
+        The table is external, so forgetting a partition leaves its files where they are.
+        """
+
+        def partitions(names: set[str]) -> list[str]:
+            levels = (name.replace("=", "='").replace("/", "', ") for name in sorted(names))
+            return [f"PARTITION ({values}')" for values in levels]
+
+        table = self._name(name)
+        known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        if added := partitions({*folders} - known):
+            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+        if dropped := partitions(known - {*folders, *still_served}):
+            self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(dropped)}")
+
+    def _define_view(self, name: str, query: str) -> None:
+        """Replacing a view would drop it for a moment, so an existing one is altered."""
+        verb = "ALTER" if self._exists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self._name(name)} AS {query}")
+
+    def _declare(self, name: str, table: Table, *outer_levels: str) -> None:
+        if self._exists(name):
             self._require_location(name, table.path)
             return
-        partitions = f"PARTITIONED BY ({table.partitioning.column})" if table.partitioning else ""
+        columns = schema(table.schema, **dict.fromkeys(outer_levels, STRING))
+        levels = [*outer_levels, table.partitioning.column] if table.partitioning else outer_levels
+        partitions = f"PARTITIONED BY ({', '.join(levels)})" if levels else ""
         self.spark.sql(
-            f"CREATE TABLE {self._name(name)} ({table.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {self._name(name)} ({columns.toDDL()}) USING parquet "
             f"{partitions} {self._location(table.path)}"
         )
 
+    def _exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._name(name))
+
     def _require_location(self, name: str, path: str) -> None:
         """An unrelated table of the same name must neither be served nor dropped."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._name(name)}").collect()

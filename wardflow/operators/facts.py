@@ -10,19 +10,19 @@ from wardflow.functions.times import instant, stay_hours, utc_date
 from wardflow.operators.dimensions import current_patient_keys
 from wardflow.operators.keyed import lookup
 from wardflow.operators.merges import insert_missing, update_matching
-from wardflow.schemas import FACT_PATIENT_FLOW, WARD
+from wardflow.schemas import FACT_ADDRESS, FACT_PATIENT_FLOW, WARD
 
 
 def open_fact_rows(accepted: DataFrame, run_time: datetime) -> DataFrame:
     """An open stay per accepted admission, with ``patient_id`` in place of the dimension keys."""
     stays = accepted.select("patient_id", "bed_id", "admission_time")
-    return _as_facts(stays.withColumn("discharge_time", F.lit(None).cast("timestamp")), run_time)
+    return as_facts(stays.withColumn("discharge_time", F.lit(None).cast("timestamp")), run_time)
 
 
 def close_fact_rows(matches: DataFrame, run_time: datetime) -> DataFrame:
     """A closed stay per fact key. Of simultaneous sessions in several beds, the first to end."""
     stays = matches.groupBy("patient_id", "admission_time")
-    return _as_facts(stays.agg(F.min("discharge_time").alias("discharge_time")), run_time)
+    return as_facts(stays.agg(F.min("discharge_time").alias("discharge_time")), run_time)
 
 
 def enrich_facts(
@@ -35,8 +35,8 @@ def enrich_facts(
     wards = patient_departments.select("patient_id", *WARD)
     versions = current_patient_keys(dim_patient)
     ward_keys = dim_department.groupBy(WARD).agg(F.max("surrogate_key").alias("department_sk"))
-    located = opened.join(wards, "patient_id", "left").join(versions, "patient_id", "left")
-    return lookup(located, ward_keys, WARD).select(FACT_PATIENT_FLOW.names)
+    located = lookup(lookup(opened, wards, ["patient_id"]), ward_keys, WARD)
+    return lookup(located, versions, ["patient_id"]).select(FACT_PATIENT_FLOW.names)
 
 
 def insert_facts(fact: DataFrame, opened: DataFrame) -> DataFrame:
@@ -71,7 +71,22 @@ def rekey_facts(fact: DataFrame, superseded: DataFrame) -> DataFrame:
     return found.withColumn("patient_sk", F.coalesce("current_sk", "patient_sk")).drop("current_sk")
 
 
-def _as_facts(stays: DataFrame, run_time: datetime) -> DataFrame:
+def with_patient_id(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """Add the ``patient_id`` of the version that each fact cites, null if there is none."""
+    versions = dim_patient.select(F.col("surrogate_key").alias("patient_sk"), "patient_id")
+    return lookup(fact, versions.distinct(), ["patient_sk"])
+
+
+def unverified(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
+    """The addresses of the facts whose key cannot be shown to belong to their admission date."""
+    has_own_key = F.col("fact_key").eqNullSafe(patient_key("admission_time"))
+    has_own_date = F.col("admission_date").eqNullSafe(utc_date("admission_time"))
+    doubtful = with_patient_id(fact, dim_patient).where(~(has_own_key & has_own_date))
+    return doubtful.select(FACT_ADDRESS.names)
+
+
+def as_facts(stays: DataFrame, run_time: datetime) -> DataFrame:
+    """Add the fact columns that follow from a stay's patient and times."""
     return stays.withColumns(
         {
             "fact_key": patient_key("admission_time"),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import dimensions, facts, lifecycle
 from wardflow.operators.cleaning import with_patient
-from wardflow.operators.keyed import flag_found
+from wardflow.operators.keyed import flag_found, lookup
+from wardflow.operators.merges import upsert
 from wardflow.session import in_parallel
 from wardflow.sources.scratch import Stage, checkpoint_stage
 
@@ -18,7 +19,7 @@ State = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class GoldStep:
-    """The next dimensions and state tables by name, and the stays that begin and end."""
+    """The next open sessions and bed state by name, and the stays that begin and end."""
 
     state: State
     opened: DataFrame
@@ -42,7 +43,8 @@ def gold_step(
     """Fold ``events`` into ``state``, which holds both dimensions and the three state tables.
 
     Everything is derived from the state as it was before the step. Each next table, and each
-    result that is used twice, goes through ``stage`` once; by default it is checkpointed.
+    result that is used twice, goes through ``stage`` once; by default it is checkpointed. Of the
+    two tables with a row for every patient ever seen, only the batch's patients are staged.
     """
     batch = with_patient(events)
     (dim_patient, patient_departments), dim_department, movements = in_parallel(
@@ -63,29 +65,28 @@ def gold_step(
         lambda: stage("open_sessions", movements.next_sessions()),
         lambda: stage("bed_state", movements.next_beds()),
     )
-    next_state = {
-        "dim_patient": dim_patient,
-        "dim_department": dim_department,
-        "patient_department_state": patient_departments,
-        "open_sessions": sessions,
-        "bed_state": beds,
-    }
-    return GoldStep(next_state, opened, closed)
+    return GoldStep({"open_sessions": sessions, "bed_state": beds}, opened, closed)
 
 
 def _next_patients(
     state: State, batch: DataFrame, run_time: datetime, stage: Stage
 ) -> list[DataFrame]:
+    """The versions and last wards of the batch's patients. Only changed rows are staged."""
     latest = stage("latest_events", dimensions.one_per_patient(batch))
 
+    def of_batch(rows: DataFrame) -> DataFrame:
+        return lookup(rows, latest.select("patient_id"), ["patient_id"], "left_semi")
+
     def versions() -> DataFrame:
-        stored = state["dim_patient"]
-        changes = stage("patient_changes", dimensions.detect_changes(latest, stored))
-        return stage("dim_patient", dimensions.scd2_patient(stored, changes, run_time))
+        current = of_batch(dimensions.current_rows(state["dim_patient"]))
+        changes = stage("patient_changes", dimensions.detect_changes(latest, current))
+        expiring = lookup(current, changes.select("patient_id"), ["patient_id"], "left_semi")
+        changed = stage("dim_patient", dimensions.scd2_patient(expiring, changes, run_time))
+        return upsert(current, changed, ["surrogate_key"])
 
     def last_wards() -> DataFrame:
         name = "patient_department_state"
-        return stage(name, dimensions.upsert_patient_department(state[name], latest))
+        return stage(name, dimensions.upsert_patient_department(of_batch(state[name]), latest))
 
     return in_parallel(batch.sparkSession, versions, last_wards)
 

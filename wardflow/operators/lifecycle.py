@@ -15,7 +15,7 @@ from wardflow.functions import rules
 from wardflow.functions.times import stay_hours
 from wardflow.operators.keyed import earliest_per_key, flag_found, lookup, with_keys, without_match
 from wardflow.operators.temporal import asof_join
-from wardflow.schemas import OPEN_SESSIONS, PATIENT_BED
+from wardflow.schemas import BED_STATE, OPEN_SESSIONS, PATIENT_BED
 from wardflow.sources.scratch import Stage, checkpoint_stage
 
 _ADMISSION_ORDER = ["admission_time", "seq"]
@@ -93,15 +93,20 @@ def admission_decisions(admissions: DataFrame, sessions: DataFrame, beds: DataFr
     return progress.agg(outcome.alias("outcome"))
 
 
+def state_tables(stays: DataFrame) -> dict[str, DataFrame]:
+    """The rows that record open ``stays`` in ``open_sessions`` and in ``bed_state``."""
+    beds = stays.withColumnRenamed("admission_time", "occupied_since").select(BED_STATE.names)
+    return {"open_sessions": stays.select(OPEN_SESSIONS.names), "bed_state": beds}
+
+
 def open_sessions(sessions: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct stored sessions and one for each accepted admission."""
-    return sessions.distinct().unionByName(accepted.select(sessions.columns))
+    return sessions.distinct().unionByName(state_tables(accepted)["open_sessions"])
 
 
 def occupy_beds(beds: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct stored occupancies and one for each accepted admission."""
-    taken = accepted.withColumnRenamed("admission_time", "occupied_since").select(beds.columns)
-    return beds.distinct().unionByName(taken)
+    return beds.distinct().unionByName(state_tables(accepted)["bed_state"])
 
 
 def match_discharges(discharges: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -1,33 +1,35 @@
 """Whole gold runs, and the single tables and decisions that make up a run."""
 
-from collections.abc import Sequence
 from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics import audit
-from wardflow.jobs.gold import new_events, rekey_patients, run_gold
+from wardflow.jobs import gold_maintenance
+from wardflow.jobs.gold import new_events, run_gold
 from wardflow.operators import dimensions, lifecycle, marks
 from wardflow.operators.gold_step import gold_step
-from wardflow.plans.timeline import GOLD_RUN_TIME, GOLD_RUN_TIMES, SILVER_CUTS
-from wardflow.plans.workspace import pending_batch, pending_movements, stored_star, working_copy
-from wardflow.sources.layers import CARRIED_TABLES, gold_tables
+from wardflow.plans.timeline import GOLD_RUN_TIME, GOLD_RUN_TIMES, REPAIR_TIME, SILVER_CUTS
+from wardflow.plans.workspace import (
+    RehearsedCrash,
+    pending_batch,
+    pending_movements,
+    stored_star,
+    working_copy,
+)
+from wardflow.sources.layers import CARRIED_TABLES, gold_store, gold_tables
 from wardflow.sources.scratch import materialize, new_folder
 from wardflow.sources.snapshot import Snapshot
 from wardflow.streaming.gold import start_gold
 from wardflow.streaming.replay import deliver
 
 
-class RehearsedCrash(Exception):
-    """Stops a run on purpose, to rehearse its recovery."""
-
-
 def gold_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after one run over all of silver when no gold table exists yet."""
     silver = Snapshot(spark, data_dir).table("silver_events").path
     root = new_folder(spark, "gold")
-    run_gold(spark, silver, root, GOLD_RUN_TIME, trust_fact_dates=True)
+    run_gold(spark, silver, root, GOLD_RUN_TIME)
     return _facts(spark, root)
 
 
@@ -50,11 +52,12 @@ def gold_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, what a run changed that crashed between its writes, was retried and was rerun."""
 
-    def crash_before_facts(written: Sequence[str]) -> None:
-        if "bed_state" in written:
+    def crash_before_facts(table: str) -> None:
+        unwritten.discard(table)
+        if not unwritten:
             raise RehearsedCrash
 
-    snapshot = Snapshot(spark, data_dir)
+    snapshot, unwritten = Snapshot(spark, data_dir), {"open_sessions", "bed_state"}
     silver, root = working_copy(snapshot)
     with suppress(RehearsedCrash):
         run_gold(spark, silver, root, GOLD_RUN_TIME, after_write=crash_before_facts)
@@ -86,10 +89,25 @@ def gold_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rekey_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts after pointing stays at their patient's current version."""
     _, root = working_copy(Snapshot(spark, data_dir), ["fact_patient_flow", "dim_patient"])
-    rekey_patients(spark, root)
+    gold_maintenance.rekey_patients(spark, root)
     return _facts(spark, root)
 
 
+def gold_full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after rebuilding gold from all of silver, event by event."""
+    silver = Snapshot(spark, data_dir).table("silver_events").path
+    root = new_folder(spark, "gold")
+    gold_maintenance.rebuild_gold(spark, silver, root, GOLD_RUN_TIME)
+    return _facts(spark, root)
+
+
+def gold_lifecycle_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open stays once facts, sessions and beds agree again, with what had to be restored."""
+    stored, root = Snapshot(spark, data_dir).gold_tables(), new_folder(spark, "gold")
+    gold_maintenance.adopt_gold(spark, stored, root, keep_copies=True)
+    return gold_maintenance.repair_lifecycle(spark, root, REPAIR_TIME)
+
+
 def gold_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient dimension after a run: changed patients get a new current version."""
     snapshot = Snapshot(spark, data_dir)
@@ -149,11 +167,12 @@ def gold_bed_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marks of all jobs after a run, which rewrites only its own."""
     silver, root = working_copy(Snapshot(spark, data_dir), ["job_marks"])
-    table = gold_tables(spark, root)["job_marks"]
-    newest = marks.newest_time(new_events(spark, silver, marks.load_high_water(table.read())))
-    if newest is not None:
-        table.replace(marks.mark_row(spark, newest))
-    return table.read()
+    store = gold_store(spark, root)
+    with store.change("advance the mark") as stage:
+        mark = marks.load_high_water(store.tables()["job_marks"].read())
+        if newest := marks.newest_time(new_events(spark, silver, mark)):
+            stage("job_marks", marks.mark_row(spark, newest))
+    return store.tables()["job_marks"].read()
 
 
 def gold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +192,7 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    table = gold_tables(spark, new_folder(spark, "gold"))[name]
-    table.replace(rows)
-    return table.read()
+    store = gold_store(spark, new_folder(spark, "gold"))
+    with store.change(f"store {name}") as stage:
+        stage(name, rows)
+    return store.tables()[name].read()

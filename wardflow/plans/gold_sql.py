@@ -310,3 +310,32 @@ GOLD_INTEGRITY_AUDIT = f"""
     )
     WHERE subject IS NOT NULL
 """
+
+GOLD_LIFECYCLE_REPAIR = f"""
+    WITH claims AS (
+        SELECT *, 'sessions' AS source FROM {SESSIONS}
+        UNION ALL SELECT patient_id, bed_id, occupied_since, 'beds' FROM {OCCUPANCIES}
+        UNION ALL SELECT patient_id, bed_id, admission_time, 'facts'
+        FROM {STAYS} JOIN {VERSIONS} ON surrogate_key = patient_sk WHERE is_currently_admitted
+    ),
+    triples AS (
+        SELECT patient_id, bed_id, admission_time,
+               sha256(patient_id || '||' || admission_time) AS fact_key,
+               bool_and(source <> 'sessions') AS session_restored,
+               bool_and(source <> 'beds') AS bed_restored
+        FROM claims WHERE patient_id NOTNULL AND bed_id NOTNULL GROUP BY ALL
+    )
+    SELECT t.patient_id, t.bed_id, t.admission_time, t.fact_key,
+           if(f.fact_key NOTNULL, f.patient_sk, (
+               SELECT max(surrogate_key) FROM dim_patient p
+               WHERE p.is_current AND p.patient_id = t.patient_id
+           )) AS patient_sk,
+           if(f.fact_key NOTNULL, f.department_sk, (
+               SELECT max(surrogate_key)
+               FROM patient_department_state l JOIN dim_department USING (department, hospital_id)
+               WHERE l.patient_id = t.patient_id
+           )) AS department_sk,
+           session_restored, bed_restored, f.fact_key IS NULL AS fact_restored
+    FROM triples t LEFT JOIN {STAYS} f ON f.fact_key = t.fact_key
+    WHERE coalesce(f.is_currently_admitted, TRUE)
+"""

@@ -1,20 +1,24 @@
 """From the broker to silver, and the reports on that feed."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics import feed
 from wardflow.jobs import silver
+from wardflow.jobs.compaction import TARGET_FILE_BYTES, compact_table
 from wardflow.operators import cleaning, faults
 from wardflow.operators.marks import load_high_water
 from wardflow.plans import timeline
-from wardflow.plans.workspace import LIVE_PACE
+from wardflow.plans.workspace import LIVE_PACE, RehearsedCrash
 from wardflow.schemas import STRING, schema
 from wardflow.sources.broker import ARCHIVE
-from wardflow.sources.layers import bronze_table, silver_table
+from wardflow.sources.layers import bronze_table, silver_events_table, silver_table
 from wardflow.sources.scratch import new_folder
 from wardflow.sources.snapshot import Snapshot
 from wardflow.streaming.ingest import start_bronze, start_silver
 from wardflow.streaming.replay import deliver, deliveries, midway
+from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, start
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,40 @@ def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_table(spark, cleaned).read()
 
 
+def silver_column_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's columns as found from its location alone, after two writers have each added one."""
+    messages = Snapshot(spark, data_dir).read("bronze_messages")
+    root = new_folder(spark, "silver_column_discovery")
+    paths = bronze, cleaned, _ = f"{root}/bronze", f"{root}/silver", f"{root}/checkpoint"
+    added = (None, schema(admission_source=STRING), schema(note=STRING))
+    for index in deliver(messages, timeline.BRONZE_CUTS, bronze):
+        stream = start_silver(spark, *paths, extra_fields=added[index], first_arrival_wins=True)
+        stream.awaitTermination()
+    return feed.column_profile(silver_table(spark, cleaned).read())
+
+
+def silver_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Silver streamed in three deliveries and compacted after the last two, once with a crash."""
+
+    def crash() -> None:
+        raise RehearsedCrash
+
+    root = new_folder(spark, "silver_compaction")
+    inbox, table = (silver_events_table(spark, f"{root}/{name}") for name in ("inbox", "silver"))
+    events = Snapshot(spark, data_dir).read("silver_events")
+    for index in deliver(events, timeline.SILVER_CUTS, inbox.path):
+        writer = table.stream_writer(inbox.stream())
+        start(spark, writer, f"{root}/checkpoint", UNTIL_CAUGHT_UP).awaitTermination()
+        if index == 1:
+            with suppress(RehearsedCrash):
+                compact_table(spark, table.path, target_bytes, after_overwrite=crash)
+        if index >= 1:
+            compact_table(spark, table.path, target_bytes)
+    return table.read()
+
+
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after cleaning all of bronze in one batch, in which nothing is late."""
     bronze = Snapshot(spark, data_dir).table("bronze_messages")

@@ -1,6 +1,6 @@
 """DuckDB statements of the results of :mod:`wardflow.plans.ingest`."""
 
-from wardflow.plans.tables_sql import BROKER, BRONZE, EVENTS, GOLD_MARK, SILVER_DELIVERY
+from wardflow.plans.tables_sql import BROKER, BRONZE, EVENT_ROWS, EVENTS, GOLD_MARK, SILVER_DELIVERY
 
 _FIELDS = "patient_id, gender, age, department, hospital_id, bed_id, activity_type, activity_time"
 _EVENT_KEY = "patient_id, bed_id, activity_type, activity_time"
@@ -233,3 +233,34 @@ EVENTS_LOST_BEHIND_MARK = f"""
     )
     WHERE activity_time <= mark
 """
+
+SILVER_COMPACTION = f"FROM {EVENT_ROWS}"
+
+_SILVER_TYPES = {
+    "string": "patient_id gender department bed_id activity_type admission_source note",
+    "int": "age",
+    "bigint": "hospital_id seq",
+    "boolean": "unknown_gender invalid_age",
+    "timestamp": "activity_time received_at",
+}
+_COLUMN_PROFILES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, '{data_type}' AS data_type, count({name}) AS filled_rows,
+           count(*) - count({name}) AS null_rows,
+           min(received_at) FILTER ({name} NOTNULL) AS first_filled_at
+    FROM silver
+    """
+    for data_type, names in _SILVER_TYPES.items()
+    for name in names.split()
+)
+
+SILVER_COLUMN_DISCOVERY = f"""
+    WITH added AS (
+        SELECT DISTINCT seq,
+               if({_BRONZE_DELIVERY} = 2, body ->> 'admission_source', NULL) AS admission_source,
+               if({_BRONZE_DELIVERY} = 3, body ->> 'note', NULL) AS note
+        FROM {_with_object(BRONZE)}
+    ),
+    silver AS MATERIALIZED (FROM ({streamed(BRONZE, _BRONZE_DELIVERY)}) JOIN added USING (seq))
+    {_COLUMN_PROFILES}
+"""

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,47 +13,45 @@ from wardflow.streaming.hourly_activity import read_hourly_activity, start_hourl
 from wardflow.streaming.overstay_alerts import read_overstay_alerts, start_overstay_alerts
 from wardflow.streaming.replay import deliver, midway
 from wardflow.streaming.stay_matching import read_completed_stays, start_stay_matching
-from wardflow.streaming.ward_board import read_ward_board, start_ward_board
+from wardflow.streaming.ward_board import read_ward_board, register_beds, start_ward_board
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions, discharges and other events per hospital and hour, without the late ones."""
-    output = _replay_silver(Snapshot(spark, data_dir), start_hourly_activity, SILVER_CUTS)
+    output = new_folder(spark, "hourly_activity")
+    _replay_silver(Snapshot(spark, data_dir), start_hourly_activity, output, SILVER_CUTS)
     return read_hourly_activity(spark, output)
 
 
 def stream_ward_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of occupied and free beds per ward once all events have arrived."""
-    snapshot = Snapshot(spark, data_dir)
-    start = partial(
-        start_ward_board,
-        ward_beds_path=snapshot.table("ward_beds").path,
-        bed_state_path=snapshot.table("bed_state").path,
-    )
-    return read_ward_board(spark, _replay_silver(snapshot, start))
+    snapshot, output = Snapshot(spark, data_dir), new_folder(spark, "ward_board")
+    register_beds(snapshot.read("ward_beds"), snapshot.read("bed_state"), output)
+    _replay_silver(snapshot, start_ward_board, output)
+    return read_ward_board(spark, output)
 
 
 def stream_stay_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission with each discharge of its patient and bed in the next 30 days."""
-    output = _replay_silver(Snapshot(spark, data_dir), start_stay_matching)
+    output = new_folder(spark, "stay_matching")
+    _replay_silver(Snapshot(spark, data_dir), start_stay_matching, output)
     return read_completed_stays(spark, output)
 
 
 def stream_overstay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for admissions without a discharge within 50 hours."""
-    output = _replay_silver(Snapshot(spark, data_dir), start_overstay_alerts)
+    output = new_folder(spark, "overstay_alerts")
+    _replay_silver(Snapshot(spark, data_dir), start_overstay_alerts, output)
     return read_overstay_alerts(spark, output)
 
 
 def _replay_silver(
     snapshot: Snapshot,
     start: Callable[[SparkSession, str, str, str], StreamingQuery],
+    output: str,
     cuts: Sequence[datetime] | None = None,
-) -> str:
-    """Run a monitor once per delivery, by default two, and return the root of its output."""
-    events = snapshot.read("silver_events")
-    root = new_folder(snapshot.spark, "monitor")
-    silver, output, checkpoint = f"{root}/silver", f"{root}/output", f"{root}/checkpoint"
-    for _ in deliver(events, cuts or [midway(events)], silver):
-        start(snapshot.spark, silver, output, checkpoint).awaitTermination()
-    return output
+) -> None:
+    """Run a monitor once per delivery, by default two."""
+    events, root = snapshot.read("silver_events"), new_folder(snapshot.spark, "monitor")
+    for _ in deliver(events, cuts or [midway(events)], f"{root}/silver"):
+        start(snapshot.spark, f"{root}/silver", output, f"{root}/checkpoint").awaitTermination()

@@ -35,6 +35,11 @@ def readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.readmission_rates(stored_star(spark, data_dir))
 
 
+def department_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of departments, the patients who left one and were next admitted to the other."""
+    return stays.department_transitions(stored_star(spark, data_dir))
+
+
 def open_overstays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients who are still in hospital after more than 50 hours."""
     return stays.open_overstays(stored_star(spark, data_dir), STORED_AS_OF)

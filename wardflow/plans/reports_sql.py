@@ -236,3 +236,21 @@ UNREGISTERED_BEDS = f"""
     WHERE bed_id IS NOT NULL AND bed_id NOT IN (SELECT bed_id FROM ward_beds)
     GROUP BY bed_id
 """
+
+DEPARTMENT_TRANSITIONS = f"""
+    WITH steps AS (
+        SELECT patient_id, department AS from_department, admission_time, discharge_time,
+               lead(department) OVER in_order AS to_department,
+               lead(admission_time) OVER in_order AS next_admission
+        FROM {STAYS} JOIN {VERSIONS} v ON v.surrogate_key = patient_sk
+        LEFT JOIN {WARDS} w ON w.surrogate_key = department_sk
+        WHERE patient_id IS NOT NULL
+        WINDOW in_order AS (PARTITION BY patient_id ORDER BY admission_time, fact_key)
+    )
+    SELECT from_department, to_department, count(*) AS moves,
+           count(DISTINCT patient_id) AS patients,
+           count(*) / sum(count(*)) OVER (PARTITION BY from_department) AS share,
+           avg((epoch_us(next_admission) - epoch_us(discharge_time)) / 3.6e9) AS avg_gap_hours
+    FROM steps WHERE discharge_time BETWEEN admission_time AND next_admission
+    GROUP BY from_department, to_department
+"""

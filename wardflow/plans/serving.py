@@ -1,17 +1,30 @@
 """The KPIs, computed directly, through published SQL views, and all the way from the broker."""
 
+from contextlib import suppress
+from dataclasses import replace
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics import kpis
 from wardflow.analytics.cube import kpi_cube
 from wardflow.analytics.star import STAR_TABLES
-from wardflow.jobs.gold import adopt_gold, run_gold
+from wardflow.jobs.gold import run_gold
+from wardflow.jobs.gold_maintenance import adopt_gold
 from wardflow.jobs.lakehouse import Lakehouse
 from wardflow.jobs.serving import Serving
 from wardflow.plans import timeline
-from wardflow.plans.workspace import LIVE_PACE, new_database, stored_star, working_copy
+from wardflow.plans.workspace import (
+    LIVE_PACE,
+    RehearsedCrash,
+    new_database,
+    stored_star,
+    working_copy,
+)
 from wardflow.sources.broker import ARCHIVE
-from wardflow.sources.layers import GoldTables, gold_tables
+from wardflow.sources.layers import GoldTables, gold_store
+from wardflow.sources.runs import RunStore
 from wardflow.sources.scratch import new_folder
 from wardflow.sources.snapshot import Snapshot
 from wardflow.sources.tables import Table
@@ -65,9 +78,9 @@ def kpi_cube_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star as a SQL client reads it from typed tables over the gold folders."""
-    stored = Snapshot(spark, data_dir).gold_tables()
-    gold = adopt_gold(spark, stored, new_folder(spark, "gold"), STAR_TABLES, keep_copies=True)
-    serving = Serving(spark, new_database(), gold)
+    stored, root = Snapshot(spark, data_dir).gold_tables(), new_folder(spark, "gold")
+    adopt_gold(spark, stored, root, STAR_TABLES, keep_copies=True)
+    serving = Serving(spark, new_database(), gold_store(spark, root))
     serving.publish_tables(new_folder(spark, "catalog"))
     return serving.star()
 
@@ -80,12 +93,33 @@ def serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_refresh_after_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard from views that were published before a gold run and refreshed after it."""
     silver, root = working_copy(Snapshot(spark, data_dir))
-    serving = _published(spark, gold_tables(spark, root))
+    serving = _published(spark, gold_store(spark, root))
     run_gold(spark, silver, root, timeline.GOLD_RUN_TIME)
     serving.refresh()
     return serving.dashboard()
 
 
+def serving_reads_during_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard in the middle of a gold run, after its crash there, and after the retry."""
+    silver, root = working_copy(Snapshot(spark, data_dir))
+    serving, run_time = _published(spark, gold_store(spark, root)), timeline.GOLD_RUN_TIME
+    history = new_folder(spark, "dashboard_history")
+
+    def read_then_crash(table: str) -> None:
+        if table == "dim_patient":
+            serving.record_dashboard(history, run_time, "running")
+            raise RehearsedCrash
+
+    with suppress(RehearsedCrash):
+        run_gold(spark, silver, root, run_time, after_write=read_then_crash)
+        # Only a run without new events gets here, and it has no middle.
+        serving.record_dashboard(history, run_time, "running")
+    replace(serving, spark=spark.newSession()).record_dashboard(history, run_time, "crashed")
+    run_gold(spark, silver, root, run_time)
+    serving.refresh()
+    return serving.record_dashboard(history, run_time, "finished").read().drop("refreshed_at")
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean length of stay after carrying the broker's messages through every layer."""
     lakehouse = _new_lakehouse(spark, Snapshot(spark, data_dir).table("broker_messages").path)
@@ -97,20 +131,28 @@ def end_to_end_live(spark: SparkSession, data_dir: str, refreshes: int = 2) -> D
     """What the dashboard showed at each refresh while messages kept arriving.
 
     The bronze and silver streams run throughout. The broker's messages reach them in waves, and
-    after each wave gold runs beside the streams and the views are queried.
+    after each wave gold runs beside the streams. The views are queried while it is ``running``
+    and again once it has ``finished``.
     """
     messages = Snapshot(spark, data_dir).read("broker_messages")
     topic, history = new_folder(spark, "topic"), new_folder(spark, "dashboard_history")
     run_times = even_cuts(messages, refreshes)
     Table(spark, topic, messages.schema).create_if_absent()
-    with _new_lakehouse(spark, topic).live(LIVE_PACE) as live:
+    lakehouse = _new_lakehouse(spark, topic)
+
+    def read_midway(run_time: datetime, table: str) -> None:
+        if table == "dim_patient":
+            lakehouse.serving.record_dashboard(history, run_time, "running")
+
+    with lakehouse.live(LIVE_PACE) as live:
         for wave in deliver(messages, run_times[:-1], topic):
             live.catch_up()
-            shown = live.refresh(run_times[wave]).record_dashboard(history, run_times[wave])
+            serving = live.refresh(run_times[wave], partial(read_midway, run_times[wave]))
+            shown = serving.record_dashboard(history, run_times[wave], "finished")
     return shown.read()
 
 
-def _published(spark: SparkSession, gold: GoldTables) -> Serving:
+def _published(spark: SparkSession, gold: RunStore | GoldTables) -> Serving:
     return Serving(spark, new_database(), gold).publish(new_folder(spark, "catalog"))
 
 

@@ -92,6 +92,13 @@ SERVING_VIEWS = _STORED_STAR + _DASHBOARD
 
 SERVING_REFRESH_AFTER_RUN = f"{gold_sql.ONE_RUN} FROM ({_star_after_run(1)} {_DASHBOARD})"
 
+SERVING_READS_DURING_RUN = f"""
+    {gold_sql.ONE_RUN}
+    SELECT unnest(['running', 'crashed']) AS moment, * FROM ({_star_after_run(0)} {_DASHBOARD})
+    UNION ALL
+    SELECT 'finished', * FROM ({_star_after_run(1)} {_DASHBOARD})
+"""
+
 KPI_CUBE_FULL_HISTORY = f"""
     SELECT grouping(hospital_id) = 0 AS by_hospital, grouping(department) = 0 AS by_department,
            grouping(gender) = 0 AS by_gender, hospital_id, department, gender,
@@ -118,7 +125,10 @@ LIVE_DASHBOARD_HISTORY = f"""
     silver AS MATERIALIZED ({ingest_sql.streamed(_LANDED, f"if(received_at <= {_MIDWAY}, 1, 2)")})
     {gold_sql.run(1, f"(FROM silver WHERE received_at <= {_MIDWAY})", _MIDWAY)}
     {gold_sql.run(2, "silver", _END)}
-    SELECT {_MIDWAY} AS refreshed_at, * FROM ({_star_after_run(1)} {_DASHBOARD})
+    SELECT {_MIDWAY} AS refreshed_at, 'finished' AS moment, *
+    FROM ({_star_after_run(1)} {_DASHBOARD})
+    UNION ALL
+    SELECT {_END}, 'running', * FROM ({_star_after_run(1)} {_DASHBOARD}) WHERE EXISTS (FROM batch2)
     UNION ALL
-    SELECT {_END}, * FROM ({_star_after_run(2)} {_DASHBOARD})
+    SELECT {_END}, 'finished', * FROM ({_star_after_run(2)} {_DASHBOARD})
 """

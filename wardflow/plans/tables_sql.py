@@ -16,12 +16,13 @@ def hours_between(start: str, end: str) -> str:
 
 BROKER = _table("broker_messages", "received_at")
 BRONZE = _table("bronze_messages", "received_at")
+EVENT_ROWS = _table("silver_events", "activity_time", "received_at")
 FACTS = _table("fact_patient_flow", "admission_time", "discharge_time", "event_ingestion_time")
 PATIENT_ROWS = _table("dim_patient", "effective_from", "effective_to")
 PATIENT_WARDS = _table("patient_department_state", "activity_time")
 MARKS = _table("job_marks", "last_processed_ts")
 
-EVENTS = f"(SELECT DISTINCT * FROM {_table('silver_events', 'activity_time', 'received_at')})"
+EVENTS = f"(SELECT DISTINCT * FROM {EVENT_ROWS})"
 SESSIONS = f"(SELECT DISTINCT * FROM {_table('open_sessions', 'admission_time')})"
 OCCUPANCIES = f"(SELECT DISTINCT * FROM {_table('bed_state', 'occupied_since')})"
 STAYS = f"(SELECT DISTINCT * FROM {FACTS})"

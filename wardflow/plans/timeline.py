@@ -7,6 +7,9 @@ FIRST_STORED_DAY = date(2025, 1, 25)
 LAST_STORED_DAY = date(2025, 2, 28)
 STORED_AS_OF = datetime(2025, 3, 1, tzinfo=UTC)
 
+# The day after, the stored tables are repaired.
+REPAIR_TIME = datetime(2025, 3, 2, tzinfo=UTC)
+
 # The last stored week is forecast from the weeks before it.
 FIRST_FORECAST_DAY = date(2025, 2, 22)
 

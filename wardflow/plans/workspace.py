@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.analytics.star import Star
-from wardflow.jobs.gold import adopt_gold, new_events
+from wardflow.jobs.gold import new_events
+from wardflow.jobs.gold_maintenance import adopt_gold
 from wardflow.operators import lifecycle
 from wardflow.operators.marks import load_high_water
 from wardflow.sources.scratch import new_folder
@@ -17,6 +18,10 @@ from wardflow.streaming.runtime import Pace
 LIVE_PACE = Pace(interval="200 milliseconds")
 
 
+class RehearsedCrash(Exception):
+    """Stops a job on purpose, to rehearse its recovery."""
+
+
 def stored_star(spark: SparkSession, data_dir: str) -> Star:
     return Star.read(Snapshot(spark, data_dir).gold_tables())
 

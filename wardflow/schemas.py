@@ -1,4 +1,4 @@
-"""The declared schema of every table. Nothing in the library infers a schema from files."""
+"""The declared schema of every table."""
 
 from pyspark.sql.types import (
     BinaryType,
@@ -90,6 +90,9 @@ FACT_PATIENT_FLOW = schema(
     event_ingestion_time=TIMESTAMP,
 )
 
+# A fact's key and the date that it is filed under.
+FACT_ADDRESS = schema(fact_key=STRING, admission_date=DATE)
+
 OPEN_SESSIONS = schema(patient_id=STRING, bed_id=STRING, admission_time=TIMESTAMP)
 
 BED_STATE = schema(bed_id=STRING, patient_id=STRING, occupied_since=TIMESTAMP)

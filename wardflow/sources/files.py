@@ -34,6 +34,29 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return any(not name.startswith(("_temporary", ".")) for name in names)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if there is no such folder."""
+    return sorted(entry.getPath().getName() for entry in _visible(spark, path))
+
+
+def sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each file in a folder by its URI, without hidden ones."""
+    return {entry.getPath().toUri().toString(): entry.getLen() for entry in _visible(spark, path)}
+
+
+def bytes_per_subfolder(spark: SparkSession, path: str) -> int:
+    """The mean size of a table's partitions, or its whole size if it has none."""
+    file_system, hadoop_path = _resolve(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength() // max(summary.getDirectoryCount() - 1, 1)
+
+
+def _visible(spark: SparkSession, path: str) -> list:
+    file_system, hadoop_path = _resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else ()
+    return [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small control file; empty if there is none."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -56,6 +79,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name, which must be unused."""
+    file_system, target_path = _resolve(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    source_path = _resolve(spark, source)[1]
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise FileExistsError(f"another writer has taken {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Callers pass only what they made themselves in the same run."""
     file_system, hadoop_path = _resolve(spark, path)

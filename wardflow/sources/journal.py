@@ -11,7 +11,7 @@ One writer at a time may use a journal. Readers are not isolated from a copy in
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -26,18 +26,14 @@ from wardflow.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Is told the names of the tables that have just been written.
-WriteListener = Callable[[Sequence[str]], None]
-
 
 @dataclass(frozen=True)
 class Journal:
-    """Guards ``table_groups``, which are published in order, the tables of a group together."""
+    """Guards ``tables``, which are changed in place, so that they take no more room over time."""
 
     spark: SparkSession
     folder: str
-    table_groups: Sequence[Mapping[str, Table]]
-    after_write: WriteListener | None = None
+    tables: Mapping[str, Table]
 
     @contextmanager
     def change(self, label: str, progress: Mapping[str, int] | None = None) -> Iterator[Stage]:
@@ -53,7 +49,7 @@ class Journal:
         def stage(name: str, rows: DataFrame) -> DataFrame:
             staging = self._staging(name, rows.schema.toNullable())
             staging.replace(rows)
-            if any(name in group for group in self.table_groups):
+            if name in self.tables:
                 staged.append(name)
             return staging.read()
 
@@ -80,17 +76,12 @@ class Journal:
         return self._read_record("published").get("progress", {})
 
     def _publish(self, record: dict) -> None:
-        for group in self.table_groups:
-            names = [name for name in group if name in record["tables"]]
-            if not names:
-                continue
-            in_parallel(self.spark, *(partial(self._copy, name, group[name]) for name in names))
-            log.info("%s: wrote %s", record["label"], ", ".join(names))
-            if self.after_write:
-                self.after_write(names)
+        in_parallel(self.spark, *(partial(self._copy, name) for name in record["tables"]))
+        log.info("%s: wrote %s", record["label"], ", ".join(record["tables"]))
         self._write_record("published", record)
 
-    def _copy(self, name: str, table: Table) -> None:
+    def _copy(self, name: str) -> None:
+        table = self.tables[name]
         table.replace(self._staging(name, table.schema).read())
 
     def _staging(self, name: str, schema: StructType) -> Table:

@@ -1,5 +1,7 @@
 """How the bronze, silver and gold tables are laid out on storage."""
 
+import json
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow import schemas
-from wardflow.sources.journal import Journal, WriteListener
+from wardflow.sources import files
+from wardflow.sources.runs import RunStore, RunTable, WriteListener
 from wardflow.sources.tables import Partitioning, Table
 
 BY_RECEIVED_DATE = Partitioning.by_date_of("received_at", "received_date")
@@ -15,14 +18,16 @@ BY_ACTIVITY_DATE = Partitioning.by_date_of("activity_time", "activity_date")
 
 _GOLD_PARTITIONING = {
     "fact_patient_flow": Partitioning.by_column("admission_date"),
-    # One folder per job lets jobs move their marks independently. It is named by a hash, because
-    # a job name can be empty, too long for a folder, or differ from another only in case.
+    # One folder per job lets a job move its own mark alone. It is named by a hash, because a job
+    # name can be empty, too long for a folder, or differ from another only in case.
     "job_marks": Partitioning(
         "job_key", lambda: F.concat(F.lit("job-"), F.sha1("job_name")), rebalance=False
     ),
 }
+# These grow with every patient ever seen, so a run writes only the rows that it changes.
+_GOLD_KEYS = {"dim_patient": ["surrogate_key"], "patient_department_state": ["patient_id"]}
 
-# The tables that a gold run carries forward whole, and the order in which a run writes all seven.
+# The tables from which a gold run works out what its events mean.
 CARRIED_TABLES = (
     "dim_patient",
     "dim_department",
@@ -30,9 +35,10 @@ CARRIED_TABLES = (
     "open_sessions",
     "bed_state",
 )
-_GOLD_WRITE_ORDER = (CARRIED_TABLES, ("fact_patient_flow",), ("job_marks",))
+# Where those adopted facts are filed whose key does not prove their admission date.
+UNVERIFIED_FACTS = "unverified_facts"
 
-GoldTables = Mapping[str, Table]
+GoldTables = Mapping[str, Table | RunTable]
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
@@ -40,9 +46,25 @@ def bronze_table(spark: SparkSession, path: str) -> Table:
 
 
 def silver_table(spark: SparkSession, path: str, extra_fields: StructType | None = None) -> Table:
-    """Silver as it is written, with any message fields adopted since the table was created."""
-    columns = schemas.schema(schemas.SILVER, extra_fields or StructType())
-    return Table(spark, path, columns, BY_ACTIVITY_DATE)
+    """Silver with every column that a writer has declared, and with ``extra_fields``."""
+    lists = files.children(spark, f"{path}/_columns")
+    stored = json.loads(files.read_text(spark, f"{path}/_columns/{lists[-1]}")) if lists else None
+    declared = StructType.fromJson(stored) if stored else schemas.SILVER
+    columns = {field.name: field for field in declared}
+    for field in extra_fields or ():
+        if columns.setdefault(field.name, field).dataType != field.dataType:
+            raise ValueError(f"types cannot change: {columns[field.name].simpleString()}")
+    return Table(spark, path, StructType(list(columns.values())), BY_ACTIVITY_DATE)
+
+
+def declare_silver(spark: SparkSession, path: str, extra_fields: StructType | None) -> Table:
+    """Silver for a writer. New ``extra_fields`` are listed beside it, for readers to find."""
+    table = silver_table(spark, path, extra_fields)
+    if table.schema != silver_table(spark, path).schema:
+        draft = f"{path}/_columns/.{uuid.uuid4().hex}"
+        files.write_text(spark, draft, table.schema.json())
+        files.move(spark, draft, f"{path}/_columns/{len(table.schema):05}.json")
+    return table
 
 
 def silver_events_table(spark: SparkSession, path: str) -> Table:
@@ -50,18 +72,21 @@ def silver_events_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.SILVER_EVENTS, BY_ACTIVITY_DATE)
 
 
-def gold_tables(spark: SparkSession, root: str) -> GoldTables:
-    """The seven gold tables by name, each in the folder of that name under ``root``."""
-    return {
-        name: Table(spark, f"{root}/{name}", schema, _GOLD_PARTITIONING.get(name))
-        for name, schema in schemas.GOLD.items()
+def gold_store(
+    spark: SparkSession, root: str, after_write: WriteListener | None = None
+) -> RunStore:
+    """The gold tables, each in the folder of its name under ``root``, for jobs to change."""
+    declared = {
+        name: RunTable(
+            Table(spark, f"{root}/{name}", schema, _GOLD_PARTITIONING.get(name)),
+            _GOLD_KEYS.get(name, ()),
+        )
+        for name, schema in {**schemas.GOLD, UNVERIFIED_FACTS: schemas.FACT_ADDRESS}.items()
     }
+    return RunStore(spark, root, declared, after_write)
 
 
-def gold_journal(
-    spark: SparkSession, root: str, after_write: WriteListener | None = None
-) -> Journal:
-    """The journal through which every job changes the gold tables; the mark is written last."""
-    tables = gold_tables(spark, root)
-    groups = [{name: tables[name] for name in names} for names in _GOLD_WRITE_ORDER]
-    return Journal(spark, f"{root}/journal", groups, after_write)
+def gold_tables(spark: SparkSession, root: str) -> dict[str, RunTable]:
+    """The seven gold tables by name, all as the last complete run left them."""
+    tables = gold_store(spark, root).tables()
+    return {name: tables[name] for name in schemas.GOLD}

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from wardflow.functions.times import utc_date
 from wardflow.sources import files
 
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; missing ones are typed nulls."""
@@ -48,6 +51,14 @@ class Partitioning:
     def by_date_of(cls, time: str, column: str) -> "Partitioning":
         return cls(column, lambda: utc_date(time))
 
+    def folder(self, value: Column) -> Column:
+        text = F.ifnull(value.cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.column}="), text)
+
+    def folders_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in, each as ``column=value``."""
+        return {name for (name,) in rows.select(self.folder(self.value())).distinct().collect()}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -78,16 +89,8 @@ class Table:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every partition that one of ``rows`` belongs in."""
-        return self.read_or_empty(self.in_partitions_of(rows))
-
-    def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter to prune a scan to the partitions of ``rows``; it lists one value for each."""
-
-        def as_text(value: Column) -> Column:
-            return F.ifnull(value.cast("string"), F.lit(""))
-
-        wanted = rows.select(as_text(self.partitioning.value())).distinct().collect()
-        return as_text(F.col(self.partitioning.column)).isin([text for (text,) in wanted])
+        folder = self.partitioning.folder(F.col(self.partitioning.column))
+        return self.read_or_empty(folder.isin(self.partitioning.folders_of(rows)))
 
     def stream(self, **options: str) -> DataFrame:
         """Tail the table: each file is delivered once, as it appears."""
@@ -115,9 +118,19 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """An exactly-once sink that appends the stream ``rows`` to the table."""
-        writer = self._with_partition_column(conform_columns(rows, self.schema)).writeStream
+    def stream_writer(
+        self, rows: DataFrame, files_per_partition: int | None = None
+    ) -> DataStreamWriter:
+        """An exactly-once sink that appends the stream ``rows`` to the table.
+
+        Each task of a micro-batch adds a file to every partition that it has rows for. With
+        ``files_per_partition``, rows are first gathered so that at most that many tasks do.
+        """
+        rows = self._with_partition_column(conform_columns(rows, self.schema))
+        if files_per_partition:
+            salt = F.spark_partition_id() % files_per_partition
+            rows = rows.withColumn("_salt", salt).repartition(self.partitioning.column, "_salt")
+        writer = rows.drop("_salt").writeStream
         if self.partitioning:
             writer = writer.partitionBy(self.partitioning.column)
         return writer.format("parquet").outputMode("append").option("path", self.path)

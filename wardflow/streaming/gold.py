@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardflow.jobs.gold import stage_gold_step
 from wardflow.operators.cleaning import with_patient
 from wardflow.sources import files
-from wardflow.sources.layers import gold_journal, gold_tables
+from wardflow.sources.layers import gold_store
 from wardflow.sources.scratch import Stage
 from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tail_silver
 
@@ -20,7 +20,6 @@ def start_gold(
     checkpoint: str,
     *,
     run_time: datetime | None = None,
-    trust_fact_dates: bool = False,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Apply the gold step to each micro-batch of silver, stamped ``run_time`` or its own time.
@@ -29,10 +28,11 @@ def start_gold(
     is still applied, where a scheduled run would lose it behind its mark.
     """
     files.require_separate(spark, silver=silver_path, gold=gold_root, checkpoint=checkpoint)
-    gold = gold_tables(spark, gold_root)
+    pace.require_whole_backlog("which admissions are accepted")
+    store = gold_store(spark, gold_root)
 
     def stage_batch(batch: DataFrame, stage: Stage) -> None:
-        stage_gold_step(gold, batch, run_time or datetime.now(UTC), stage, trust_fact_dates)
+        stage_gold_step(store, batch, run_time or datetime.now(UTC), stage)
 
     events = with_patient(tail_silver(spark, silver_path, pace))
-    return start_merging(events, gold_journal(spark, gold_root), stage_batch, checkpoint, pace)
+    return start_merging(events, store, stage_batch, checkpoint, pace)

@@ -35,6 +35,7 @@ def start_hourly_activity(
 ) -> StreamingQuery:
     """Keep the counts current, unfinished hours included, rewriting only the days that change."""
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
+    pace.require_whole_backlog("which events count as late")
     table = _counts_table(spark, output_root)
 
     def stage_batch(updates: DataFrame, stage: Stage) -> None:
@@ -42,7 +43,7 @@ def start_hourly_activity(
         stage("counts", upsert(stored, updates, ["hospital_id", "hour_start"]))
 
     counts = hourly_counts(tail_silver(spark, silver_path, pace), lateness_seconds)
-    journal = Journal(spark, f"{output_root}/journal", [{"counts": table}])
+    journal = Journal(spark, f"{output_root}/journal", {"counts": table})
     return start_merging(counts, journal, stage_batch, checkpoint, pace)
 
 

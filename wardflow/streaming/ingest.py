@@ -10,9 +10,12 @@ from wardflow.functions.rules import ALLOWED_LATENESS_SECONDS
 from wardflow.operators.cleaning import clean_events, decode_payload
 from wardflow.sources import files
 from wardflow.sources.broker import stream_source
-from wardflow.sources.layers import bronze_table, silver_table
+from wardflow.sources.layers import bronze_table, declare_silver
 from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start
 
+_FILES_PER_LIVE_BATCH = 4
+_BRONZE_BYTES_PER_FILE = 64 << 20
+
 
 def start_bronze(
     spark: SparkSession,
@@ -39,15 +42,24 @@ def start_silver(
     *,
     extra_fields: StructType | None = None,
     lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
+    first_arrival_wins: bool = False,
+    files_per_date: int | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Tail bronze and append each event to silver once, unless it arrives too late.
 
     The stream can be restarted with more ``extra_fields``. They become new columns of silver that
-    are null in the rows already written.
+    are null in the rows already written. A micro-batch adds at most ``files_per_date`` files to a
+    date, each from one task, however many state partitions there are. By default a running stream
+    adds a few, and one that catches up as many as a day of bronze calls for. See
+    :func:`clean_events` for ``first_arrival_wins``.
     """
     files.require_separate(spark, bronze=bronze_path, silver=silver_path, checkpoint=checkpoint)
-    bronze = bronze_table(spark, bronze_path).stream(**pace.file_options)
-    events = clean_events(bronze, extra_fields, lateness_seconds)
-    writer = silver_table(spark, silver_path, extra_fields).stream_writer(events)
+    pace.require_whole_backlog("which events count as late")
+    bronze = bronze_table(spark, bronze_path).stream()
+    if files_per_date is None and not pace.interval:
+        files_per_date = files.bytes_per_subfolder(spark, bronze_path) // _BRONZE_BYTES_PER_FILE + 1
+    events = clean_events(bronze, extra_fields, lateness_seconds, first_arrival_wins)
+    silver = declare_silver(spark, silver_path, extra_fields)
+    writer = silver.stream_writer(events, files_per_date or _FILES_PER_LIVE_BATCH)
     return start(spark, writer, checkpoint, pace)

@@ -3,6 +3,9 @@
 Time is the feed's own: the newest event of any kind moves a clock, and an admission raises its
 alert when that clock passes its deadline, even if its patient is never heard of again. No event is
 too late to count, so the state is kept in date-partitioned tables rather than behind a watermark.
+
+The watch list is stored by the date on which a stay ended, with the unfinished ones apart, and
+drops those that ended in time. A micro-batch opens only the dates that its discharges can change.
 """
 
 from dataclasses import dataclass
@@ -24,7 +27,7 @@ from wardflow.operators.lifecycle import split_by_activity
 from wardflow.operators.marks import newest_time
 from wardflow.operators.merges import upsert
 from wardflow.operators.temporal import asof_join
-from wardflow.schemas import EVENT_KEY, OPEN_SESSIONS, PATIENT_BED, STRING, TIMESTAMP, schema
+from wardflow.schemas import DATE, EVENT_KEY, OPEN_SESSIONS, PATIENT_BED, STRING, TIMESTAMP, schema
 from wardflow.sources import files
 from wardflow.sources.journal import Journal
 from wardflow.sources.scratch import Stage
@@ -34,7 +37,8 @@ from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tai
 # An admission is waiting for its deadline, has raised an alert, or was discharged in time.
 WAITING, RAISED, CLEARED = "waiting", "raised", "cleared"
 
-WATCH_LIST = schema(OPEN_SESSIONS, due_at=TIMESTAMP, resolved_at=TIMESTAMP, status=STRING)
+ALERTS = schema(OPEN_SESSIONS, due_at=TIMESTAMP, resolved_at=TIMESTAMP)
+WATCH_LIST = schema(ALERTS, status=STRING, resolved_date=DATE)
 DISCHARGE_LOG = schema(patient_id=STRING, bed_id=STRING, discharge_time=TIMESTAMP)
 CLOCK = schema(now=TIMESTAMP)
 
@@ -52,7 +56,7 @@ def start_overstay_alerts(
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
     watch = _Watch(spark, output_root, limit_hours)
     tables = {"watch_list": watch.watch_list, "clock": watch.clock}
-    journal = Journal(spark, f"{output_root}/journal", [tables])
+    journal = Journal(spark, f"{output_root}/journal", tables)
     events = tail_silver(spark, silver_path, pace).select("seq", *EVENT_KEY)
     return start_merging(events, journal, watch.stage_batch, checkpoint, pace)
 
@@ -60,7 +64,7 @@ def start_overstay_alerts(
 def read_overstay_alerts(spark: SparkSession, output_root: str) -> DataFrame:
     """The alerts that stand; ``resolved_at`` is the discharge that has since ended the overstay."""
     watch_list = _Watch(spark, output_root).watch_list
-    return watch_list.read_or_empty(F.col("status") == RAISED).drop("status")
+    return watch_list.read_or_empty(F.col("status") == RAISED).select(ALERTS.names)
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ class _Watch:
 
     @property
     def watch_list(self) -> Table:
-        by_date = Partitioning.by_date_of("admission_time", "admission_date")
+        by_date = Partitioning.by_column("resolved_date")
         return Table(self.spark, f"{self.root}/watch_list", WATCH_LIST, by_date)
 
     @property
@@ -89,15 +93,21 @@ class _Watch:
         now = max(newest_time(self.clock.read_or_empty(), "now") or newest, newest)
 
         # A stay's end can only move earlier, and only a discharge after its admission can end it.
-        may_change = F.isnull("resolved_at") | (F.col("resolved_at") > instant(first_discharge))
-        unsettled = self.watch_list.read_or_empty(may_change & (F.col("status") != CLEARED))
+        ended = F.col("resolved_date")
+        may_change = ended.isNull() | (ended >= utc_date(instant(first_discharge)))
+        is_listed = F.col("status") != CLEARED
+        unsettled = self.watch_list.read_or_empty(may_change & is_listed)
         since_first_admission = F.col("discharge_date") >= utc_date(instant(first_admission))
         logged = self.discharge_log.read_or_empty(since_first_admission)
 
         affected = stage("affected", _affected(unsettled, admissions, discharges, now))
         changes = stage("changes", self._assessed(affected, discharges.unionByName(logged), now))
-        stored = self.watch_list.read_partitions_of(changes)
-        stage("watch_list", upsert(stored, changes, OPEN_SESSIONS.names))
+        # Each date to be replaced gets one blank row, in case it loses all its others.
+        ends = affected.select("resolved_at").union(changes.where(is_listed).select("resolved_at"))
+        dates = ends.select(utc_date("resolved_at").alias("resolved_date")).distinct()
+        stored = self.watch_list.read_partitions_of(dates)
+        listed = upsert(stored, changes, OPEN_SESSIONS.names).where(is_listed)
+        stage("watch_list", listed.unionByName(dates, allowMissingColumns=True))
         stage("clock", self.spark.range(1, numPartitions=1).select(instant(now).alias("now")))
         # Only the earliest discharge matters, so a retry may log these again without harm.
         self.discharge_log.append(discharges)
@@ -118,6 +128,7 @@ class _Watch:
             {CLEARED: resolved_at <= due_at, RAISED: due_at < instant(now)}, otherwise=WAITING
         )
         assessment = {"due_at": due_at, "resolved_at": resolved_at, "status": status}
+        assessment["resolved_date"] = utc_date(resolved_at)
         return matched.withColumns(assessment).select(WATCH_LIST.names)
 
 

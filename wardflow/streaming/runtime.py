@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wardflow.session import is_local
 from wardflow.sources.journal import Journal
 from wardflow.sources.layers import silver_events_table
+from wardflow.sources.runs import RunStore
 from wardflow.sources.scratch import Stage
 
 # Unless the session chooses otherwise, stream state lives on disk instead of the executors' heaps,
@@ -31,7 +32,7 @@ class Pace:
 
     With an ``interval``, such as ``"10 seconds"``, it keeps running. Without one it takes what is
     there and stops, which suits a scheduler. ``max_batch_bytes`` splits a backlog of files into
-    micro-batches of about that size.
+    micro-batches of about that size. Streams whose result depends on such cuts refuse it.
     """
 
     interval: str | None = None
@@ -41,6 +42,10 @@ class Pace:
     def file_options(self) -> dict[str, str]:
         return {"maxBytesPerTrigger": str(self.max_batch_bytes)} if self.max_batch_bytes else {}
 
+    def require_whole_backlog(self, at_stake: str) -> None:
+        if self.max_batch_bytes:
+            raise ValueError(f"max_batch_bytes would change {at_stake}; take the backlog whole")
+
 
 UNTIL_CAUGHT_UP = Pace()
 
@@ -64,24 +69,24 @@ def start(
 
 def start_merging(
     stream: DataFrame,
-    journal: Journal,
+    tables: Journal | RunStore,
     stage_batch: Callable[[DataFrame, Stage], None],
     checkpoint: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Start a stream whose non-empty micro-batches each change the journal's tables once.
+    """Start a stream whose non-empty micro-batches each change ``tables`` once.
 
     Spark delivers the last micro-batch again if it stopped before noting its completion. The
-    journal tells whether that batch had already been applied.
+    progress recorded with the tables tells whether that batch had already been applied.
     """
     spark = stream.sparkSession
 
     def apply(micro_batch: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
-        with journal.change(f"micro-batch {batch_id}", {stream_id: batch_id}) as stage:
+        with tables.change(f"micro-batch {batch_id}", {stream_id: batch_id}) as stage:
             # Even a repeated batch is computed, because that is what commits the stream's state.
             batch = stage("micro_batch", micro_batch)
-            if batch_id > journal.progress().get(stream_id, -1) and not batch.isEmpty():
+            if batch_id > tables.progress().get(stream_id, -1) and not batch.isEmpty():
                 stage_batch(batch, stage)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)

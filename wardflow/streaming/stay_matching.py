@@ -1,20 +1,42 @@
-"""Completed stays, emitted as soon as both their admission and their discharge have arrived."""
+"""Completed stays, emitted as soon as both their admission and their discharge have arrived.
+
+No event is too late to count, so the events seen are kept in a table rather than in the stream's
+state. A micro-batch reads only the dates within reach of its own events, and matches only the
+patients and beds that it names.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.times import stay_hours
-from wardflow.operators.lifecycle import split_by_activity
-from wardflow.operators.stream_dedup import thin_repeats
-from wardflow.schemas import DOUBLE, OPEN_SESSIONS, PATIENT_BED, TIMESTAMP, schema
+from wardflow.functions.rules import is_admission, is_discharge
+from wardflow.functions.times import plus_hours, stay_hours, utc_date
+from wardflow.operators.keyed import with_match
+from wardflow.operators.lifecycle import stay_events
+from wardflow.operators.temporal import range_join
+from wardflow.schemas import (
+    BIGINT,
+    DOUBLE,
+    EVENT,
+    EVENT_KEY,
+    OPEN_SESSIONS,
+    PATIENT_BED,
+    TIMESTAMP,
+    schema,
+)
+from wardflow.session import in_parallel
 from wardflow.sources import files
-from wardflow.sources.tables import Table
+from wardflow.sources.layers import BY_ACTIVITY_DATE
+from wardflow.sources.scratch import release, store
+from wardflow.sources.tables import Partitioning, Table
 from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start, tail_silver
 
 MAX_STAY_HOURS = 720
 
 COMPLETED_STAYS = schema(OPEN_SESSIONS, discharge_time=TIMESTAMP, length_of_stay_hours=DOUBLE)
+_EVENTS = schema(**{name: EVENT[name].dataType for name in EVENT_KEY}, micro_batch=BIGINT)
 
 
 def start_stay_matching(
@@ -24,45 +46,75 @@ def start_stay_matching(
     checkpoint: str,
     *,
     max_stay_hours: int = MAX_STAY_HOURS,
-    lateness_hours: int | None = None,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Append each match once, whichever of its two events arrives first."""
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
-    stays = completed_stays(tail_silver(spark, silver_path, pace), max_stay_hours, lateness_hours)
-    return start(spark, _stays_table(spark, output_root).stream_writer(stays), checkpoint, pace)
+    events = stay_events(tail_silver(spark, silver_path, pace)).select(EVENT_KEY)
+    matcher = _Matcher(spark, output_root, max_stay_hours)
+    return start(spark, events.writeStream.foreachBatch(matcher.apply), checkpoint, pace)
 
 
 def read_completed_stays(spark: SparkSession, output_root: str) -> DataFrame:
-    return _stays_table(spark, output_root).read()
+    return _Matcher(spark, output_root).stays.read_or_empty().select(COMPLETED_STAYS.names)
 
 
-def completed_stays(
-    events: DataFrame, max_stay_hours: int = MAX_STAY_HOURS, lateness_hours: int | None = None
-) -> DataFrame:
+def new_stays(events: DataFrame, max_stay_hours: int = MAX_STAY_HOURS) -> DataFrame:
     """Pair admissions with the discharges of their patient and bed up to ``max_stay_hours`` later.
 
-    Repeats are dropped before the join, so they cannot multiply. By default no event is too late,
-    so the stream has to remember them all. With ``lateness_hours`` it drops later ones, and
-    forgets each event once nothing can match it any more.
+    ``events`` are distinct. Only pairs in which at least one event ``is_new`` are formed: a new
+    admission meets all discharges, and an old one only the new discharges.
     """
-
-    def distinct(side: DataFrame, time: str) -> DataFrame:
-        side = thin_repeats(side.drop("seq"), [*PATIENT_BED, time])
-        if lateness_hours is not None:
-            side = side.withWatermark(time, f"{lateness_hours} hours")
-        return side.distinct()
-
-    admissions, discharges = split_by_activity(events)
-    begun = distinct(admissions, "admission_time").alias("begun")
-    ended = distinct(discharges, "discharge_time").alias("ended")
-    same_pair = [F.col(f"begun.{key}") == F.col(f"ended.{key}") for key in PATIENT_BED]
-    admitted = F.col("admission_time")
-    latest_end = admitted + F.make_interval(hours=F.lit(max_stay_hours))
-    pairs = begun.join(ended, [*same_pair, F.col("discharge_time").between(admitted, latest_end)])
+    time = F.col("activity_time")
+    admissions = events.where(is_admission()).select(
+        *PATIENT_BED, "is_new", time.alias("admission_time")
+    )
+    offered_to = F.explode(F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True])))
+    discharges = events.where(is_discharge()).select(
+        *PATIENT_BED, offered_to.alias("is_new"), time.alias("discharge_time")
+    )
+    window = F.col("admission_time"), plus_hours("admission_time", max_stay_hours)
+    pairs = range_join(admissions, discharges, [*PATIENT_BED, "is_new"], *window, "discharge_time")
     hours = stay_hours("admission_time", "discharge_time")
-    return pairs.select("begun.*", "discharge_time", hours.alias("length_of_stay_hours"))
+    return pairs.withColumn("length_of_stay_hours", hours).select(COMPLETED_STAYS.names)
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    spark: SparkSession
+    root: str
+    max_stay_hours: int = MAX_STAY_HOURS
+
+    @property
+    def stays(self) -> Table:
+        columns = schema(COMPLETED_STAYS, micro_batch=BIGINT)
+        by_batch = Partitioning.by_column("micro_batch")
+        return Table(self.spark, f"{self.root}/completed_stays", columns, by_batch)
+
+    def apply(self, micro_batch: DataFrame, number: int) -> None:
+        """A micro-batch that is delivered again ignores what it logged, and replaces its stays."""
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("micro_batch", F.lit(number))
 
+        inbox = Table(self.spark, f"{self.root}/inbox", _EVENTS)
+        seen = Table(self.spark, f"{self.root}/seen_events", _EVENTS, BY_ACTIVITY_DATE)
+        inbox.replace(numbered(micro_batch))
+        arrived = inbox.read()
+        first_day, last_day = arrived.agg(
+            F.unix_date(utc_date(plus_hours(F.min("activity_time"), -self.max_stay_hours))),
+            F.unix_date(utc_date(plus_hours(F.max("activity_time"), self.max_stay_hours))),
+        ).first()
+        if first_day is None:
+            return
 
-def _stays_table(spark: SparkSession, output_root: str) -> Table:
-    return Table(spark, f"{output_root}/completed_stays", COMPLETED_STAYS)
+        day, batch = F.unix_date(F.col(BY_ACTIVITY_DATE.column).cast("date")), F.col("micro_batch")
+        earlier = seen.read_or_empty(day.between(first_day, last_day) & (batch < number))
+        both = with_match(earlier, arrived, PATIENT_BED).unionByName(arrived)
+        events = store(both.groupBy(EVENT_KEY).agg((F.min(batch) == number).alias("is_new")))
+        in_parallel(
+            self.spark,
+            lambda: self.stays.replace(numbered(new_stays(events, self.max_stay_hours))),
+            lambda: seen.append(numbered(events.where("is_new"))),
+        )
+        release(events)

@@ -1,4 +1,8 @@
-"""A live board of occupied and free beds per ward."""
+"""A live board of occupied and free beds per ward.
+
+The state is each bed's latest event, so order and repeats are moot. A micro-batch writes only the
+beds whose state it changes, and moves the counts of their wards by the difference.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,15 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow import schemas
 from wardflow.functions.rules import is_admission, is_discharge
-from wardflow.operators.keyed import flag_found, latest_per_key, with_keys
+from wardflow.operators.keyed import flag_found, latest_per_key, with_keys, with_match
 from wardflow.schemas import BIGINT, BOOLEAN, EVENT_ORDER, STRING, TIMESTAMP, WARD, schema
+from wardflow.session import in_parallel
 from wardflow.sources import files
-from wardflow.sources.journal import Journal
+from wardflow.sources.runs import RunStore, RunTable
 from wardflow.sources.scratch import Stage
 from wardflow.sources.tables import Table
 from wardflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_merging, tail_silver
 
-LAST_BED_EVENTS = schema(bed_id=STRING, activity_time=TIMESTAMP, seq=BIGINT, is_admission=BOOLEAN)
+# A bed without an event has no time, and one that is not registered has no ward.
+BEDS = schema(schemas.WARD_BEDS, activity_time=TIMESTAMP, seq=BIGINT, is_occupied=BOOLEAN)
 WARD_BOARD = schema(
     hospital_id=BIGINT,
     department=STRING,
@@ -24,65 +30,84 @@ WARD_BOARD = schema(
 )
 
 
+def register_beds(ward_beds: DataFrame, bed_state: DataFrame, output_root: str) -> None:
+    """Set up the board, or count it anew after the register has changed and the stream has stopped.
+
+    ``bed_state`` stands in for the beds that have had no event yet.
+    """
+    store = board_store(ward_beds.sparkSession, output_root)
+    with store.change("register beds", afresh=store.declared) as stage:
+        last_events = with_keys(store.tables()["beds"].read_or_empty(), EVENT_ORDER).drop(*WARD)
+        registered = flag_found(ward_beds, bed_state, ["bed_id"], "was_occupied")
+        is_occupied = F.coalesce("is_occupied", "was_occupied")
+        beds = registered.join(last_events, "bed_id", "full").withColumn("is_occupied", is_occupied)
+        stage("ward_board", _added_up(_counted(stage("beds", beds))))
+
+
 def start_ward_board(
     spark: SparkSession,
     silver_path: str,
     output_root: str,
     checkpoint: str,
     *,
-    ward_beds_path: str,
-    bed_state_path: str,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep the board current. The state is each bed's latest event, so order and repeats are moot.
-
-    The register of beds is read anew for every micro-batch, and the stored bed state stands in for
-    the beds that have had no event yet.
-    """
+    """Keep the board that :func:`register_beds` has set up current."""
     files.require_separate(spark, silver=silver_path, output=output_root, checkpoint=checkpoint)
-    ward_beds = Table(spark, ward_beds_path, schemas.WARD_BEDS)
-    bed_state = Table(spark, bed_state_path, schemas.BED_STATE)
-    last_events = Table(spark, f"{output_root}/last_bed_events", LAST_BED_EVENTS)
-    tables = {"last_events": last_events, "board": _board_table(spark, output_root)}
-    journal = Journal(spark, f"{output_root}/journal", [tables])
-
-    def stage_board(latest: DataFrame, stage: Stage) -> None:
-        stage("board", ward_board(ward_beds.read(), bed_state.read(), latest))
+    store = board_store(spark, output_root)
+    if not store.tables()["beds"].exists():
+        raise ValueError(f"no beds are registered in {output_root}")
 
     def stage_batch(batch: DataFrame, stage: Stage) -> None:
-        known = last_events.read_or_empty().unionByName(batch)
-        stage_board(stage("last_events", latest_per_key(known, ["bed_id"], EVENT_ORDER)), stage)
-
-    if not tables["board"].exists():
-        with journal.change("opening board") as stage:
-            stage_board(last_events.read_or_empty(), stage)
+        tables = store.tables()
+        moved = stage("moved", _moved_beds(tables["beds"].read(), batch))
+        changes = _counted(moved).union(_counted(moved.select("before.*"), sign=-1))
+        touched = with_match(tables["ward_board"].read(), moved, WARD)
+        in_parallel(
+            spark,
+            lambda: stage("beds", moved),
+            lambda: stage("ward_board", _added_up(touched.unionByName(changes))),
+        )
 
     bed_events = (
         with_keys(tail_silver(spark, silver_path, pace), ["bed_id"])
         .where(is_admission() | is_discharge())
-        .select("bed_id", *EVENT_ORDER, is_admission().alias("is_admission"))
+        .select("bed_id", *EVENT_ORDER, is_admission().alias("is_occupied"))
     )
-    return start_merging(bed_events, journal, stage_batch, checkpoint, pace)
+    return start_merging(bed_events, store, stage_batch, checkpoint, pace)
 
 
 def read_ward_board(spark: SparkSession, output_root: str) -> DataFrame:
-    return _board_table(spark, output_root).read()
-
-
-def ward_board(ward_beds: DataFrame, bed_state: DataFrame, last_events: DataFrame) -> DataFrame:
-    """Count each ward's registered beds by their latest event, or else by their stored state."""
-    beds = flag_found(ward_beds, bed_state, ["bed_id"], "was_occupied")
-    is_occupied = F.coalesce("is_admission", "was_occupied")
-    return (
-        beds.join(last_events, "bed_id", "left")
-        .groupBy(WARD)
-        .agg(
-            F.count_if(is_occupied).alias("occupied_beds"),
-            F.count_if(~is_occupied).alias("free_beds"),
-            F.max("activity_time").alias("last_event_at"),
-        )
+    return board_store(spark, output_root).tables()["ward_board"].read()
+
+
+def board_store(spark: SparkSession, output_root: str) -> RunStore:
+    declared = {
+        "beds": RunTable(Table(spark, f"{output_root}/beds", BEDS), ["bed_id"]),
+        "ward_board": RunTable(Table(spark, f"{output_root}/ward_board", WARD_BOARD), WARD),
+    }
+    return RunStore(spark, output_root, declared)
+
+
+def _moved_beds(beds: DataFrame, batch: DataFrame) -> DataFrame:
+    """The next state of each bed that has a newer event, with its stored row as ``before``."""
+    before = F.struct("*").alias("before")
+    known = with_match(beds, batch, ["bed_id"]).select("bed_id", *WARD, before)
+    latest = latest_per_key(batch, ["bed_id"], EVENT_ORDER).join(known, "bed_id", "left")
+    return latest.where(F.struct(*EVENT_ORDER) > F.struct("before.activity_time", "before.seq"))
+
+
+def _counted(beds: DataFrame, sign: int = 1) -> DataFrame:
+    """What each registered bed adds to its ward's row."""
+    occupied = F.col("is_occupied").cast("long")
+    return with_keys(beds, WARD).select(
+        *WARD,
+        (sign * occupied).alias("occupied_beds"),
+        (sign * (1 - occupied)).alias("free_beds"),
+        F.col("activity_time").alias("last_event_at"),
     )
 
 
-def _board_table(spark: SparkSession, output_root: str) -> Table:
-    return Table(spark, f"{output_root}/ward_board", WARD_BOARD)
+def _added_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("occupied_beds", "free_beds"))
+    return counts.groupBy(WARD).agg(*sums, F.max("last_event_at").alias("last_event_at"))

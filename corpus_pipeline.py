@@ -5,6 +5,8 @@ snapshot, which holds ``labels.parquet``. All stages but the last return their i
 extra ones included. Every stage takes texts whole, a null text as empty, and an empty table too.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from wardflow.llm.packing import pack_documents
 from wardflow.llm.plans import language_classifier, quality_model, read_table
 from wardflow.llm.secret_scan import redact_secrets
 from wardflow.llm.simhash import drop_near_duplicates
+from wardflow.session import build_session
 from wardflow.sources.scratch import new_folder
 
 # Half of the tokens and no document twice, so that mixing does not undo the removal of copies.
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("snapshot", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.snapshot).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -47,7 +47,9 @@ def per_batch(
     arrow_type = to_arrow_type(spark_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array(function(texts), arrow_type)
+        values = pa.array(function(texts), arrow_type)
+        _return_memory()
+        return values
 
     return F.arrow_udf(apply, spark_type)(utf8(column))
 
@@ -58,7 +60,12 @@ def per_text(function: Callable[[bytes], Any], result_type: str, column: str = "
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     _prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        _return_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_rows(
@@ -123,6 +130,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _return_memory() -> None:
+    """Arrow's allocator would keep its peak for as long as the worker lives, even while idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def _prepare_workers(spark: SparkSession) -> None:
     """Keep Arrow batches of long texts small, and let local workers import this package.
 

@@ -31,6 +31,9 @@ from wardflow.sources.scratch import store
 # At eight bytes a term, the largest lexicon that is sent to the executors.
 MAX_BROADCAST_TERMS = 8_000_000
 
+# Fewer lexicon terms than this are too easily shared by unrelated texts.
+MIN_LEXICON_TERMS = 5
+
 _SEPARATOR = ":"
 
 
@@ -50,8 +53,9 @@ class Lexicon:
         """Add, under each given name, the fingerprint of a column of texts.
 
         It has one signature per subset, joined by colons, which is blank if the text has no term
-        there. A text without any lexicon term, such as an empty or null one, has a single signature
-        over all its distinct terms, so unrelated short texts do not become copies of each other.
+        there. In a text with too few lexicon terms all terms count, so that short texts or those of
+        a rare language do not become copies of each other. Texts without terms, null ones too,
+        share one fingerprint.
         """
         for name, column in text_columns.items():
             if self.shared:
@@ -151,9 +155,9 @@ def _signer(subsets: int, least_share: float) -> Callable[[np.ndarray, np.ndarra
     limits = (np.ceil(shares * 2**32).astype(np.uint64)[:, None] << 32) - 1
 
     def sign(terms: np.ndarray, in_band: np.ndarray) -> str:
-        if not in_band.any():
-            return xxh3_64_hexdigest(np.sort(terms).tobytes()) + _SEPARATOR * (subsets - 1)
-        terms = np.sort(terms[in_band])
+        if not len(terms):
+            return xxh3_64_hexdigest(b"") + _SEPARATOR * (subsets - 1)
+        terms = np.sort(terms[in_band] if np.count_nonzero(in_band) >= MIN_LEXICON_TERMS else terms)
         subset, member = np.divmod(np.flatnonzero(terms * salts <= limits), len(terms))
         members = terms[member].tobytes()
         bounds = (subset.searchsorted(np.arange(subsets + 1)) * terms.itemsize).tolist()

@@ -81,9 +81,8 @@ class Serving:
             return
         tables = self.gold.tables()
         folders = {name: tables[name].folders or [] for name in STAR_TABLES}
-        served = self.read(_SERVED_FOLDERS).first() if self._exists(_SERVED_FOLDERS) else None
         for name in STAR_TABLES:
-            self._register(f"stored_{name}", folders[name], served[name] if served else [])
+            self._register(f"stored_{name}", tables[name])
         lists = (f"split('{' '.join(folders[name])}', ' ') AS {name}" for name in STAR_TABLES)
         self._define_view(_SERVED_FOLDERS, f"SELECT {', '.join(lists)}")
 
@@ -123,10 +122,10 @@ class Serving:
             return table.merge_query(f"(SELECT * {stored} = 1)", f"(SELECT * {stored} > 1)")
         return f"SELECT {', '.join(table.layout.schema.names)} {stored} > 0"
 
-    def _register(self, name: str, folders: list[str], still_served: list[str]) -> None:
-        """Make ``folders`` partitions of a table, and forget those that are no longer served.
+    def _register(self, name: str, stored: RunTable) -> None:
+        """Make the folders of ``stored`` partitions, and forget those of runs since deleted.
 
-        The table is external, so forgetting a partition leaves its files where they are.
+        Superseded partitions stay until then, because an older statement may still need them.
         """
 
         def partitions(names: set[str]) -> list[str]:
@@ -135,9 +134,10 @@ class Serving:
 
         table = self._name(name)
         known = {folder for (folder,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        if added := partitions({*folders} - known):
+        if added := partitions({*(stored.folders or ())} - known):
             self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
-        if dropped := partitions(known - {*folders, *still_served}):
+        runs = set(files.children(self.spark, stored.layout.path))
+        if dropped := partitions({folder for folder in known if folder.split("/")[0] not in runs}):
             self.spark.sql(f"ALTER TABLE {table} DROP {', '.join(dropped)}")
 
     def _define_view(self, name: str, query: str) -> None:

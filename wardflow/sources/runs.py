@@ -139,7 +139,7 @@ class RunStore:
         last = self._latest_record()
         number = last["number"] + 1
         run = f"run={number:010}-{uuid.uuid4().hex[:8]}"
-        work = f"{self.root}/work/{run}"
+        work = f"{self._work}/{run}"
         folders = {name: kept for name, kept in last["folders"].items() if name not in afresh}
         tables = self._tables(folders)
 
@@ -175,6 +175,8 @@ class RunStore:
         kept = [self._record(name) for name in names[-keep:]]
         unfinished_from = f"run={kept[-1]['number'] + 1 if kept else 0:010}"
         paths = [f"{self._records}/{name}" for name in names[:-keep]]
+        abandoned = (run for run in files.children(self.spark, self._work) if run < unfinished_from)
+        paths += [f"{self._work}/{run}" for run in abandoned]
         for name, table in self.declared.items():
             needed = {folder for record in kept for folder in record["folders"].get(name, ())}
             needed_runs = {folder.partition("/")[0] for folder in needed}
@@ -190,6 +192,10 @@ class RunStore:
     def _records(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def _work(self) -> str:
+        return f"{self.root}/work"
+
     def _tables(self, folders: Mapping[str, Sequence[str]]) -> dict[str, RunTable]:
         declared = self.declared.items()
         return {name: replace(table, folders=folders.get(name)) for name, table in declared}

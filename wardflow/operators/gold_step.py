@@ -78,8 +78,8 @@ def _next_patients(
         return lookup(rows, latest.select("patient_id"), ["patient_id"], "left_semi")
 
     def versions() -> DataFrame:
-        current = of_batch(dimensions.current_rows(state["dim_patient"]))
-        changes = stage("patient_changes", dimensions.detect_changes(latest, current))
+        current = stage("current_versions", of_batch(dimensions.current_rows(state["dim_patient"])))
+        changes = dimensions.detect_changes(latest, current)
         expiring = lookup(current, changes.select("patient_id"), ["patient_id"], "left_semi")
         changed = stage("dim_patient", dimensions.scd2_patient(expiring, changes, run_time))
         return upsert(current, changed, ["surrogate_key"])

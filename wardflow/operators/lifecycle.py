@@ -16,7 +16,7 @@ from wardflow.functions.times import stay_hours
 from wardflow.operators.keyed import earliest_per_key, flag_found, lookup, with_keys, without_match
 from wardflow.operators.temporal import asof_join
 from wardflow.schemas import BED_STATE, OPEN_SESSIONS, PATIENT_BED
-from wardflow.sources.scratch import Stage, checkpoint_stage
+from wardflow.sources.scratch import Stage, checkpoint_stage, materialize
 
 _ADMISSION_ORDER = ["admission_time", "seq"]
 
@@ -82,6 +82,7 @@ def valid_admissions(admissions: DataFrame, sessions: DataFrame, beds: DataFrame
 
 def admission_decisions(admissions: DataFrame, sessions: DataFrame, beds: DataFrame) -> DataFrame:
     """Every distinct admission with its ``outcome``: the check it failed, or ``accepted``."""
+    admissions = materialize(admissions)
     unique = dedup_admissions(admissions)
     survivors = {"duplicate": unique, **_survivors_of_each_check(unique, sessions, beds)}
     stages = [

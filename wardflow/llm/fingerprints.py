@@ -35,6 +35,7 @@ MAX_BROADCAST_TERMS = 8_000_000
 MIN_LEXICON_TERMS = 5
 
 _SEPARATOR = ":"
+_TRIALS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -146,10 +147,7 @@ def _is_among(hashes: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
 
 
 def _signer(subsets: int, least_share: float) -> Callable[[np.ndarray, np.ndarray], str]:
-    """A function from a text's term hashes, and which of them are in the band, to its fingerprint.
-
-    A term is in a subset if its hash times the subset's salt is within the subset's limit.
-    """
+    """A function from a text's term hashes, and which are in the band, to its fingerprint."""
     shares = np.geomspace(1, least_share, subsets)
     salts = scramble(np.arange(1, subsets + 1, dtype=np.uint64))[:, None] | 1
     limits = (np.ceil(shares * 2**32).astype(np.uint64)[:, None] << 32) - 1
@@ -158,11 +156,18 @@ def _signer(subsets: int, least_share: float) -> Callable[[np.ndarray, np.ndarra
         if not len(terms):
             return xxh3_64_hexdigest(b"") + _SEPARATOR * (subsets - 1)
         terms = np.sort(terms[in_band] if np.count_nonzero(in_band) >= MIN_LEXICON_TERMS else terms)
-        subset, member = np.divmod(np.flatnonzero(terms * salts <= limits), len(terms))
-        members = terms[member].tobytes()
-        bounds = (subset.searchsorted(np.arange(subsets + 1)) * terms.itemsize).tolist()
-        return _SEPARATOR.join(
-            [xxh3_64_hexdigest(members[a:b]) if b > a else "" for a, b in pairwise(bounds)]
-        )
+        step = max(1, _TRIALS_AT_ONCE // len(terms))
+        groups = (slice(start, start + step) for start in range(0, subsets, step))
+        return _SEPARATOR.join(_signatures(terms, salts[group], limits[group]) for group in groups)
 
     return sign
+
+
+def _signatures(terms: np.ndarray, salts: np.ndarray, limits: np.ndarray) -> str:
+    """A term is in a subset if its hash times the subset's salt is within the subset's limit."""
+    subset, member = np.divmod(np.flatnonzero(terms * salts <= limits), len(terms))
+    members = terms[member].tobytes()
+    bounds = (subset.searchsorted(np.arange(len(salts) + 1)) * terms.itemsize).tolist()
+    return _SEPARATOR.join(
+        [xxh3_64_hexdigest(members[a:b]) if b > a else "" for a, b in pairwise(bounds)]
+    )

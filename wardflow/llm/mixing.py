@@ -60,23 +60,41 @@ class Recipe:
 class Mixture:
     """Fitted rates. Where ``expected`` misses ``targets``, the rate limits allow nothing closer.
 
-    ``rates`` has a row per input row: ``doc_id``, ``content`` (a hash of the text), ``n_tokens``,
-    ``posterior``, ``rate`` and ``copies``, the rate rounded up or down at random without bias.
+    ``members`` has a row per input row: ``doc_id``, ``content`` (a hash of the text), ``n_tokens``
+    and ``posterior``. ``misses`` holds each step's relative miss of each domain.
     """
 
-    domains: list[str]
+    classifier: DomainClassifier
+    recipe: Recipe
+    members: DataFrame
+    misses: list[list[float]]
     targets: np.ndarray
     expected: np.ndarray
     converged: bool
-    rates: DataFrame
+
+    @property
+    def domains(self) -> list[str]:
+        return self.classifier.domains
+
+    @property
+    def rates(self) -> DataFrame:
+        """``members`` with ``rate`` and ``copies``: the rate, rounded at random without bias."""
+        return self._decided(self.members)
 
     def draw(self, docs: DataFrame) -> DataFrame:
-        """Each of the fitted rows ``copies`` times, with all its columns."""
-        key = F.struct("doc_id", "content").alias("key")
-        decisions = self.rates.where(F.col("copies") > 0).select(key, "copies")
-        rows = docs.select(F.struct("doc_id", _content()).alias("key"), F.struct("*").alias("row"))
-        drawn = rows.join(store(decisions.distinct()), "key")
-        return drawn.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        """Each row ``copies`` times, with all its columns.
+
+        The rows are classified again, which costs less than shuffling their texts to the rates.
+        """
+        members = _members(docs, self.classifier, F.struct("*").alias("row"))
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        return self._decided(members).select("row", copies).select("row.*")
+
+    def _decided(self, members: DataFrame) -> DataFrame:
+        draw = F.xxhash64("doc_id", "content", F.lit(self.recipe.seed))
+        rates = members.withColumn("rate", _rate_after(self.misses, self.recipe))
+        chance = F.shiftrightunsigned(draw, 11) / 2**53
+        return rates.withColumn("copies", F.floor(F.col("rate") + chance))
 
 
 def fit_mixture(
@@ -92,8 +110,7 @@ def fit_mixture(
     Repeated rows each count, and get the same rate and copies; a null id is an id like any other.
     Texts without tokens do not affect the fit and take the rate of an average document.
     """
-    classified = docs.select("doc_id", _content(), classifier.membership().alias("membership"))
-    members = store(classified.select("doc_id", "content", "membership.*"))
+    members = store(_members(docs, classifier))
 
     def expected_tokens(rate: Column) -> np.ndarray:
         drawn = members.select("posterior", (rate * F.col("n_tokens")).alias("tokens"))
@@ -109,11 +126,13 @@ def fit_mixture(
         misses.append(((expected - targets) / available.clip(1e-9)).round(8).tolist())
         before, expected = expected, expected_tokens(_rate_after(misses, recipe))
         converged = bool(np.abs(expected - before).max() <= tolerance * available.sum())
+    return Mixture(classifier, recipe, members, misses, targets, expected, converged)
 
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", "content", F.lit(recipe.seed)), 11) / 2**53
-    rates = members.withColumn("rate", _rate_after(misses, recipe))
-    rates = rates.withColumn("copies", F.floor(F.col("rate") + chance))
-    return Mixture(classifier.domains, targets, expected, converged, rates)
+
+def _members(docs: DataFrame, classifier: DomainClassifier, *others: Column) -> DataFrame:
+    content = F.xxhash64(whole_text()).alias("content")
+    classified = docs.select("doc_id", content, *others, classifier.membership().alias("member"))
+    return classified.select("*", "member.*").drop("member")
 
 
 def _rate_after(misses: list[list[float]], recipe: Recipe) -> Column:
@@ -123,7 +142,3 @@ def _rate_after(misses: list[list[float]], recipe: Recipe) -> Column:
 
     start = F.lit(float(min(recipe.budget, recipe.max_rate)))
     return F.aggregate(constant(misses, "array<array<double>>"), start, descend)
-
-
-def _content() -> Column:
-    return F.xxhash64(whole_text()).alias("content")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.corpus import map_rows, utf8
 from wardflow.llm.range_files import MemberReader, MemberWriter, folder_uri
 from wardflow.operators.keyed import lookup
+from wardflow.sources.scratch import release, store
 
 CAPTURES = "page_id long, url string, date string, file string, offset long, length long"
 RECORDS = """page_id long, url string, record_type string, refers_to long, payload_bytes long,
@@ -55,17 +56,8 @@ def write_archives(
         utf8("html").alias("payload"),
         F.unhex(F.sha2(utf8("html"), 256)).alias("content"),
     )
-    originals = (
-        payloads.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    is_revisit = F.col("page_id") < F.col("original.page_id")
-    planned = lookup(payloads, originals, ["content"]).select(
-        "page_id", "url", "payload", F.when(is_revisit, F.col("original")).alias("original")
-    )
+    revisits = _revisits(payloads.where(F.length("payload") >= min_revisit_bytes))
+    planned = lookup(payloads, revisits, ["page_id", "content"]).drop("content")
     write = partial(
         _write_files,
         uri=folder_uri(spark, f"{folder}/archives"),
@@ -96,6 +88,20 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     return map_rows(in_file_order, read, RECORDS, rows_per_batch=64)
 
 
+def _revisits(payloads: DataFrame) -> DataFrame:
+    """The ``page_id`` and ``content`` of each revisit, with the ``original`` that it refers to.
+
+    Only ids and digests meet by content. Copies of one payload would compress so well that Spark
+    would not notice how many of them a task had been dealt.
+    """
+    pages = store(payloads.drop("payload"))
+    originals = pages.groupBy("content").agg(F.max(F.struct("page_id", "url")).alias("original"))
+    found = lookup(pages.drop("url"), originals, ["content"])
+    revisits = store(found.where(F.col("page_id") < F.col("original.page_id")).distinct())
+    release(pages)
+    return revisits
+
+
 def _write_files(pages: Iterator[dict], uri: str, date: str, file_bytes: int) -> Iterator[dict]:
     for first in pages:
         with MemberWriter(uri, ".warc.gz") as writer:

@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from wardflow.llm.corpus import Batches, identified, map_batches, map_rows, utf8
+from wardflow.llm.word_runs import WordRuns
 from wardflow.sources.scratch import store
 
 _RESULT = """doc_id long, text string, n_words long, n_removed long,
@@ -76,9 +76,9 @@ def _shared_anchors(texts: DataFrame, length: int, cover: DifferenceCover) -> Da
     def hash_anchors(batches: Batches) -> Batches:
         for batch in batches:
             runs = []
-            for words in map(bytes.split, batch["text"].to_pylist()):
+            for words in map(WordRuns, batch["text"].to_pylist()):
                 starts = cover.positions_below(len(words) - length + 1)
-                runs.append((starts, _hash_runs(words, starts, length, xxh3_64_digest)))
+                runs.append((starts, b"".join(words.digests(starts, length, xxh3_64_digest))))
             yield _occurrences(batch["doc_id"], runs, ["hash"])
 
     anchors = map_batches(texts, hash_anchors, "hash long, doc_id long, start int, repeat boolean")
@@ -95,9 +95,9 @@ def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFram
         for batch in batches:
             runs = []
             for text, anchors in zip(batch["text"].to_pylist(), batch["starts"]):
-                words, first_starts = text.split(), anchors.values.to_numpy() - (period - 1)
+                words, first_starts = WordRuns(text), anchors.values.to_numpy() - (period - 1)
                 starts = np.flatnonzero(_covered(first_starts, period, len(words) - window + 1))
-                runs.append((starts, _hash_runs(words, starts, window, xxh3_128_digest)))
+                runs.append((starts, b"".join(words.digests(starts, window, xxh3_128_digest))))
             yield _occurrences(batch["doc_id"], runs, ["high", "low"])
 
     schema = "high long, low long, doc_id long, start int, repeat boolean"
@@ -107,14 +107,6 @@ def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFram
     return repeated.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
 
-def _hash_runs(words: list[bytes], starts: np.ndarray, length: int, digest) -> bytes:
-    """The concatenated digests of the ``length`` words from each of ``starts``."""
-    line = b" ".join(words)
-    offsets = np.concatenate([[0], np.fromiter(map(len, words), np.int64, len(words)) + 1]).cumsum()
-    spans = zip(offsets[starts].tolist(), (offsets[starts + length] - 1).tolist())
-    return b"".join([digest(line[start:end]) for start, end in spans])
-
-
 def _occurrences(
     doc_ids: pa.Array, runs: list[tuple[np.ndarray, bytes]], hash_columns: list[str]
 ) -> pa.RecordBatch:
@@ -151,17 +143,17 @@ def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
 
 def _cut(documents: Iterator[dict], window: int) -> Iterator[dict]:
     for document in documents:
-        kept = words = document["text"].split()
-        edges = []
+        words, edges = WordRuns(document["text"]), []
         if document["starts"]:
             removed = _covered(np.array(document["starts"]), window, len(words))
-            kept = list(compress(words, (~removed).tolist()))
             edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
+        gaps = zip([0, *edges[1::2]], [*edges[::2], len(words)])
+        kept = [words.run(start, end) for start, end in gaps if start < end]
         yield {
             "doc_id": document["doc_id"],
             "text": b" ".join(kept).decode(errors="replace"),
             "n_words": len(words),
-            "n_removed": len(words) - len(kept),
+            "n_removed": sum(edges[1::2]) - sum(edges[::2]),
             "removed": list(zip(edges[::2], edges[1::2])),
         }
 

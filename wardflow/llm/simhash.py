@@ -12,16 +12,17 @@ et al., "Detecting Near-Duplicates for Web Crawling", 2007). A zone holds the fi
 agree on some bits of one such choice of bands. Linked ones always share a zone, so no link is lost.
 """
 
-from itertools import combinations, repeat
+from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from wardflow.llm.corpus import Batches, identified, map_batches, per_text
+from wardflow.llm.word_runs import WordRuns
 from wardflow.operators.components import connected_components
 from wardflow.operators.keyed import lookup
 from wardflow.sources.scratch import store
@@ -40,13 +41,18 @@ def simhash(column: str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
     Words are split at ASCII white space with A-Z in lower case. A text with too few words is one
     shingle, and one without words, or null, has fingerprint 0.
     """
+    if shingle_words < 1:
+        raise ValueError("a shingle must have at least one word")
 
     def fingerprint(text: bytes) -> int:
-        words = text.lower().split()
-        shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
-        return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+        if not (words := WordRuns(text.lower())):
+            return 0
+        length = min(shingle_words, len(words))
+        starts, votes = np.arange(len(words) - length + 1), np.zeros(_BITS, np.int64)
+        for hashes in words.digests(starts, length, xxh64_digest, _SEED):
+            bits = np.unpackbits(np.frombuffer(hashes, np.uint8))
+            votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
+        return int.from_bytes(np.packbits(votes > len(starts) // 2).tobytes(), signed=True)
 
     return per_text(fingerprint, "long", column)
 

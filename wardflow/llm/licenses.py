@@ -15,6 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from wardflow.llm.corpus import per_text
+from wardflow.llm.word_runs import single_spaced
 from wardflow.llm.words import FOLD
 
 
@@ -100,13 +101,13 @@ class _Scanner:
         ]
 
     def scan(self, text: bytes) -> dict:
-        words = text.translate(FOLD).split()
-        line = b" ".join([b"", *words, b""]).decode(errors="replace")
+        line = (b" %b " % single_spaced(text.translate(FOLD))).decode(errors="replace")
+        n_words = 0 if line == "  " else line.count(" ") - 1
         candidates = {
             (number, last - reach) for last, uses in self.seeds.iter(line) for number, reach in uses
         }
         found = {match for candidate in candidates if (match := self._verify(line, *candidate))}
-        return {"n_words": len(words), "matches": self._report(text, line, found) if found else []}
+        return {"n_words": n_words, "matches": self._report(text, line, found) if found else []}
 
     def _verify(self, line: str, number: int, start: int) -> tuple[int, int, int, int] | None:
         """The closest match of a notice that would begin at about ``start``."""
@@ -137,6 +138,6 @@ class _Scanner:
 
 def _word_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the runs of code points other than the space."""
-    in_word = np.frombuffer(text.encode("utf-32-le"), "<u4") != ord(" ")
+    in_word = np.frombuffer(text.encode("ascii", errors="replace"), np.uint8) != ord(" ")
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
     return edges[::2], edges[1::2]

@@ -1,6 +1,9 @@
 """Soft domain membership, and the rates that meet target weights."""
 
+import json
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +96,8 @@ def test_the_small_languages_of_the_sample_documents_gain(spark):
     mixed = plans.domain_mixing(spark, data_dir).toPandas().merge(languages)
     assert len(mixed) == len(languages) and (mixed.domain == mixed.lang).mean() > 0.95
     assert list(mixed.expected_tokens) == pytest.approx(list(mixed.target_tokens), rel=1e-3)
+    totals = (mixed.rate * mixed.n_tokens) @ pd.DataFrame(map(json.loads, mixed.posteriors))
+    assert dict(totals) == pytest.approx(dict(zip(mixed.domain, mixed.target_tokens)), rel=1e-3)
     rates = mixed.groupby("domain").rate.mean()
     assert rates.pop("en") < 1 < rates.min()
 

@@ -129,6 +129,7 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how often to draw it so that small languages gain on large ones.
 
     ``domain`` is its likeliest language; the token totals are that language's, over the corpus.
+    ``posteriors`` is a JSON object of its share in every language, from which those totals follow.
     """
     docs = read_table(spark, data_dir, "documents")
     mixture = fit_mixture(docs, language_classifier(docs, read_table(spark, data_dir, "labels")))
@@ -137,6 +138,7 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_domain(values: list, data_type: str) -> Column:
         return constant(values, f"array<{data_type}>")[likeliest]
 
+    shares = F.map_from_arrays(constant(mixture.domains, "array<string>"), "posterior")
     return mixture.rates.select(
         "doc_id",
         "n_tokens",
@@ -146,6 +148,7 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
         "copies",
         of_domain(mixture.targets.round(2).tolist(), "double").alias("target_tokens"),
         of_domain(mixture.expected.round(2).tolist(), "double").alias("expected_tokens"),
+        F.to_json(shares).alias("posteriors"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import ODD_TEXTS, Writer, documents, words_of
-from tests.support import frame, rows_of, sample_snapshot
+from tests.support import final_plan, frame, rows_of, sample_snapshot, settings
 from wardflow.llm import plans
 from wardflow.llm.simhash import drop_near_duplicates, spanning_links, tile_pairs, zone_masks
 
@@ -97,3 +97,18 @@ def test_one_row_of_each_group_stays_however_large_the_group(spark):
     rows += [(3, other, "twice")] * 2 + [(None, writer.prose(50), "no id"), (1, None, None)]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string, note string", rows))
     assert rows_of(kept) == [(1, None, None), (3, other, "twice"), rows[0]]
+
+
+def test_a_few_copies_are_dropped_without_shuffling_any_text(spark):
+    docs = frame(spark, "doc_id long, text string", enumerate(["a b", "A b", "c d"]))
+    kept = drop_near_duplicates(docs)
+    assert "Exchange hashpartitioning" not in final_plan(kept)
+    assert rows_of(kept) == [(0, "a b"), (2, "c d")]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_same_rows_stay_whether_or_not_the_ids_are_broadcast(spark, broadcast_limit):
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "a"), (3, "b"), (3, "c"), (4, "b"), (5, None)]
+    docs = frame(spark, "doc_id long, text string", [*rows, (6, ""), (None, "d")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(drop_near_duplicates(docs)) == [(1, "a"), (3, "c"), (5, None)]

@@ -24,7 +24,7 @@ from xxhash import xxh64_digest
 from wardflow.llm.corpus import Batches, identified, map_batches, per_text
 from wardflow.llm.word_runs import WordRuns
 from wardflow.operators.components import connected_components
-from wardflow.operators.keyed import lookup
+from wardflow.operators.keyed import lookup, with_keys
 from wardflow.sources.scratch import store
 
 SHINGLE_WORDS = 4
@@ -83,12 +83,19 @@ def drop_near_duplicates(
     """The row with the least ``doc_id`` of each group, with all its columns.
 
     Rows without an id are left out. Of rows that share an id one stays, with the greatest text.
+
+    The texts meet only the ids that go or are repeated. Stored, that list has a measured size, and
+    while Spark finds it small enough to broadcast, the other rows are not shuffled at all.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    once = rows.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
-    return once.join(firsts, "doc_id", "left_semi").select("row.*")
+    per_id = near_duplicate_groups(docs, shingle_words, radius).groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
+        F.count("*").alias("rows"),
+    )
+    exceptions = store(per_id.where(~F.col("stays") | (F.col("rows") > 1)).drop("rows"))
+    rows = with_keys(docs, ["doc_id"]).select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.join(store(exceptions.where("stays")), "doc_id", "left_semi")
+    once = repeated.groupBy("doc_id").agg(F.max_by("row", F.struct("row.text")).alias("row"))
+    return rows.join(exceptions, "doc_id", "left_anti").unionByName(once).select("row.*")
 
 
 def spanning_links(

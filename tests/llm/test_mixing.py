@@ -1,6 +1,7 @@
 """Soft domain membership, and the rates that meet target weights."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -61,19 +62,31 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, classifier):
 def test_rates_are_those_of_the_same_descent_on_one_machine(docs, classifier):
     mixture = fit_mixture(docs, classifier, Recipe(EVEN, max_rate=2), max_steps=3, tolerance=0)
     tokens, posteriors, found, _ = as_arrays(mixture)
-    rates = np.ones(len(tokens))
+    rates, length, sizes = np.ones(len(tokens)), 1.0, tokens.sum(axis=0)
     for _ in range(3):
-        misses = (rates @ tokens - mixture.targets) / tokens.sum(axis=0)
-        rates = (rates - posteriors @ misses).clip(0, 2)
+        misses = (rates @ tokens - mixture.targets) / sizes
+        change = (rates - length * posteriors @ misses).clip(0, 2) - rates
+        curvature = ((change @ tokens) ** 2 / sizes).sum()
+        rates, length = rates + change, round(change**2 @ tokens.sum(axis=1) / curvature, 2)
     assert found == pytest.approx(rates, abs=1e-6)
 
 
+def test_domains_that_overlap_widely_meet_their_targets_too(docs, classifier):
+    vague = replace(classifier, log_likelihoods=classifier.log_likelihoods / 60)
+    recipe = Recipe({"de": 22, "en": 68, "es": 10}, budget=0.5)
+    mixture = fit_mixture(docs, vague, recipe)
+    tokens, posteriors, rates, _ = as_arrays(mixture)
+    assert posteriors.max() < 0.9 and mixture.converged
+    assert rates @ tokens == pytest.approx(mixture.targets, rel=1e-3)
+    assert not fit_mixture(docs, vague, recipe, max_steps=1).converged
+
+
 def test_a_target_beyond_the_rate_limit_is_missed_openly(docs, classifier):
     mixture = fit_mixture(docs, classifier, Recipe({"es": 1.0, "absent": 5.0}, max_rate=2))
     tokens, _, rates, _ = as_arrays(mixture)
     assert rates[540:600] == pytest.approx(2) and rates[:540].max() < 0.01
     assert mixture.expected[2] == pytest.approx(2 * tokens[:, 2].sum(), rel=0.01)
-    assert mixture.targets[2] == pytest.approx(tokens.sum())
+    assert mixture.converged and mixture.targets[2] == pytest.approx(tokens.sum())
 
 
 def test_each_row_is_drawn_as_often_as_decided_even_if_repeated(docs, classifier):

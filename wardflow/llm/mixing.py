@@ -3,26 +3,36 @@
 A document with t tokens, posterior p and rate r is expected to add r * t * p[d] tokens to domain
 d. The rates minimize the squared misses of the domains' targets, each divided by the domain's
 size, by projected gradient descent within [0, max_rate]. Measured per token, that gradient changes
-by at most 1 per unit of rate, so steps of length 1 converge and need no tuning.
+by at most 1 per unit of rate, so a step of length 1 is always safe. Where domains overlap it is far
+too short, so each step takes its length from the curvature along the one before (Birgin, Martínez
+and Raydan, "Nonmonotone Spectral Projected Gradient Methods on Convex Sets", 2000).
 
 Each step is one aggregation over all documents. A document's gradient is its posterior times the
-domains' relative misses, so its rate can be replayed from the misses so far: no rate is stored
-between steps, and only a number per domain ever leaves the executors.
+domains' relative misses, so its rate can be replayed from the steps so far: no rate is stored
+between steps, and only a number per domain and two more ever leave the executors.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import whole_text
+from wardflow.llm.corpus import Batches, map_batches, whole_text
 from wardflow.llm.domains import DomainClassifier
 from wardflow.llm.expressions import constant, total
 from wardflow.sources.scratch import store
 
+# A step may raise the loss, but not above the worst of so many steps before it.
+_STEPS_REMEMBERED = 10
+_MAX_STEP_LENGTH = 10_000.0
+
+# Targets out of reach are given up once no rates can lower the loss by more than this share.
+_LOSS_SLACK = 1e-3
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -44,6 +54,11 @@ class Recipe:
         if not all(math.isfinite(amount) and amount >= 0 for amount in amounts):
             raise ValueError("a recipe's numbers must be finite and not negative")
 
+    @property
+    def even_rate(self) -> float:
+        """The rate of every document before the descent."""
+        return float(min(self.budget, self.max_rate))
+
     def targets(self, domains: Sequence[str], available: np.ndarray) -> np.ndarray:
         """The tokens wanted of each domain."""
         if self.weights is None:
@@ -58,16 +73,16 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. Where ``expected`` misses ``targets``, the rate limits allow nothing closer.
+    """Fitted rates. If ``converged``, ``expected`` is as close to ``targets`` as the limits allow.
 
     ``members`` has a row per input row: ``doc_id``, ``content`` (a hash of the text), ``n_tokens``
-    and ``posterior``. ``misses`` holds each step's relative miss of each domain.
+    and ``posterior``. Each of ``steps`` is the domains' relative misses times that step's length.
     """
 
     classifier: DomainClassifier
     recipe: Recipe
     members: DataFrame
-    misses: list[list[float]]
+    steps: list[list[float]]
     targets: np.ndarray
     expected: np.ndarray
     converged: bool
@@ -92,7 +107,7 @@ class Mixture:
 
     def _decided(self, members: DataFrame) -> DataFrame:
         draw = F.xxhash64("doc_id", "content", F.lit(self.recipe.seed))
-        rates = members.withColumn("rate", _rate_after(self.misses, self.recipe))
+        rates = members.withColumn("rate", _rate_after(self.steps, self.recipe))
         chance = F.shiftrightunsigned(draw, 11) / 2**53
         return rates.withColumn("copies", F.floor(F.col("rate") + chance))
 
@@ -101,32 +116,53 @@ def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
     recipe: Recipe = Recipe(),
-    max_steps: int = 50,
+    max_steps: int = 100,
     tolerance: float = 1e-4,
 ) -> Mixture:
     """Fit a rate for every row of ``docs``.
 
-    The descent has converged once a step moves no domain by over ``tolerance`` of all tokens.
+    The descent has converged once each domain is within ``tolerance`` of its size from its target,
+    or a lower bound on the loss proves that the rate limits allow nothing closer. If ``max_steps``
+    run out first, the best rates so far are returned as not converged.
+
     Repeated rows each count, and get the same rate and copies; a null id is an id like any other.
     Texts without tokens do not affect the fit and take the rate of an average document.
     """
     members = store(_members(docs, classifier))
+    available = _token_sums(members, lambda posteriors: posteriors, len(classifier.domains))
+    targets, sizes = recipe.targets(classifier.domains, available), available.clip(1e-9)
+
+    def loss_of(misses: np.ndarray) -> float:
+        return float((misses**2 / sizes).sum() / 2)
 
-    def expected_tokens(rate: Column) -> np.ndarray:
-        drawn = members.select("posterior", (rate * F.col("n_tokens")).alias("tokens"))
-        parts = drawn.select("tokens", F.posexplode("posterior").alias("domain", "share"))
-        sums = dict(parts.groupBy("domain").agg(F.sum(F.col("tokens") * F.col("share"))).collect())
-        return np.array([sums.get(domain, 0.0) for domain in range(len(classifier.domains))])
+    def is_close(expected: np.ndarray) -> bool:
+        on_target = bool((np.abs(expected - targets) <= tolerance * sizes).all())
+        return on_target or least_loss >= (1 - _LOSS_SLACK) * loss_of(expected - targets)
 
-    available = expected_tokens(F.lit(1.0))
-    targets = recipe.targets(classifier.domains, available)
-    expected, misses, converged = available * min(recipe.budget, recipe.max_rate), [], False
-    while not converged and len(misses) < max_steps:
+    path, steps = [available * recipe.even_rate], []
+    length, least_loss = 1.0, 0.0
+    for _ in range(max_steps):
+        if is_close(path[-1]):
+            break
         # Rounding hides the order in which the executors' sums were added up.
-        misses.append(((expected - targets) / available.clip(1e-9)).round(8).tolist())
-        before, expected = expected, expected_tokens(_rate_after(misses, recipe))
-        converged = bool(np.abs(expected - before).max() <= tolerance * available.sum())
-    return Mixture(classifier, recipe, members, misses, targets, expected, converged)
+        miss = ((path[-1] - targets) / sizes).round(8)
+        step = (length * miss).tolist()
+        reached, moved, downhill = _try_step(members, steps, step, recipe)
+        # By duality, every vector of misses gives a loss that no rates can beat.
+        bound = recipe.max_rate * downhill / length - miss @ (targets + sizes * miss / 2)
+        least_loss = max(least_loss, float(bound))
+        worst = max(loss_of(expected - targets) for expected in path[-_STEPS_REMEMBERED:])
+        if length > 1 and loss_of(reached - targets) >= worst:
+            length = max(length / 4, 1.0)
+            continue
+        curvature = 2 * loss_of(reached - path[-1])
+        length = float(np.clip(moved / (curvature or 1), 1, _MAX_STEP_LENGTH).round(2))
+        path.append(reached)
+        steps.append(step)
+
+    best = int(np.argmin([loss_of(expected - targets) for expected in path]))
+    converged = is_close(path[best]) or is_close(path[-1])
+    return Mixture(classifier, recipe, members, steps[:best], targets, path[best], converged)
 
 
 def _members(docs: DataFrame, classifier: DomainClassifier, *others: Column) -> DataFrame:
@@ -135,10 +171,46 @@ def _members(docs: DataFrame, classifier: DomainClassifier, *others: Column) ->
     return classified.select("*", "member.*").drop("member")
 
 
-def _rate_after(misses: list[list[float]], recipe: Recipe) -> Column:
-    def descend(rate: Column, miss: Column) -> Column:
-        gradient = total(F.zip_with("posterior", miss, lambda share, m: share * m), "double")
+def _try_step(
+    members: DataFrame, steps: list[list[float]], step: list[float], recipe: Recipe
+) -> tuple[np.ndarray, float, float]:
+    """Take ``step`` after ``steps``, and sum three things over all tokens.
+
+    They are what each domain then draws, the squared change of rate, and the gradient below zero.
+    """
+
+    def measure(posteriors: np.ndarray) -> np.ndarray:
+        rates = np.full(len(posteriors), recipe.even_rate)
+        for taken in [*steps, step]:
+            gradients = np.einsum("ij,j->i", posteriors, taken)
+            before, rates = rates, (rates - gradients).clip(0, recipe.max_rate)
+        drawn = posteriors * rates[:, None]
+        return np.column_stack([drawn, (rates - before) ** 2, gradients.clip(max=0)])
+
+    sums = _token_sums(members, measure, len(step) + 2)
+    return sums[:-2], sums[-2], sums[-1]
+
+
+def _token_sums(
+    members: DataFrame, measure: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """The ``size`` values that ``measure`` makes of each row of posteriors, summed over tokens."""
+
+    def add_up(batches: Batches) -> Batches:
+        sums = np.zeros(size)
+        for batch in filter(len, batches):
+            posteriors = batch["posterior"].flatten().to_numpy().reshape(len(batch), -1)
+            sums += np.einsum("i,ij->j", batch["n_tokens"].to_numpy(), measure(posteriors))
+        yield pa.record_batch({"place": np.arange(size), "sum": sums})
+
+    parts = map_batches(members.select("n_tokens", "posterior"), add_up, "place long, sum double")
+    totals = dict(parts.groupBy("place").sum("sum").collect())
+    return np.array([totals.get(place, 0.0) for place in range(size)])
+
+
+def _rate_after(steps: list[list[float]], recipe: Recipe) -> Column:
+    def descend(rate: Column, step: Column) -> Column:
+        gradient = total(F.zip_with("posterior", step, lambda share, m: share * m), "double")
         return F.least(F.greatest(rate - gradient, F.lit(0.0)), F.lit(float(recipe.max_rate)))
 
-    start = F.lit(float(min(recipe.budget, recipe.max_rate)))
-    return F.aggregate(constant(misses, "array<array<double>>"), start, descend)
+    return F.aggregate(constant(steps, "array<array<double>>"), F.lit(recipe.even_rate), descend)

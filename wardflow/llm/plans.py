@@ -18,11 +18,24 @@ from wardflow.llm.quality_rules import quality_report
 from wardflow.llm.secret_scan import CORE_RULES, find_secrets
 from wardflow.llm.simhash import near_duplicate_groups
 from wardflow.llm.substrings import remove_repeated_passages
+from wardflow.sources import files
 from wardflow.sources.scratch import new_folder
 
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """All rows of a table, in a form that every core can work on.
+
+    Spark cannot split a row group. So a lone file that may well be just one is first dealt out
+    over several tasks, since processing text costs far more than shuffling it.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    size = sum(files.sizes(spark, path).values()) if files.is_file(spark, path) else 0
+    tasks = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
 
 
 def is_held_out() -> Column:

@@ -81,7 +81,9 @@ def fit_word_vectors(
     """
     counts = count_terms(docs, _count_words_and_shapes)
     commonest = counts.orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    vocabulary = [_UNKNOWN, *sorted(bytes(row["term"]) for row in commonest.collect())]
+    # Collecting an ordered limit directly would fetch that many candidates from every partition.
+    (terms,) = commonest.agg(F.collect_list("term")).first()
+    vocabulary = [_UNKNOWN, *sorted(map(bytes, terms))]
 
     sums = _context_sums(docs, vocabulary, dimensions, reach)
     # Every word has much the same commonest neighbours; what tells words apart is the rest.

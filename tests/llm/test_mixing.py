@@ -89,6 +89,25 @@ def test_a_target_beyond_the_rate_limit_is_missed_openly(docs, classifier):
     assert mixture.converged and mixture.targets[2] == pytest.approx(tokens.sum())
 
 
+def test_a_filled_budget_grows_until_the_scarcest_domain_is_nearly_used_up(docs, classifier):
+    mixture = fit_mixture(docs, classifier, Recipe(budget=0.1, max_rate=1, fill=True))
+    tokens, _, rates, _ = as_arrays(mixture)
+    assert rates @ tokens == pytest.approx(mixture.targets, rel=1e-3)
+    sizes = tokens.sum(axis=0) / tokens.sum()
+    uses_all_of_es = np.sqrt(sizes[2]) * np.sqrt(sizes).sum()
+    assert mixture.recipe.budget == pytest.approx(1 - 1.1 * (1 - uses_all_of_es), abs=1e-6)
+    assert rates[540:600] == pytest.approx(mixture.recipe.budget / uses_all_of_es, rel=1e-3)
+
+
+@pytest.mark.parametrize(
+    "available, budget",
+    [([7, 7, 7], 2), ([7, 0, 7], 2), ([9, 10, 11], 1.78), ([1, 500, 500], 0.5), ([0, 0, 0], 0.5)],
+)
+def test_a_filled_budget_lies_between_its_minimum_and_the_rate_limit(available, budget):
+    recipe = Recipe(EVEN, budget=0.5, max_rate=2, fill=True)
+    assert recipe.filled(list(EVEN), np.array(available, float)).budget == pytest.approx(budget)
+
+
 def test_each_row_is_drawn_as_often_as_decided_even_if_repeated(docs, classifier):
     twice = docs.union(docs).withColumn("note", F.lit("kept"))
     mixture = fit_mixture(twice, classifier, Recipe(EVEN))

@@ -14,7 +14,7 @@ between steps, and only a number per domain and two more ever leave the executor
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,10 @@ _MAX_STEP_LENGTH = 10_000.0
 # Targets out of reach are given up once no rates can lower the loss by more than this share.
 _LOSS_SLACK = 1e-3
 
+# Documents that are left out take some of the scarcest domain's tokens with them, so a filled
+# budget leaves out this many times as much as it would have to if domains did not overlap.
+_OVERLAP_ALLOWANCE = 1.1
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -41,6 +45,9 @@ class Recipe:
     ``weights`` are the domains' relative targets; a domain that they omit gets none, and the weight
     of one without tokens goes to the others. Without weights, each domain's target is proportional
     to its size to the power ``flattening``, which lifts the small ones.
+
+    With ``fill`` the budget is a minimum, and grows as far as every domain can supply its share. A
+    corpus that already has the wanted weights is then drawn whole, ``max_rate`` times.
     """
 
     weights: Mapping[str, float] | None = None
@@ -48,6 +55,7 @@ class Recipe:
     budget: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
+    fill: bool = False
 
     def __post_init__(self):
         amounts = [self.budget, self.max_rate, self.flattening, *(self.weights or {}).values()]
@@ -61,6 +69,18 @@ class Recipe:
 
     def targets(self, domains: Sequence[str], available: np.ndarray) -> np.ndarray:
         """The tokens wanted of each domain."""
+        return self.budget * available.sum() * self._shares(domains, available)
+
+    def filled(self, domains: Sequence[str], available: np.ndarray) -> "Recipe":
+        """This recipe with the budget that ``fill`` comes to for the ``available`` tokens."""
+        if not (self.fill and available.any()):
+            return self
+        wanted = available.sum() * self._shares(domains, available)
+        shortfall = 1 - (available[wanted > 0] / wanted[wanted > 0]).min()
+        within_reach = round(float(1 - _OVERLAP_ALLOWANCE * shortfall), 6) * self.max_rate
+        return replace(self, budget=max(self.budget, within_reach))
+
+    def _shares(self, domains: Sequence[str], available: np.ndarray) -> np.ndarray:
         if self.weights is None:
             weights = available**self.flattening
         else:
@@ -68,7 +88,7 @@ class Recipe:
         weights = np.where(available > 0, weights, 0.0)
         if available.any() and not weights.any():
             raise ValueError(f"the weights name none of the domains {list(domains)}")
-        return self.budget * available.sum() * weights / (weights.sum() or 1)
+        return weights / (weights.sum() or 1)
 
 
 @dataclass(frozen=True)
@@ -130,6 +150,7 @@ def fit_mixture(
     """
     members = store(_members(docs, classifier))
     available = _token_sums(members, lambda posteriors: posteriors, len(classifier.domains))
+    recipe = recipe.filled(classifier.domains, available)
     targets, sizes = recipe.targets(classifier.domains, available), available.clip(1e-9)
 
     def loss_of(misses: np.ndarray) -> float:

@@ -18,8 +18,9 @@ from wardflow.llm.simhash import drop_near_duplicates
 from wardflow.session import build_session
 from wardflow.sources.scratch import new_folder
 
-# Half of the tokens and no document twice, so that mixing does not undo the removal of copies.
-RECIPE = Recipe(budget=0.5, max_rate=1.0)
+# No document twice, so that mixing does not undo the removal of copies. Within that, as many tokens
+# as the weights allow, and at least half.
+RECIPE = Recipe(budget=0.5, max_rate=1.0, fill=True)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,10 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw rows so that small languages gain on large ones. Repeated rows stay or go together."""
+    """Draw rows so that small languages gain on large ones.
+
+    Repeated rows stay or go together. With a single language, or without labels, all rows stay.
+    """
     classifier = language_classifier(docs, read_table(spark, sf_dir, "labels"))
     return fit_mixture(docs, classifier, RECIPE).draw(docs)
 

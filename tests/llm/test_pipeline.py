@@ -65,6 +65,11 @@ def test_the_small_language_gains_without_new_copies(outputs):
     assert Counter(LANGUAGES[doc_id % 6] for doc_id in after)["de"] / len(after) > 0.25
 
 
+def test_mixing_takes_nothing_from_a_corpus_of_one_language(spark, snapshot, outputs):
+    english = outputs["secret_scan"].where("lang = 'en'")
+    assert rows_of(STAGES["domain_mixing"](spark, english, snapshot)) == rows_of(english)
+
+
 def test_a_whole_run_packs_exactly_the_mixed_documents(spark, snapshot, outputs):
     packed = corpus_pipeline.run(spark, snapshot)
     assert rows_of(packed) == rows_of(outputs["packing"])

@@ -9,6 +9,7 @@ from tests.support import final_plan, settings
 from tests.test_scaling import AS_IF_LARGE
 from wardflow.llm import capture_index, substrings, warc
 from wardflow.llm.simhash import near_duplicate_groups
+from wardflow.llm.word_vectors import contenders
 
 DOCUMENTS = 6_000
 SMALL_PARTITIONS_STAY = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -49,3 +50,12 @@ def test_the_captures_of_one_page_are_spread_over_archives_and_shards(spark, doc
     assert captures.groupBy("file").count().agg(F.max("count")).first()[0] < DOCUMENTS / 10
     capture_index.write_index(captures, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/shards").where("first_key = last_key").count() > 10
+
+
+def test_few_terms_compete_for_the_vocabulary_and_they_are_counted_once(spark):
+    terms = spark.range(1, 20_000, 1, 8).withColumnRenamed("id", "term")
+    counts = terms.groupBy(F.hex("term")).agg(F.sum(F.floor(10**6 / F.col("term"))).alias("count"))
+    found = contenders(counts, 100)
+    assert "ReusedExchange" in final_plan(found)
+    highest = sorted((row["count"] for row in found.collect()), reverse=True)
+    assert highest[:100] == [10**6 // rank for rank in range(1, 101)] and len(highest) < 110

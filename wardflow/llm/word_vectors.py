@@ -16,13 +16,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import Batches, count_terms, map_batches, utf8
 from wardflow.llm.words import Words, hash_words, scramble
 
 _NONZERO_ENTRIES = 4
+_LEVELS_PER_DOUBLING = 8
 _WORDS_POOLED_AT_ONCE = 4096
 
 # Row 0 stands for words whose shape is unknown too. Shapes begin with a space, as no word does.
@@ -80,10 +81,9 @@ def fit_word_vectors(
     Every word of every document is counted. What is collected has the size of the model alone.
     """
     counts = count_terms(docs, _count_words_and_shapes)
-    commonest = counts.orderBy(F.desc("count"), "term").limit(vocabulary_size)
-    # Collecting an ordered limit directly would fetch that many candidates from every partition.
-    (terms,) = commonest.agg(F.collect_list("term")).first()
-    vocabulary = [_UNKNOWN, *sorted(map(bytes, terms))]
+    commonest = contenders(counts, vocabulary_size).orderBy(F.desc("count"), "term")
+    terms = commonest.limit(vocabulary_size).select("term").collect()
+    vocabulary = [_UNKNOWN, *sorted(bytes(term) for (term,) in terms)]
 
     sums = _context_sums(docs, vocabulary, dimensions, reach)
     # Every word has much the same commonest neighbours; what tells words apart is the rest.
@@ -92,6 +92,19 @@ def fit_word_vectors(
     return WordVectors(vocabulary, vectors.astype(np.float32))
 
 
+def contenders(counts: DataFrame, places: int) -> DataFrame:
+    """The rows whose ``count`` is among the ``places`` highest, ties and near misses included.
+
+    An ordered limit alone would send that many rows from every partition to one place. A histogram
+    of logarithmic levels, which has at most 512 rows, first tells how low the winners can reach.
+    """
+    levelled = counts.withColumn("level", F.floor(F.log2("count") * _LEVELS_PER_DOUBLING))
+    histogram = levelled.groupBy("level").agg(F.count("*").alias("terms"))
+    above = F.sum("terms").over(Window.orderBy(F.desc("level"))) - F.col("terms")
+    in_reach = histogram.withColumn("above", above).where(F.col("above") < places)
+    return levelled.join(F.broadcast(in_reach), "level", "left_semi").drop("level")
+
+
 def index_vectors(vocabulary: list[bytes], dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The dimensions and signs of the non-zero entries: a row per entry, a column per word."""
     draws = scramble(hash_words(vocabulary) + np.arange(_NONZERO_ENTRIES, dtype=np.uint64)[:, None])

@@ -48,7 +48,7 @@ def per_batch(
 
     def apply(texts: pa.Array) -> pa.Array:
         values = pa.array(function(texts), arrow_type)
-        _return_memory()
+        return_memory()
         return values
 
     return F.arrow_udf(apply, spark_type)(utf8(column))
@@ -63,7 +63,7 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
     def apply(batches: Batches) -> Batches:
         yield from function(batches)
-        _return_memory()
+        return_memory()
 
     return rows.mapInArrow(apply, schema)
 
@@ -130,7 +130,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _return_memory() -> None:
+def return_memory() -> None:
     """Arrow's allocator would keep its peak for as long as the worker lives, even while idle."""
     pa.default_memory_pool().release_unused()
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wardflow.llm.corpus import return_memory
 from wardflow.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
@@ -46,6 +47,7 @@ class _WordEncoder:
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         words = Words.of(texts)
+        return_memory()
         per_word = self._look_up(words.distinct).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds, per_word), b"").to_pylist()
 
@@ -56,17 +58,20 @@ class _WordEncoder:
         unknown = np.flatnonzero(np.bincount(known, minlength=len(words)) == 0)
         found = [self._ids.filter(places.is_valid()), self._encode(words.take(unknown))]
         ids = pa.concat_arrays(found).take(np.concatenate([known, unknown]).argsort())
-        self._words = pa.concat_arrays([words, self._words.filter(idle)])[:_WORDS_REMEMBERED]
-        self._ids = pa.concat_arrays([ids, self._ids.filter(idle)])[:_WORDS_REMEMBERED]
+        self._words, self._ids = self._words.filter(idle), self._ids.filter(idle)
+        return_memory()
+        self._words = pa.concat_arrays([words, self._words])[:_WORDS_REMEMBERED]
+        self._ids = pa.concat_arrays([ids, self._ids])[:_WORDS_REMEMBERED]
+        return_memory()
         return ids
 
     def _encode(self, words: pa.Array) -> pa.Array:
         """Many words share a call, with a token after each that no word can contain."""
-        separator, words, ids = _SEPARATOR.encode(), words.to_numpy(zero_copy_only=False), []
+        separator, encoded = _SEPARATOR.encode(), bytearray()
         for start in range(0, len(words), _WORDS_PER_CALL):
-            line = separator.join(words[start : start + _WORDS_PER_CALL]) + separator
-            ids += _ids(self._tokenizer, line)
-        ids = np.array(ids, ID_TYPE)
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
+            encoded += packed(_ids(self._tokenizer, separator.join(some) + separator))
+        ids = np.frombuffer(encoded, ID_TYPE)
         in_word = ids != self._tokenizer.token_to_id(_SEPARATOR)
         offsets = np.append(0, in_word.cumsum()[~in_word] * ID_TYPE.itemsize).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids[in_word])]

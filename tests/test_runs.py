@@ -86,3 +86,10 @@ def test_the_runs_to_keep_need_nothing_that_is_listed_as_superseded(spark, store
         assert [contents(previous), contents(store.tables())] == shown
     assert rows_of(store.tables()["whole"].read()) == [("b", 5)]
     assert len(files_under(f"{store.root}/split", "*.parquet")) == 3
+
+
+def test_a_later_run_replaces_only_the_repeated_keys_that_it_names(store):
+    run(store, [(None, 1), ("a", 1), ("a", 1), ("b", 1), ("b", 1)], ["keyed"])
+    run(store, [(None, 2), ("b", 2), ("b", 2)], ["keyed"])
+    expected = [(None, 1), (None, 2), ("a", 1), ("a", 1), ("b", 2)]
+    assert rows_of(store.tables()["keyed"].read()) == expected

@@ -14,18 +14,25 @@ from wardflow.functions.rules import OVERSTAY_HOURS
 from wardflow.schemas import WARD
 
 _PATIENT_ATTRIBUTES = ("gender", "age")
+# What the published KPIs read of a stay, besides its keys.
+_SERVED_COLUMNS = "bed_id, admission_date, length_of_stay_hours, is_currently_admitted"
 
 
-def star_join(attributes: Sequence[str], current_only: bool = True) -> str:
+def star_join(attributes: Sequence[str], current_only: bool = True, shared: bool = False) -> str:
     """SQL for the facts with the dimension columns among ``attributes`` and a ``weight``.
 
     The weight is the number of rows that a plain join would make of the fact. Counting the copies
     in a dimension first gives the same figures without ever multiplying a hot key's rows. The ward
     dimension is joined only if one of its columns is asked for.
+
+    A ``shared`` join has just the columns of the published KPIs and is the same for each of them,
+    so a statement that reads several shuffles or broadcasts each table once.
     """
     patient = [name for name in attributes if name in _PATIENT_ATTRIBUTES]
     ward = [name for name in attributes if name in WARD]
     versions = "(SELECT * FROM {dim_patient} WHERE is_current)" if current_only else "{dim_patient}"
+    if shared:
+        return _shared_join(versions, by_ward=bool(ward))
     joins = {"p": _counted_join("p", versions, patient, "patient_sk")}
     if ward:
         joins["d"] = _counted_join("d", "{dim_department}", ward, "department_sk")
@@ -36,10 +43,34 @@ def star_join(attributes: Sequence[str], current_only: bool = True) -> str:
 
 def _counted_join(alias: str, source: str, attributes: Sequence[str], foreign_key: str) -> str:
     """As in :func:`wardflow.operators.keyed.lookup`, the null-safe test lets a hot key be split."""
+    counted = _counted(source, attributes)
+    return f"JOIN ({counted}) AS {alias} ON {alias}.surrogate_key <=> f.{foreign_key}"
+
+
+def _counted(source: str, attributes: Sequence[str]) -> str:
     columns = ", ".join(["surrogate_key", *attributes])
     keyed = f"{source} WHERE surrogate_key IS NOT NULL"
-    counted = f"SELECT {columns}, count(*) AS copies FROM {keyed} GROUP BY {columns}"
-    return f"JOIN ({counted}) AS {alias} ON {alias}.surrogate_key <=> f.{foreign_key}"
+    return f"SELECT {columns}, count(*) AS copies FROM {keyed} GROUP BY {columns}"
+
+
+def _shared_join(versions: str, by_ward: bool) -> str:
+    """A stay crosses the join inside an array, so no KPI's columns or filter make its plan differ.
+
+    Patients are never broadcast: their files are many times smaller than their rows in memory.
+    """
+    facts, wards = "{fact_patient_flow}", "{dim_department}"
+    by_department = "LATERAL VIEW inline(wards) d AS department, ward_copies" if by_ward else ""
+    return f"""
+        SELECT /*+ MERGE(p) */ *, {"p.copies * ward_copies" if by_ward else "p.copies"} AS weight
+        FROM (
+            SELECT patient_sk, array(struct(fact_key, {_SERVED_COLUMNS}, wards)) AS stay
+            FROM {facts} LEFT JOIN (
+                SELECT surrogate_key, collect_list(struct(department, copies)) AS wards
+                FROM ({_counted(wards, ["department"])}) GROUP BY surrogate_key
+            ) ON surrogate_key <=> department_sk
+        ) AS f {_counted_join("p", versions, ["gender"], "patient_sk")}
+        LATERAL VIEW inline(stay) s {by_department}
+    """
 
 
 @dataclass(frozen=True)
@@ -60,10 +91,10 @@ class Kpi:
         """The same measure by other fact, patient or ward columns."""
         return replace(self, by=by)
 
-    def query(self, current_only: bool = True) -> str:
+    def query(self, current_only: bool = True, shared: bool = False) -> str:
         """The KPI's SQL, with the three table names as placeholders in braces."""
         columns = ", ".join([*self.by, f"{self.formula} AS {self.measure}"])
-        stays = star_join(self.by, current_only)
+        stays = star_join(self.by, current_only, shared)
         return f"SELECT {columns} FROM ({stays}) WHERE {self.condition} GROUP BY ALL"
 
     def compute(self, star: Star, current_only: bool = True) -> DataFrame:

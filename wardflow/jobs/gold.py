@@ -9,6 +9,7 @@ from wardflow.functions.times import instant, utc_date
 from wardflow.operators import marks
 from wardflow.operators.cleaning import with_patient
 from wardflow.operators.gold_step import gold_step
+from wardflow.operators.keyed import sift
 from wardflow.schemas import FACT_ADDRESS
 from wardflow.sources import files
 from wardflow.sources.layers import (
@@ -78,6 +79,8 @@ def stage_gold_step(store: RunStore, batch: DataFrame, run_time: datetime, stage
     step = gold_step(state, batch, run_time, stage)
 
     changed = step.opened.select(FACT_ADDRESS.names).union(step.closed.select(FACT_ADDRESS.names))
-    filed_elsewhere = gold[UNVERIFIED_FACTS].read_or_empty().join(changed, "fact_key", "left_semi")
+    unverified = gold[UNVERIFIED_FACTS].read_or_empty()
+    doubtful, _ = sift(changed, unverified, ["fact_key"])
+    filed_elsewhere = unverified.join(doubtful.hint("merge"), "fact_key", "left_semi")
     stored = gold["fact_patient_flow"].read_partitions_of(changed.union(filed_elsewhere))
     stage("fact_patient_flow", step.merge_into(stored))

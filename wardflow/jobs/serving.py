@@ -69,7 +69,7 @@ class Serving:
     def publish_views(self) -> None:
         """Catalog views name their tables, so they follow every refresh without being redefined."""
         for kpi in ALL_KPIS:
-            self._define_view(kpi.view_name, kpi.query().format_map(self._table_names()))
+            self._define_view(kpi.view_name, kpi.query(shared=True).format_map(self._table_names()))
 
     def refresh(self) -> None:
         """Show the last complete gold run, with its dimensions and facts at the same instant."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.keys import patient_key, row_hash, ward_key
 from wardflow.functions.times import instant
-from wardflow.operators.keyed import latest_per_key, lookup
+from wardflow.operators.keyed import latest_per_key, lookup, sift
 from wardflow.operators.merges import insert_missing
 
 # A change in one of these starts a new version of a patient.
@@ -37,8 +37,9 @@ def detect_changes(latest: DataFrame, dim_patient: DataFrame) -> DataFrame:
     incoming = latest.select(
         "patient_id", *TRACKED_ATTRIBUTES, row_hash(*TRACKED_ATTRIBUTES).alias("_hash")
     )
-    current = current_rows(dim_patient).select(identity).distinct()
-    return incoming.join(current, identity, "left_anti").select(incoming.columns)
+    current = current_rows(dim_patient).select(identity)
+    known, new = sift(incoming, current, ["patient_id"])
+    return new.unionByName(known.join(current.distinct().hint("merge"), identity, "left_anti"))
 
 
 def scd2_patient(dim_patient: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
@@ -56,10 +57,11 @@ def scd2_patient(dim_patient: DataFrame, changes: DataFrame, run_time: datetime)
             "surrogate_key": patient_key(now),
         }
     )
-    successors = added.select("patient_id", F.col("surrogate_key").alias("successor"))
+    known, _ = sift(added, dim_patient, ["patient_id"])
+    successors = known.select("patient_id", F.col("surrogate_key").alias("successor"))
     expires = F.col("is_current") & F.isnotnull("successor")
     stored = (
-        lookup(dim_patient, successors, ["patient_id"])
+        lookup(dim_patient, successors.hint("merge"), ["patient_id"])
         .where(~F.col("surrogate_key").eqNullSafe(F.col("successor")))
         .withColumns(
             {
@@ -83,7 +85,12 @@ def merge_departments(dim_department: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def upsert_patient_department(state: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each patient's last known ward. An older event never replaces a newer stored one."""
+    """Each patient's last known ward. An older event never replaces a newer stored one.
+
+    ``latest`` has one row per patient, as from :func:`one_per_patient`.
+    """
     stored = state.withColumn("is_new", F.lit(False))
-    both = stored.unionByName(latest.select(state.columns).withColumn("is_new", F.lit(True)))
-    return latest_per_key(both, ["patient_id"], ["activity_time", "is_new"]).drop("is_new")
+    known, new = sift(latest.select(state.columns), state, ["patient_id"])
+    both = stored.unionByName(known.withColumn("is_new", F.lit(True)))
+    newest = latest_per_key(both, ["patient_id"], ["activity_time", "is_new"])
+    return newest.drop("is_new").unionByName(new)

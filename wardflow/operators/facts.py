@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.keys import patient_key
 from wardflow.functions.times import instant, stay_hours, utc_date
 from wardflow.operators.dimensions import current_patient_keys
-from wardflow.operators.keyed import lookup
+from wardflow.operators.keyed import lookup, sift
 from wardflow.operators.merges import insert_missing, update_matching
 from wardflow.schemas import FACT_ADDRESS, FACT_PATIENT_FLOW, WARD
 
@@ -32,16 +32,17 @@ def enrich_facts(
     dim_department: DataFrame,
 ) -> DataFrame:
     """Key new stays to the patient's current version and last known ward; a miss gives null."""
-    wards = patient_departments.select("patient_id", *WARD)
-    versions = current_patient_keys(dim_patient)
+    wards, _ = sift(patient_departments.select("patient_id", *WARD), opened, ["patient_id"])
+    versions, _ = sift(dim_patient, opened, ["patient_id"])
+    patients = wards.join(current_patient_keys(versions), "patient_id", "full")
     ward_keys = dim_department.groupBy(WARD).agg(F.max("surrogate_key").alias("department_sk"))
-    located = lookup(lookup(opened, wards, ["patient_id"]), ward_keys, WARD)
-    return lookup(located, versions, ["patient_id"]).select(FACT_PATIENT_FLOW.names)
+    located = lookup(opened, patients.hint("merge"), ["patient_id"])
+    return lookup(located, ward_keys, WARD).select(FACT_PATIENT_FLOW.names)
 
 
 def insert_facts(fact: DataFrame, opened: DataFrame) -> DataFrame:
     """Add the new stays. One whose key is already stored is left as it is."""
-    return insert_missing(fact, opened, ["fact_key"])
+    return insert_missing(fact, opened.hint("merge"), ["fact_key"])
 
 
 def update_facts(fact: DataFrame, closed: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def update_facts(fact: DataFrame, closed: DataFrame) -> DataFrame:
         "is_currently_admitted",
         "event_ingestion_time",
     )
-    return update_matching(fact, closures, ["fact_key"])
+    return update_matching(fact, closures.hint("merge"), ["fact_key"])
 
 
 def superseded_patient_keys(dim_patient: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators import dimensions, facts, lifecycle
 from wardflow.operators.cleaning import with_patient
-from wardflow.operators.keyed import flag_found, lookup
+from wardflow.operators.keyed import flag_found, lookup, sift
 from wardflow.operators.merges import upsert
 from wardflow.session import in_parallel
 from wardflow.sources.scratch import Stage, checkpoint_stage
@@ -44,7 +44,10 @@ def gold_step(
 
     Everything is derived from the state as it was before the step. Each next table, and each
     result that is used twice, goes through ``stage`` once; by default it is checkpointed. Of the
-    two tables with a row for every patient ever seen, only the batch's patients are staged.
+    two tables with a row for every patient ever seen, only the batch's patients are changed.
+
+    Joins on patients, beds and stays are hinted to merge. Their files are many times smaller than
+    their rows in memory, so Spark would otherwise broadcast more than a driver can hold.
     """
     batch = with_patient(events)
     (dim_patient, patient_departments), dim_department, movements = in_parallel(
@@ -74,19 +77,26 @@ def _next_patients(
     """The versions and last wards of the batch's patients. Only changed rows are staged."""
     latest = stage("latest_events", dimensions.one_per_patient(batch))
 
-    def of_batch(rows: DataFrame) -> DataFrame:
-        return lookup(rows, latest.select("patient_id"), ["patient_id"], "left_semi")
+    def near_batch(rows: DataFrame) -> DataFrame:
+        return sift(rows, latest, ["patient_id"])[0]
+
+    def among(patients: DataFrame, rows: DataFrame) -> DataFrame:
+        known, _ = sift(patients.select("patient_id"), rows, ["patient_id"])
+        return lookup(rows, known.hint("merge"), ["patient_id"], "left_semi")
 
     def versions() -> DataFrame:
-        current = stage("current_versions", of_batch(dimensions.current_rows(state["dim_patient"])))
-        changes = dimensions.detect_changes(latest, current)
-        expiring = lookup(current, changes.select("patient_id"), ["patient_id"], "left_semi")
+        stored = dimensions.current_rows(state["dim_patient"])
+        current = stage("current_versions", near_batch(stored))
+        changes = stage("patient_changes", dimensions.detect_changes(latest, current))
+        expiring = among(changes, current)
         changed = stage("dim_patient", dimensions.scd2_patient(expiring, changes, run_time))
-        return upsert(current, changed, ["surrogate_key"])
+        older = upsert(current.hint("merge"), changed.where("NOT is_current"), ["surrogate_key"])
+        return older.unionByName(dimensions.current_rows(changed))
 
     def last_wards() -> DataFrame:
         name = "patient_department_state"
-        return stage(name, dimensions.upsert_patient_department(of_batch(state[name]), latest))
+        stored = among(latest, stage("stored_wards", near_batch(state[name])))
+        return stage(name, dimensions.upsert_patient_department(stored, latest))
 
     return in_parallel(batch.sparkSession, versions, last_wards)
 

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.sieve import passes_sieve, sieve_of
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``. Every task reduces its own rows before the shuffle."""
@@ -37,6 +39,22 @@ def lookup(
     return null_safe_join(rows, with_keys(per_key, keys), keys, how)
 
 
+def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in ``other``, and the rest; null equals null.
+
+    No row of ``rows`` is shuffled. The keys must have the same types on both sides.
+    """
+    sieve = F.broadcast(other.sparkSession.sql(sieve_of("{other}", keys), other=other))
+    passes = F.expr(passes_sieve(keys))
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def without_rare_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`without_match` for a large ``other``: only rows that may match are shuffled."""
+    doubtful, unmatched = sift(rows, other, keys)
+    return without_match(doubtful, other.hint("merge"), keys).unionByName(unmatched)
+
+
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which none of ``keys`` is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))

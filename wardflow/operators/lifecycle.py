@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import rules
 from wardflow.functions.times import stay_hours
-from wardflow.operators.keyed import earliest_per_key, flag_found, lookup, with_keys, without_match
+from wardflow.operators.keyed import (
+    earliest_per_key,
+    flag_found,
+    lookup,
+    with_keys,
+    without_match,
+    without_rare_match,
+)
 from wardflow.operators.temporal import asof_join
 from wardflow.schemas import BED_STATE, OPEN_SESSIONS, PATIENT_BED
 from wardflow.sources.scratch import Stage, checkpoint_stage, materialize
@@ -132,7 +139,7 @@ def close_sessions(matched: DataFrame) -> DataFrame:
 
 def release_beds(beds: DataFrame, matches: DataFrame) -> DataFrame:
     """Free a bed of its discharged patient, whenever the occupancy is recorded to have begun."""
-    return without_match(beds, matches, PATIENT_BED)
+    return without_match(beds, matches.hint("merge"), PATIENT_BED)
 
 
 def unmatched_discharges(batch: DataFrame, movements: Movements) -> DataFrame:
@@ -162,8 +169,8 @@ def _survivors_of_each_check(
     admissions: DataFrame, sessions: DataFrame, beds: DataFrame
 ) -> dict[str, DataFrame]:
     """For each reason to refuse an admission, in the order checked, the admissions still left."""
-    patient_free = without_match(admissions, sessions, ["patient_id"])
-    bed_free = without_match(patient_free, beds, ["bed_id"])
+    patient_free = without_rare_match(admissions, sessions, ["patient_id"])
+    bed_free = without_rare_match(patient_free, beds, ["bed_id"])
     first_of_patient = earliest_per_key(bed_free, ["patient_id"], _ADMISSION_ORDER)
     return {
         "patient_busy": patient_free,

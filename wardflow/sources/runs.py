@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.functions.sieve import passes_sieve, sieve_of
 from wardflow.schemas import STRING, schema
 from wardflow.sources import files
 from wardflow.sources.scratch import Stage
@@ -56,14 +57,27 @@ class RunTable:
     def merge_query(self, first: str, later: str) -> str:
         """SQL for the rows of the ``first`` folder, with each key's newest from the ``later`` ones.
 
-        An outer join, unlike an anti join, lets Spark push a search for a few keys below it.
+        Of the first folder, only the rows that pass a sieve of the later keys are shuffled. A key
+        has about one row per folder, so a window is safe. Unlike after a sorting aggregate, Spark
+        then recognises the same plan in several views and runs it once.
         """
         columns, key = ", ".join(self.layout.schema.names), ", ".join(self.key)
-        newest = f"(SELECT {key}, max_by(struct({columns}), run) AS new FROM {later} GROUP BY ALL)"
-        return (
-            f"SELECT {columns} FROM {first} LEFT JOIN {newest} USING ({key}) WHERE new IS NULL "
-            f"UNION ALL SELECT new.* FROM {newest}"
+        doubtful, unchanged = (
+            f"SELECT /*+ BROADCAST(sieve) */ {columns} FROM {first} "
+            f"LEFT {how} JOIN ({sieve_of(later, self.key)}) AS sieve ON {passes_sieve(self.key)}"
+            for how in ("SEMI", "ANTI")
         )
+        keyless = " OR ".join(f"{name} IS NULL" for name in self.key)
+        return f"""
+            {unchanged} UNION ALL SELECT {columns} FROM (
+                SELECT *, first(run) OVER newest AS _newest, row_number() OVER newest AS _place
+                FROM (
+                    SELECT {columns}, run FROM {later}
+                    UNION ALL SELECT {columns}, NULL AS run FROM ({doubtful})
+                )
+                WINDOW newest AS (PARTITION BY {key} ORDER BY run DESC ROWS UNBOUNDED PRECEDING)
+            ) WHERE if(run IS NULL, _newest IS NULL OR {keyless}, _place = 1)
+        """
 
     def write(self, rows: DataFrame, run: str) -> list[str]:
         """Write ``rows`` to the new folder ``run``, and return the folders of the changed table."""
@@ -77,7 +91,8 @@ class RunTable:
         kept = self._outweighing_later_ones(folders) if self.key else []
         if self.key and (folded := folders[len(kept) :]):
             rows = conform_columns(rows, target.schema)
-            rows = self._read(folded).join(rows, list(self.key), "left_anti").unionByName(rows)
+            older = self._read(folded).join(rows.hint("merge"), list(self.key), "left_anti")
+            rows = older.unionByName(rows)
         target.append(rows)
         return [*kept, run]
 

@@ -4,8 +4,9 @@ import io
 import math
 import os
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -130,6 +131,27 @@ def explained(result: DataFrame, mode: str) -> str:
     return printed.getvalue()
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` writes."""
+    (folder,) = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in Path(folder.getPath()).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    # Spark may remove a file at any time once it is no longer needed, so they are watched.
+    earlier, seen = sizes(), {}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.1).not_done:
+            seen |= sizes()
+    running.result()
+    return sum(size for path, size in (seen | sizes()).items() if path not in earlier)
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after it has emitted them."""
 

@@ -6,7 +6,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, final_plan, rows_of
+from tests.support import at, bytes_shuffled, final_plan, rows_of
 from wardflow import schemas
 from wardflow.analytics import kpis
 from wardflow.analytics.star import Star
@@ -113,3 +113,8 @@ def test_the_shared_join_counts_repeated_and_missing_keys_like_the_plain_one(sna
     )
     for kpi in (kpis.PATIENT_DEMOGRAPHICS, kpis.DEPARTMENT_INFLOW, kpis.BED_TURNOVER_RATE):
         assert rows_of(star.sql(kpi.query(shared=True))) == rows_of(kpi.compute(star))
+
+
+def test_a_dashboard_shuffles_digests_in_place_of_its_keys(spark, gold):
+    dashboard = Serving(spark, new_database(), gold).publish().dashboard()
+    assert bytes_shuffled(spark, dashboard.collect) < 200 * STAYS

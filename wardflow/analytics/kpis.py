@@ -57,22 +57,43 @@ def _shared_join(versions: str, by_ward: bool) -> str:
     """A stay crosses the join inside an array, so no KPI's columns or filter make its plan differ.
 
     Patients are never broadcast: their files are many times smaller than their rows in memory.
+    Keys are only matched and counted, so 128-bit digests, a quarter of their size, stand for them.
+    """
+    wards = f"""
+        SELECT {_digest("surrogate_key", "ward")}, department, count(*) AS copies
+        FROM {{dim_department}} WHERE surrogate_key IS NOT NULL GROUP BY ALL
+    """
+    patients = f"""
+        SELECT {_digest("surrogate_key", "version")}, gender, count(*) AS copies
+        FROM {versions} WHERE surrogate_key IS NOT NULL GROUP BY ALL
+    """
+    keys = ", ".join(_digest(key, key) for key in ("fact_key", "patient_sk", "department_sk"))
+    stays = f"""
+        SELECT patient_sk_1, patient_sk_2,
+               array(struct(fact_key_1, fact_key_2, {_SERVED_COLUMNS}, wards)) AS stay
+        FROM (SELECT {keys}, {_SERVED_COLUMNS} FROM {{fact_patient_flow}}) LEFT JOIN (
+            SELECT ward_1, ward_2, collect_list(struct(department, copies)) AS wards
+            FROM ({wards}) GROUP BY ALL
+        ) ON ward_1 <=> department_sk_1 AND ward_2 <=> department_sk_2
     """
-    facts, wards = "{fact_patient_flow}", "{dim_department}"
-    by_department = "LATERAL VIEW inline(wards) d AS department, ward_copies" if by_ward else ""
     return f"""
-        SELECT /*+ MERGE(p) */ *, {"p.copies * ward_copies" if by_ward else "p.copies"} AS weight
-        FROM (
-            SELECT patient_sk, array(struct(fact_key, {_SERVED_COLUMNS}, wards)) AS stay
-            FROM {facts} LEFT JOIN (
-                SELECT surrogate_key, collect_list(struct(department, copies)) AS wards
-                FROM ({_counted(wards, ["department"])}) GROUP BY surrogate_key
-            ) ON surrogate_key <=> department_sk
-        ) AS f {_counted_join("p", versions, ["gender"], "patient_sk")}
-        LATERAL VIEW inline(stay) s {by_department}
+        SELECT /*+ MERGE(p) */ {_SERVED_COLUMNS}, gender,
+               if(fact_key_1 IS NULL, NULL, struct(fact_key_1, fact_key_2)) AS fact_key,
+               struct(patient_sk_1, patient_sk_2) AS patient_sk,
+               {"department, copies * ward_copies" if by_ward else "copies"} AS weight
+        FROM ({stays}) JOIN ({patients}) AS p
+            ON version_1 <=> patient_sk_1 AND version_2 <=> patient_sk_2
+        LATERAL VIEW inline(stay) s
+        {"LATERAL VIEW inline(wards) d AS department, ward_copies" if by_ward else ""}
     """
 
 
+def _digest(key: str, name: str) -> str:
+    """SQL for the columns ``<name>_1`` and ``<name>_2``: two differently seeded hashes of a key."""
+    halves = (f"if({key} IS NULL, NULL, xxhash64({n}, {key})) AS {name}_{n}" for n in (1, 2))
+    return ", ".join(halves)
+
+
 @dataclass(frozen=True)
 class Kpi:
     """The aggregate ``formula``, named ``measure``, over the stays that meet ``condition``."""

@@ -20,6 +20,7 @@ from wardflow.plans.workspace import new_database
 from wardflow.sources.layers import CARRIED_TABLES, gold_store
 from wardflow.sources.scratch import store
 from wardflow.sources.snapshot import Snapshot
+from wardflow.streaming.gold import start_gold
 
 STAYS = 20_000
 RUN_TIME = at("2025-03-31")
@@ -118,3 +119,13 @@ def test_the_shared_join_counts_repeated_and_missing_keys_like_the_plain_one(sna
 def test_a_dashboard_shuffles_digests_in_place_of_its_keys(spark, gold):
     dashboard = Serving(spark, new_database(), gold).publish().dashboard()
     assert bytes_shuffled(spark, dashboard.collect) < 200 * STAYS
+
+
+def test_a_micro_batch_does_not_shuffle_the_stays_that_it_leaves_alone(spark, snapshot, gold):
+    def deliver():
+        silver, checkpoint = snapshot.table("silver_events").path, f"{gold.root}-checkpoint"
+        start_gold(spark, silver, gold.root, checkpoint, run_time=RUN_TIME).awaitTermination()
+
+    assert bytes_shuffled(spark, deliver) < 40 * STAYS
+    stays = gold.tables()["fact_patient_flow"].read().groupBy("length_of_stay_hours").count()
+    assert rows_of(stays) == [(768.0, STAYS // 100), (24.0, STAYS - STAYS // 100)]

@@ -93,3 +93,10 @@ def test_a_later_run_replaces_only_the_repeated_keys_that_it_names(store):
     run(store, [(None, 2), ("b", 2), ("b", 2)], ["keyed"])
     expected = [(None, 1), (None, 2), ("a", 1), ("a", 1), ("b", 2)]
     assert rows_of(store.tables()["keyed"].read()) == expected
+
+
+def test_a_search_finds_no_row_that_a_later_run_has_replaced(spark, store):
+    run(store, [("a", 1), ("b", 1), ("c", 2), ("d", 2)], ["keyed"])
+    run(store, [("b", 2), ("c", 1), ("d", 3)], ["keyed"])
+    found = store.tables()["keyed"].read_near(frame(spark, PAIRS, [(None, 1)]), ["value"])
+    assert rows_of(found) == [("a", 1), ("c", 1)]

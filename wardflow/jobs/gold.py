@@ -19,8 +19,7 @@ from wardflow.sources.layers import (
     gold_store,
     silver_events_table,
 )
-from wardflow.sources.runs import RunStore, WriteListener
-from wardflow.sources.scratch import Stage
+from wardflow.sources.runs import RunStage, RunStore, WriteListener
 
 
 def run_gold(
@@ -68,14 +67,19 @@ def new_events(
     return with_patient(marks.since_high_water(events, mark))
 
 
-def stage_gold_step(store: RunStore, batch: DataFrame, run_time: datetime, stage: Stage) -> None:
+def stage_gold_step(store: RunStore, batch: DataFrame, run_time: datetime, stage: RunStage) -> None:
     """Stage what ``batch`` changes in the dimensions, the state tables and the facts.
 
     A stay is looked for under its own admission date, and under the one where an adopted fact with
-    its key is known to be filed. No other date is read or written.
+    its key is known to be filed. No other date is read or written, and the other stays of those
+    dates are copied without a shuffle.
     """
     gold = store.tables()
-    state = {name: gold[name].read_or_empty() for name in CARRIED_TABLES}
+    state = {
+        name: table.read_near(batch, ["patient_id"]) if table.key else table.read_or_empty()
+        for name, table in gold.items()
+        if name in CARRIED_TABLES
+    }
     step = gold_step(state, batch, run_time, stage)
 
     changed = step.opened.select(FACT_ADDRESS.names).union(step.closed.select(FACT_ADDRESS.names))
@@ -83,4 +87,5 @@ def stage_gold_step(store: RunStore, batch: DataFrame, run_time: datetime, stage
     doubtful, _ = sift(changed, unverified, ["fact_key"])
     filed_elsewhere = unverified.join(doubtful.hint("merge"), "fact_key", "left_semi")
     stored = gold["fact_patient_flow"].read_partitions_of(changed.union(filed_elsewhere))
-    stage("fact_patient_flow", step.merge_into(stored))
+    touched, untouched = step.touches(stored)
+    stage("fact_patient_flow", step.merge_into(touched), carried=untouched)

@@ -25,8 +25,13 @@ class GoldStep:
     opened: DataFrame
     closed: DataFrame
 
+    def touches(self, fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts that may share a key with a stay that begins or ends, and all the others."""
+        keys = self.opened.select("fact_key").union(self.closed.select("fact_key"))
+        return sift(fact, keys, ["fact_key"])
+
     def merge_into(self, fact: DataFrame) -> DataFrame:
-        """The next facts, given the stored ones or just the dates that hold a changed stay."""
+        """The next facts, given the stored ones or just those that the step touches."""
         return facts.update_facts(facts.insert_facts(fact, self.opened), self.closed)
 
     def changed_stays(self, fact: DataFrame) -> DataFrame:

@@ -11,13 +11,14 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.functions.sieve import passes_sieve, sieve_of
+from wardflow.operators.keyed import sift
 from wardflow.schemas import STRING, schema
 from wardflow.sources import files
-from wardflow.sources.scratch import Stage
 from wardflow.sources.tables import Table, conform_columns, empty
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,14 @@ log = logging.getLogger(__name__)
 WriteListener = Callable[[str], None]
 
 
+class RunStage(Protocol):
+    """A run's stage. See :meth:`RunTable.write` for ``carried``."""
+
+    def __call__(
+        self, name: str, rows: DataFrame, carried: DataFrame | None = None
+    ) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class RunTable:
     """The ``folders`` under the path of ``layout`` that make up a table, oldest first.
@@ -54,6 +63,19 @@ class RunTable:
         wanted = self.layout.partitioning.folders_of(rows)
         return self._read([folder for folder in self.folders or () if _partition(folder) in wanted])
 
+    def read_near(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """At least the rows of a keyed table that agree with one of ``rows`` in ``columns``.
+
+        Only the keys of such rows are merged across the folders, however much earlier runs changed.
+        """
+        if len(self.folders or ()) < 2:
+            return self.read_or_empty()
+        first, later = self._scan(self.folders[:1]), self._scan(self.folders[1:])
+        found, _ = sift(self._scan(self.folders), rows, columns)
+        later, _ = sift(later, found, self.key)
+        query = self.merge_query("{first}", "{later}")
+        return sift(self.layout.spark.sql(query, first=first, later=later), rows, columns)[0]
+
     def merge_query(self, first: str, later: str) -> str:
         """SQL for the rows of the ``first`` folder, with each key's newest from the ``later`` ones.
 
@@ -79,9 +101,17 @@ class RunTable:
             ) WHERE if(run IS NULL, _newest IS NULL OR {keyless}, _place = 1)
         """
 
-    def write(self, rows: DataFrame, run: str) -> list[str]:
-        """Write ``rows`` to the new folder ``run``, and return the folders of the changed table."""
+    def write(self, rows: DataFrame, run: str, carried: DataFrame | None = None) -> list[str]:
+        """Write ``rows`` to the new folder ``run``, and return the folders of the changed table.
+
+        ``carried`` are further rows, read from the table's own partitions. Their files have them
+        gathered already, so they are copied without a shuffle.
+        """
         target, folders = self.part(run), list(self.folders or ())
+        if carried is not None:
+            rows = target.gathered(rows)
+            target = replace(target, partitioning=replace(target.partitioning, rebalance=False))
+            rows = rows.unionByName(target.gathered(carried))
         if target.partitioning:
             target.append(rows)
             written = files.children(target.spark, target.path)
@@ -144,7 +174,7 @@ class RunStore:
     @contextmanager
     def change(
         self, label: str, progress: Mapping[str, int] | None = None, afresh: Collection[str] = ()
-    ) -> Iterator[Stage]:
+    ) -> Iterator[RunStage]:
         """Make a run of the block. The tables named in ``afresh`` start it empty.
 
         Rows staged under a table's name change that table. Rows staged under any other name are
@@ -158,12 +188,12 @@ class RunStore:
         folders = {name: kept for name, kept in last["folders"].items() if name not in afresh}
         tables = self._tables(folders)
 
-        def stage(name: str, rows: DataFrame) -> DataFrame:
+        def stage(name: str, rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
             if name not in tables:
                 result = Table(self.spark, f"{work}/{name}", rows.schema.toNullable())
                 result.append(rows)
                 return result.read()
-            folders[name] = tables[name].write(rows, run)
+            folders[name] = tables[name].write(rows, run, carried)
             log.info("%s: wrote %s", label, name)
             if self.after_write:
                 self.after_write(name)

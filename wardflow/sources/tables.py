@@ -135,15 +135,18 @@ class Table:
             writer = writer.partitionBy(self.partitioning.column)
         return writer.format("parquet").outputMode("append").option("path", self.path)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that are written, and rebalanced if the table asks for it."""
+        rows = self._with_partition_column(conform_columns(rows, self.schema))
+        if not (self.partitioning and self.partitioning.rebalance):
+            return rows
+        return rows.hint("rebalance", self.partitioning.column)
+
     def _with_partition_column(self, rows: DataFrame) -> DataFrame:
         if not self.partitioning or self.partitioning.column in rows.columns:
             return rows
         return rows.withColumn(self.partitioning.column, self.partitioning.value())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._with_partition_column(conform_columns(rows, self.schema))
-        if not self.partitioning:
-            return rows.write
-        if self.partitioning.rebalance:
-            rows = rows.hint("rebalance", self.partitioning.column)
-        return rows.write.partitionBy(self.partitioning.column)
+        writer = self.gathered(rows).write
+        return writer.partitionBy(self.partitioning.column) if self.partitioning else writer

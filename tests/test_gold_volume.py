@@ -6,7 +6,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bytes_shuffled, final_plan, rows_of
+from tests.support import at, bytes_shuffled, final_plan, frame, rows_of, settings
 from wardflow import schemas
 from wardflow.analytics import kpis
 from wardflow.analytics.star import Star
@@ -15,7 +15,7 @@ from wardflow.functions.times import instant
 from wardflow.jobs.gold_maintenance import adopt_gold
 from wardflow.jobs.serving import Serving
 from wardflow.operators import facts, keyed
-from wardflow.operators.gold_step import gold_step
+from wardflow.operators.gold_step import GoldStep, gold_step
 from wardflow.plans.workspace import new_database
 from wardflow.sources.layers import CARRIED_TABLES, gold_store
 from wardflow.sources.scratch import store
@@ -24,6 +24,7 @@ from wardflow.streaming.gold import start_gold
 
 STAYS = 20_000
 RUN_TIME = at("2025-03-31")
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -129,3 +130,19 @@ def test_a_micro_batch_does_not_shuffle_the_stays_that_it_leaves_alone(spark, sn
     assert bytes_shuffled(spark, deliver) < 40 * STAYS
     stays = gold.tables()["fact_patient_flow"].read().groupBy("length_of_stay_hours").count()
     assert rows_of(stays) == [(768.0, STAYS // 100), (24.0, STAYS - STAYS // 100)]
+
+
+def test_packing_keeps_any_text_and_keeps_texts_apart(spark):
+    texts = ["ab" * 32, "AB" * 32, "ab" * 16, "20" * 32, " " * 32, "é" * 32, "g" * 64, "", None]
+    rows = frame(spark, "key string", [(text,) for text in texts])
+    packed = store(keys.pack_keys(rows, ["key"]).distinct())
+    assert rows_of(keys.unpack_keys(packed, ["key"])) == rows_of(rows)
+
+
+def test_new_stays_are_merged_and_filed_with_packed_keys(spark, snapshot, tmp_path):
+    fact, gold = snapshot.read("fact_patient_flow"), gold_store(spark, str(tmp_path))
+    stored, opened = fact.where("is_currently_admitted"), fact.where("NOT is_currently_admitted")
+    with settings(spark, AS_IF_LARGE), gold.change("new stays") as stage:
+        merged = GoldStep({}, opened, stored).merge_into(stored)
+        assert bytes_shuffled(spark, lambda: stage("fact_patient_flow", merged)) < 330 * STAYS
+    assert rows_of(gold.tables()["fact_patient_flow"].read()) == rows_of(fact)

@@ -1,6 +1,8 @@
 """Hash keys of the star schema. They depend on the row alone, so any run derives the same ones."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.times import utc_clock
@@ -9,6 +11,8 @@ from wardflow.functions.times import utc_clock
 KEY_SEPARATOR = "||"
 MISSING_ATTRIBUTE = "NA"
 
+_KEY_BYTES = 32
+
 
 def surrogate_key(*parts: Column | str) -> Column:
     """Hex SHA-256 of the non-null parts."""
@@ -30,3 +34,28 @@ def patient_key(time: Column | str) -> Column:
 def ward_key() -> Column:
     """The key of the row's ``department`` and ``hospital_id``."""
     return surrogate_key("department", "hospital_id")
+
+
+def packed(column: str) -> str:
+    """SQL for a key as bytes, half of what its digits take in a shuffle.
+
+    Any other text is kept whole, behind padding that makes it longer than a key. So packed values
+    are equal exactly if their texts are.
+    """
+    is_key = f"octet_length({column}) = {2 * _KEY_BYTES} AND lower(hex(unhex({column}))) = {column}"
+    return f"if({is_key}, unhex({column}), binary(space({_KEY_BYTES + 1}) || {column}))"
+
+
+def pack_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``columns`` by their :func:`packed` form."""
+    return rows.withColumns({name: F.expr(packed(name)) for name in columns})
+
+
+def unpack_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo :func:`pack_keys`."""
+
+    def text(name: str) -> Column:
+        other = F.substr(name, F.lit(_KEY_BYTES + 2)).cast("string")
+        return F.when(F.length(name) == _KEY_BYTES, F.lower(F.hex(name))).otherwise(other)
+
+    return rows.withColumns({name: text(name) for name in columns})

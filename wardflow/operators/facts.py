@@ -22,7 +22,8 @@ def open_fact_rows(accepted: DataFrame, run_time: datetime) -> DataFrame:
 def close_fact_rows(matches: DataFrame, run_time: datetime) -> DataFrame:
     """A closed stay per fact key. Of simultaneous sessions in several beds, the first to end."""
     stays = matches.groupBy("patient_id", "admission_time")
-    return as_facts(stays.agg(F.min("discharge_time").alias("discharge_time")), run_time)
+    ended = stays.agg(F.min("discharge_time").alias("discharge_time"))
+    return as_facts(ended, run_time).drop("patient_id")
 
 
 def enrich_facts(

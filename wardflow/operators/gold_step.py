@@ -7,10 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.keys import pack_keys, unpack_keys
 from wardflow.operators import dimensions, facts, lifecycle
 from wardflow.operators.cleaning import with_patient
 from wardflow.operators.keyed import flag_found, lookup, sift
 from wardflow.operators.merges import upsert
+from wardflow.schemas import FACT_KEYS
 from wardflow.session import in_parallel
 from wardflow.sources.scratch import Stage, checkpoint_stage
 
@@ -32,7 +34,9 @@ class GoldStep:
 
     def merge_into(self, fact: DataFrame) -> DataFrame:
         """The next facts, given the stored ones or just those that the step touches."""
-        return facts.update_facts(facts.insert_facts(fact, self.opened), self.closed)
+        stays = facts.insert_facts(pack_keys(fact, FACT_KEYS), pack_keys(self.opened, FACT_KEYS))
+        stays = facts.update_facts(stays, pack_keys(self.closed, ["fact_key"]))
+        return unpack_keys(stays, FACT_KEYS)
 
     def changed_stays(self, fact: DataFrame) -> DataFrame:
         """Just the fact rows that the step adds or closes, with ``is_new`` telling which."""

@@ -90,6 +90,8 @@ FACT_PATIENT_FLOW = schema(
     event_ingestion_time=TIMESTAMP,
 )
 
+FACT_KEYS = ("fact_key", "patient_sk", "department_sk")
+
 # A fact's key and the date that it is filed under.
 FACT_ADDRESS = schema(fact_key=STRING, admission_date=DATE)
 

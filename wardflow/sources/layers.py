@@ -17,7 +17,7 @@ BY_RECEIVED_DATE = Partitioning.by_date_of("received_at", "received_date")
 BY_ACTIVITY_DATE = Partitioning.by_date_of("activity_time", "activity_date")
 
 _GOLD_PARTITIONING = {
-    "fact_patient_flow": Partitioning.by_column("admission_date"),
+    "fact_patient_flow": Partitioning.by_column("admission_date", schemas.FACT_KEYS),
     # One folder per job lets a job move its own mark alone. It is named by a hash, because a job
     # name can be empty, too long for a folder, or differ from another only in case.
     "job_marks": Partitioning(

@@ -1,6 +1,6 @@
 """Parquet tables with a declared schema and, where they grow with time, a partition column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from wardflow.functions.keys import pack_keys, unpack_keys
 from wardflow.functions.times import utc_date
 from wardflow.sources import files
 
@@ -36,16 +37,18 @@ class Partitioning:
     """A partition column and how a row's value for it is found.
 
     Rebalancing before a write gathers a small partition into one file and splits a large one over
-    tasks. That shuffle is needless where each write fills a single partition.
+    tasks. That shuffle is needless where each write fills a single partition. The ``hash_keys``
+    columns cross it packed.
     """
 
     column: str
     value: Callable[[], Column]
     rebalance: bool = True
+    hash_keys: Sequence[str] = ()
 
     @classmethod
-    def by_column(cls, column: str) -> "Partitioning":
-        return cls(column, lambda: F.col(column))
+    def by_column(cls, column: str, hash_keys: Sequence[str] = ()) -> "Partitioning":
+        return cls(column, lambda: F.col(column), hash_keys=hash_keys)
 
     @classmethod
     def by_date_of(cls, time: str, column: str) -> "Partitioning":
@@ -140,7 +143,8 @@ class Table:
         rows = self._with_partition_column(conform_columns(rows, self.schema))
         if not (self.partitioning and self.partitioning.rebalance):
             return rows
-        return rows.hint("rebalance", self.partitioning.column)
+        keys = self.partitioning.hash_keys
+        return unpack_keys(pack_keys(rows, keys).hint("rebalance", self.partitioning.column), keys)
 
     def _with_partition_column(self, rows: DataFrame) -> DataFrame:
         if not self.partitioning or self.partitioning.column in rows.columns:

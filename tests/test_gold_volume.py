@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, bytes_shuffled, final_plan, frame, rows_of, settings
 from wardflow import schemas
-from wardflow.analytics import kpis
+from wardflow.analytics import audit, kpis
 from wardflow.analytics.star import Star
 from wardflow.functions import keys, sieve
 from wardflow.functions.times import instant
@@ -146,3 +146,17 @@ def test_new_stays_are_merged_and_filed_with_packed_keys(spark, snapshot, tmp_pa
         merged = GoldStep({}, opened, stored).merge_into(stored)
         assert bytes_shuffled(spark, lambda: stage("fact_patient_flow", merged)) < 330 * STAYS
     assert rows_of(gold.tables()["fact_patient_flow"].read()) == rows_of(fact)
+
+
+def test_changes_are_counted_without_shuffling_whole_rows(spark, snapshot):
+    fact = snapshot.read("fact_patient_flow")
+    closed = fact.withColumn("is_currently_admitted", F.lit(False))
+    changes = audit.table_changes({"stays": fact}, {"stays": closed})
+    assert bytes_shuffled(spark, changes.collect) < 80 * STAYS
+    assert rows_of(changes) == [("stays", STAYS, STAYS // 100, STAYS // 100)]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    before = frame(spark, "a string, b string", [("x", None), ("xy", ""), (None, None)] * 2)
+    after = frame(spark, "a string, b string", [(None, "x"), ("x", "y"), (None, None), ("", None)])
+    assert rows_of(audit.table_changes({"t": before}, {"t": after})) == [("t", 4, 3, 2)]

@@ -1,9 +1,9 @@
 """Checking gold: its tables, in which no constraint is enforced, and what its runs change."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.star import Star
@@ -77,7 +77,10 @@ def batching_losses(events: DataFrame) -> DataFrame:
 
 
 def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, its distinct rows afterwards and how many whole rows came and went."""
+    """Per table, its distinct rows afterwards and how many whole rows came and went.
+
+    Rows are compared by a 128-bit digest of all their columns, so only that is shuffled.
+    """
 
     def changes(name: str) -> DataFrame:
         is_new, was_there, is_there = F.col("_is_new"), F.col("_was_there"), F.col("_is_there")
@@ -85,7 +88,7 @@ def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
             before[name]
             .withColumn("_is_new", F.lit(False))
             .unionByName(after[name].withColumn("_is_new", F.lit(True)))
-            .groupBy(before[name].columns)
+            .groupBy(_digest(before[name].columns))
             .agg(F.bool_or(~is_new).alias("_was_there"), F.bool_or(is_new).alias("_is_there"))
             .agg(
                 F.lit(name).alias("table_name"),
@@ -98,6 +101,12 @@ def table_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
     return reduce(DataFrame.unionByName, map(changes, before))
 
 
+def _digest(columns: Sequence[str]) -> list[Column]:
+    """Two differently seeded hashes. They skip nulls, so where those stand is hashed as well."""
+    nulls = [F.isnull(name) for name in columns]
+    return [F.xxhash64(F.lit(seed), *nulls, *columns).alias(f"_half_{seed}") for seed in (1, 2)]
+
+
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where(F.col("count") > 1)
 

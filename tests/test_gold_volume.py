@@ -2,6 +2,7 @@
 
 import re
 import threading
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +161,8 @@ def test_a_value_that_moves_to_another_column_is_a_change(spark):
     before = frame(spark, "a string, b string", [("x", None), ("xy", ""), (None, None)] * 2)
     after = frame(spark, "a string, b string", [(None, "x"), ("x", "y"), (None, None), ("", None)])
     assert rows_of(audit.table_changes({"t": before}, {"t": after})) == [("t", 4, 3, 2)]
+
+
+def test_stored_keys_take_less_room_than_their_digits(gold):
+    stored = Path(gold.root, "fact_patient_flow").rglob("*.parquet")
+    assert sum(path.stat().st_size for path in stored) < 90 * STAYS

@@ -23,6 +23,9 @@ from wardflow.sources.tables import Table, conform_columns, empty
 
 log = logging.getLogger(__name__)
 
+# Hash keys and ids are hex digits, which Spark's default codec cannot shrink and this one halves.
+_COMPRESSION = "zstd"
+
 # Is told the name of a table that has just been written.
 WriteListener = Callable[[str], None]
 
@@ -127,7 +130,7 @@ class RunTable:
         return [*kept, run]
 
     def part(self, run: str) -> Table:
-        return replace(self.layout, path=f"{self.layout.path}/{run}")
+        return replace(self.layout, path=f"{self.layout.path}/{run}", compression=_COMPRESSION)
 
     def _outweighing_later_ones(self, folders: list[str]) -> list[str]:
         """The folders to leave alone. Folding in the rest keeps their number logarithmic."""
@@ -190,7 +193,8 @@ class RunStore:
 
         def stage(name: str, rows: DataFrame, carried: DataFrame | None = None) -> DataFrame:
             if name not in tables:
-                result = Table(self.spark, f"{work}/{name}", rows.schema.toNullable())
+                columns = rows.schema.toNullable()
+                result = Table(self.spark, f"{work}/{name}", columns, compression=_COMPRESSION)
                 result.append(rows)
                 return result.read()
             folders[name] = tables[name].write(rows, run, carried)

@@ -68,13 +68,14 @@ class Table:
     """A folder of Parquet files.
 
     Reads apply the declared schema, so files written before a column was added show it as null
-    and no file footer is opened at planning time.
+    and no file footer is opened at planning time. ``compression`` defaults to the session's.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning | None = None
+    compression: str | None = None
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -153,4 +154,6 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = self.gathered(rows).write
+        if self.compression:
+            writer = writer.option("compression", self.compression)
         return writer.partitionBy(self.partitioning.column) if self.partitioning else writer

@@ -166,3 +166,14 @@ def test_a_value_that_moves_to_another_column_is_a_change(spark):
 def test_stored_keys_take_less_room_than_their_digits(gold):
     stored = Path(gold.root, "fact_patient_flow").rglob("*.parquet")
     assert sum(path.stat().st_size for path in stored) < 90 * STAYS
+
+
+def test_adoption_shuffles_only_the_facts_whole_and_those_once(spark, snapshot, tmp_path):
+    stored = snapshot.gold_tables()
+    assert bytes_shuffled(spark, lambda: adopt_gold(spark, stored, str(tmp_path))) < 330 * STAYS
+
+
+def test_rows_with_the_same_hash_are_not_taken_for_copies(spark):
+    distinct = [(None, None), (None, "x"), ("x", None), ("x", "y")]
+    rows = frame(spark, "a string, b string", distinct + distinct[:2] * 2)
+    assert rows_of(keyed.without_copies(rows)) == distinct

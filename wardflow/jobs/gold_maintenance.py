@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.operators import dimensions, facts, marks, rebuild, repair
 from wardflow.operators.cleaning import with_patient
-from wardflow.operators.keyed import with_match
+from wardflow.operators.keyed import with_match, without_copies
 from wardflow.operators.lifecycle import state_tables
 from wardflow.session import in_parallel
 from wardflow.sources import files
@@ -42,7 +42,7 @@ def adopt_gold(
         present = {name for name, table in store.tables().items() if table.exists()}
         adopted = {name: source[name].read() for name in names or source if name not in present}
         if not keep_copies:
-            adopted = {name: rows.distinct() for name, rows in adopted.items()}
+            adopted = {name: without_copies(rows) for name, rows in adopted.items()}
         if "fact_patient_flow" in adopted:
             fact, versions = source["fact_patient_flow"], source["dim_patient"]
             adopted[UNVERIFIED_FACTS] = facts.unverified(fact.read(), versions.read_or_empty())

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.keys import patient_key
+from wardflow.functions.keys import pack_keys, patient_key, unpack_keys
 from wardflow.functions.times import instant, stay_hours, utc_date
 from wardflow.operators.dimensions import current_patient_keys
 from wardflow.operators.keyed import lookup, sift
@@ -80,10 +80,20 @@ def with_patient_id(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
 
 
 def unverified(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """The addresses of the facts whose key cannot be shown to belong to their admission date."""
+    """The addresses of the facts whose key cannot be shown to belong to their admission date.
+
+    Whichever patient id reproduces a key proves its date, so versions are found by a short hash.
+    Should two share one, a fact is at worst listed needlessly.
+    """
+
+    def shortened(rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn(key, F.when(F.isnotnull(key), F.xxhash64(key)))
+
+    versions = shortened(dim_patient, "surrogate_key").hint("merge")
+    cited = with_patient_id(pack_keys(shortened(fact, "patient_sk"), ["fact_key"]), versions)
     has_own_key = F.col("fact_key").eqNullSafe(patient_key("admission_time"))
     has_own_date = F.col("admission_date").eqNullSafe(utc_date("admission_time"))
-    doubtful = with_patient_id(fact, dim_patient).where(~(has_own_key & has_own_date))
+    doubtful = unpack_keys(cited, ["fact_key"]).where(~(has_own_key & has_own_date))
     return doubtful.select(FACT_ADDRESS.names)
 
 

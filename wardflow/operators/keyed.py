@@ -55,6 +55,14 @@ def without_rare_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -
     return without_match(doubtful, other.hint("merge"), keys).unionByName(unmatched)
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stored table. Only those whose hash repeats are shuffled whole."""
+    hashed = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    repeated = hashed.groupBy("_row_hash").count().where("count > 1")
+    doubtful, single = sift(hashed, repeated, ["_row_hash"])
+    return single.unionByName(doubtful.distinct()).drop("_row_hash")
+
+
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which none of ``keys`` is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))

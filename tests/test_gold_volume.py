@@ -177,3 +177,15 @@ def test_rows_with_the_same_hash_are_not_taken_for_copies(spark):
     distinct = [(None, None), (None, "x"), ("x", None), ("x", "y")]
     rows = frame(spark, "a string, b string", distinct + distinct[:2] * 2)
     assert rows_of(keyed.without_copies(rows)) == distinct
+
+
+def test_a_preview_does_not_compare_new_stays_with_the_stored_ones(spark, snapshot):
+    fact = snapshot.read("fact_patient_flow")
+    stored = fact.where("is_currently_admitted")
+    closed = stored.withColumn("is_currently_admitted", F.col("fact_key") < "8")
+    changed = GoldStep({}, fact, closed).changed_stays(stored)
+    with settings(spark, AS_IF_LARGE):
+        assert bytes_shuffled(spark, changed.collect) < 230 * STAYS
+    ended = closed.where("NOT is_currently_admitted").count()
+    expected = [(False, ended), (True, STAYS - STAYS // 100)]
+    assert rows_of(changed.groupBy("is_new").count()) == expected

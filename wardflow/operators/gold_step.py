@@ -1,7 +1,7 @@
 """One incremental step from a batch of events and the gold state to the next gold state."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.keys import pack_keys, unpack_keys
 from wardflow.operators import dimensions, facts, lifecycle
 from wardflow.operators.cleaning import with_patient
-from wardflow.operators.keyed import flag_found, lookup, sift
+from wardflow.operators.keyed import lookup, sift
 from wardflow.operators.merges import upsert
 from wardflow.schemas import FACT_KEYS
 from wardflow.session import in_parallel
@@ -40,10 +40,12 @@ class GoldStep:
 
     def changed_stays(self, fact: DataFrame) -> DataFrame:
         """Just the fact rows that the step adds or closes, with ``is_new`` telling which."""
-        keys = self.opened.select("fact_key").union(self.closed.select("fact_key"))
-        before = fact.join(keys, "fact_key", "left_semi").select(fact.columns).distinct()
-        changed = flag_found(self.merge_into(before).subtract(before), before, ["fact_key"], "old")
-        return changed.select(*fact.columns, (~F.col("old")).alias("is_new"))
+        touched, _ = self.touches(fact)
+        before = touched.distinct().withColumn("is_new", F.lit(False))
+        step = replace(self, opened=self.opened.withColumn("is_new", F.lit(True)))
+        after = step.merge_into(before)
+        # An added stay has a key that no stored one has, so only the others need comparing.
+        return after.where("is_new").unionByName(after.where("NOT is_new").subtract(before))
 
 
 def gold_step(

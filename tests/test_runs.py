@@ -100,3 +100,31 @@ def test_a_search_finds_no_row_that_a_later_run_has_replaced(spark, store):
     run(store, [("b", 2), ("c", 1), ("d", 3)], ["keyed"])
     found = store.tables()["keyed"].read_near(frame(spark, PAIRS, [(None, 1)]), ["value"])
     assert rows_of(found) == [("a", 1), ("c", 1)]
+
+
+def test_a_search_by_key_keeps_nulls_and_copies_as_a_whole_read_does(spark, store):
+    run(store, [(None, 1), ("a", 1), ("a", 1), ("b", 1), ("b", 1), ("c", 1)], ["keyed"])
+    run(store, [(None, 2), ("b", 2), ("b", 2), ("d", 2)], ["keyed"])
+    wanted = frame(spark, PAIRS, [(None, 0), ("a", 0), ("b", 0)])
+    found = store.tables()["keyed"].read_near(wanted, ["key"])
+    assert rows_of(found) == [(None, 1), (None, 2), ("a", 1), ("a", 1), ("b", 2)]
+
+
+def test_folding_keeps_nulls_and_copies_and_computes_the_new_rows_once(spark, store):
+    many = [(f"key {number}", 2) for number in range(2_000)]
+    run(store, [(None, 1), ("a", 1), ("a", 1), ("b", 1), ("c", 1)], ["keyed"])
+    run(store, [(None, 2), ("b", 2), *many], ["keyed"])
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    new = [(None, 3), ("c", 3), ("c", 3)]
+    with store.change("folding") as stage:
+        written = stage("keyed", frame(spark, PAIRS, new).mapInArrow(counted, PAIRS))
+    table = store.tables()["keyed"]
+    odd = [(None, 1), (None, 2), (None, 3), ("a", 1), ("a", 1), ("b", 2), ("c", 3), ("c", 3)]
+    assert len(table.folders) == 1 and rows_of(table.read()) == odd + sorted(many)
+    assert computed.value == len(new) and rows_of(written) == new

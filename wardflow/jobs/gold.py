Find and merge a gold run's patients with fewer scans

Symptom: stream_gold_runs reread the patient tables and its own intermediate results many times for every delivery.
Evidence: On sf0.01 it read 316,989 rows in 357 stages, with 360 Parquet scans in its plans. Patients were sifted twice, each merge split its input with a further sieve, and folding old folders computed the new rows twice.
Fix: Sift the stored patients once, by the batch's distinct patients, and merge them with one join or aggregate per table. Fold old folders against the rows just written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2664 -> 2270 s, shuffle 7.54 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 14.13 -> 11.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 195 -> 195 MB; at 6 GB of input CPU 10342 -> 8101 s, shuffle 75.42 -> 65.66 GB, spill 0.00 -> 0.00 GB, read 91.14 -> 71.39 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 279 -> 319 MB; with hot keys, at 1 GB of input CPU 3517 -> 2225 s, shuffle 7.49 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 11.33 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 195 -> 195 MB.

@@ -75,12 +75,12 @@ def stage_gold_step(store: RunStore, batch: DataFrame, run_time: datetime, stage
     dates are copied without a shuffle.
     """
     gold = store.tables()
-    state = {
-        name: table.read_near(batch, ["patient_id"]) if table.key else table.read_or_empty()
-        for name, table in gold.items()
-        if name in CARRIED_TABLES
-    }
-    step = gold_step(state, batch, run_time, stage)
+
+    def read_patients(name: str, patients: DataFrame) -> DataFrame:
+        return gold[name].read_near(patients, ["patient_id"])
+
+    state = {name: gold[name].read_or_empty() for name in CARRIED_TABLES if not gold[name].key}
+    step = gold_step(state, batch, run_time, stage, read_patients)
 
     changed = step.opened.select(FACT_ADDRESS.names).union(step.closed.select(FACT_ADDRESS.names))
     unverified = gold[UNVERIFIED_FACTS].read_or_empty()

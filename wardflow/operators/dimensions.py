@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow import schemas
 from wardflow.functions.keys import patient_key, row_hash, ward_key
 from wardflow.functions.times import instant
-from wardflow.operators.keyed import latest_per_key, lookup, sift
+from wardflow.operators.keyed import latest_per_key, lookup
 from wardflow.operators.merges import insert_missing
 
 # A change in one of these starts a new version of a patient.
@@ -33,20 +33,23 @@ def current_patient_keys(dim_patient: DataFrame) -> DataFrame:
 
 def detect_changes(latest: DataFrame, dim_patient: DataFrame) -> DataFrame:
     """The patients in ``latest`` who have no current version with the same attributes."""
-    identity = ["patient_id", "_hash"]
-    incoming = latest.select(
-        "patient_id", *TRACKED_ATTRIBUTES, row_hash(*TRACKED_ATTRIBUTES).alias("_hash")
-    )
-    current = current_rows(dim_patient).select(identity)
-    known, new = sift(incoming, current, ["patient_id"])
-    return new.unionByName(known.join(current.distinct().hint("merge"), identity, "left_anti"))
-
-
-def scd2_patient(dim_patient: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
+    incoming = latest.select("patient_id", *TRACKED_ATTRIBUTES)
+    current = current_rows(dim_patient).select(F.col("patient_id").alias("known_id"), "_hash")
+    # The hash is longer than the rest of a row, so it is added only after the shuffle.
+    new_hash = row_hash(*TRACKED_ATTRIBUTES)
+    is_same = (F.col("patient_id") == F.col("known_id")) & (new_hash == F.col("_hash"))
+    changed = incoming.join(current.distinct().hint("merge"), is_same, "left_anti")
+    return changed.withColumn("_hash", new_hash)
+
+
+def scd2_patient(
+    dim_patient: DataFrame, changes: DataFrame, run_time: datetime, *, keep_others: bool = True
+) -> DataFrame:
     """The next type 2 dimension: each changed patient's current versions give way to a new one.
 
     A version from an earlier run with the very same run time would share the new version's key
-    and was never valid, so it is replaced instead of expired.
+    and was never valid, so it is replaced instead of expired. Without ``keep_others``, the
+    patients who are not in ``changes`` are left out.
     """
     now = instant(run_time)
     added = changes.withColumns(
@@ -57,12 +60,12 @@ def scd2_patient(dim_patient: DataFrame, changes: DataFrame, run_time: datetime)
             "surrogate_key": patient_key(now),
         }
     )
-    known, _ = sift(added, dim_patient, ["patient_id"])
-    successors = known.select("patient_id", F.col("surrogate_key").alias("successor"))
-    expires = F.col("is_current") & F.isnotnull("successor")
+    changed = changes.select("patient_id", F.lit(True).alias("is_changed")).hint("merge")
+    is_changed = F.isnotnull("is_changed")
+    expires = F.col("is_current") & is_changed
     stored = (
-        lookup(dim_patient, successors.hint("merge"), ["patient_id"])
-        .where(~F.col("surrogate_key").eqNullSafe(F.col("successor")))
+        lookup(dim_patient, changed, ["patient_id"], "left" if keep_others else "inner")
+        .where(~F.col("surrogate_key").eqNullSafe(F.when(is_changed, patient_key(now))))
         .withColumns(
             {
                 "effective_to": F.when(expires, now).otherwise(F.col("effective_to")),
@@ -70,7 +73,7 @@ def scd2_patient(dim_patient: DataFrame, changes: DataFrame, run_time: datetime)
             }
         )
     )
-    return stored.drop("successor").unionByName(added)
+    return stored.drop("is_changed").unionByName(added)
 
 
 def distinct_departments(batch: DataFrame) -> DataFrame:
@@ -84,13 +87,16 @@ def merge_departments(dim_department: DataFrame, batch: DataFrame) -> DataFrame:
     return insert_missing(dim_department, distinct_departments(batch), schemas.WARD)
 
 
-def upsert_patient_department(state: DataFrame, latest: DataFrame) -> DataFrame:
+def upsert_patient_department(
+    state: DataFrame, latest: DataFrame, *, keep_others: bool = True
+) -> DataFrame:
     """Each patient's last known ward. An older event never replaces a newer stored one.
 
-    ``latest`` has one row per patient, as from :func:`one_per_patient`.
+    ``latest`` has one row per patient, as from :func:`one_per_patient`. Without ``keep_others``,
+    the patients who are not in it are left out.
     """
     stored = state.withColumn("is_new", F.lit(False))
-    known, new = sift(latest.select(state.columns), state, ["patient_id"])
-    both = stored.unionByName(known.withColumn("is_new", F.lit(True)))
-    newest = latest_per_key(both, ["patient_id"], ["activity_time", "is_new"])
-    return newest.drop("is_new").unionByName(new)
+    both = stored.unionByName(latest.select(state.columns).withColumn("is_new", F.lit(True)))
+    order = ["activity_time", "is_new"]
+    newest = latest_per_key(both, ["patient_id"], order, has_event=F.max("is_new"))
+    return (newest if keep_others else newest.where("has_event")).select(state.columns)

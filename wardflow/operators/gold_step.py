@@ -1,6 +1,6 @@
 """One incremental step from a batch of events and the gold state to the next gold state."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from wardflow.functions.keys import pack_keys, unpack_keys
 from wardflow.operators import dimensions, facts, lifecycle
 from wardflow.operators.cleaning import with_patient
-from wardflow.operators.keyed import lookup, sift
+from wardflow.operators.keyed import sift
 from wardflow.operators.merges import upsert
 from wardflow.schemas import FACT_KEYS
 from wardflow.session import in_parallel
 from wardflow.sources.scratch import Stage, checkpoint_stage
 
 State = Mapping[str, DataFrame]
+# Gives at least those rows of the named table that belong to the given patients.
+PatientReader = Callable[[str, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -49,21 +51,30 @@ class GoldStep:
 
 
 def gold_step(
-    state: State, events: DataFrame, run_time: datetime, stage: Stage = checkpoint_stage
+    state: State,
+    events: DataFrame,
+    run_time: datetime,
+    stage: Stage = checkpoint_stage,
+    read_patients: PatientReader | None = None,
 ) -> GoldStep:
     """Fold ``events`` into ``state``, which holds both dimensions and the three state tables.
 
     Everything is derived from the state as it was before the step. Each next table, and each
     result that is used twice, goes through ``stage`` once; by default it is checkpointed. Of the
-    two tables with a row for every patient ever seen, only the batch's patients are changed.
+    two tables with a row for every patient ever seen, only the batch's patients are changed. With
+    ``read_patients`` these come from there, and ``state`` need not hold the two tables.
 
     Joins on patients, beds and stays are hinted to merge. Their files are many times smaller than
     their rows in memory, so Spark would otherwise broadcast more than a driver can hold.
     """
+
+    def sift_state(name: str, patients: DataFrame) -> DataFrame:
+        return sift(state[name], patients, ["patient_id"])[0]
+
     batch = with_patient(events)
     (dim_patient, patient_departments), dim_department, movements = in_parallel(
         batch.sparkSession,
-        lambda: _next_patients(state, batch, run_time, stage),
+        lambda: _next_patients(read_patients or sift_state, batch, run_time, stage),
         lambda: _next_wards(state, batch, stage),
         lambda: lifecycle.apply_batch(batch, state["open_sessions"], state["bed_state"], stage),
     )
@@ -83,31 +94,24 @@ def gold_step(
 
 
 def _next_patients(
-    state: State, batch: DataFrame, run_time: datetime, stage: Stage
+    read_patients: PatientReader, batch: DataFrame, run_time: datetime, stage: Stage
 ) -> list[DataFrame]:
     """The versions and last wards of the batch's patients. Only changed rows are staged."""
     latest = stage("latest_events", dimensions.one_per_patient(batch))
 
-    def near_batch(rows: DataFrame) -> DataFrame:
-        return sift(rows, latest, ["patient_id"])[0]
-
-    def among(patients: DataFrame, rows: DataFrame) -> DataFrame:
-        known, _ = sift(patients.select("patient_id"), rows, ["patient_id"])
-        return lookup(rows, known.hint("merge"), ["patient_id"], "left_semi")
-
     def versions() -> DataFrame:
-        stored = dimensions.current_rows(state["dim_patient"])
-        current = stage("current_versions", near_batch(stored))
+        stored = read_patients("dim_patient", latest)
+        current = stage("current_versions", dimensions.current_rows(stored))
         changes = stage("patient_changes", dimensions.detect_changes(latest, current))
-        expiring = among(changes, current)
-        changed = stage("dim_patient", dimensions.scd2_patient(expiring, changes, run_time))
+        merged = dimensions.scd2_patient(current, changes, run_time, keep_others=False)
+        changed = stage("dim_patient", merged)
         older = upsert(current.hint("merge"), changed.where("NOT is_current"), ["surrogate_key"])
         return older.unionByName(dimensions.current_rows(changed))
 
     def last_wards() -> DataFrame:
         name = "patient_department_state"
-        stored = among(latest, stage("stored_wards", near_batch(state[name])))
-        return stage(name, dimensions.upsert_patient_department(stored, latest))
+        stored = read_patients(name, latest)
+        return stage(name, dimensions.upsert_patient_department(stored, latest, keep_others=False))
 
     return in_parallel(batch.sparkSession, versions, last_wards)
 

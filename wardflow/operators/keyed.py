@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from wardflow.functions.sieve import passes_sieve, sieve_of
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row in ``order``. Every task reduces its own rows before the shuffle."""
-    return _extreme_per_key(rows, keys, order, F.max)
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Each key's last row in ``order``. Every task reduces its own rows before the shuffle.
+
+    ``totals`` are aggregates over all rows of the key, to be added in the same pass.
+    """
+    return _extreme_per_key(rows, keys, order, F.max, **totals)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -85,8 +90,13 @@ def flag_found(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str
 
 
 def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column], Column],
+    **totals: Column,
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys and name not in order]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_picked"))
-    return picked.select(*keys, "_picked.*").select(rows.columns)
+    added = (total.alias(name) for name, total in totals.items())
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_picked"), *added)
+    return picked.select(*keys, "_picked.*", *totals).select(*rows.columns, *totals)

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.functions.sieve import passes_sieve, sieve_of
 from wardflow.operators.keyed import sift
@@ -71,63 +72,64 @@ class RunTable:
 
         Only the keys of such rows are merged across the folders, however much earlier runs changed.
         """
+
+        def near(stored: DataFrame) -> DataFrame:
+            return sift(stored, rows, columns)[0]
+
         if len(self.folders or ()) < 2:
-            return self.read_or_empty()
-        first, later = self._scan(self.folders[:1]), self._scan(self.folders[1:])
-        found, _ = sift(self._scan(self.folders), rows, columns)
-        later, _ = sift(later, found, self.key)
-        query = self.merge_query("{first}", "{later}")
-        return sift(self.layout.spark.sql(query, first=first, later=later), rows, columns)[0]
+            return near(self.read_or_empty())
+        first, *later = self.folders
+        found = near(self._scan(self.folders))
+        if set(columns) <= set(self.key):
+            return self._newest(found, first)
+        # A found row may have been replaced by one with other values in these columns.
+        successors, _ = sift(self._scan(later), found, self.key)
+        return near(self._newest(near(self._scan([first])).unionByName(successors), first))
 
     def merge_query(self, first: str, later: str) -> str:
         """SQL for the rows of the ``first`` folder, with each key's newest from the ``later`` ones.
 
-        Of the first folder, only the rows that pass a sieve of the later keys are shuffled. A key
-        has about one row per folder, so a window is safe. Unlike after a sorting aggregate, Spark
-        then recognises the same plan in several views and runs it once.
+        Of the first folder, only the rows that pass a sieve of the later keys are shuffled.
         """
-        columns, key = ", ".join(self.layout.schema.names), ", ".join(self.key)
+        columns = ", ".join(self.layout.schema.names)
         doubtful, unchanged = (
             f"SELECT /*+ BROADCAST(sieve) */ {columns} FROM {first} "
             f"LEFT {how} JOIN ({sieve_of(later, self.key)}) AS sieve ON {passes_sieve(self.key)}"
             for how in ("SEMI", "ANTI")
         )
-        keyless = " OR ".join(f"{name} IS NULL" for name in self.key)
-        return f"""
-            {unchanged} UNION ALL SELECT {columns} FROM (
-                SELECT *, first(run) OVER newest AS _newest, row_number() OVER newest AS _place
-                FROM (
-                    SELECT {columns}, run FROM {later}
-                    UNION ALL SELECT {columns}, NULL AS run FROM ({doubtful})
-                )
-                WINDOW newest AS (PARTITION BY {key} ORDER BY run DESC ROWS UNBOUNDED PRECEDING)
-            ) WHERE if(run IS NULL, _newest IS NULL OR {keyless}, _place = 1)
-        """
+        rivals = f"""(
+            SELECT {columns}, run FROM {later}
+            UNION ALL SELECT {columns}, NULL AS run FROM ({doubtful})
+        )"""
+        return f"{unchanged} UNION ALL {self._newest_query(rivals)}"
 
-    def write(self, rows: DataFrame, run: str, carried: DataFrame | None = None) -> list[str]:
-        """Write ``rows`` to the new folder ``run``, and return the folders of the changed table.
+    def write(
+        self, rows: DataFrame, run: str, carried: DataFrame | None = None
+    ) -> tuple[list[str], DataFrame]:
+        """Write ``rows`` to the new folder ``run``. Return all folders and the rows read back.
 
         ``carried`` are further rows, read from the table's own partitions. Their files have them
-        gathered already, so they are copied without a shuffle.
+        gathered already, so they are copied without a shuffle. Earlier runs' rows that are folded
+        into the new folder are not returned.
         """
         target, folders = self.part(run), list(self.folders or ())
         if carried is not None:
             rows = target.gathered(rows)
             target = replace(target, partitioning=replace(target.partitioning, rebalance=False))
             rows = rows.unionByName(target.gathered(carried))
+        target.append(rows)
+        written = target.read()
         if target.partitioning:
-            target.append(rows)
-            written = files.children(target.spark, target.path)
-            kept = [folder for folder in folders if _partition(folder) not in written]
-            return kept + [f"{run}/{partition}" for partition in written]
+            partitions = files.children(target.spark, target.path)
+            kept = [folder for folder in folders if _partition(folder) not in partitions]
+            return kept + [f"{run}/{partition}" for partition in partitions], written
 
         kept = self._outweighing_later_ones(folders) if self.key else []
         if self.key and (folded := folders[len(kept) :]):
-            rows = conform_columns(rows, target.schema)
-            older = self._read(folded).join(rows.hint("merge"), list(self.key), "left_anti")
-            rows = older.unionByName(rows)
-        target.append(rows)
-        return [*kept, run]
+            # The files of ``written`` are listed already, so it does not see those added here.
+            older = self._newest(self._scan(folded), folded[0])
+            target.append(older.join(written.hint("merge"), list(self.key), "left_anti"))
+        return [*kept, run], written
 
     def part(self, run: str) -> Table:
         return replace(self.layout, path=f"{self.layout.path}/{run}", compression=_COMPRESSION)
@@ -148,6 +150,28 @@ class RunTable:
             return spark.sql(self.merge_query("{first}", "{later}"), **parts)
         return self._scan(folders).to(self.layout.schema)
 
+    def _newest(self, scanned: DataFrame, first: str) -> DataFrame:
+        """Merge rows from the folder ``first`` and later ones in one pass, which shuffles all."""
+        run = F.nullif("run", F.lit(first.removeprefix("run=")))
+        rivals = scanned.withColumn("run", run)
+        return self.layout.spark.sql(self._newest_query("{rivals}"), rivals=rivals)
+
+    def _newest_query(self, rivals: str) -> str:
+        """SQL for each key's newest among ``rivals``, whose ``run`` is null for the first folder.
+
+        A key has about one row per folder, so a window is safe. Unlike after a sorting aggregate,
+        Spark then recognises the same plan in several views and runs it once.
+        """
+        columns, key = ", ".join(self.layout.schema.names), ", ".join(self.key)
+        keyless = " OR ".join(f"{name} IS NULL" for name in self.key)
+        return f"""
+            SELECT {columns} FROM (
+                SELECT *, first(run) OVER newest AS _newest, row_number() OVER newest AS _place
+                FROM {rivals}
+                WINDOW newest AS (PARTITION BY {key} ORDER BY run DESC ROWS UNBOUNDED PRECEDING)
+            ) WHERE if(run IS NULL, _newest IS NULL OR {keyless}, _place = 1)
+        """
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.layout.spark.read.schema(schema(self.layout.schema, run=STRING))
         paths = (self.part(folder).path for folder in folders)
@@ -197,11 +221,11 @@ class RunStore:
                 result = Table(self.spark, f"{work}/{name}", columns, compression=_COMPRESSION)
                 result.append(rows)
                 return result.read()
-            folders[name] = tables[name].write(rows, run, carried)
+            folders[name], written = tables[name].write(rows, run, carried)
             log.info("%s: wrote %s", label, name)
             if self.after_write:
                 self.after_write(name)
-            return tables[name].part(run).read()
+            return written
 
         try:
             yield stage

@@ -1,4 +1,4 @@
-"""How often a gold run reads each table, and what its single passes make of odd rows.
+"""How often gold runs and dashboards read each table, and what their passes make of odd rows.
 
 All patients, keys and events here are made up for the tests.
 """
@@ -10,11 +10,23 @@ from collections import Counter
 import pytest
 
 from tests.messy_snapshot import hashed
-from tests.support import admit, at, final_plan, frame, rows_of, sample_snapshot, settings
+from tests.support import (
+    admit,
+    assert_same_rows,
+    at,
+    final_plan,
+    frame,
+    rows_of,
+    sample_snapshot,
+    settings,
+)
 from wardflow import schemas
+from wardflow.analytics import kpis
+from wardflow.analytics.star import Star
 from wardflow.jobs.gold import new_events, run_gold, stage_gold_step
+from wardflow.jobs.serving import Serving
 from wardflow.operators import dimensions
-from wardflow.plans.workspace import working_copy
+from wardflow.plans.workspace import new_database, working_copy
 from wardflow.sources.layers import gold_store
 from wardflow.sources.snapshot import Snapshot
 
@@ -85,3 +97,19 @@ def test_last_wards_with_nulls_and_copies_become_one_row_per_patient(spark):
     assert Counter(rows_of(whole)) == Counter(others + seen)
     part = dimensions.upsert_patient_department(stored, latest, keep_others=False)
     assert Counter(rows_of(part)) == Counter(seen)
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_a_dashboard_scans_each_table_of_the_star_once(spark, messy, broadcast_up_to):
+    serving = Serving(spark, new_database(), Snapshot(spark, messy).gold_tables()).publish()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to}):
+        scanned = re.findall(r"FileScan parquet [\w.]*\.(\w+)", final_plan(serving.dashboard()))
+    assert sorted(scanned) == ["dim_department", "dim_patient", "fact_patient_flow"]
+
+
+@pytest.mark.parametrize(
+    "kpi", [kpis.BED_TURNOVER_RATE, kpis.AVG_TREATMENT_DURATION, kpis.OVERSTAY_PATIENTS]
+)
+def test_the_views_treat_null_keys_and_copies_as_a_plain_join_does(spark, messy, kpi):
+    star = Star.read(Snapshot(spark, messy).gold_tables())
+    assert_same_rows(rows_of(star.sql(kpi.query(shared=True))), rows_of(kpi.compute(star)))

@@ -54,7 +54,7 @@ def _counted(source: str, attributes: Sequence[str]) -> str:
 
 
 def _shared_join(versions: str, by_ward: bool) -> str:
-    """A stay crosses the join inside an array, so no KPI's columns or filter make its plan differ.
+    """A stay leaves the joins as one value, so no KPI's columns or filter make their plan differ.
 
     Patients are never broadcast: their files are many times smaller than their rows in memory.
     Keys are only matched and counted, so 128-bit digests, a quarter of their size, stand for them.
@@ -68,22 +68,22 @@ def _shared_join(versions: str, by_ward: bool) -> str:
         FROM {versions} WHERE surrogate_key IS NOT NULL GROUP BY ALL
     """
     keys = ", ".join(_digest(key, key) for key in ("fact_key", "patient_sk", "department_sk"))
+    stay = f"fact_key_1, fact_key_2, patient_sk_1, patient_sk_2, {_SERVED_COLUMNS}"
     stays = f"""
-        SELECT patient_sk_1, patient_sk_2,
-               array(struct(fact_key_1, fact_key_2, {_SERVED_COLUMNS}, wards)) AS stay
-        FROM (SELECT {keys}, {_SERVED_COLUMNS} FROM {{fact_patient_flow}}) LEFT JOIN (
+        SELECT /*+ MERGE(p) */ inline(array(struct({stay}, gender, copies, wards)))
+        FROM (SELECT {keys}, {_SERVED_COLUMNS} FROM {{fact_patient_flow}})
+        LEFT JOIN (
             SELECT ward_1, ward_2, collect_list(struct(department, copies)) AS wards
             FROM ({wards}) GROUP BY ALL
         ) ON ward_1 <=> department_sk_1 AND ward_2 <=> department_sk_2
+        JOIN ({patients}) AS p ON version_1 <=> patient_sk_1 AND version_2 <=> patient_sk_2
     """
     return f"""
-        SELECT /*+ MERGE(p) */ {_SERVED_COLUMNS}, gender,
+        SELECT {_SERVED_COLUMNS}, gender,
                if(fact_key_1 IS NULL, NULL, struct(fact_key_1, fact_key_2)) AS fact_key,
                struct(patient_sk_1, patient_sk_2) AS patient_sk,
                {"department, copies * ward_copies" if by_ward else "copies"} AS weight
-        FROM ({stays}) JOIN ({patients}) AS p
-            ON version_1 <=> patient_sk_1 AND version_2 <=> patient_sk_2
-        LATERAL VIEW inline(stay) s
+        FROM ({stays})
         {"LATERAL VIEW inline(wards) d AS department, ward_copies" if by_ward else ""}
     """
 

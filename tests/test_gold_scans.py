@@ -25,7 +25,8 @@ from wardflow.analytics import kpis
 from wardflow.analytics.star import Star
 from wardflow.jobs.gold import new_events, run_gold, stage_gold_step
 from wardflow.jobs.serving import Serving
-from wardflow.operators import dimensions
+from wardflow.operators import dimensions, lifecycle, merges
+from wardflow.operators.gold_step import GoldStep
 from wardflow.plans.workspace import new_database, working_copy
 from wardflow.sources.layers import gold_store
 from wardflow.sources.snapshot import Snapshot
@@ -113,3 +114,38 @@ def test_a_dashboard_scans_each_table_of_the_star_once(spark, messy, broadcast_u
 def test_the_views_treat_null_keys_and_copies_as_a_plain_join_does(spark, messy, kpi):
     star = Star.read(Snapshot(spark, messy).gold_tables())
     assert_same_rows(rows_of(star.sql(kpi.query(shared=True))), rows_of(kpi.compute(star)))
+
+
+def test_a_run_admits_and_inserts_without_repeating_scans(scans):
+    assert scans["silver_events.parquet"] == 4 and scans["open_sessions"] == 1
+    assert scans["fact_patient_flow"] == 2 and scans["dim_department"] == 2
+
+
+def test_stays_are_inserted_and_updated_after_one_shuffle_of_each_side(spark, messy):
+    fact = Snapshot(spark, messy).read("fact_patient_flow")
+    opened, closed = fact.where("is_currently_admitted"), fact.where("NOT is_currently_admitted")
+    assert final_plan(GoldStep({}, opened, closed).merge_into(fact)).count("Exchange") == 2
+
+
+def test_any_session_blocks_its_patient_and_null_ids_block_nobody(spark):
+    held = [("in", None, RUN_TIME), ("in", None, RUN_TIME), ("", "x", None), (None, "b2", EARLIER)]
+    sessions = frame(spark, schemas.OPEN_SESSIONS, held)
+    beds = frame(spark, schemas.BED_STATE, [("taken", None, EARLIER), (None, "p", EARLIER)] * 2)
+    accepted = [(4, "p", "b2", RUN_TIME), (5, None, "b3", None), (6, "q", None, EARLIER)]
+    refused = [(1, "in", "b2", None), (2, "", "b2", EARLIER), (3, "p", "taken", EARLIER)]
+    columns = "seq long, patient_id string, bed_id string, admission_time timestamp"
+    admissions = frame(spark, columns, (accepted + refused) * 2)
+    assert rows_of(lifecycle.valid_admissions(admissions, sessions, beds)) == accepted
+
+
+def test_merges_keep_copies_and_tell_null_keys_from_empty_ones(spark):
+    def table(*rows):
+        return frame(spark, "value int, key string", rows)
+
+    stored = [(0, None), (0, None), (1, "a"), (1, "a"), (2, "a")]
+    added = [(5, ""), (6, "b"), (6, "b")]
+    source = table((3, None), (4, "a"), (4, "a"), *added)
+    assert rows_of(merges.insert_missing(table(*stored), source, ["key"])) == stored + added
+    assert rows_of(merges.insert_missing(table(), source, ["key"])) == rows_of(source)
+    updated = merges.update_matching(table(*stored), table((7, None), (8, ""), (9, "a")), ["key"])
+    assert rows_of(updated) == [(0, None)] * 2 + [(9, "a")] * 3

@@ -170,11 +170,23 @@ def _survivors_of_each_check(
 ) -> dict[str, DataFrame]:
     """For each reason to refuse an admission, in the order checked, the admissions still left."""
     patient_free = without_rare_match(admissions, sessions, ["patient_id"])
-    bed_free = without_rare_match(patient_free, beds, ["bed_id"])
-    first_of_patient = earliest_per_key(bed_free, ["patient_id"], _ADMISSION_ORDER)
+    bed_free = without_rare_match(admissions, beds, ["bed_id"])
+    first_of_patient = _first_of_free_patients(bed_free, sessions)
     return {
         "patient_busy": patient_free,
-        "bed_busy": bed_free,
+        "bed_busy": without_rare_match(patient_free, beds, ["bed_id"]),
         "patient_conflict": first_of_patient,
         "bed_conflict": earliest_per_key(first_of_patient, ["bed_id"], _ADMISSION_ORDER),
     }
+
+
+def _first_of_free_patients(admissions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The first admission of each patient who has no session.
+
+    A session counts as a claim that precedes every admission, so one aggregate settles both.
+    """
+    held = with_keys(sessions, ["patient_id"]).select("patient_id", F.lit(False).alias("is_new"))
+    new = admissions.withColumn("is_new", F.lit(True))
+    claims = new.unionByName(held, allowMissingColumns=True)
+    first = earliest_per_key(claims, ["patient_id"], ["is_new", *_ADMISSION_ORDER])
+    return first.where("is_new").drop("is_new")

@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.operators.keyed import lookup, null_safe_join
+from wardflow.operators.keyed import null_safe_join
 
 
 def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the source rows whose keys the target lacks; null equals null."""
-    return target.unionByName(delete_matching(source, target.select(*keys).distinct(), keys))
+    """Add the source rows whose keys the target lacks; null equals null.
+
+    Each side is read once. ``keys`` identify a row, but for a few repeats, so a window is safe.
+    """
+    stored = target.withColumn("_is_stored", F.lit(True))
+    both = stored.unionByName(source.withColumn("_is_stored", F.lit(False)))
+    marked = both.withColumn("_is_taken", F.max("_is_stored").over(Window.partitionBy(*keys)))
+    return marked.where("_is_stored OR NOT _is_taken").select(target.columns)
 
 
 def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,9 +30,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def update_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Set the source's other columns on the matching target rows; it has one row per key."""
+    """Set the source's other columns on the matching target rows; it has one row per key.
+
+    A target that comes from :func:`insert_missing` on the same keys is not shuffled again.
+    """
     assigned = [name for name in source.columns if name not in keys]
-    matched = lookup(target, source.select(*keys, F.struct(*assigned).alias("_new")), keys)
+    updates = source.select(*keys, F.struct(*assigned).alias("_new"))
+    matched = target.join(updates, list(keys), "left")
     new = F.col("_new")
     values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in assigned}
-    return matched.withColumns(values).drop("_new")
+    return matched.withColumns(values).select(target.columns)
